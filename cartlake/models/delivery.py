@@ -1,0 +1,142 @@
+"""Predicts at purchase time how long an order will take and whether it will be late.
+
+Both models learn from the orders bought and delivered before a cutoff day and are applied to those
+bought from then on. Of such an order they see only what is known when it is placed.
+"""
+
+from datetime import date
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cartlake.functions.dates import days_between, seconds_between
+from cartlake.functions.geo import distance_km
+from cartlake.functions.numbers import or_zero
+from cartlake.functions.orders import is_late
+from cartlake.models.training import DEFAULT_CUTOFF, base_rate_if_one_sided, is_before
+from cartlake.operators.frames import with_values
+from cartlake.operators.joins import lookup
+from cartlake.schemas import DELIVERED, HANDED_OVER, PROMISED, PURCHASED
+from cartlake.sources.parquet import read_table
+from cartlake.sources.scratch import materialize
+from cartlake.tables.entities import customer_profiles, delivered_orders, seller_profiles
+from cartlake.tables.places import add_place, zip_places
+
+# A seller's or state's record is mixed with this many average orders.
+_PRIOR_ORDERS = 5
+_PENALTY = 0.001
+_LONGEST_PREDICTION_DAYS = 3650
+
+
+def predict_late_delivery(
+    spark: SparkSession, source_dir: str, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
+    """The probability that each order misses its promised day, next to whether it did."""
+    orders = _featured_orders(spark, source_dir, cutoff)
+    past = orders.where("is_past").withColumn("label", is_late().cast("double"))
+    new = orders.where("is_new").withColumn("is_late", is_late())
+    if (base_rate := base_rate_if_one_sided(past)) is not None:
+        scored = new.withColumn("prediction", F.lit(base_rate))
+    else:
+        logistic = GeneralizedLinearRegression(family="binomial", regParam=_PENALTY, tol=1e-3)
+        scored = logistic.fit(past).transform(new)
+    return scored.select("order_id", "is_late", F.col("prediction").alias("late_probability"))
+
+
+def predict_delivery_days(
+    spark: SparkSession, source_dir: str, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
+    """The days that each order is expected to take, next to the days it took.
+
+    The fit is on the log scale, which aims at the typical order rather than at the long tail.
+    With no past to learn from, the promise is the prediction.
+    """
+    orders = _featured_orders(spark, source_dir, cutoff)
+    past = orders.where("is_past").withColumn("label", _log_days(F.col("actual_days")))
+    new = orders.where("is_new")
+    if past.isEmpty():
+        scored = new.withColumn("prediction", _log_days(F.col("promised_days")))
+    else:
+        scored = LinearRegression(regParam=_PENALTY, solver="normal").fit(past).transform(new)
+    days = F.least(F.greatest(F.expm1("prediction"), F.lit(0)), F.lit(_LONGEST_PREDICTION_DAYS))
+    return scored.select("order_id", "actual_days", days.alias("predicted_days"))
+
+
+def _featured_orders(spark: SparkSession, source_dir: str, cutoff: date) -> DataFrame:
+    """The fully dated deliveries with their `features`, marked `is_past`, `is_new` or neither."""
+    places = zip_places(spark, source_dir)
+    customers = add_place(customer_profiles(spark, source_dir), "customer", places)
+    dated = with_values(delivered_orders(spark, source_dir), PURCHASED, DELIVERED, PROMISED)
+    orders = materialize(
+        lookup(dated, customers, "customer_id").select(
+            *("order_id", "customer_state", "customer_place", "delivery_delay_days"),
+            (is_before(PURCHASED, cutoff) & is_before(DELIVERED, cutoff)).alias("is_past"),
+            (~is_before(PURCHASED, cutoff)).alias("is_new"),
+            days_between(PURCHASED, DELIVERED).alias("actual_days"),
+            days_between(PURCHASED, PROMISED).alias("promised_days"),
+            (seconds_between(PURCHASED, HANDED_OVER) / 86_400).alias("handling_days"),
+        )
+    )
+    overrun = _log_days(F.col("actual_days")) - _log_days(F.col("promised_days"))
+    shipping = _shipping_features(spark, source_dir, orders, places)
+    described = _add_track_record(orders, "customer_state", overrun).join(shipping, "order_id", "left")
+    features = [
+        _log_days(F.col("promised_days")),
+        F.col("track_record"),
+        F.col("slowest_seller"),
+        F.col("farthest_km") / 1000,
+        F.sqrt(F.col("farthest_km") / 1000),
+        F.col("farthest_km").isNull(),
+        F.log1p("n_sellers"),
+        F.log1p("heaviest_g"),
+    ]
+    vector = array_to_vector(F.array([or_zero(feature.cast("double")) for feature in features]))
+    outcomes = ("delivery_delay_days", "actual_days", "promised_days")
+    return materialize(
+        described.select("order_id", "is_past", "is_new", *outcomes, vector.alias("features"))
+    )
+
+
+def _shipping_features(
+    spark: SparkSession, source_dir: str, orders: DataFrame, places: DataFrame
+) -> DataFrame:
+    """Per order, the worst of its parcels: an order arrives when the last of them does."""
+    products = read_table(spark, source_dir, "products").where(F.col("product_weight_g") > 0)
+    weights = products.groupBy("product_id").agg(F.max("product_weight_g").alias("grams"))
+    items = lookup(read_table(spark, source_dir, "order_items"), weights, "product_id")
+    packed = items.groupBy("order_id", "seller_id").agg(F.max("grams").alias("grams"))
+    details = orders.select("order_id", "is_past", "handling_days", "customer_place")
+    parcels = materialize(lookup(packed, details, "order_id", "inner"))
+
+    sellers = add_place(seller_profiles(spark, source_dir), "seller", places)
+    paced = _add_track_record(parcels, "seller_id", _log_days(F.col("handling_days")))
+    return (
+        lookup(paced, sellers, "seller_id")
+        .groupBy("order_id")
+        .agg(
+            F.max("track_record").alias("slowest_seller"),
+            F.max(distance_km(F.col("seller_place"), F.col("customer_place"))).alias("farthest_km"),
+            F.count("*").alias("n_sellers"),
+            F.max("grams").alias("heaviest_g"),
+        )
+    )
+
+
+def _add_track_record(rows: DataFrame, key: str, outcome: Column) -> DataFrame:
+    """Add `track_record`: how far the key's past outcomes lie above the overall past mean.
+
+    A past row is left out of its own record, or the model would learn to read its label there.
+    """
+    known = F.when(F.col("is_past"), outcome)
+    excess = known - (rows.agg(F.avg(known)).first()[0] or 0.0)
+    records = rows.groupBy(key).agg(F.sum(excess).alias("excess"), F.count(excess).alias("n_past"))
+    others = F.col("n_past") - excess.isNotNull().cast("int")
+    record = (F.col("excess") - or_zero(excess)) / (others + _PRIOR_ORDERS)
+    return lookup(rows, records, key).select(*rows.columns, or_zero(record).alias("track_record"))
+
+
+def _log_days(days: Column) -> Column:
+    """Durations on the log scale; dates out of sequence count as no time at all."""
+    return F.log1p(F.when(days < 0, 0).otherwise(days))
