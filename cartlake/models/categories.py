@@ -6,10 +6,15 @@ product out of its own category again: every known product is predicted by the m
 others, without training more than once.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.numbers import or_zero
+from cartlake.models.training import standardize
 from cartlake.operators.frames import with_values
 from cartlake.schemas import SOURCE, TEXT
 from cartlake.sources.parquet import read_table
@@ -21,58 +26,50 @@ _MEASURES = [field.name for field in SOURCE["products"] if field.dataType != TEX
 
 def predict_product_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each product's known English category, if any, and the one that its measures suggest."""
-    products = _standardized_products(spark, source_dir)
-    moments = [
-        F.struct(
-            F.count(name).alias("n"),
-            or_zero(F.sum(name)).alias("sum"),
-            or_zero(F.sum(F.col(name) ** 2)).alias("squares"),
-        ).alias(name)
-        for name in _MEASURES
-    ]
-    known = with_values(products, "category")
-    profiles = known.groupBy("category").agg(F.count("*").alias("n"), *moments)
-    # One entry per English name, so the translation table bounds the model's size.
-    model = profiles.agg(F.collect_list(F.struct("*"))).scalar()
-
-    best = F.array_max(F.transform("model", _rate_category))["category"]
-    return products.withColumn("model", model).select(
-        "product_id", F.col("category").alias("known_category"), best.alias("predicted_category")
-    )
-
-
-def _standardized_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One row per product: its `category` and the z-scores of its log measures, null if unusable."""
     records = with_values(read_table(spark, source_dir, "products"), "product_id")
     logs = [F.avg(F.when(F.col(name) > 0, F.log(name))).alias(name) for name in _MEASURES]
-    categories = product_categories(spark, source_dir)
-    products = materialize(
-        records.groupBy("product_id").agg(*logs).join(categories, "product_id", "left")
+    measured = records.groupBy("product_id").agg(*logs)
+    labelled = measured.join(product_categories(spark, source_dir), "product_id", "left")
+    products = standardize(materialize(labelled), _MEASURES)
+
+    def moments(power: int) -> Column:
+        return F.array([or_zero(F.sum(F.col(name) ** power)) for name in _MEASURES])
+
+    # One row per English name, so the translation table bounds what is collected.
+    profiles = (
+        with_values(products, "category")
+        .groupBy("category")
+        .agg(F.count("*"), moments(0), moments(1), moments(2))
+        .collect()
     )
-    scales = products.select([F.array(F.avg(name), F.stddev_pop(name)) for name in _MEASURES]).first()
-    return products.withColumns(
-        {
-            name: (F.col(name) - (mean or 0.0)) / (deviation or 1.0)
-            for name, (mean, deviation) in zip(_MEASURES, scales, strict=True)
-        }
+    predicted = _classifier(sorted(profiles))("category", F.struct(_MEASURES))
+    return products.select(
+        "product_id", F.col("category").alias("known_category"), predicted.alias("predicted_category")
     )
 
 
-def _rate_category(profile: Column) -> Column:
-    """The log odds of one category for the current product; null if no other product is in it."""
-    own = profile["category"].eqNullSafe(F.col("category")).cast("int")
-    others = profile["n"] - own
-    evidence = [or_zero(_log_density(F.col(name), profile[name], own)) for name in _MEASURES]
-    rating = F.struct(sum(evidence, F.log(others)), profile["category"].alias("category"))
-    return F.when(others > 0, rating)
+def _classifier(profiles: list[Row]) -> Callable[..., Column]:
+    """A vectorised function from a product's own category and measures to the likeliest category.
 
+    Every category counts one extra product of mean 0 and variance 1, which keeps the variance of
+    a tiny category positive.
+    """
 
-def _log_density(value: Column, moments: Column, own: Column) -> Column:
-    """A normal density from the moments, less the product itself and plus one average product.
+    @F.pandas_udf(TEXT)
+    def likeliest(known: pd.Series, measures: pd.DataFrame) -> pd.Series:
+        present = measures.notna().to_numpy()
+        values = measures.to_numpy(dtype=float, na_value=0.0)
+        best, best_odds = np.full(len(known), None), np.full(len(known), -np.inf)
+        for category, size, counts, sums, squares in profiles:
+            own = (known == category).to_numpy()
+            left_out = present & own[:, None]
+            n = counts - left_out.astype(float) + 1
+            mean = (sums - left_out * values) / n
+            variance = (squares - left_out * values**2 + 1) / n - mean**2
+            surprise = (np.log(variance) + (values - mean) ** 2 / variance) / 2
+            odds = np.log(np.maximum(size - own, 1)) - surprise.sum(axis=1, where=present)
+            wins = (size > own) & (odds > best_odds)
+            best[wins], best_odds[wins] = category, odds[wins]
+        return pd.Series(best)
 
-    The added product has mean 0 and variance 1, which keeps a tiny category's variance positive.
-    """
-    n = moments["n"] - own + 1
-    mean = (moments["sum"] - own * value) / n
-    variance = (moments["squares"] - own * value * value + 1) / n - mean**2
-    return F.when(value.isNotNull(), -(F.log(variance) + (value - mean) ** 2 / variance) / 2)
+    return likeliest

@@ -2,9 +2,10 @@
 
 from datetime import date
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, NGram
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +25,8 @@ from cartlake.sources.scratch import materialize
 from cartlake.tables.entities import product_categories
 
 _MESSAGE = "review_comment_message"
-_HASHED_TERMS = 2**16
-_SMOOTHING = 0.3
-_VOCABULARY_SIZE = 20_000
+_CLASSIFIER_TERMS = 250_000
+_TOPIC_TERMS = 20_000
 _MIN_TERM_REVIEWS = 2
 _TOPICS = columns(category=TEXT, topic_no=INT, top_terms=TEXT, n_reviews=COUNT, weight=DOUBLE)
 
@@ -52,17 +52,21 @@ def predict_low_review_from_text(
     if (base_rate := base_rate_if_one_sided(past)) is not None:
         scored = new.withColumn("low_probability", F.lit(base_rate))
     else:
-        model = NaiveBayes(smoothing=_SMOOTHING).fit(_hash_terms(past))
+        counter = CountVectorizer(
+            inputCol="terms", outputCol="features", vocabSize=_CLASSIFIER_TERMS, binary=True
+        )
+        model = Pipeline(stages=[counter, NaiveBayes()]).fit(materialize(_add_terms(past)))
         low = vector_to_array(F.col("probability"))[1]
-        scored = model.transform(_hash_terms(new)).withColumn("low_probability", low)
+        scored = model.transform(_add_terms(new)).withColumn("low_probability", low)
     return scored.select("review_id", "order_id", "is_low", "low_probability")
 
 
-def _hash_terms(comments: DataFrame) -> DataFrame:
+def _add_terms(comments: DataFrame) -> DataFrame:
+    """Replace the message by its `terms`. All share the empty term, so none is without any."""
     split = comments.withColumn("words", words(_MESSAGE, min_length=2))
     paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(split)
-    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True)
-    return hasher.transform(paired.withColumn("terms", F.concat("words", "pairs")))
+    terms = F.concat(F.lit([""]), "words", "pairs")
+    return paired.withColumn("terms", terms).drop(_MESSAGE, "words", "pairs")
 
 
 def review_complaint_topics(
@@ -131,4 +135,4 @@ def _complaint_vocabulary(comments: DataFrame) -> list[str]:
         .agg(F.count_if(is_low).alias("n_low"), fraction(is_low).alias("low_share"))
         .where((F.col("n_low") >= _MIN_TERM_REVIEWS) & (F.col("low_share") >= (overall + 1) / 2))
     )
-    return [row.term for row in usage.orderBy(F.desc("n_low"), "term").take(_VOCABULARY_SIZE)]
+    return [row.term for row in usage.orderBy(F.desc("n_low"), "term").take(_TOPIC_TERMS)]

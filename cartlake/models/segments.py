@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.analytics.buyers import buyer_activity
-from cartlake.models.training import SEED
+from cartlake.models.training import SEED, standardize
 
-# Below this, a standard deviation is the floating-point noise of a constant.
-_NO_VARIATION = 1e-12
+_MEASURES = ("recency_days", "n_orders", "spend")
 
 
 def buyer_segments(spark: SparkSession, source_dir: str, n_segments: int = 5) -> DataFrame:
@@ -19,18 +18,11 @@ def buyer_segments(spark: SparkSession, source_dir: str, n_segments: int = 5) ->
     the unit of a measure decides the segments.
     """
     buyers = buyer_activity(spark, source_dir)
-    logs = [F.log1p(F.greatest(name, F.lit(0))) for name in ("recency_days", "n_orders", "spend")]
-    n_buyers, *scales = buyers.agg(
-        F.count("*"), *(F.array(F.avg(log), F.stddev_pop(log)) for log in logs)
-    ).first()
-    if n_buyers == 0:
+    if buyers.isEmpty():
         return buyers.withColumn("segment", F.lit(1))
-
-    scaled = [
-        (log - mean) / deviation if deviation > _NO_VARIATION else F.lit(0.0)
-        for log, (mean, deviation) in zip(logs, scales, strict=True)
-    ]
-    points = buyers.withColumn("features", array_to_vector(F.array(scaled)))
+    logs = {f"log_{name}": F.log1p(F.greatest(name, F.lit(0))) for name in _MEASURES}
+    scaled = standardize(buyers.withColumns(logs), list(logs))
+    points = scaled.withColumn("features", array_to_vector(F.array(*logs)))
     model = KMeans(k=n_segments, seed=SEED, tol=0.02).fit(points)
     segment = (F.col("prediction") + 1).alias("segment")
     return model.transform(points).select(*buyers.columns, segment)

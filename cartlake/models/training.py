@@ -1,5 +1,6 @@
 """What the models have in common."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,9 @@ from cartlake.functions.dates import day_of
 DEFAULT_CUTOFF = date(2023, 7, 1)
 SEED = 7
 
+# Below this, a standard deviation is the floating-point noise of a constant.
+_NO_VARIATION = 1e-12
+
 
 def is_before(moment: Column | str, cutoff: date) -> Column:
     """The timestamp lies before the start of the day `cutoff`."""
@@ -24,3 +28,13 @@ def base_rate_if_one_sided(examples: DataFrame) -> float | None:
     """
     n, n_true = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     return (n_true + 1) / (n + 2) if n_true in (0, n) else None
+
+
+def standardize(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Scale the named columns to mean 0 and variance 1. A constant becomes 0; nulls stay."""
+    scales = rows.select([F.array(F.avg(name), F.stddev_pop(name)) for name in names]).first()
+    scaled = {}
+    for name, (mean, deviation) in zip(names, scales, strict=True):
+        varies = deviation is not None and deviation > _NO_VARIATION
+        scaled[name] = (F.col(name) - mean) / deviation if varies else F.col(name) * 0.0
+    return rows.withColumns(scaled)

@@ -1,12 +1,13 @@
 """Plain DuckDB SQL that states what each job returns, as an independent check on the Spark code.
 
 Each `<name>.sql` lies in the `sql` folder beside its job. One that builds on others lists them in
-a first line such as `-- uses: orders_current, zip_locations`.
+a comment such as `-- uses: orders_current, zip_locations`.
 """
 
+import re
 from pathlib import Path
 
-_USES = "-- uses:"
+_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 class SqlDefinitions:
@@ -26,9 +27,8 @@ class SqlDefinitions:
 
     def _with_uses(self, name: str) -> dict[str, str]:
         sql = self._files[name].read_text(encoding="utf-8")
-        header = sql.partition("\n")[0]
         needed = {}
-        if header.startswith(_USES):
-            for used in header.removeprefix(_USES).split(","):
-                needed |= self._with_uses(used.strip())
+        for line in _USES.findall(sql):
+            for used in line.split(", "):
+                needed |= self._with_uses(used)
         return needed | {name: sql}
