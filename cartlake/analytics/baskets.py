@@ -44,9 +44,10 @@ def product_copurchase_groups(spark: SparkSession, source_dir: str) -> DataFrame
 
     A group is named after its smallest product id. A product without links is a group of one.
     """
-    members = _memberships(spark, source_dir)
-    components = connected_components(repeated_pairs(shared_baskets(members)))
-    products = members.select(F.col("item").alias("node")).distinct()
+    links = repeated_pairs(shared_baskets(_memberships(spark, source_dir)))
+    components = connected_components(links)
+    items = with_values(read_table(spark, source_dir, "order_items"), "product_id")
+    products = items.select(F.col("product_id").alias("node")).distinct()
     placed = materialize(
         products.join(components, "node", "left").select(
             F.col("node").alias("product_id"), F.coalesce("component", "node").alias("component")

@@ -47,10 +47,14 @@ class Layer(ParquetFolder):
 
 @dataclass(frozen=True)
 class Lake:
-    """The three layers under one root folder."""
+    """The three layers under one root folder. Jobs write nowhere else.
+
+    `inputs` is where silver, gold and the streams read the source tables: normally bronze.
+    """
 
     spark: SparkSession
     root: str
+    inputs: ParquetFolder
     bronze: Layer
     silver: Layer
     gold: Layer
@@ -67,11 +71,12 @@ class Lake:
         """The lake at `root`, or in a new scratch folder.
 
         With a `database`, silver and gold are mirrored to its schemas of those names. With a
-        `bronze_dir`, that folder of source tables serves as the bronze layer.
+        `bronze_dir`, the source tables are read from that folder, which is never written to.
         """
         root = root or scratch_folder(spark)
         silver, gold = (
             Layer(spark, f"{root}/{name}", database and database.in_schema(name))
             for name in ("silver", "gold")
         )
-        return cls(spark, root, Layer(spark, bronze_dir or f"{root}/bronze"), silver, gold)
+        bronze = Layer(spark, f"{root}/bronze")
+        return cls(spark, root, ParquetFolder(spark, bronze_dir or bronze.path), bronze, silver, gold)

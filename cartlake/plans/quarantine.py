@@ -14,7 +14,7 @@ log = logging.getLogger(__name__)
 def quarantine_orders(spark: SparkSession, bronze_dir: str, root: str | None = None) -> DataFrame:
     """Set aside and return the orders with no id, no known customer or an unreadable date."""
     lake = Lake.at(spark, root, bronze_dir=bronze_dir)
-    screened = screen_orders(*map(lake.bronze.read, ("shop_orders", "customers")))
+    screened = screen_orders(*map(lake.inputs.read, ("shop_orders", "customers")))
     return _split(lake, "shop_orders", screened, "reason")
 
 
@@ -23,7 +23,7 @@ def quarantine_order_items(
 ) -> DataFrame:
     """Set aside and return the items with an unknown order, product or seller, or a bad date."""
     lake = Lake.at(spark, root, bronze_dir=bronze_dir)
-    inputs = map(lake.bronze.read, ("order_items", "shop_orders", "products", "sellers"))
+    inputs = map(lake.inputs.read, ("order_items", "shop_orders", "products", "sellers"))
     return _split(lake, "order_items", screen_order_items(*inputs), "reasons")
 
 

@@ -1,6 +1,6 @@
 """Streams that keep gold figures current. Each batch stores only the groups that it changed.
 
-The tables that do not stream are read from the lake's bronze layer. They are reduced and
+The tables that do not stream are read from the lake's `inputs`. They are reduced and
 checkpointed once per start, not once per batch, and must not change between starts.
 """
 
@@ -58,7 +58,7 @@ def track_daily_orders(
     lake: Lake, orders: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Keep `daily_orders_table` current. Versions and repeats of an order count once."""
-    customers = customer_profiles(lake.spark, lake.bronze.path)
+    customers = customer_profiles(lake.spark, lake.inputs.path)
     states = materialize(customers.select("customer_id", "customer_state"))
     counts = (
         lookup(with_values(clean_orders(orders), PURCHASED), states, "customer_id")
@@ -77,7 +77,7 @@ def track_region_revenue(
 
     Every payment adds its amount, but only an order's first payment adds the order to the counts.
     """
-    delivered = located_orders(lake.spark, lake.bronze.path).where(is_delivered())
+    delivered = located_orders(lake.spark, lake.inputs.path).where(is_delivered())
     copies = materialize(delivered.groupBy("order_id", "customer_state").count())
     amounts = with_values(payments, "order_id", "payment_value").select("order_id", "payment_value")
     first_seen = amounts.select("order_id").dropDuplicates().withColumn("is_new", F.lit(1))
@@ -120,7 +120,7 @@ def track_seller_scores(
         try:
             order_totals.upsert(orders, batch)
             seller_totals.upsert(sellers, batch)
-            gold_rows = finish_seller_scores(sellers, lake.bronze.read("sellers"))
+            gold_rows = finish_seller_scores(sellers, lake.inputs.read("sellers"))
             seller_scores_table(lake).upsert(gold_rows, batch)
         finally:
             sellers.unpersist()
@@ -132,8 +132,8 @@ def track_seller_scores(
 
 def _seller_weights(lake: Lake) -> DataFrame:
     """How many times an order's score counts for a seller: its units times the order's copies."""
-    copies = located_orders(lake.spark, lake.bronze.path).groupBy("order_id").count()
-    units = count_seller_units(lake.bronze.read("order_items"))
+    copies = located_orders(lake.spark, lake.inputs.path).groupBy("order_id").count()
+    units = count_seller_units(lake.inputs.read("order_items"))
     weight = (F.col("units") * F.col("count")).alias("weight")
     return lookup(units, copies, "order_id", "inner").select("order_id", "seller_id", weight)
 
