@@ -6,7 +6,12 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.operators.cooccurrence import partner_counts, repeated_pairs, shared_baskets
+from cartlake.operators.cooccurrence import (
+    partner_counts,
+    repeated_pairs,
+    shared_baskets,
+    spanning_links,
+)
 from cartlake.operators.frames import with_values
 from cartlake.operators.graph import basket_pagerank, connected_components
 from cartlake.operators.joins import lookup
@@ -44,7 +49,7 @@ def product_copurchase_groups(spark: SparkSession, source_dir: str) -> DataFrame
 
     A group is named after its smallest product id. A product without links is a group of one.
     """
-    links = repeated_pairs(shared_baskets(_memberships(spark, source_dir)))
+    links = spanning_links(shared_baskets(_memberships(spark, source_dir)))
     components = connected_components(links)
     items = with_values(read_table(spark, source_dir, "order_items"), "product_id")
     products = items.select(F.col("product_id").alias("node")).distinct()

@@ -7,6 +7,7 @@ from cartlake.functions.dates import month_of
 from cartlake.functions.orders import is_delivered
 from cartlake.operators.frames import stack, with_values
 from cartlake.operators.joins import lookup
+from cartlake.operators.sketches import heavy_hitters
 from cartlake.schemas import PURCHASED
 from cartlake.sources.parquet import read_table
 from cartlake.tables.silver import located_orders, order_values, orders_clean
@@ -16,8 +17,7 @@ _HLL_LOG_REGISTERS = 14
 # A percentile's rank is off by at most 1 / accuracy of the values.
 _PERCENTILE_ACCURACY = 2_000
 _PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# With this many counters, a count is off by less than 0.035% of the rows.
-_COUNTERS = 10_000
+# Halfway between the share that must be listed and the share that must not.
 _HEAVY_SHARE = 0.0015
 
 
@@ -71,17 +71,7 @@ def approx_heavy_sellers_products(spark: SparkSession, source_dir: str) -> DataF
     Every id with 0.2% of the units is listed, and none with less than 0.1%.
     """
     items = read_table(spark, source_dir, "order_items")
-    # Fewer than this many ids can reach the share, so the sketch's top list misses none.
-    room = round(2 / _HEAVY_SHARE)
-
-    def heavy(kind: str) -> DataFrame:
-        top = F.call_function("approx_top_k", F.col(f"{kind}_id"), F.lit(room), F.lit(_COUNTERS))
-        return (
-            with_values(items, f"{kind}_id")
-            .agg(F.count("*").alias("n_rows"), top.alias("top"))
-            .select("n_rows", F.inline("top").alias("id", "n_units"))
-            .where(F.col("n_units") >= _HEAVY_SHARE * F.col("n_rows"))
-            .select(F.lit(kind).alias("kind"), "id", "n_units")
-        )
-
-    return stack(map(heavy, ("seller", "product")))
+    return stack(
+        heavy_hitters(items, f"{kind}_id", _HEAVY_SHARE).select(F.lit(kind).alias("kind"), "*")
+        for kind in ("seller", "product")
+    ).toDF("kind", "id", "n_units")

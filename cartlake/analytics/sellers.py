@@ -7,11 +7,11 @@ from cartlake.functions.dates import day_of, parse_timestamp
 from cartlake.functions.numbers import money_total, share
 from cartlake.functions.orders import has_valid_score, is_delivered, is_late
 from cartlake.operators.frames import with_values
-from cartlake.operators.joins import lookup
+from cartlake.operators.joins import lookup, salted_join
 from cartlake.operators.ranking import rank_rows
 from cartlake.schemas import HANDED_OVER
 from cartlake.sources.parquet import read_table
-from cartlake.sources.scratch import materialize
+from cartlake.sources.scratch import materialize, scratch_table
 from cartlake.tables.entities import delivered_items, orders_current
 from cartlake.tables.silver import order_scores
 
@@ -73,7 +73,7 @@ def seller_trailing_score(spark: SparkSession, source_dir: str) -> DataFrame:
     items = with_values(read_table(spark, source_dir, "order_items"), "seller_id")
     sellers = items.select("order_id", "seller_id").distinct()
     daily = (
-        lookup(sellers, with_values(per_order, "answer_day"), "order_id", "inner")
+        salted_join(sellers, with_values(per_order, "answer_day"), "order_id")
         .groupBy("seller_id", "answer_day")
         .agg(F.sum("n_reviews").alias("n_reviews"), F.sum("points").alias("points"))
     )
@@ -100,7 +100,7 @@ def seller_adjusted_score(
     """
     ids = ("order_id", "seller_id", "product_id")
     sold = with_values(read_table(spark, source_dir, "order_items"), *ids).select(*ids).distinct()
-    cells = materialize(
+    cells = scratch_table(
         lookup(sold, order_scores(spark, source_dir), "order_id", "inner")
         .groupBy("seller_id", "product_id")
         .agg(F.count("*").alias("n"), F.sum("review_score").alias("points"))

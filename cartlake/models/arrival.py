@@ -81,7 +81,8 @@ def _featured_orders(spark: SparkSession, source_dir: str, cutoff: date) -> Data
     )
     overrun = _log_days(F.col("actual_days")) - _log_days(F.col("promised_days"))
     shipping = _shipping_features(spark, source_dir, orders, places)
-    described = _add_track_record(orders, "customer_state", overrun).join(shipping, "order_id", "left")
+    by_state = _add_track_record(orders, "customer_state", overrun)
+    described = by_state.join(shipping, "order_id", "left")
     features = [
         _log_days(F.col("promised_days")),
         F.col("track_record"),
@@ -107,17 +108,16 @@ def _shipping_features(
     weights = products.groupBy("product_id").agg(F.max("product_weight_g").alias("grams"))
     items = lookup(read_table(spark, source_dir, "order_items"), weights, "product_id")
     packed = items.groupBy("order_id", "seller_id").agg(F.max("grams").alias("grams"))
-    details = orders.select("order_id", "is_past", "handling_days", "customer_place")
-    parcels = materialize(lookup(packed, details, "order_id", "inner"))
-
     sellers = add_place(seller_profiles(spark, source_dir), "seller", places)
-    paced = _add_track_record(parcels, "seller_id", _log_days(F.col("handling_days")))
+    routed = lookup(lookup(packed, sellers, "seller_id"), orders, "order_id", "inner")
+    km = distance_km(F.col("seller_place"), F.col("customer_place")).alias("km")
+    parcels = materialize(routed.select(*packed.columns, "is_past", "handling_days", km))
     return (
-        lookup(paced, sellers, "seller_id")
+        _add_track_record(parcels, "seller_id", _log_days(F.col("handling_days")))
         .groupBy("order_id")
         .agg(
             F.max("track_record").alias("slowest_seller"),
-            F.max(distance_km(F.col("seller_place"), F.col("customer_place"))).alias("farthest_km"),
+            F.max("km").alias("farthest_km"),
             F.count("*").alias("n_sellers"),
             F.max("grams").alias("heaviest_g"),
         )

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from cartlake.functions.numbers import or_zero
 from cartlake.operators.joins import lookup, salted_join
 from cartlake.operators.ranking import rank_rows
-from cartlake.sources.scratch import materialize
+from cartlake.sources.scratch import materialize, scratch_table
 
 
 def shared_baskets(members: DataFrame) -> DataFrame:
     """The memberships of baskets with two or more items, each with its basket's `size`."""
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    return materialize(lookup(members, sizes.where(F.col("size") > 1), "basket", "inner"))
+    return scratch_table(lookup(members, sizes.where(F.col("size") > 1), "basket", "inner"))
 
 
 def repeated_pairs(shared: DataFrame) -> DataFrame:
@@ -46,6 +46,33 @@ def repeated_pairs(shared: DataFrame) -> DataFrame:
     return probed.select("a", "b", n_both.alias("n_both")).where(F.col("n_both") >= 2)
 
 
+def spanning_links(shared: DataFrame) -> DataFrame:
+    """Enough of the `repeated_pairs` (`a`, `b`) to connect the same groups of items.
+
+    A bulk order placed twice makes every two of its items a repeated pair, but a star connects
+    them just as well. Two items in two baskets form a square, and each square is approached from
+    its busiest corner (Chiba and Nishizeki, 1985). From an item that gives the pair itself; from a
+    basket it gives all the items that two baskets have in common, which are linked to their least.
+    """
+    popularity = shared.groupBy("item").agg(F.count("*").alias("n_baskets"))
+    members = scratch_table(lookup(shared, popularity.where("n_baskets > 1"), "item", "inner"))
+
+    def paths(corner: str, degree: str, via: str, is_busier: str) -> DataFrame:
+        rank = F.struct(degree, corner)
+        starts = members.where(is_busier).select(via, rank.alias("start"))
+        found = salted_join(members.select(via, rank.alias("end")), starts, via)
+        ends = [F.col(name)[corner].alias(name) for name in ("start", "end")]
+        return found.where(F.col("end") < F.col("start")).select(*ends, via)
+
+    from_items = paths("item", "n_baskets", via="basket", is_busier="n_baskets > size")
+    pairs = from_items.groupBy("start", "end").count().where("count > 1").select("start", "end")
+
+    from_baskets = materialize(paths("basket", "size", via="item", is_busier="size >= n_baskets"))
+    hubs = from_baskets.groupBy("start", "end").agg(F.min("item").alias("hub"))
+    stars = lookup(from_baskets, hubs, ["start", "end"], "inner").where("hub != item")
+    return pairs.union(stars.select("hub", "item").distinct()).toDF("a", "b")
+
+
 def partner_counts(shared: DataFrame) -> DataFrame:
     """Per `item` of the `shared_baskets`, `n_partners`: the other items it shares a basket with.
 

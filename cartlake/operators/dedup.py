@@ -6,16 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def nulls_last(*order: Column | str) -> Column:
-    """A struct that sorts by the given values, ascending with nulls last, for `min` or `min_by`.
-
-    The value at position `i` is the field `value_<i>`.
-    """
-    fields = []
-    for position, value in enumerate(order):
-        value = F.col(value) if isinstance(value, str) else value
-        fields += [value.isNull().alias(f"null_{position}"), value.alias(f"value_{position}")]
-    return F.struct(*fields)
+def nulls_last(*order: str) -> Column:
+    """A struct for `min` or `min_by` that sorts by columns or SQL expressions, nulls last."""
+    fields = ", ".join(f"isnull({value}), {value}" for value in order)
+    return F.expr(f"struct({fields})")
 
 
 def best_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -27,5 +21,4 @@ def best_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     values = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
     candidates = rows.select(*keys, nulls_last(*values).alias("_row"))
     best = candidates.groupBy(*keys).agg(F.min("_row").alias("_row"))
-    field = {name: f"_row.value_{position}" for position, name in enumerate(values)}
-    return best.select([F.col(field.get(name, name)).alias(name) for name in rows.columns])
+    return best.selectExpr(*(name if name in keys else f"_row.{name}" for name in rows.columns))

@@ -1,12 +1,13 @@
-"""Iterative graph algorithms. Every iteration ends in a reliable checkpoint."""
+"""Iterative graph algorithms. Every iteration ends on shared storage."""
 
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.operators.frames import stack
 from cartlake.operators.joins import lookup
-from cartlake.sources.scratch import materialize
+from cartlake.sources.scratch import materialize, scratch_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,11 +17,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     itself and its neighbours has the least hash. The graph shrinks by a constant factor each
     time, so even a chain takes only logarithmically many iterations.
     """
-    edges = materialize(edges.select("a", "b"))
+    edges = scratch_table(edges.select("a", "b"))
     merges = []
     for iteration in count():
         merges.append(materialize(_merge_targets(edges, seed=iteration)))
-        edges = materialize(_contract(edges, merges[-1]))
+        edges = scratch_table(_contract(edges, merges[-1]))
         if edges.isEmpty():
             break
 
@@ -61,13 +62,17 @@ def basket_pagerank(shared: DataFrame, iterations: int, damping: float = 0.85) -
     members = shared.select("basket", "item")
     even_score = 1 / max(items.count(), 1)
     payment = F.col("score") / F.col("link_weight")
+    next_row = [
+        F.max("n_baskets").alias("n_baskets"),
+        F.max("link_weight").alias("link_weight"),
+        ((1 - damping) * even_score + damping * F.sum("gain")).alias("score"),
+    ]
 
     ranked = items.withColumn("score", F.lit(even_score))
     for _ in range(iterations):
         paid = lookup(members, ranked.select("item", payment.alias("paid")), "item")
-        pots = paid.groupBy("basket").agg(F.sum("paid").alias("pot"))
-        taken = lookup(members, pots, "basket").groupBy("item").agg(F.sum("pot").alias("taken"))
-        from_others = F.col("taken") - F.col("n_baskets") * payment
-        score = (1 - damping) * even_score + damping * from_others
-        ranked = materialize(ranked.join(taken, "item").withColumn("score", score).drop("taken"))
+        pots = paid.groupBy("basket").agg(F.sum("paid").alias("gain"))
+        own_payments = ranked.withColumn("gain", -F.col("n_baskets") * payment)
+        gains = stack([lookup(members, pots, "basket"), own_payments])
+        ranked = materialize(gains.groupBy("item").agg(*next_row))
     return ranked.select("item", "score")

@@ -1,8 +1,9 @@
 """Joins that survive hot keys.
 
 Use a plain `DataFrame.join` when both sides have one row per key, `lookup` when one side has
-many, and `salted_join` when both do. None of them forces a broadcast: Spark chooses one from the
-measured size, and shuffles beyond it.
+many, `fan_out` when the optional side of a left join may have many, and `salted_join` when both
+sides do. None of them forces a broadcast: Spark chooses one from the measured size, and shuffles
+beyond it.
 """
 
 from collections.abc import Sequence
@@ -11,6 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.frames import with_values
+from cartlake.operators.sketches import heavy_hitters
+
+# A key is hot from this share of the rows on, so a table has at most a thousand hot keys.
+_HOT_SHARE = 0.001
 
 
 def _as_list(keys: str | Sequence[str]) -> list[str]:
@@ -26,7 +31,8 @@ def lookup(
     join's own shuffles and no later step relies on the join's partitioning. A join to a table
     just grouped by the same key fails that test, and the hot key ends up in one task. Comparing
     `greatest(key, key)`, which equals the key but is not known to, gives the join shuffles of its
-    own, so the split always applies. Null keys match nothing.
+    own, so the split applies. Only two lookups in a row on the same key would share one again:
+    join their tables first. Null keys match nothing.
     """
     keys = _as_list(on)
     aliases = {key: f"_other_{key}" for key in keys}
@@ -37,6 +43,21 @@ def lookup(
     return rows.join(other, equal, how).drop(*aliases.values())
 
 
+def fan_out(rows: DataFrame, table: DataFrame, key: str, min_hot_rows: int = 10_000) -> DataFrame:
+    """Left join in which a key may be hot on either side.
+
+    Spark cannot split the right side of a left join, because no part could tell that a row has no
+    match. The keys that are hot in `table` are sure to match, so they take an inner join, which
+    can be split. Finding them runs a job that scans the key column.
+    """
+    heavy = heavy_hitters(table, key, _HOT_SHARE).collect()
+    if not (hot_keys := [value for value, n in heavy if n >= min_hot_rows]):
+        return lookup(rows, table, key)
+    is_hot = F.col(key).isin(hot_keys).eqNullSafe(True)
+    hot = lookup(rows.where(is_hot), table.where(is_hot), key, "inner")
+    return lookup(rows.where(~is_hot), table.where(~is_hot), key).union(hot)
+
+
 def salted_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], rows_per_salt: int = 256
 ) -> DataFrame:
@@ -50,7 +71,8 @@ def salted_join(
     hot = left.groupBy(*keys).agg(n_salts).where(F.col("_n_salts") > 1)
     salts = F.coalesce("_n_salts", F.lit(1))
     spread = lookup(left, hot, keys).withColumn("_salt", F.pmod(F.xxhash64(*left.columns), salts))
-    copied = lookup(right, hot, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    copied = lookup(right, hot, keys).withColumn("_salt", every_salt)
     return spread.drop("_n_salts").join(copied.drop("_n_salts"), [*keys, "_salt"]).drop("_salt")
 
 

@@ -41,33 +41,36 @@ def rank_rows(
     `within` names the columns of a handful of groups that are each numbered on their own.
     `accumulate` names a non-null column whose `running_total` and `grand_total` are added.
 
-    The rows are cut into consecutive slices that are numbered in parallel, each starting from the
-    totals of the slices before it. Those totals, one row per slice and group, are all that is
+    The rows are sorted into consecutive slices that are numbered in parallel, each starting from
+    the totals of the slices before it. Those totals, one row per slice and group, are all that is
     collected and broadcast.
     """
-    ranges = rows.repartitionByRange(*within, *order)
-    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+    ordered = rows.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
+    places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    sliced = materialize(ordered.withColumns(places))
     keys = [*within, "_slice"]
-    amount = F.col(accumulate) if accumulate else F.lit(0)
+    amount = F.sum(accumulate or F.lit(0))
 
-    totals = sliced.groupBy(keys).agg(F.count("*").alias("_rows"), F.sum(amount).alias("_amount"))
+    totals = sliced.groupBy(keys).agg(
+        F.count("*").alias("_rows"), F.min("_place").alias("_first"), amount.alias("_amount")
+    )
     schema = totals.withColumn("grand_total", F.col("_amount")).schema
     offsets = small_frame(rows.sparkSession, _offsets(totals.collect()), schema)
 
-    so_far = Window.partitionBy(keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    rank = (F.col("_rows") + F.row_number().over(so_far)).alias("rank_no")
-    running = (F.col("_amount") + F.sum(amount).over(so_far)).alias("running_total")
+    rank = F.expr("_rows + _place - _first + 1").alias("rank_no")
+    so_far = Window.partitionBy(keys).orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+    running = (F.col("_amount") + amount.over(so_far)).alias("running_total")
     sums = [running, "grand_total"] if accumulate else []
     return join_null_safe(sliced, F.broadcast(offsets), keys).select(rank, *rows.columns, *sums)
 
 
 def _offsets(totals: list[Row]) -> list[tuple]:
-    """Per slice: the rows and amount of its group's earlier slices, and the group's amount."""
+    """The totals with the rows and amount of the group's earlier slices, and the group's amount."""
     n_rows, amounts = Counter(), Counter()
     starts = []
-    for *group, slice_no, size, amount in sorted(totals, key=lambda row: row["_slice"]):
+    for *group, slice_no, size, first, amount in sorted(totals, key=lambda row: row["_slice"]):
         group = tuple(group)
-        starts.append((group, slice_no, n_rows[group], amounts[group]))
+        starts.append((group, slice_no, n_rows[group], first, amounts[group]))
         n_rows[group] += size
         amounts[group] += amount
     return [(*group, *start, amounts[group]) for group, *start in starts]

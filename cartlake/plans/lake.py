@@ -23,16 +23,16 @@ class Layer(ParquetFolder):
 
     mirror: Database | None = None
 
-    def publish(self, table: str, rows: DataFrame) -> int:
+    def publish(self, table: str, rows: DataFrame, origin: DataFrame | None = None) -> int:
         """Replace a table by `rows` and return their number.
 
         Rows of the wrong schema, or no rows at all, are refused before anything is written, so
-        they never replace a good table. That check reads only as far as the first row; pass rows
-        that are costly up to that point materialized. The mirror is filled from the written
-        files, so both copies come from one evaluation.
+        they never replace a good table. To keep that check from computing costly rows twice, pass
+        them materialized or name their `origin`: a cheap frame that is empty exactly when they are.
+        The mirror is filled from the written files, so both copies come from one evaluation.
         """
         require_schema(table, rows)
-        if rows.isEmpty():
+        if (rows if origin is None else origin).isEmpty():
             raise EmptyTableError([table])
         n_rows = self.write(table, rows)
         if self.mirror:
@@ -79,4 +79,5 @@ class Lake:
             for name in ("silver", "gold")
         )
         bronze = Layer(spark, f"{root}/bronze")
-        return cls(spark, root, ParquetFolder(spark, bronze_dir or bronze.path), bronze, silver, gold)
+        inputs = ParquetFolder(spark, bronze_dir or bronze.path)
+        return cls(spark, root, inputs, bronze, silver, gold)

@@ -31,7 +31,8 @@ def merge_orders(lake: Lake, orders: DataFrame, batch: int) -> None:
     comes late or again never wins. Only the inserted and replaced orders are written.
     """
     table = current_orders_table(lake)
-    stored = table.read(before=batch).select(
+    identified = orders.select("order_id").distinct()
+    stored = table.read_matching(identified, before=batch).select(
         "order_id", "inserted_in", version_rank().alias("stored_rank")
     )
     winners = (

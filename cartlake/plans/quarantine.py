@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartlake.plans.lake import Lake
 from cartlake.quality.rules import screen_order_items, screen_orders
+from cartlake.sources.scratch import cached
 
 log = logging.getLogger(__name__)
 
@@ -30,11 +31,8 @@ def quarantine_order_items(
 def _split(lake: Lake, table: str, screened: DataFrame, reason: str) -> DataFrame:
     """Write both halves from one evaluation. Either may be empty, so neither is gated."""
     valid, quarantine = f"{table}_valid", f"{table}_quarantine"
-    screened.persist()
-    try:
+    with cached(screened):
         n_valid = lake.silver.write(valid, screened.where(F.isnull(reason)).drop(reason))
         n_rejected = lake.silver.write(quarantine, screened.where(F.isnotnull(reason)))
-    finally:
-        screened.unpersist()
     log.info("%s: %d valid rows, %d in quarantine", table, n_valid, n_rejected)
     return lake.silver.read(quarantine)

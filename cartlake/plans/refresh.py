@@ -1,10 +1,13 @@
 """The full refresh: source check, bronze, silver, gold, output check."""
 
 import logging
+import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.errors import EmptyTableError, SchemaMismatchError
 from cartlake.operators.frames import stack
 from cartlake.plans.bronze import copy_to_bronze
 from cartlake.plans.gold import publish_gold
@@ -22,12 +25,16 @@ log = logging.getLogger(__name__)
 _LAST_STAGE = "check_gold"
 
 
-def refresh(source: TableStore, lake: Lake, resume: bool = False) -> list[str]:
+def refresh(
+    source: TableStore, lake: Lake, resume: bool = False, retry_after: float | None = None
+) -> list[str]:
     """Run the five stages in order and return the names of those that ran.
 
     A stage that fails stops the later ones, and a stage that finishes leaves a marker under
     `<root>/_runs`. With `resume`, an unfinished last run goes on at the stage where it stopped.
-    Every stage replaces all of its tables, so whatever that stage had half written is harmless.
+    With `retry_after`, a stage that breaks down is tried once more after so many seconds; a gate
+    that refuses the data is not. Every stage replaces all of its tables, so whatever an earlier
+    attempt had half written is harmless.
     """
     stages = {
         "check_source": lambda: require_rows(source, SOURCE),
@@ -41,7 +48,7 @@ def refresh(source: TableStore, lake: Lake, resume: bool = False) -> list[str]:
     pending = [name for name in stages if name not in finished]
     for name in pending:
         log.info("stage %s of run %s", name, run)
-        stages[name]()
+        _run_stage(stages[name], retry_after)
         files.touch(lake.spark, f"{run}/{name}")
     return pending
 
@@ -53,6 +60,18 @@ def check_gold(lake: Lake) -> None:
         require_rows(lake.gold.mirror, GOLD)
 
 
+def _run_stage(stage: Callable[[], object], retry_after: float | None) -> None:
+    try:
+        stage()
+    except Exception as error:
+        refused = isinstance(error.__cause__ or error, EmptyTableError | SchemaMismatchError)
+        if refused or retry_after is None:
+            raise
+        log.warning("the stage failed and is retried in %g seconds", retry_after, exc_info=True)
+        time.sleep(retry_after)
+        stage()
+
+
 def _run_folder(lake: Lake, resume: bool) -> str:
     """The marker folder of the unfinished run to resume, or else of a new run."""
     runs = f"{lake.root}/_runs"
@@ -79,5 +98,5 @@ def full_refresh(
 ) -> DataFrame:
     """Refresh all layers from a Parquet source and report the rows in every stored table."""
     lake = Lake.at(spark, root, database=database)
-    refresh(ParquetFolder(spark, source_dir), lake)
+    refresh(ParquetFolder(spark, source_dir), lake, retry_after=0)
     return lake_inventory(lake)

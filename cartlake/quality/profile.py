@@ -1,6 +1,6 @@
 """What the source columns hold: types, nulls, distinct values, ranges and the order timeline."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +10,15 @@ from cartlake import schemas
 from cartlake.errors import SchemaMismatchError
 from cartlake.functions.dates import parse_timestamp
 from cartlake.functions.numbers import or_zero
-from cartlake.operators.frames import per_table, with_values
+from cartlake.operators.frames import stack
 from cartlake.schemas import APPROVED, DELIVERED, HANDED_OVER, ORDER_DATES, PROMISED, PURCHASED
+from cartlake.session import small_frame
 from cartlake.sources.parquet import ParquetFolder, read_table
 
+_CATALOG = schemas.columns(
+    column_no=schemas.INT, table_name=schemas.TEXT, column_name=schemas.TEXT, data_type=schemas.TEXT
+)
+
 # The date that each date of an order must not precede.
 _PREDECESSOR = {
     PURCHASED: PURCHASED,
@@ -37,33 +42,34 @@ def measure_columns(
     return summaries.select(F.inline("summaries"))
 
 
-def profile_columns(rows: DataFrame) -> DataFrame:
-    """Per column: type, rows, nulls, exact distinct values, longest text and number range."""
-
-    def measures(field: StructField) -> dict[str, Column]:
-        value, nothing = F.col(field.name), F.lit(None)
-        is_text = field.dataType == schemas.TEXT
-        return {
-            "data_type": F.lit(field.dataType.simpleString()),
-            "n_rows": F.count("*"),
-            "n_null": F.count("*") - F.count(value),
-            "max_length": (F.max(F.length(value)) if is_text else nothing).cast("int"),
-            "min_value": (nothing if is_text else F.min(value)).cast("double"),
-            "max_value": (nothing if is_text else F.max(value)).cast("double"),
-        }
-
-    as_text = rows.select([F.col(name).cast("string") for name in rows.columns])
-    cells = with_values(as_text.unpivot([], rows.columns, "column_name", "value"), "value")
-    distinct = cells.groupBy("column_name").agg(F.count_distinct("value").alias("n_distinct"))
-    return (
-        measure_columns(rows, rows.schema.fields, measures)
-        .join(distinct, "column_name", "left")
-        .select(
-            *("column_name", "data_type", "n_rows", "n_null"),
-            or_zero("n_distinct").alias("n_distinct"),
-            *("max_length", "min_value", "max_value"),
-        )
+def profile_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per column: type, rows, nulls, exact distinct values, longest text and number range.
+
+    Every measure follows from how often each value occurs, so one scan and one pre-aggregated
+    shuffle serve all columns of all tables. A column travels as a number, not as its name.
+    """
+    catalog, cells = [], []
+    for table, rows in tables.items():
+        texts = ", ".join(f"string(`{name}`)" for name in rows.columns)
+        numbered = rows.selectExpr(f"posexplode(array({texts})) AS (position, value)")
+        cells.append(numbered.selectExpr(f"position + {len(catalog)} AS column_no", "value"))
+        catalog += [(table, name, data_type) for name, data_type in rows.dtypes]
+
+    value, number = F.col("value"), F.col("value").try_cast("double")
+    text_columns = [no for no, (_, _, data_type) in enumerate(catalog) if data_type == "string"]
+    is_text = F.col("column_no").isin(text_columns)
+    counts = stack(cells).groupBy("column_no", "value").count()
+    measures = counts.groupBy("column_no").agg(
+        F.sum("count").alias("n_rows"),
+        F.sum(F.when(value.isNull(), F.col("count"))).alias("n_null"),
+        F.count(value).alias("n_distinct"),
+        F.max(F.when(is_text, F.length(value))).alias("max_length"),
+        F.min(F.when(~is_text, number)).alias("min_value"),
+        F.max(F.when(~is_text, number)).alias("max_value"),
     )
+    names = small_frame(spark, [(no, *column) for no, column in enumerate(catalog)], _CATALOG)
+    profile = names.join(measures, "column_no", "left").drop("column_no")
+    return profile.fillna(0, ["n_rows", "n_null", "n_distinct"])
 
 
 def total_columns(rows: DataFrame) -> DataFrame:
@@ -87,7 +93,7 @@ def quality_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     source = ParquetFolder(spark, source_dir)
     if problems := [problem for table in schemas.SOURCE for problem in source.departures(table)]:
         raise SchemaMismatchError(problems)
-    return per_table(schemas.SOURCE, lambda table: profile_columns(source.read(table)))
+    return profile_tables(spark, {table: source.read(table) for table in schemas.SOURCE})
 
 
 def quality_order_dates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -88,17 +88,25 @@ class Database:
         """Truncate and refill the table, which keeps its column types, indexes and grants.
 
         A task that commits and is then lost with its executor runs again and inserts its rows
-        twice. Comparing the row counts catches that, and the write starts over.
+        twice. Comparing the row counts catches that, and the write starts over. Tasks commit one by
+        one, so a write that fails leaves the table empty, lest a part of it pass for the whole.
         """
         expected = rows.count()
+        try:
+            for _ in range(_WRITE_ATTEMPTS):
+                self._overwrite(table, rows)
+                stored = self.row_count(table).first().n_rows
+                if stored == expected:
+                    return stored
+                log.warning("%s holds %d rows, not %d", self.location(table), stored, expected)
+            raise DatabaseWriteError(f"{self.location(table)} holds {stored} rows, not {expected}")
+        except Exception:
+            self._overwrite(table, rows.limit(0))
+            raise
+
+    def _overwrite(self, table: str, rows: DataFrame) -> None:
         options = {**self._options(), "truncate": "true", "numPartitions": str(self.connections)}
-        for _ in range(_WRITE_ATTEMPTS):
-            rows.write.jdbc(self.url, self.location(table), mode="overwrite", properties=options)
-            stored = self.row_count(table).first().n_rows
-            if stored == expected:
-                return stored
-            log.warning("%s holds %d rows instead of %d", self.location(table), stored, expected)
-        raise DatabaseWriteError(f"{self.location(table)} holds {stored} rows, not {expected}")
+        rows.write.jdbc(self.url, self.location(table), mode="overwrite", properties=options)
 
     def _options(self) -> dict[str, str]:
         size = str(self.batch_size)
@@ -126,8 +134,9 @@ class Database:
         """
         key = f"`{column}`" if self.url.startswith("jdbc:mysql:") else f'"{column}"'
         if self.url.startswith("jdbc:derby:"):
-            # Derby stores Spark's strings as CLOBs, which it cannot compare.
-            key = f"CAST({key} AS VARCHAR(4))"
+            # Derby cannot compare the CLOBs that Spark's strings become. A narrower cast would add
+            # a truncation warning per row to a list that Derby walks for every further one.
+            key = f"CAST({key} AS VARCHAR(32672))"
         digits, base = ("04d", 10) if table == "geolocation" else ("04x", 16)
         steps = range(1, self.connections)
         bounds = [format(base**4 * step // self.connections, digits) for step in steps]

@@ -1,5 +1,7 @@
 """Folder listings and marker files, on whichever file system a path names (HDFS, S3, local)."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -26,3 +28,18 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file. Having no content, it cannot be seen half written."""
     file_system, location = _resolve(spark, path)
     file_system.create(location, True).close()
+
+
+def largest_file_size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of the largest file in a folder."""
+    file_system, location = _resolve(spark, path)
+    return max((status.getLen() for status in file_system.listStatus(location)), default=0)
+
+
+def temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new, uniquely named folder in `parent` that lasts until the application ends."""
+    folder = f"{parent.rstrip('/')}/cartlake-{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder

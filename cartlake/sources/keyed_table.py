@@ -47,6 +47,14 @@ class KeyedTable:
         """The current rows, or those stored just before batch `before`."""
         return self._merged(self._versions(before))
 
+    def read_matching(self, rows: DataFrame, before: int) -> DataFrame:
+        """What was stored for the keys of `rows` just before batch `before`.
+
+        Spark can broadcast the keys of a small batch here, which it cannot do for the left side of
+        an outer join, so the table is scanned but not shuffled.
+        """
+        return join_null_safe(self.read(before), rows.select(*self.keys), self.keys, "left_semi")
+
     def last_batch(self) -> int | None:
         """The number of the last committed batch."""
         versions = self._versions()
@@ -72,7 +80,7 @@ class KeyedTable:
         self._commit(batch, "snapshot", rows.to(self.schema))
 
     def superseded(self) -> list[str]:
-        """Folders that neither a read nor a replay needs any more, for a retention job to expire."""
+        """Folders that no read or replay needs any more, for a retention job to expire."""
         needed = self._versions(before=self.last_batch())
         return [old.path for old in self._folders() if needed and old.batch < needed[0].batch]
 

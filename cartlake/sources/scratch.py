@@ -2,11 +2,13 @@
 
 import re
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.errors import CartlakeError
+from cartlake.sources import files
 
 _SETTING = "spark.checkpoint.dir"
 
@@ -30,11 +32,32 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """The path of a new, unused folder on shared storage."""
-    return f"{shared_folder(spark).rstrip('/')}/cartlake-{uuid.uuid4().hex}"
+    """A new, empty folder on shared storage that lasts until the application ends."""
+    return files.temporary_folder(spark, shared_folder(spark))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a reliable checkpoint, for reuse and to cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but through Parquet files, from which Spark learns the true size.
+
+    A checkpoint keeps the size estimate of the plan behind it. In a loop of self-joins those
+    estimates multiply until planning stalls on numbers with millions of digits, and a small result
+    of a large input is never known to be small enough to broadcast.
+    """
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors during a block. What a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

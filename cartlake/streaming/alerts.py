@@ -16,11 +16,15 @@ from cartlake.operators.frames import with_values
 from cartlake.plans.lake import Lake
 from cartlake.schemas import DAY, DELIVERED, INT, LIVE, PROMISED, PURCHASED, TEXT, columns
 from cartlake.sources.keyed_table import KeyedTable
+from cartlake.sources.scratch import cached
+from cartlake.streaming.combiners import drop_repeats
 from cartlake.streaming.ingest import parse_reviews
 from cartlake.streaming.runtime import append_to, on_each_batch
 from cartlake.tables.silver import clean_orders
 
 COMPLAINT_WINDOW_DAYS = 60
+# The salts are part of the stored join state: changing their number needs a new checkpoint.
+_N_SALTS = 16
 
 
 def alert_on_late_complaints(
@@ -29,15 +33,19 @@ def alert_on_late_complaints(
     """Append to gold `live_late_complaints` each low score that a late order gets within 60 days.
 
     Either side may arrive first. Both are filtered and freed of repeats before the join, so its
-    state holds only late orders and low scores, each once.
+    state holds only late orders and low scores. The reviews of one order are spread over several
+    salts, and the order is offered to each of them.
     """
     late = with_values(clean_orders(orders), PURCHASED).where(is_late())
-    low = with_values(parse_reviews(reviews), "order_id", "answered_at")
+    late = drop_repeats(late.select("order_id", PURCHASED, "delivery_delay_days"))
+    answered = with_values(parse_reviews(reviews), "order_id", "answered_at")
+    low = drop_repeats(answered.where(has_valid_score() & is_low_score()))
+
+    offered = late.withColumn("salt", F.explode(F.lit(list(range(_N_SALTS)))))
+    spread = low.withColumn("salt", F.pmod(F.hash(*low.columns), _N_SALTS))
     waited = seconds_between(PURCHASED, "answered_at")
     alerts = (
-        late.select("order_id", PURCHASED, "delivery_delay_days")
-        .dropDuplicates()
-        .join(low.where(has_valid_score() & is_low_score()).dropDuplicates(), "order_id")
+        offered.join(spread, ["order_id", "salt"])
         .where(waited.between(0, COMPLAINT_WINDOW_DAYS * 86_400))
         .select(LIVE["live_late_complaints"].names)
         .dropDuplicates()
@@ -76,12 +84,9 @@ def watch_overdue_orders(
     )
 
     def store(changes: DataFrame, batch: int) -> None:
-        changes.persist()
-        try:
+        with cached(changes):
             open_orders.upsert(with_values(changes, "order_id"), batch, remove=F.col("is_closed"))
             total = changes.where(F.isnull("order_id")).first()
-        finally:
-            changes.unpersist()
         if total:
             days = F.datediff(F.lit(total.clock).cast(DAY), "promised_day")
             overdue = open_orders.read().withColumn("days_overdue", days).where(days > 0)

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cartlake.functions.dates import parse_timestamp
 from cartlake.operators.frames import with_values
 from cartlake.plans.lake import Lake
+from cartlake.streaming.combiners import drop_repeats
 from cartlake.streaming.runtime import append_to
 
 
@@ -19,7 +20,7 @@ def append_new_reviews(
 ) -> StreamingQuery:
     """Append each review to silver `live_reviews` once, however much later it is sent again."""
     identified = with_values(parse_reviews(reviews), "review_id", "order_id")
-    return append_to(lake, lake.silver, "live_reviews", identified.dropDuplicates(), interval)
+    return append_to(lake, lake.silver, "live_reviews", drop_repeats(identified), interval)
 
 
 def parse_reviews(reviews: DataFrame) -> DataFrame:

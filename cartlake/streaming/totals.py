@@ -1,7 +1,7 @@
 """Streams that keep gold figures current. Each batch stores only the groups that it changed.
 
 The tables that do not stream are read from the lake's `inputs`. They are reduced and
-checkpointed once per start, not once per batch, and must not change between starts.
+stored once per start, not once per batch, and must not change between starts.
 """
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql.types import DecimalType
 from cartlake.functions.dates import day_of
 from cartlake.functions.numbers import or_zero
 from cartlake.functions.orders import is_delivered
-from cartlake.operators.frames import with_values
+from cartlake.operators.frames import stack, with_values
 from cartlake.operators.joins import lookup
 from cartlake.plans.lake import Lake
 from cartlake.schemas import (
@@ -23,10 +23,12 @@ from cartlake.schemas import (
     REGION_REVENUE,
     SELLER_SATISFACTION,
     TEXT,
+    TOTAL,
     columns,
 )
 from cartlake.sources.keyed_table import KeyedTable
-from cartlake.sources.scratch import materialize
+from cartlake.sources.scratch import cached, scratch_table
+from cartlake.streaming.combiners import combine_in_tasks
 from cartlake.streaming.runtime import on_each_batch
 from cartlake.tables.entities import customer_profiles
 from cartlake.tables.gold import count_seller_units, finish_region_revenue, finish_seller_scores
@@ -57,17 +59,31 @@ def seller_scores_table(lake: Lake) -> KeyedTable:
 def track_daily_orders(
     lake: Lake, orders: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep `daily_orders_table` current. Versions and repeats of an order count once."""
+    """Keep `daily_orders_table` current. Versions and repeats of an order count once.
+
+    The orders counted so far are kept in a silver table and not in streaming state. That leaves
+    adaptive execution on, which splits the join for a customer with a large share of the orders.
+    """
     customers = customer_profiles(lake.spark, lake.inputs.path)
-    states = materialize(customers.select("customer_id", "customer_state"))
-    counts = (
-        lookup(with_values(clean_orders(orders), PURCHASED), states, "customer_id")
-        .select("order_id", day_of(PURCHASED).alias("purchase_day"), "customer_state")
-        .dropDuplicates()
-        .groupBy("purchase_day", "customer_state")
-        .agg(F.count("*").alias("n_orders"))
-    )
-    return on_each_batch(lake, "daily_orders", counts, daily_orders_table(lake).upsert, interval)
+    states = scratch_table(customers.select("customer_id", "customer_state"))
+    schema = columns(order_id=TEXT, purchase_day=DAY, customer_state=TEXT)
+    counted = lake.silver.keyed("live_counted_orders", schema, schema.names)
+    daily = daily_orders_table(lake)
+
+    def store(arrived: DataFrame, batch: int) -> None:
+        needed = states.join(arrived.select("customer_id").distinct(), "customer_id", "left_semi")
+        with (
+            cached(lookup(arrived, needed, "customer_id").to(schema).distinct()) as placed,
+            cached(placed.subtract(counted.read_matching(placed, before=batch))) as new,
+        ):
+            counted.upsert(new, batch)
+            added = new.groupBy(*daily.keys).agg(F.count("*").alias("n_orders"))
+            both = added.union(daily.read_matching(added, before=batch))
+            daily.upsert(both.groupBy(*daily.keys).agg(F.sum("n_orders").alias("n_orders")), batch)
+
+    dated = with_values(clean_orders(orders), PURCHASED)
+    purchases = dated.select("order_id", "customer_id", day_of(PURCHASED).alias("purchase_day"))
+    return on_each_batch(lake, "daily_orders", purchases, store, interval)
 
 
 def track_region_revenue(
@@ -78,10 +94,11 @@ def track_region_revenue(
     Every payment adds its amount, but only an order's first payment adds the order to the counts.
     """
     delivered = located_orders(lake.spark, lake.inputs.path).where(is_delivered())
-    copies = materialize(delivered.groupBy("order_id", "customer_state").count())
-    amounts = with_values(payments, "order_id", "payment_value").select("order_id", "payment_value")
+    copies = scratch_table(delivered.groupBy("order_id", "customer_state").count())
+    paid = payments.select("order_id", F.col("payment_value").cast(TOTAL))
+    amounts = combine_in_tasks(with_values(paid, *paid.columns), summed="payment_value")
     first_seen = amounts.select("order_id").dropDuplicates().withColumn("is_new", F.lit(1))
-    events = amounts.withColumn("is_new", F.lit(0)).unionByName(first_seen, allowMissingColumns=True)
+    events = stack([amounts.withColumn("is_new", F.lit(0)), first_seen])
     totals = (
         lookup(events, copies, "order_id", "inner")
         .groupBy("customer_state")
@@ -112,19 +129,18 @@ def track_seller_scores(
         columns(seller_id=TEXT, total=_SCORE_TOTAL, n_rows=COUNT, n_orders=COUNT),
         ["seller_id"],
     )
-    weights = materialize(_seller_weights(lake))
+    weights = scratch_table(_seller_weights(lake))
 
     def store(scores: DataFrame, batch: int) -> None:
-        orders = _revise_orders(scores, order_totals.read(before=batch)).persist()
-        sellers = _revise_sellers(orders, weights, seller_totals.read(before=batch)).persist()
-        try:
+        earlier = order_totals.read_matching(scores.select("order_id").distinct(), before=batch)
+        with (
+            cached(_revise_orders(scores, earlier)) as orders,
+            cached(_revise_sellers(orders, weights, seller_totals.read(before=batch))) as sellers,
+        ):
             order_totals.upsert(orders, batch)
             seller_totals.upsert(sellers, batch)
             gold_rows = finish_seller_scores(sellers, lake.inputs.read("sellers"))
             seller_scores_table(lake).upsert(gold_rows, batch)
-        finally:
-            sellers.unpersist()
-            orders.unpersist()
 
     scores = with_values(reviews, "order_id", "review_score").select("order_id", "review_score")
     return on_each_batch(lake, "seller_scores", scores, store, interval)

@@ -38,7 +38,7 @@ def summarize_kpis(tables: gold.GoldTables) -> DataFrame:
         return or_zero(rounded_ratio(F.sum(means), F.count(means)))
 
     def best(table: str) -> Column:
-        by_revenue = of(table, nulls_last(-F.col("total_ca"), "group_key"))
+        by_revenue = of(table, nulls_last("-total_ca", "group_key"))
         return F.coalesce(F.min_by("group_key", by_revenue), F.lit("N/A"))
 
     revenue = money_total(of(REGION_REVENUE, F.col("total_ca").cast(TOTAL)))

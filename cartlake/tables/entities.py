@@ -16,22 +16,19 @@ from cartlake.sources.parquet import read_table
 from cartlake.tables.silver import silver_products_translated
 
 _VERSION_TIE_BREAKS = ("customer_id", "order_status", *ORDER_DATES)
-
-
-def _dates_missing() -> Column:
-    return sum(F.col(date).isNull().cast("int") for date in ORDER_DATES)
+_DATES_MISSING = " + ".join(f"int(isnull({date}))" for date in ORDER_DATES)
 
 
 def version_rank() -> Column:
     """Sorts the versions of an order, the most advanced (the one with the most dates) first."""
-    return nulls_last(_dates_missing(), *_VERSION_TIE_BREAKS)
+    return nulls_last(_DATES_MISSING, *_VERSION_TIE_BREAKS)
 
 
 def keep_current_versions(orders: DataFrame) -> DataFrame:
     """Parse all five dates and keep each order's first row by `version_rank`."""
     dates = {date: parse_timestamp(date) for date in ORDER_DATES}
     parsed = with_values(orders, "order_id").withColumns(dates)
-    versions = parsed.withColumn("dates_missing", _dates_missing())
+    versions = parsed.withColumn("dates_missing", F.expr(_DATES_MISSING))
     current = best_row(versions, ["order_id"], ["dates_missing", *_VERSION_TIE_BREAKS])
     return current.drop("dates_missing").withColumn("delivery_delay_days", delivery_delay())
 
@@ -78,10 +75,11 @@ def product_categories(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exactly one row per unit sold, widened by its order, buyer, seller and category."""
     customers = customer_profiles(spark, source_dir)
+    # The widest details come last, so that they pass through no further shuffle.
     details = {
-        "order_id": lookup(orders_current(spark, source_dir), customers, "customer_id"),
         "seller_id": seller_profiles(spark, source_dir),
         "product_id": product_categories(spark, source_dir),
+        "order_id": lookup(orders_current(spark, source_dir), customers, "customer_id"),
     }
     lines = read_table(spark, source_dir, "order_items")
     for key, table in details.items():

@@ -8,7 +8,7 @@ from cartlake.operators.frames import with_values
 from cartlake.operators.joins import lookup
 from cartlake.operators.quantiles import exact_median
 from cartlake.sources.parquet import read_table
-from cartlake.sources.scratch import materialize
+from cartlake.sources.scratch import scratch_table
 from cartlake.tables.entities import customer_profiles, delivered_orders, seller_profiles
 
 
@@ -38,7 +38,7 @@ def zip_locations(spark: SparkSession, source_dir: str) -> DataFrame:
 def zip_places(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each located `zip_prefix` with its `place`, computed once to be joined several times."""
     locations = zip_locations(spark, source_dir)
-    return materialize(locations.select("zip_prefix", F.struct("lat", "lng").alias("place")))
+    return scratch_table(locations.select("zip_prefix", F.struct("lat", "lng").alias("place")))
 
 
 def add_place(profiles: DataFrame, party: str, places: DataFrame) -> DataFrame:

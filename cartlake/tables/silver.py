@@ -7,7 +7,7 @@ from cartlake.functions.dates import parse_timestamp
 from cartlake.functions.orders import delivery_delay
 from cartlake.operators.dedup import best_row, nulls_last
 from cartlake.operators.frames import with_values
-from cartlake.operators.joins import lookup
+from cartlake.operators.joins import fan_out, lookup
 from cartlake.schemas import DELIVERED, PROMISED, PURCHASED, SILVER
 from cartlake.sources.parquet import ParquetFolder, read_table
 
@@ -57,7 +57,7 @@ def collapse_reviews(reviews: DataFrame) -> DataFrame:
 def add_location(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Each order row once per record of its customer, or once without a location."""
     addresses = customers.select("customer_id", "customer_state", "customer_city")
-    return lookup(orders, addresses, "customer_id")
+    return fan_out(orders, addresses, "customer_id")
 
 
 def keep_paid(orders: DataFrame, payments: DataFrame) -> DataFrame:
@@ -88,7 +88,8 @@ def translate_products(products: DataFrame, translation: DataFrame) -> DataFrame
     names = translation.groupBy("product_category_name").agg(F.min(english).alias(english))
     records = products.select("product_id", "product_category_name", "product_weight_g")
     chosen = best_row(records, ["product_id"], ["product_category_name", "product_weight_g"])
-    return lookup(chosen, names, "product_category_name").select(SILVER["products_translated"].names)
+    translated = lookup(chosen, names, "product_category_name")
+    return translated.select(SILVER["products_translated"].names)
 
 
 def orders_clean(spark: SparkSession, source_dir: str) -> DataFrame:
