@@ -89,12 +89,13 @@ def frequent_category_sets(
         .agg(F.collect_set("category").alias("items"))
         .select("items")
     )
-    n_baskets = baskets.count()
+    is_mixed = F.size("items") >= 2
+    n_baskets, n_mixed = baskets.agg(F.count("*"), F.count_if(is_mixed)).first()
     needed = max(at_least, math.ceil(n_baskets / one_in))
-    # FP-growth rounds `minSupport * n_baskets` up; half a basket less keeps that exact.
-    support = (needed - 0.5) / max(n_baskets, needed)
-    frequent = FPGrowth(minSupport=support).fit(baskets).freqItemsets
-    return frequent.where((F.size("items") >= 2) & (F.col("freq") >= needed)).select(
+    # FP-growth rounds `minSupport * n_mixed` up; half a basket less keeps that exact.
+    support = (needed - 0.5) / max(n_mixed, needed)
+    frequent = FPGrowth(minSupport=support).fit(baskets.where(is_mixed)).freqItemsets
+    return frequent.where(is_mixed & (F.col("freq") >= needed)).select(
         F.array_join(F.sort_array("items"), "|").alias("categories"),
         F.size("items").alias("set_size"),
         F.col("freq").alias("n_orders"),

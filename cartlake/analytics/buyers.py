@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlake.functions.dates import day_of, month_of
-from cartlake.functions.numbers import money_total
+from cartlake.functions.dates import day_of, days_between, month_of
+from cartlake.functions.numbers import fraction, money_total
+from cartlake.functions.orders import delay_band
+from cartlake.operators.dedup import best_row
 from cartlake.operators.frames import with_values
 from cartlake.operators.joins import lookup
 from cartlake.operators.quantiles import values_at
-from cartlake.schemas import BUYER, PURCHASED, TOTAL
+from cartlake.schemas import BUYER, DELIVERED, PURCHASED, TOTAL
 from cartlake.sources.scratch import materialize
 from cartlake.tables.entities import customer_profiles, delivered_orders
 from cartlake.tables.silver import order_values
@@ -85,3 +87,37 @@ def buyer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
         .withColumn("cohort_size", F.first("n_buyers").over(cohort))
         .withColumn("retention", F.col("n_buyers") / F.col("cohort_size"))
     )
+
+
+def repurchase_by_first_delivery(
+    spark: SparkSession, source_dir: str, within_days: int = 90
+) -> DataFrame:
+    """The share of buyers who come back, by how late their first delivered order was.
+
+    A buyer comes back by buying again in the `within_days` after that delivery day. Buyers whose
+    days have not all passed by the latest purchase on record are left out, so that recent ones do
+    not pass for lost.
+    """
+    orders = materialize(
+        _with_buyers(spark, source_dir, delivered_orders(spark, source_dir)).select(
+            BUYER, PURCHASED, "order_id", DELIVERED, delay_band().alias("delay_band")
+        )
+    )
+    today = orders.agg(F.max(PURCHASED)).scalar()
+    firsts = materialize(
+        with_values(best_row(orders, [BUYER], [PURCHASED, "order_id"]), "delay_band")
+        .where(days_between(DELIVERED, today) >= within_days)
+        .select(BUYER, "delay_band", DELIVERED, F.col("order_id").alias("first_order_id"))
+    )
+    in_time = days_between(DELIVERED, PURCHASED).between(1, within_days)
+    return (
+        lookup(orders.select(BUYER, PURCHASED, "order_id"), firsts, BUYER, "inner")
+        .groupBy(BUYER, "delay_band")
+        .agg(F.bool_or(in_time & (F.col("order_id") != F.col("first_order_id"))).alias("came_back"))
+        .groupBy("delay_band")
+        .agg(
+            F.count("*").alias("n_buyers"),
+            F.count_if("came_back").alias("n_came_back"),
+            fraction(F.col("came_back")).alias("repurchase_rate"),
+        )
+    )

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlake.functions.dates import day_of, seconds_between
+from cartlake.functions.dates import day_of, month_of, seconds_between
 from cartlake.functions.numbers import fraction, money_total, or_zero
-from cartlake.functions.orders import is_abandoned, is_late, is_low_score
+from cartlake.functions.orders import delay_band, is_abandoned, is_delivered, is_late, is_low_score
 from cartlake.operators.frames import calendar, with_values
 from cartlake.operators.joins import lookup
 from cartlake.operators.quantiles import exact_percentiles
@@ -53,20 +53,61 @@ def delivery_stage_durations(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def delivery_time_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per state, the share of orders delivered within so many `days` of purchase (Kaplan-Meier).
+
+    Means over delivered orders flatter a state whose slowest parcels have not arrived yet. Here an
+    open order counts in `n_waiting` for every day up to the latest purchase or delivery on record.
+    Abandoned orders, and delivered ones whose duration is unknown or negative, are left out.
+    """
+    orders = with_values(orders_current(spark, source_dir), PURCHASED).where(~is_abandoned())
+    bought, arrived = day_of(PURCHASED), day_of(DELIVERED)
+    usable = F.coalesce(arrived >= bought, ~is_delivered(), F.lit(True))
+    journeys = materialize(
+        lookup(orders.where(usable), customer_profiles(spark, source_dir), "customer_id")
+        .groupBy("customer_state", bought.alias("bought"), arrived.alias("arrived"))
+        .agg(F.count("*").alias("n_ended"), F.count(DELIVERED).alias("n_delivered"))
+    )
+    today = journeys.agg(F.max(F.greatest("bought", "arrived"))).scalar()
+    state = Window.partitionBy("customer_state")
+    goes_on_waiting = 1 - F.col("n_delivered") / F.col("n_waiting")
+    return (
+        journeys.withColumn("days", F.datediff(F.coalesce("arrived", today), "bought"))
+        .groupBy("customer_state", "days")
+        .agg(*(F.sum(name).alias(name) for name in ("n_ended", "n_delivered")))
+        .withColumn("n_waiting", F.sum("n_ended").over(state.orderBy(F.desc("days"))))
+        .withColumn("delivered_share", 1 - F.product(goes_on_waiting).over(state.orderBy("days")))
+        .where("n_delivered > 0")
+        .drop("n_ended")
+    )
+
+
+def order_funnel_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many of each month's orders got as far as approval, handover, delivery and a review.
+
+    A later date proves the steps before it, so the counts never rise along the funnel.
+    """
+    orders = with_values(orders_current(spark, source_dir), PURCHASED)
+    return (
+        orders.join(order_scores(spark, source_dir), "order_id", "left")
+        .groupBy(month_of(PURCHASED).alias("purchase_month"))
+        .agg(
+            F.count("*").alias("n_orders"),
+            F.count(F.coalesce(APPROVED, HANDED_OVER, DELIVERED)).alias("n_approved"),
+            F.count(F.coalesce(HANDED_OVER, DELIVERED)).alias("n_handed_over"),
+            F.count(DELIVERED).alias("n_delivered"),
+            F.count_if(F.isnotnull(DELIVERED) & F.isnotnull("review_score")).alias("n_reviewed"),
+            F.count_if(is_abandoned()).alias("n_abandoned"),
+        )
+    )
+
+
 def review_score_by_delay(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean score and share of unhappy buyers, from early deliveries to those over a week late."""
-    delay = F.col("delivery_delay_days")
-    band = (
-        F.when(delay < 0, "early")
-        .when(delay == 0, "on_time")
-        .when(delay <= 3, "late_1_3")
-        .when(delay <= 7, "late_4_7")
-        .otherwise("late_8_plus")
-    )
     return (
         with_values(delivered_orders(spark, source_dir), "delivery_delay_days")
         .join(order_scores(spark, source_dir), "order_id", "left")
-        .groupBy(band.alias("delay_band"))
+        .groupBy(delay_band().alias("delay_band"))
         .agg(
             F.count("*").alias("n_orders"),
             F.count("review_score").alias("n_reviewed"),

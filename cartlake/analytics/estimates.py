@@ -10,7 +10,7 @@ from cartlake.operators.joins import lookup
 from cartlake.operators.sketches import heavy_hitters
 from cartlake.schemas import PURCHASED
 from cartlake.sources.parquet import read_table
-from cartlake.tables.silver import located_orders, order_values, orders_clean
+from cartlake.tables.silver import add_location, order_values, orders_clean
 
 # 2^14 registers give HyperLogLog a standard error of 0.8%.
 _HLL_LOG_REGISTERS = 14
@@ -50,7 +50,8 @@ def approx_distinct_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_order_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per state, the estimated median and tail of order value and delay, which means hide."""
     metrics = ["payment_value", "delivery_delay_days"]
-    orders = located_orders(spark, source_dir).where(is_delivered())
+    customers = read_table(spark, source_dir, "customers")
+    orders = add_location(orders_clean(spark, source_dir).where(is_delivered()), customers)
     values = (
         lookup(orders, order_values(spark, source_dir), "order_id")
         .select("customer_state", *(F.col(metric).cast("double") for metric in metrics))

@@ -1,6 +1,6 @@
 """Revenue over time, by place, by product and by payment type.
 
-The windows here run over totals per day or month, so the calendar bounds their size.
+The windows over time run on totals per day or month, so the calendar bounds their size.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -8,28 +8,33 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.dates import day_of, month_of
 from cartlake.functions.numbers import money_total, or_zero, share
-from cartlake.functions.orders import is_delivered
+from cartlake.functions.orders import is_delivered, weighted
 from cartlake.operators.frames import calendar, with_values
 from cartlake.operators.joins import lookup
 from cartlake.operators.ranking import top_rows_per_group
 from cartlake.schemas import PURCHASED, TOTAL
 from cartlake.sources.parquet import read_table
 from cartlake.sources.scratch import materialize
-from cartlake.tables.entities import delivered_items, orders_current, product_categories
-from cartlake.tables.silver import paid_orders
+from cartlake.tables.entities import (
+    delivered_items,
+    delivered_orders,
+    orders_current,
+    product_categories,
+)
+from cartlake.tables.silver import order_values, paid_orders
 
 PEAK_BASELINE_DAYS = 28
 PEAK_FACTOR = 2
 
 
-def _sales(spark: SparkSession, source_dir: str) -> DataFrame:
+def _sales(spark: SparkSession, source_dir: str, *address: str) -> DataFrame:
     """The order rows that the gold region table counts as revenue."""
-    return paid_orders(spark, source_dir).where(is_delivered())
+    return paid_orders(spark, source_dir, *address).where(is_delivered())
 
 
 def _sales_measures() -> list[Column]:
     return [
-        money_total("payment_value").alias("revenue"),
+        money_total(weighted("payment_value")).alias("revenue"),
         F.count_distinct("order_id").alias("n_orders"),
     ]
 
@@ -40,7 +45,7 @@ def monthly_revenue_by_region(spark: SparkSession, source_dir: str) -> DataFrame
     There is no growth after a month without revenue.
     """
     monthly = (
-        with_values(_sales(spark, source_dir), PURCHASED)
+        with_values(_sales(spark, source_dir, "customer_state"), PURCHASED)
         .groupBy("customer_state", month_of(PURCHASED).alias("purchase_month"))
         .agg(*_sales_measures())
     )
@@ -63,7 +68,7 @@ def revenue_rollup_state_city(spark: SparkSession, source_dir: str) -> DataFrame
         .otherwise("city")
     )
     return (
-        _sales(spark, source_dir)
+        _sales(spark, source_dir, "customer_state", "customer_city")
         .rollup("customer_state", "customer_city")
         .agg(grain.alias("grain"), *_sales_measures())
         .select("grain", "customer_state", "customer_city", "revenue", "n_orders")
@@ -116,6 +121,44 @@ def top_products_per_category(spark: SparkSession, source_dir: str, n: int = 10)
     )
 
 
+def paid_revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What buyers paid for delivered orders, shared out over the categories they bought.
+
+    Unlike the gold category table, `paid` includes freight and interest and adds up to the
+    payments to the cent. An order's payments follow its `billed` prices plus freight; a unit never
+    counts less than nothing. What has no English category or no bill goes to the null category.
+    The window holds one row per category of an order, which the translation table bounds.
+    """
+    items = with_values(read_table(spark, source_dir, "order_items"), "order_id")
+    charge = or_zero("price") + or_zero("freight_value")
+    bills = (
+        lookup(items.where(charge > 0), product_categories(spark, source_dir), "product_id")
+        .groupBy("order_id", "category")
+        .agg(money_total(charge).alias("billed"))
+    )
+    order = Window.partitionBy("order_id")
+    part = F.coalesce("billed", F.lit(1))
+    so_far, whole = F.sum(part).over(order.orderBy("category")), F.sum(part).over(order)
+
+    def cents_paid_for(amount: Column) -> Column:
+        return F.call_function("div", F.col("payment_value") * amount * 100, whole)
+
+    # Rounding the running total, and not each part, leaves no cent over.
+    cents = cents_paid_for(so_far) - cents_paid_for(so_far - part)
+    return (
+        delivered_orders(spark, source_dir)
+        .join(order_values(spark, source_dir), "order_id")
+        .join(bills, "order_id", "left")
+        .withColumn("cents", cents)
+        .groupBy("category")
+        .agg(
+            F.count("*").alias("n_orders"),
+            money_total("billed").alias("billed"),
+            (money_total("cents") / 100).cast(TOTAL).alias("paid"),
+        )
+    )
+
+
 def payment_mix_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per purchase month and payment type: amount, share of the month and mean instalments."""
     payments = with_values(read_table(spark, source_dir, "order_payments"), "payment_value")

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlake.functions.dates import day_of, parse_timestamp
+from cartlake.functions.dates import day_of, month_of, parse_timestamp
 from cartlake.functions.numbers import money_total, share
 from cartlake.functions.orders import has_valid_score, is_delivered, is_late
-from cartlake.operators.frames import with_values
+from cartlake.operators.frames import calendar, with_values
+from cartlake.operators.iteration import iterate
 from cartlake.operators.joins import lookup, salted_join
 from cartlake.operators.ranking import rank_rows
-from cartlake.schemas import HANDED_OVER
+from cartlake.schemas import HANDED_OVER, PURCHASED
 from cartlake.sources.parquet import read_table
 from cartlake.sources.scratch import materialize, scratch_table
 from cartlake.tables.entities import delivered_items, orders_current
@@ -61,6 +62,36 @@ def seller_revenue_concentration(spark: SparkSession, source_dir: str) -> DataFr
     return ranked.select("seller_id", "revenue", "rank_no", earned.alias("cumulative_share"))
 
 
+def seller_activity_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sellers with a sale in each month: new ones, ones that stayed, and ones that came back.
+
+    `n_lapsed` sold in the month before but not in this one. Orders of any status count, and months
+    after the last sale are not listed. The windows hold one row per month.
+    """
+    month = F.col("purchase_month")
+    orders = with_values(orders_current(spark, source_dir), PURCHASED)
+    items = with_values(read_table(spark, source_dir, "order_items"), "seller_id")
+    previous = F.lag(month).over(Window.partitionBy("seller_id").orderBy(month))
+    gap = F.col("months_since_last")
+    active = materialize(
+        lookup(items, orders, "order_id", "inner")
+        .select("seller_id", month_of(PURCHASED).alias("purchase_month"))
+        .distinct()
+        .withColumn("months_since_last", F.months_between(month, previous))
+        .groupBy(month)
+        .agg(
+            F.count("*").alias("n_active"),
+            F.count_if(gap.isNull()).alias("n_new"),
+            F.count_if(gap == 1).alias("n_retained"),
+            F.count_if(gap > 1).alias("n_returned"),
+        )
+    )
+    months = calendar(active, "purchase_month").where(F.day(month) == 1)
+    active_before = F.lag("n_active", default=0).over(Window.orderBy(month))
+    series = months.join(active, "purchase_month", "left").fillna(0)
+    return series.withColumn("n_lapsed", active_before - F.col("n_retained"))
+
+
 def seller_trailing_score(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each seller's mean score over the 90 days up to every day on which it got a review.
 
@@ -106,19 +137,16 @@ def seller_adjusted_score(
         .agg(F.count("*").alias("n"), F.sum("review_score").alias("points"))
     )
     mean = cells.agg(F.sum("points") / F.sum("n")).first()[0] or 0.0
+    residual = F.col("points") - F.col("n") * (mean + F.col("effect"))
+    effect = (F.sum(residual) / (F.sum("n") + damping)).alias("effect")
 
-    def fit(key: str, explained: DataFrame) -> DataFrame:
-        residual = F.col("points") - F.col("n") * (mean + F.col("effect"))
-        return explained.groupBy(key).agg(
-            (F.sum(residual) / (F.sum("n") + damping)).alias("effect"),
-            F.sum("n").alias("n_observations"),
-            (F.sum("points") / F.sum("n")).alias("raw_score"),
-        )
+    def refit(sellers: DataFrame) -> DataFrame:
+        products = lookup(cells, sellers, "seller_id", "inner").groupBy("product_id").agg(effect)
+        return lookup(cells, products, "product_id", "inner").groupBy("seller_id").agg(effect)
 
-    by_seller = cells.withColumn("effect", F.lit(0.0))
-    for _ in range(iterations):
-        products = fit("product_id", by_seller)
-        sellers = materialize(fit("seller_id", lookup(cells, products, "product_id")))
-        by_seller = lookup(cells, sellers, "seller_id")
+    observed = cells.groupBy("seller_id").agg(
+        F.sum("n").alias("n_observations"), (F.sum("points") / F.sum("n")).alias("raw_score")
+    )
+    effects = iterate(refit, observed.select("seller_id", F.lit(0.0).alias("effect")), iterations)
     adjusted = (mean + F.col("effect")).alias("adjusted_score")
-    return sellers.select("seller_id", "n_observations", "raw_score", adjusted)
+    return observed.join(effects, "seller_id").select(*observed.columns, adjusted)

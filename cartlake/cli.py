@@ -8,6 +8,7 @@ import logging
 import os
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,11 +25,12 @@ from cartlake.plans.refresh import check_gold, refresh
 from cartlake.plans.silver import order_line_facts, publish_silver
 from cartlake.quality.gates import require_rows
 from cartlake.reports import REPORTS
-from cartlake.schemas import SOURCE
+from cartlake.schemas import BUYER, SOURCE
 from cartlake.session import build_session
 from cartlake.sources.csv_files import CsvFolder
 from cartlake.sources.database import Database
 from cartlake.sources.parquet import ParquetFolder
+from cartlake.sources.scratch import cached
 from cartlake.sources.store import TableStore
 from cartlake.streaming import alerts, ingest, totals
 from cartlake.streaming.runtime import read_feed
@@ -39,6 +41,9 @@ log = logging.getLogger(__name__)
 # Secrets stay out of the command line, where every user of the machine could read them.
 _CREDENTIALS = {"user": "CARTLAKE_DB_USER", "password": "CARTLAKE_DB_PASSWORD"}
 
+# The columns within which a report numbers its rows, to show a ranking in order.
+_RANKED_WITHIN = ("table_name", "category", BUYER)
+
 # Each stream's job and the tables whose feeds it reads.
 _STREAMS = {
     "order-items": (ingest.append_order_items, ["order_items"]),
@@ -56,7 +61,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("cartlake").setLevel(logging.INFO)
-    session = spark or build_session(f"cartlake {args.command}")
+    session = spark or build_session(f"cartlake {args.command}", dict(args.conf))
     try:
         args.run(session, args)
     except CartlakeError as error:
@@ -100,7 +105,7 @@ def _check_gold(spark: SparkSession, args: Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Run check-source, bronze, silver, gold and check-gold."""
-    refresh(_source(spark, args), _lake(spark, args), args.resume)
+    refresh(_source(spark, args), _lake(spark, args), args.resume, args.retry_after)
 
 
 def _audit_mirror(spark: SparkSession, args: Namespace) -> None:
@@ -146,10 +151,13 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
-    """Show the dashboard panels of the stored gold tables."""
-    lake = _lake(spark, args)
-    for name, panel in build_panels(read_gold(lake.gold.mirror or lake.gold), args.top).items():
-        _deliver(name, panel, args)
+    """Show the dashboard panels of the stored gold tables, reading each table once."""
+    gold = _lake(spark, args).gold
+    with ExitStack() as caches:
+        stored = read_gold(gold.mirror or gold)
+        tables = {table: caches.enter_context(cached(rows)) for table, rows in stored.items()}
+        for name, panel in build_panels(tables, args.top).items():
+            _deliver(name, panel, args)
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
@@ -177,9 +185,13 @@ def _lake(spark: SparkSession, args: Namespace) -> Lake:
 
 def _deliver(name: str, rows: DataFrame, args: Namespace) -> None:
     if args.out:
-        log.info("wrote %d rows of %s", ParquetFolder(rows.sparkSession, args.out).write(name, rows), name)
+        n_rows = ParquetFolder(rows.sparkSession, args.out).write(name, rows)
+        log.info("wrote %d rows of %s", n_rows, name)
     else:
         print(name)
+        if "rank_no" in rows.columns:
+            groups = [column for column in _RANKED_WITHIN if column in rows.columns]
+            rows = rows.orderBy(*groups, "rank_no")
         rows.show(args.show, truncate=False)
 
 
@@ -195,7 +207,8 @@ def _month(text: str) -> date:
 
 
 def _repeatable(metavar: str, help_text: str) -> dict:
-    return {"type": _assignment, "action": "append", "default": [], "metavar": metavar, "help": help_text}
+    collected = {"type": _assignment, "action": "append", "default": []}
+    return collected | {"metavar": metavar, "help": help_text}
 
 
 _OPTIONS = {
@@ -211,6 +224,7 @@ _OPTIONS = {
     "--csv": {"required": True, "help": "folder of the CSV exports"},
     "--file-name": _repeatable("TABLE=FILE", "a table's file, if it is not <table>.csv"),
     "--resume": {"action": "store_true", "help": "go on where an unfinished last run stopped"},
+    "--retry-after": {"type": float, "metavar": "SECONDS", "help": "retry a broken stage once"},
     "--orders": {"required": True, "help": "Parquet file or folder of raw order rows"},
     "--batch": {"required": True, "type": int, "help": "number of the batch"},
     "--month": {"type": _month, "metavar": "YYYY-MM", "help": "the only month to rebuild"},
@@ -220,6 +234,7 @@ _OPTIONS = {
     "--top": {"type": int, "choices": TOP_N_RANGE, "default": DEFAULT_TOP_N, "metavar": "5..20"},
     "--out": {"help": "folder to write the whole result to as Parquet, instead of showing it"},
     "--show": {"type": int, "default": 50, "help": "rows to show"},
+    "--conf": _repeatable("KEY=VALUE", "a Spark setting, which overrides the library's own"),
 }
 
 _JDBC = ("--connections", "--jdbc-option")
@@ -234,7 +249,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[s
     "silver": (_silver, _MIRRORED_LAKE),
     "gold": (_gold, _MIRRORED_LAKE),
     "check-gold": (_check_gold, _MIRRORED_LAKE),
-    "refresh": (_refresh, [*_SOURCE, "--root", "--mirror", "--resume"]),
+    "refresh": (_refresh, [*_SOURCE, "--root", "--mirror", "--resume", "--retry-after"]),
     "audit-mirror": (_audit_mirror, [*_MIRRORED_LAKE, *_OUTPUT]),
     "quarantine": (_quarantine, ["--root"]),
     "order-lines": (_order_lines, ["--root"]),
@@ -253,6 +268,6 @@ def _parser() -> ArgumentParser:
         summary = inspect.getdoc(run)
         command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(run=run)
-        for option in options:
+        for option in (*options, "--conf"):
             command.add_argument(option, **_OPTIONS[option])
     return parser

@@ -4,20 +4,28 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DATE_AND_TIME = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}"
+# Spark's cast takes many forms, but of this outline only `yyyy-MM-dd HH:mm:ss`.
+_USUAL_OUTLINE = (
+    "octet_length({0}) = 19 "
+    "AND substr({0}, 5, 1) = '-' AND substr({0}, 11, 1) = ' ' AND substr({0}, 17, 1) = ':'"
+)
 
 
-def parse_timestamp(text: Column | str) -> Column:
-    """The `year-month-day hour:minute:second` that the text starts with, else null.
+def parse_timestamp(column: str) -> Column:
+    """The `year-month-day hour:minute:second` that a text column starts with, else null.
 
     Fields after the year may have one digit, and whatever follows the seconds is ignored. Dates
     that do not exist, such as February 30, are null too. It never fails, under any session setting.
+    Only unusual text meets the regular expression, which costs several times as much as the cast.
     """
-    return F.regexp_extract(text, _DATE_AND_TIME, 0).try_cast("timestamp_ntz")
+    usual = F.expr(f"CASE WHEN {_USUAL_OUTLINE.format(column)} THEN {column} END")
+    leading = F.regexp_extract(column, _DATE_AND_TIME, 0)
+    return F.coalesce(usual.try_cast("timestamp_ntz"), leading.try_cast("timestamp_ntz"))
 
 
-def is_unreadable(text: Column | str) -> Column:
+def is_unreadable(column: str) -> Column:
     """True for text that is present but is no date to `parse_timestamp`."""
-    return F.isnotnull(text) & parse_timestamp(text).isNull()
+    return F.isnotnull(column) & parse_timestamp(column).isNull()
 
 
 def day_of(moment: Column | str) -> Column:

@@ -27,6 +27,23 @@ def is_late() -> Column:
     return F.col("delivery_delay_days") > 0
 
 
+def delay_band() -> Column:
+    """The band of a known delay: early, on time, or late by 1-3, 4-7 or more days."""
+    delay = F.col("delivery_delay_days")
+    return (
+        F.when(delay < 0, "early")
+        .when(delay == 0, "on_time")
+        .when(delay <= 3, "late_1_3")
+        .when(delay <= 7, "late_4_7")
+        .when(delay > 7, "late_8_plus")
+    )
+
+
+def weighted(measure: str) -> Column:
+    """An order row's measure times its `weight`, the number of silver rows that it stands for."""
+    return F.col(measure) * F.col("weight")
+
+
 def has_valid_score() -> Column:
     """The review score is on the scale from 1 to 5."""
     return F.col("review_score").between(1, 5)

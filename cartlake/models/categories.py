@@ -44,7 +44,9 @@ def predict_product_category(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     predicted = _classifier(sorted(profiles))("category", F.struct(_MEASURES))
     return products.select(
-        "product_id", F.col("category").alias("known_category"), predicted.alias("predicted_category")
+        "product_id",
+        F.col("category").alias("known_category"),
+        predicted.alias("predicted_category"),
     )
 
 

@@ -78,8 +78,8 @@ def review_complaint_topics(
     `n_reviews`, and the `weight` that the topic has in them; a category's weights add up to 1.
     A complaint counts once for each category in its order, or under null if there is none.
 
-    Topics are made of the words that unhappy buyers use at least as readily as the others do,
-    which removes filler in any language without a list of stop words.
+    Topics are made of the words that mostly unhappy buyers use, which removes filler in any
+    language without a list of stop words.
     """
     comments = materialize(
         scored_comments(spark, source_dir).select(
@@ -126,7 +126,7 @@ def review_complaint_topics(
 
 
 def _complaint_vocabulary(comments: DataFrame) -> list[str]:
-    """The commonest words whose reviews are low at least as often as reviews in general."""
+    """The commonest words whose share of low reviews is at least halfway from the usual to all."""
     is_low = F.col("is_low")
     overall = comments.agg(fraction(is_low)).scalar()
     usage = (

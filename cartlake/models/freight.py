@@ -37,7 +37,8 @@ def fit_tariff(units: DataFrame) -> DataFrame:
 
     determinant = var_weight * var_distance - together**2
     both_vary = (F.min(weight) < F.max(weight)) & (F.min(distance) < F.max(distance))
-    divisor = F.when(both_vary & (determinant > _COLLINEAR * var_weight * var_distance), determinant)
+    independent = determinant > _COLLINEAR * var_weight * var_distance
+    divisor = F.when(both_vary & independent, determinant)
     per_kg = (with_weight * var_distance - with_distance * together) / divisor
     per_100_km = (with_distance * var_weight - with_weight * together) / divisor
     unexplained = F.var_pop(cost) - per_kg * with_weight - per_100_km * with_distance

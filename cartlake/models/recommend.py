@@ -12,7 +12,7 @@ from cartlake.operators.joins import lookup
 from cartlake.operators.ranking import rank_rows, top_rows_per_group
 from cartlake.schemas import BUYER, PURCHASED
 from cartlake.sources.parquet import read_table
-from cartlake.sources.scratch import materialize
+from cartlake.sources.scratch import materialize, scratch_table
 from cartlake.tables.entities import customer_profiles, orders_current
 
 # A rule's confidence is damped as if its product had this many more orders without the partner.
@@ -36,7 +36,7 @@ def recommend_products(
     sales = owned.groupBy("product_id").agg(F.count("*").alias("n_buyers"))
     chart = rank_rows(sales, [F.desc("n_buyers"), F.asc("product_id")], accumulate="n_buyers")
     popularity = (F.col("n_buyers") / F.col("grand_total")).alias("popularity")
-    chart = materialize(chart.select("product_id", F.col("rank_no").alias("place"), popularity))
+    chart = scratch_table(chart.select("product_id", F.col("rank_no").alias("place"), popularity))
 
     rules = lookup(_association_rules(history, min_confidence), chart, "product_id")
     implied = lookup(owned.toDF(BUYER, "antecedent"), rules, "antecedent", "inner")

@@ -16,9 +16,14 @@ from cartlake.sources.scratch import materialize, scratch_table
 
 
 def shared_baskets(members: DataFrame) -> DataFrame:
-    """The memberships of baskets with two or more items, each with its basket's `size`."""
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    return scratch_table(lookup(members, sizes.where(F.col("size") > 1), "basket", "inner"))
+    """The memberships of baskets with two or more items, each with its basket's `size`.
+
+    A basket's id is replaced by a number from 0 up, which is cheaper to shuffle and compare.
+    """
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
+    numbered = scratch_table(sizes.withColumn("number", F.monotonically_increasing_id()))
+    shared = lookup(members, numbered, "basket", "inner")
+    return scratch_table(shared.selectExpr("number AS basket", "item", "size"))
 
 
 def repeated_pairs(shared: DataFrame) -> DataFrame:

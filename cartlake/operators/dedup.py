@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -15,10 +15,10 @@ def nulls_last(*order: str) -> Column:
 def best_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One whole row per key: the smallest by `order`, then by the other columns, nulls last.
 
-    This is an aggregation and not a window, so each task reduces a hot key to one row before the
-    shuffle.
+    Spark cuts each key to its best row before the shuffle too (a partial `WindowGroupLimit`), so
+    a hot key arrives with one row from each task.
     """
     values = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
-    candidates = rows.select(*keys, nulls_last(*values).alias("_row"))
-    best = candidates.groupBy(*keys).agg(F.min("_row").alias("_row"))
-    return best.selectExpr(*(name if name in keys else f"_row.{name}" for name in rows.columns))
+    ranking = Window.partitionBy(*keys).orderBy(*map(F.asc_nulls_last, values))
+    ranked = rows.withColumn("_rank", F.row_number().over(ranking))
+    return ranked.where("_rank = 1").drop("_rank")

@@ -1,6 +1,5 @@
 """Shorthands for filtering and combining DataFrames."""
 
-import operator
 from collections.abc import Callable, Iterable
 from functools import reduce
 
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 def with_values(rows: DataFrame, *names: str) -> DataFrame:
     """The rows in which none of the named columns is null. Unlike `dropna`, it reaches the scan."""
-    return rows.where(reduce(operator.and_, map(F.isnotnull, names)))
+    return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -1,13 +1,13 @@
-"""Iterative graph algorithms. Every iteration ends on shared storage."""
+"""Iterative graph algorithms, which keep their progress on shared storage."""
 
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.operators.frames import stack
+from cartlake.operators.iteration import iterate
 from cartlake.operators.joins import lookup
-from cartlake.sources.scratch import materialize, scratch_table
+from cartlake.sources.scratch import scratch_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = scratch_table(edges.select("a", "b"))
     merges = []
     for iteration in count():
-        merges.append(materialize(_merge_targets(edges, seed=iteration)))
+        merges.append(scratch_table(_merge_targets(edges, seed=iteration)))
         edges = scratch_table(_contract(edges, merges[-1]))
         if edges.isEmpty():
             break
@@ -50,29 +50,25 @@ def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
 def basket_pagerank(shared: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """Per `item`, its PageRank `score` when every shared basket adds 1 to a link's weight.
 
-    `shared` has one row per `basket` and `item`, with the basket's `size`. The links are never
-    built. Instead each item pays an equal share into each of its baskets and takes out what the
-    other items paid in, so an iteration is linear in the memberships for any basket size.
+    `shared` comes from `shared_baskets`. The links are never built. Instead each item pays an equal
+    share into each of its baskets and takes out all that was paid in, so an iteration is linear in
+    the memberships for any basket size. A private basket, with a negative number, takes the
+    item's own payments off again. Items travel as numbers until the end.
     """
-    items = materialize(
-        shared.groupBy("item").agg(
-            F.count("*").alias("n_baskets"), F.sum(F.col("size") - 1).alias("link_weight")
-        )
+    items = scratch_table(
+        shared.groupBy("item")
+        .agg(F.count("*").alias("n_baskets"), (1 / F.sum(F.col("size") - 1)).alias("pays"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    members = shared.select("basket", "item")
+    common = lookup(shared, items, "item").selectExpr("basket", "node", "pays", "1 AS takes")
+    flows = scratch_table(common.union(items.selectExpr("-1 - node", "node", "pays", "-n_baskets")))
     even_score = 1 / max(items.count(), 1)
-    payment = F.col("score") / F.col("link_weight")
-    next_row = [
-        F.max("n_baskets").alias("n_baskets"),
-        F.max("link_weight").alias("link_weight"),
-        ((1 - damping) * even_score + damping * F.sum("gain")).alias("score"),
-    ]
+    pot = F.sum(F.col("score") * F.col("pays")).alias("pot")
+    score = (1 - damping) * even_score + damping * F.sum(F.col("pot") * F.col("takes"))
+
+    def step(scores: DataFrame) -> DataFrame:
+        pots = lookup(flows, scores, "node", "inner").groupBy("basket").agg(pot)
+        return lookup(flows, pots, "basket", "inner").groupBy("node").agg(score.alias("score"))
 
-    ranked = items.withColumn("score", F.lit(even_score))
-    for _ in range(iterations):
-        paid = lookup(members, ranked.select("item", payment.alias("paid")), "item")
-        pots = paid.groupBy("basket").agg(F.sum("paid").alias("gain"))
-        own_payments = ranked.withColumn("gain", -F.col("n_baskets") * payment)
-        gains = stack([lookup(members, pots, "basket"), own_payments])
-        ranked = materialize(gains.groupBy("item").agg(*next_row))
-    return ranked.select("item", "score")
+    scores = iterate(step, items.select("node", F.lit(even_score).alias("score")), iterations)
+    return items.join(scores, "node").select("item", "score")

@@ -39,7 +39,7 @@ def lookup(
     if how in ("inner", "left_semi"):
         rows = with_values(rows, *keys)
     other = with_values(table, *keys).withColumnsRenamed(aliases)
-    equal = [F.greatest(key, key) == F.greatest(alias, alias) for key, alias in aliases.items()]
+    equal = [F.expr(f"greatest({a}, {a}) = greatest({b}, {b})") for a, b in aliases.items()]
     return rows.join(other, equal, how).drop(*aliases.values())
 
 

@@ -1,8 +1,8 @@
 """Exact medians and percentiles that never gather a group's values in one task.
 
-Spark's own `percentile` holds all distinct values of a group in memory. Here the values are
-counted, the counts are summed per band of the value range, and only the bands that hold a wanted
-position are sorted. The values are integers or decimals, so a band holds a bounded number of
+Spark's own `percentile` holds all distinct values of a group in memory. Here a first pass counts
+the rows in each band of the value range, and a second sorts only the distinct values of the bands
+that hold a wanted position. The values are integers or decimals, so a band has a bounded number of
 distinct ones, however many rows its group has.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql.types import DecimalType, IntegralType
 from cartlake.operators.frames import with_values
 from cartlake.operators.joins import join_null_safe
 
-VALUES_PER_BAND = 1_000_000
+VALUES_PER_BAND = 100_000
 
 
 def values_at(
@@ -32,33 +32,35 @@ def values_at(
     `positions` maps an output column to a position in the ascending values, counted from 0 and
     written in terms of the column `n`.
     """
-    counts = with_values(rows, value).groupBy(*keys, value).agg(F.count("*").alias("_rows"))
     width = values_per_band * _resolution(rows, value)
-    counts = counts.withColumn("_band", F.floor(F.col(value).cast("double") / width))
-
-    group = Window.partitionBy(*keys)
-    sizes = counts.groupBy(*keys, "_band").agg(
-        F.sum("_rows").alias("_size"), F.sum(F.col(value) * F.col("_rows")).alias("total")
-    )
-    bands = sizes.withColumns(
-        {
-            "n": F.sum("_size").over(group),
-            "total": F.sum("total").over(group),
-            "_band_start": F.sum("_size").over(group.orderBy("_band")) - F.col("_size"),
-        }
+    band = F.floor(F.col(value).cast("double") / width).alias("_band")
+    banded = with_values(rows, value).select(*keys, value, band)
+
+    group, size = Window.partitionBy(*keys), F.col("_size")
+    rows_before = F.sum(size).over(group.orderBy("_band")) - size
+    holds_position = (_covers("_start", "_size", at) for at in positions.values())
+    wanted = (
+        banded.groupBy(*keys, "_band")
+        .agg(F.count("*").alias("_size"), F.sum(value).alias("total"))
+        .withColumns({"n": F.sum(size).over(group), "total": F.sum("total").over(group)})
+        .withColumn("_start", rows_before)
+        .where(reduce(operator.or_, holds_position))
+        .withColumn("_skipped", F.col("_start") - rows_before)
     )
-    holds_position = (_covers("_band_start", "_size", at) for at in positions.values())
-    wanted = bands.where(reduce(operator.or_, holds_position))
 
-    in_band = Window.partitionBy(*keys, "_band").orderBy(value)
-    placed = join_null_safe(counts, wanted, [*keys, "_band"]).withColumn(
-        "_start", F.col("_band_start") + F.sum("_rows").over(in_band) - F.col("_rows")
-    )
     found = [
-        F.max(F.when(_covers("_start", "_rows", at), F.col(value))).alias(name)
+        F.max(F.when(_covers("_start", "_size", at), F.col(value))).alias(name)
         for name, at in positions.items()
     ]
-    return placed.groupBy(*keys, "n", "total").agg(*found)
+    carried = [F.max(name).alias(name) for name in ("n", "total")]
+    return (
+        join_null_safe(banded, wanted, [*keys, "_band"])
+        .groupBy(*keys, value, "_skipped")
+        .agg(F.count("*").alias("_size"), *carried)
+        .withColumn("_start", F.col("_skipped") + F.sum(size).over(group.orderBy(value)) - size)
+        .groupBy(*keys)
+        .agg(*carried, *found)
+    )
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -71,7 +73,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 def exact_percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
 ) -> DataFrame:
-    """Per group, `n`, the `mean` and a linearly interpolated percentile per entry of `fractions`."""
+    """Per group, `n`, the `mean` and a linearly interpolated percentile for each fraction."""
     positions, percentiles = {}, []
     for name, fraction in fractions.items():
         at = (F.col("n") - 1) * fraction

@@ -1,7 +1,7 @@
 """The layers of a lake, and the gated way in which tables are published to them."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +9,16 @@ from pyspark.sql.types import StructType
 
 from cartlake.errors import EmptyTableError
 from cartlake.quality.gates import require_schema
+from cartlake.session import concurrently
 from cartlake.sources.database import Database
 from cartlake.sources.keyed_table import KeyedTable
 from cartlake.sources.parquet import ParquetFolder
-from cartlake.sources.scratch import scratch_folder
+from cartlake.sources.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
+Tables = Mapping[str, DataFrame]
+
 
 @dataclass(frozen=True)
 class Layer(ParquetFolder):
@@ -23,27 +26,38 @@ class Layer(ParquetFolder):
 
     mirror: Database | None = None
 
-    def publish(self, table: str, rows: DataFrame, origin: DataFrame | None = None) -> int:
-        """Replace a table by `rows` and return their number.
+    def publish(self, tables: Tables, origins: Tables | None = None) -> dict[str, int]:
+        """Replace the tables by the given rows and return the number written to each.
 
-        Rows of the wrong schema, or no rows at all, are refused before anything is written, so
-        they never replace a good table. To keep that check from computing costly rows twice, pass
-        them materialized or name their `origin`: a cheap frame that is empty exactly when they are.
+        If any has the wrong schema or no rows, all are refused before anything is written, so
+        readers keep good tables of one earlier run. The rows are materialized for that check,
+        unless each table has an entry in `origins`: a cheap frame that is empty exactly when it is.
         The mirror is filled from the written files, so both copies come from one evaluation.
         """
-        require_schema(table, rows)
-        if (rows if origin is None else origin).isEmpty():
-            raise EmptyTableError([table])
-        n_rows = self.write(table, rows)
-        if self.mirror:
-            self.mirror.write(table, self.read(table))
-        log.info("published %s: %d rows of %s", table, n_rows, rows.schema.simpleString())
-        return n_rows
+        for table, rows in tables.items():
+            require_schema(table, rows)
+        if origins is None:
+            tables = origins = self._for_each(tables, lambda _, rows: materialize(rows))
+        is_empty = self._for_each(origins, lambda _, rows: rows.isEmpty())
+        if refused := [table for table in tables if is_empty[table]]:
+            raise EmptyTableError(refused)
+
+        written = self._for_each(tables, self.write)
+        for table, rows in tables.items():
+            if self.mirror:
+                self.mirror.write(table, self.read(table))
+            log.info("published %s: %d rows of %s", table, written[table], dict(rows.dtypes))
+        return written
 
     def keyed(self, table: str, schema: StructType, keys: Sequence[str]) -> KeyedTable:
         """A table of this layer that is kept current by upserts instead of being replaced."""
         return KeyedTable(self.spark, f"{self.path}/{table}", schema, keys)
 
+    def _for_each[Result](
+        self, tables: Tables, job: Callable[[str, DataFrame], Result]
+    ) -> dict[str, Result]:
+        return concurrently(self.spark, lambda table: job(table, tables[table]), tables)
+
 
 @dataclass(frozen=True)
 class Lake:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cartlake import schemas
 from cartlake.errors import EmptyTableError, SchemaMismatchError
 from cartlake.operators.frames import per_table
-from cartlake.session import small_frame
+from cartlake.session import concurrently, small_frame
 from cartlake.sources.parquet import ParquetFolder
 from cartlake.sources.store import TableStore
 
@@ -28,7 +28,7 @@ def count_rows(store: TableStore, tables: Iterable[str]) -> DataFrame:
 
 
 def has_rows(store: TableStore, table: str) -> bool:
-    """Whether the table exists and holds at least one row."""
+    """Whether the table exists and holds a row. Reading stops at the first one."""
     return store.exists(table) and not store.read(table).isEmpty()
 
 
@@ -52,9 +52,8 @@ def require_schema(table: str, rows: DataFrame) -> None:
 
 
 def _empty_tables(store: TableStore, tables: Iterable[str]) -> list[str]:
-    counts = count_rows(store, tables).collect()
-    log.info("row counts: %s", {row.table_name: row.n_rows for row in counts})
-    return [row.table_name for row in counts if not row.ok]
+    filled = concurrently(store.spark, lambda table: has_rows(store, table), tables)
+    return [table for table, ok in filled.items() if not ok]
 
 
 def check_source_tables(spark: SparkSession, source_dir: str, strict: bool = False) -> DataFrame:

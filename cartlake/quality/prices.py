@@ -7,6 +7,7 @@ from cartlake.operators.frames import with_values
 from cartlake.operators.joins import lookup
 from cartlake.operators.quantiles import exact_median
 from cartlake.sources.parquet import read_table
+from cartlake.sources.scratch import materialize, scratch_table
 
 
 def price_outliers(
@@ -15,13 +16,17 @@ def price_outliers(
     """The items priced more than `factor` times above or below their product's exact median.
 
     Products with fewer than `min_units` prices, or without a positive median, have no usual price.
+    A median lies between the extremes, so it is only sought where these are far enough apart.
     """
     items = with_values(read_table(spark, source_dir, "order_items"), "product_id", "price")
     price, median = F.col("price"), F.col("median")
-    medians = exact_median(items, ["product_id"], "price")
-    usual = medians.where((F.col("n") >= min_units) & (median > 0))
+    is_suspect = (F.count("*") >= min_units) & (F.max(price) > F.min(price) * factor)
+    products = items.groupBy("product_id").agg(is_suspect.alias("is_suspect"))
+    suspects = lookup(items, scratch_table(products.where("is_suspect")), "product_id", "left_semi")
+    candidates = materialize(suspects.drop("shipping_limit_date", "freight_value"))
+    usual = exact_median(candidates, ["product_id"], "price").where(median > 0)
     return (
-        lookup(items, usual, "product_id", "inner")
+        lookup(candidates, usual, "product_id", "inner")
         .where((price > median * factor) | (price * factor < median))
         .withColumn("median_price", median.cast("double"))
         .select("order_id", "order_item_id", "product_id", "seller_id", "price", "median_price")

@@ -9,7 +9,7 @@ from cartlake.operators.frames import with_values
 from cartlake.schemas import TOTAL
 from cartlake.sources.parquet import read_table
 from cartlake.tables.entities import delivered_items
-from cartlake.tables.silver import located_orders, silver_products_translated
+from cartlake.tables.silver import silver_products_translated, weighted_orders
 
 
 def reconcile_payments_with_items(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -45,8 +45,11 @@ def reconcile_gold_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy("order_id")
         .agg(F.count("*").alias("n_payments"), money_total("payment_value").alias("value"))
     )
-    orders = located_orders(spark, source_dir)
-    counted = orders.groupBy("order_id").agg(F.count_if(is_delivered()).alias("times"))
+    counted = (
+        weighted_orders(spark, source_dir)
+        .groupBy("order_id")
+        .agg(F.sum(F.when(is_delivered(), F.col("weight")).otherwise(0)).alias("times"))
+    )
 
     times = F.col("times")
     bucket = (

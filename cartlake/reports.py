@@ -15,8 +15,8 @@ from cartlake.analytics import (
     sellers,
 )
 from cartlake.models import arrival, categories, comments, demand, freight, recommend, segments
-from cartlake.quality import gates, keys, prices, profile, reconcile, spellings
-from cartlake.tables import dashboard, entities, gold, places, silver
+from cartlake.quality import drift, gates, keys, prices, profile, reconcile, spellings
+from cartlake.tables import addresses, dashboard, entities, gold, places, silver
 
 Report = Callable[[SparkSession, str], DataFrame]
 
@@ -29,6 +29,7 @@ REPORTS: dict[str, Report] = {
         silver.silver_orders_enriched,
         silver.silver_products_translated,
         entities.orders_current,
+        addresses.buyer_address_history,
         places.zip_locations,
         gold.gold_revenue_by_region,
         gold.gold_revenue_by_category,
@@ -44,6 +45,7 @@ REPORTS: dict[str, Report] = {
         keys.quality_foreign_keys,
         profile.quality_column_profile,
         profile.quality_order_dates,
+        drift.quality_monthly_drift,
         spellings.order_status_spellings,
         spellings.city_name_spellings,
         prices.price_outliers,
@@ -54,8 +56,11 @@ REPORTS: dict[str, Report] = {
         revenue.revenue_rollup_state_city,
         revenue.daily_revenue_trend,
         revenue.top_products_per_category,
+        revenue.paid_revenue_by_category,
         revenue.payment_mix_by_month,
         delivery.delivery_stage_durations,
+        delivery.delivery_time_curve,
+        delivery.order_funnel_by_month,
         delivery.review_score_by_delay,
         delivery.open_orders_by_day,
         delivery.shipping_lanes,
@@ -64,10 +69,12 @@ REPORTS: dict[str, Report] = {
         geography.warehouse_locations,
         sellers.seller_scorecard,
         sellers.seller_revenue_concentration,
+        sellers.seller_activity_by_month,
         sellers.seller_trailing_score,
         sellers.seller_adjusted_score,
         buyers.buyer_rfm_scores,
         buyers.buyer_cohort_retention,
+        buyers.repurchase_by_first_delivery,
         baskets.products_bought_together,
         baskets.product_copurchase_groups,
         baskets.product_basket_rank,

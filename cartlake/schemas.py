@@ -192,7 +192,8 @@ def departures(table: str, actual: T.StructType) -> list[str]:
     declared = {field.name: field.dataType.simpleString() for field in DECLARED[table]}
     found = {field.name: field.dataType.simpleString() for field in actual}
     return [
-        f"{table}.{name}: declared {declared.get(name, 'absent')}, found {found.get(name, 'absent')}"
+        f"{table}.{name}: declared {declared.get(name, 'absent')}, "
+        f"found {found.get(name, 'absent')}"
         for name in declared | found
         if declared.get(name) != found.get(name)
     ]

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from threading import Event
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -12,10 +13,16 @@ from pyspark.sql.types import StructType
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A shuffled join hashes instead of sorting if every partition of one side measures less.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
+    # Iterations and micro-batches repeat their stages. These let them reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column costs more than planning a short job does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.ui.enabled": "false",
     # The streams accept rows however late, so their state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -37,9 +44,24 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 
 def concurrently[Result](
-    spark: SparkSession, job: Callable[[str], Result], names: Iterable[str]
+    spark: SparkSession,
+    job: Callable[[str], Result],
+    names: Iterable[str],
+    at_once: int | None = None,
 ) -> dict[str, Result]:
-    """Run `job` for every name at once, so that small jobs do not leave the cluster idle."""
-    with ThreadPoolExecutor() as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(job), name) for name in names}
+    """Run `job` for all names side by side, so that small jobs do not leave the cluster idle.
+
+    Once a job has failed no further one starts, and its error is raised when the rest have ended.
+    """
+    failed = Event()
+
+    def run(name: str) -> Result | None:
+        try:
+            return None if failed.is_set() else job(name)
+        except Exception:
+            failed.set()
+            raise
+
+    with ThreadPoolExecutor(at_once) as pool:
+        running = {name: pool.submit(inheritable_thread_target(spark)(run), name) for name in names}
         return {name: future.result() for name, future in running.items()}

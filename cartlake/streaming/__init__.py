@@ -4,5 +4,5 @@ Each job takes the lake and streaming DataFrames of source rows, and returns the
 Started again on the same lake, it resumes from its checkpoint without losing or repeating rows.
 
 The feeds deliver some rows months late, and the results must still be exact, so no job sets a
-watermark. Their state grows with the distinct keys seen; keep it in RocksDB, as `build_session` does.
+watermark. Their state grows with the distinct keys seen; `build_session` keeps it in RocksDB.
 """

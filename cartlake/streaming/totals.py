@@ -11,7 +11,7 @@ from pyspark.sql.types import DecimalType
 
 from cartlake.functions.dates import day_of
 from cartlake.functions.numbers import or_zero
-from cartlake.functions.orders import is_delivered
+from cartlake.functions.orders import is_delivered, weighted
 from cartlake.operators.frames import stack, with_values
 from cartlake.operators.joins import lookup
 from cartlake.plans.lake import Lake
@@ -32,7 +32,7 @@ from cartlake.streaming.combiners import combine_in_tasks
 from cartlake.streaming.runtime import on_each_batch
 from cartlake.tables.entities import customer_profiles
 from cartlake.tables.gold import count_seller_units, finish_region_revenue, finish_seller_scores
-from cartlake.tables.silver import clean_orders, located_orders
+from cartlake.tables.silver import clean_orders, merge_copies, weighted_orders
 
 # Order scores are summed as decimals, so that taking one back leaves no floating-point residue.
 _SCORE = DecimalType(24, 14)
@@ -93,18 +93,18 @@ def track_region_revenue(
 
     Every payment adds its amount, but only an order's first payment adds the order to the counts.
     """
-    delivered = located_orders(lake.spark, lake.inputs.path).where(is_delivered())
-    copies = scratch_table(delivered.groupBy("order_id", "customer_state").count())
+    orders = weighted_orders(lake.spark, lake.inputs.path, "customer_state")
+    delivered = scratch_table(merge_copies(orders.where(is_delivered()), "customer_state"))
     paid = payments.select("order_id", F.col("payment_value").cast(TOTAL))
     amounts = combine_in_tasks(with_values(paid, *paid.columns), summed="payment_value")
     first_seen = amounts.select("order_id").dropDuplicates().withColumn("is_new", F.lit(1))
     events = stack([amounts.withColumn("is_new", F.lit(0)), first_seen])
     totals = (
-        lookup(events, copies, "order_id", "inner")
+        lookup(events, delivered, "order_id", "inner")
         .groupBy("customer_state")
         .agg(
-            F.sum(F.col("payment_value") * F.col("count")).alias("total"),
-            F.sum(F.col("is_new") * F.col("count")).alias("n_rows"),
+            F.sum(weighted("payment_value")).alias("total"),
+            F.sum(weighted("is_new")).alias("n_rows"),
             F.sum("is_new").alias("n_orders"),
         )
     )
@@ -148,10 +148,10 @@ def track_seller_scores(
 
 def _seller_weights(lake: Lake) -> DataFrame:
     """How many times an order's score counts for a seller: its units times the order's copies."""
-    copies = located_orders(lake.spark, lake.inputs.path).groupBy("order_id").count()
+    orders = merge_copies(weighted_orders(lake.spark, lake.inputs.path))
     units = count_seller_units(lake.inputs.read("order_items"))
-    weight = (F.col("units") * F.col("count")).alias("weight")
-    return lookup(units, copies, "order_id", "inner").select("order_id", "seller_id", weight)
+    weight = weighted("units").alias("weight")
+    return lookup(units, orders, "order_id", "inner").select("order_id", "seller_id", weight)
 
 
 def _revise_orders(scores: DataFrame, stored: DataFrame) -> DataFrame:
@@ -175,7 +175,7 @@ def _revise_sellers(orders: DataFrame, weights: DataFrame, stored: DataFrame) ->
     changes = lookup(weights, orders, "order_id", "inner").select(
         "seller_id",
         (F.col("shift") * F.col("weight").cast("decimal(12,0)")).alias("total"),
-        (F.col("is_new") * F.col("weight")).alias("n_rows"),
+        weighted("is_new").alias("n_rows"),
         F.col("is_new").alias("n_orders"),
         F.lit(True).alias("is_changed"),
     )

@@ -3,13 +3,15 @@
 Revenue by state sums what buyers paid; revenue by category sums item prices without freight. They
 are different measures and do not add up to each other. An order that silver holds twice weighs
 twice in sums and means but is counted as one order.
+
+Wherever a function takes `orders`, each row has a `weight`: the silver rows that it stands for.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.numbers import rounded_ratio, rounded_score
-from cartlake.functions.orders import is_delivered
+from cartlake.functions.orders import is_delivered, weighted
 from cartlake.operators.frames import stack, with_values
 from cartlake.operators.joins import lookup
 from cartlake.schemas import CATEGORY_REVENUE, DELIVERY_DELAY, REGION_REVENUE, SELLER_SATISFACTION
@@ -63,8 +65,8 @@ def _delivered_totals_by_state(orders: DataFrame, measure: str) -> DataFrame:
         with_values(orders.where(is_delivered()), measure)
         .groupBy("customer_state")
         .agg(
-            F.sum(measure).alias("total"),
-            F.count("*").alias("n_rows"),
+            F.sum(weighted(measure)).alias("total"),
+            F.sum("weight").alias("n_rows"),
             F.count_distinct("order_id").alias("n_orders"),
         )
     )
@@ -73,18 +75,15 @@ def _delivered_totals_by_state(orders: DataFrame, measure: str) -> DataFrame:
 def sum_category_revenue(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Per English category: item revenue and units of delivered orders.
 
-    Copies of an order travel as a weight rather than as rows, and items are summed per product
-    before they meet their category, so only product totals are shuffled a second time.
+    Items are summed per product before they meet their category, so only product totals are
+    shuffled a second time.
     """
-    copies = orders.where(is_delivered()).groupBy("order_id").agg(F.count("*").alias("copies"))
-    unit = F.col("order_item_id").isNotNull().cast("int")
+    delivered = silver.merge_copies(orders.where(is_delivered()))
+    units = F.when(F.isnotnull("order_item_id"), F.col("weight")).otherwise(0)
     per_product = (
-        lookup(with_values(items, "product_id"), copies, "order_id", "inner")
+        lookup(with_values(items, "product_id"), delivered, "order_id", "inner")
         .groupBy("product_id")
-        .agg(
-            F.sum(F.col("price") * F.col("copies")).alias("revenue"),
-            F.sum(unit * F.col("copies")).alias("units"),
-        )
+        .agg(F.sum(weighted("price")).alias("revenue"), F.sum(units).alias("units"))
     )
     return (
         per_product.join(with_values(products, _CATEGORY), "product_id")
@@ -104,7 +103,7 @@ def average_seller_scores(orders: DataFrame, items: DataFrame, sellers: DataFram
     scored = (
         with_values(orders, "review_score")
         .groupBy("order_id")
-        .agg(F.count("*").alias("copies"), F.sum("review_score").alias("score_total"))
+        .agg(F.sum("weight").alias("copies"), F.sum(weighted("review_score")).alias("score_total"))
     )
     totals = (
         lookup(count_seller_units(items), scored, "order_id", "inner")
@@ -157,10 +156,15 @@ def list_gold_rows(gold: GoldTables) -> DataFrame:
 
 def gold_tables(spark: SparkSession, source_dir: str) -> GoldTables:
     """All four gold tables straight from a source, sharing one evaluation of the silver orders."""
+    orders = silver.add_payments_and_reviews(
+        silver.weighted_orders(spark, source_dir, "customer_state"),
+        read_table(spark, source_dir, "order_payments"),
+        read_table(spark, source_dir, "order_reviews"),
+    )
     keys = ("order_id", "customer_state", "order_status")
-    measures = ("delivery_delay_days", "payment_value", "review_score")
+    measures = ("weight", "delivery_delay_days", "payment_value", "review_score")
     return derive_gold(
-        materialize(silver.silver_orders_enriched(spark, source_dir).select(*keys, *measures)),
+        materialize(orders.select(*keys, *measures)),
         silver.silver_products_translated(spark, source_dir),
         read_table(spark, source_dir, "order_items"),
         read_table(spark, source_dir, "sellers"),
@@ -169,13 +173,13 @@ def gold_tables(spark: SparkSession, source_dir: str) -> GoldTables:
 
 def gold_revenue_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue, order count and mean order value of delivered orders per customer state."""
-    return sum_region_revenue(silver.paid_orders(spark, source_dir))
+    return sum_region_revenue(silver.paid_orders(spark, source_dir, "customer_state"))
 
 
 def gold_revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Item revenue and units sold of delivered orders per English product category."""
     return sum_category_revenue(
-        silver.located_orders(spark, source_dir),
+        silver.weighted_orders(spark, source_dir),
         read_table(spark, source_dir, "order_items"),
         silver.silver_products_translated(spark, source_dir),
     )
@@ -183,14 +187,14 @@ def gold_revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gold_delivery_delay(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean days between promised and actual delivery per customer state; negative is early."""
-    return average_delivery_delay(silver.located_orders(spark, source_dir))
+    return average_delivery_delay(silver.weighted_orders(spark, source_dir, "customer_state"))
 
 
 def gold_seller_satisfaction(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean review score, reviewed units and reviewed orders per seller."""
-    orders = silver.located_orders(spark, source_dir)
+    orders = silver.merge_copies(silver.weighted_orders(spark, source_dir))
     return average_seller_scores(
-        lookup(orders, silver.order_scores(spark, source_dir), "order_id", "inner"),
+        orders.join(silver.order_scores(spark, source_dir), "order_id"),
         read_table(spark, source_dir, "order_items"),
         read_table(spark, source_dir, "sellers"),
     )

@@ -60,23 +60,47 @@ def add_location(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return fan_out(orders, addresses, "customer_id")
 
 
+def add_weight(orders: DataFrame, customers: DataFrame, *address: str) -> DataFrame:
+    """`add_location` for jobs that only add the rows up, and need only some `address` columns.
+
+    Customer records that agree in these do not multiply an order row. It comes once, with the
+    number of silver rows that it stands for as its `weight`.
+    """
+    records = customers.groupBy("customer_id", *address).agg(F.count("*").alias("weight"))
+    relevant = records if address else records.where("weight > 1")
+    return lookup(orders, relevant, "customer_id").fillna({"weight": 1})
+
+
+def merge_copies(orders: DataFrame, *keys: str) -> DataFrame:
+    """Weighted order rows merged to one per order and `keys`, with their total `weight`."""
+    return orders.groupBy("order_id", *keys).agg(F.sum("weight").alias("weight"))
+
+
 def keep_paid(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """The order rows that have a `payment_value`, with that value."""
     totals = collapse_payments(payments).select("order_id", "payment_value")
     return lookup(orders, with_values(totals, "payment_value"), "order_id", "inner")
 
 
-def enrich_orders(
-    orders: DataFrame, customers: DataFrame, payments: DataFrame, reviews: DataFrame
+def add_payments_and_reviews(
+    orders: DataFrame, payments: DataFrame, reviews: DataFrame
 ) -> DataFrame:
-    """The rows of the silver table `orders_enriched`.
+    """Each order row with what its payments and its reviews come to.
 
-    Payments and reviews are collapsed first, so they never multiply an order. They then share a
-    partitioning and are joined to each other without a further shuffle.
+    Both are collapsed first, so they never multiply an order. They then share a partitioning and
+    are joined to each other without a further shuffle.
     """
     per_order = collapse_payments(payments).join(collapse_reviews(reviews), "order_id", "full")
+    return lookup(orders, per_order, "order_id")
+
+
+def enrich_orders(
+    orders: DataFrame, customers: DataFrame, payments: DataFrame, reviews: DataFrame
+) -> DataFrame:
+    """The rows of the silver table `orders_enriched`."""
     located = add_location(clean_orders(orders), customers)
-    return lookup(located, per_order, "order_id").select(SILVER["orders_enriched"].names)
+    enriched = add_payments_and_reviews(located, payments, reviews)
+    return enriched.select(SILVER["orders_enriched"].names)
 
 
 def translate_products(products: DataFrame, translation: DataFrame) -> DataFrame:
@@ -119,15 +143,16 @@ def order_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return with_values(scores, "review_score")
 
 
-def located_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The silver order rows before payments and reviews, for jobs that need neither or only one."""
-    return add_location(orders_clean(spark, source_dir), read_table(spark, source_dir, "customers"))
+def weighted_orders(spark: SparkSession, source_dir: str, *address: str) -> DataFrame:
+    """The silver order rows before payments and reviews, in the form that `add_weight` gives."""
+    customers = read_table(spark, source_dir, "customers")
+    return add_weight(orders_clean(spark, source_dir), customers, *address)
 
 
-def paid_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The silver order rows that have a `payment_value`, without reading the reviews."""
+def paid_orders(spark: SparkSession, source_dir: str, *address: str) -> DataFrame:
+    """The `weighted_orders` that have a `payment_value`, with that value."""
     payments = read_table(spark, source_dir, "order_payments")
-    return keep_paid(located_orders(spark, source_dir), payments)
+    return keep_paid(weighted_orders(spark, source_dir, *address), payments)
 
 
 def silver_orders_enriched(spark: SparkSession, source_dir: str) -> DataFrame:

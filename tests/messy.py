@@ -7,7 +7,8 @@ comments and the broken dates are invented for the tests.
 import random
 from datetime import datetime, timedelta
 
-STATUSES = ["delivered"] * 12 + ["Delivered", " delivered", "shipped", "canceled", "unavailable", " "]
+STATUSES = ["delivered"] * 12 + ["Delivered", " delivered"]
+STATUSES += ["shipped", "canceled", "unavailable", " "]
 STATES = ["AA", "AA", "AA", "BB", "CC", "aa", "BB "]
 CITIES = ["São Tomé", "São Tomé", "SAO  TOME ", "sao tome", "Porto", "porto", ""]
 ZIPS = ["01000", "1000", "02000", "03000", "04000", "05000", "06000", "07000", "08000", "09000"]
@@ -47,13 +48,13 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
     def order(number: int) -> tuple:
         bought = some_time()
         later = [bought + timedelta(hours=rng.randrange(-9, 24 * days)) for days in (1, 5, 20, 15)]
-        return (f"o{number}", one_of("c", 90), rng.choice(STATUSES), *map(text_of, [bought, *later]))
+        return f"o{number}", one_of("c", 90), rng.choice(STATUSES), *map(text_of, [bought, *later])
 
     def item() -> tuple:
         price = rng.choice([10, 10, 10, 10.01, 12.5, 30, 30.03, 3.33, 0, -5, 999.99])
         parties = (one_of("p", rng.choice([8, 45])), one_of("s", 16))
         order_id = one_of("o", rng.choice([3, 130, 130, 130]))
-        return (order_id, rng.randint(1, 3), *parties, text_of(some_time()), price, rng.randrange(9))
+        return order_id, rng.randint(1, 3), *parties, text_of(some_time()), price, rng.randrange(9)
 
     def payment() -> tuple:
         kind = rng.choice(["credit_card", "boleto", "voucher", "VOUCHER"])

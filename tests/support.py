@@ -17,6 +17,14 @@ from cartlake.sql_definitions import SqlDefinitions
 
 SQL = SqlDefinitions()
 
+# Makes small tables take the plans of large ones: shuffled joins, many tasks, skew splitting.
+LIKE_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+}
+
 
 def write_table(path: Path, table: str, rows: Iterable[Mapping | Sequence]) -> None:
     """Write rows given as dicts or as tuples of leading columns. What a row leaves out is null."""

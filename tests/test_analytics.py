@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 
 from cartlake.analytics import baskets, buyers, delivery, estimates, geography, revenue, sellers
+from cartlake.quality.drift import measure_drift
 from cartlake.quality.prices import price_outliers
 from tests import brute_force
 from tests.support import SQL, assert_rows, defined_rows, read_rows, run_sql
@@ -91,7 +92,8 @@ def test_adjusted_seller_scores(spark, any_dir):
 
 def test_distinct_buyers_are_within_three_percent(spark, any_dir):
     sql = f"""
-        SELECT customer_state, date_trunc('month', order_purchase_timestamp)::DATE, customer_unique_id
+        SELECT
+            customer_state, date_trunc('month', order_purchase_timestamp)::DATE, customer_unique_id
         FROM ({SQL.statement("orders_clean")}) JOIN customers USING (customer_id)
         WHERE order_purchase_timestamp IS NOT NULL AND customer_unique_id IS NOT NULL
     """
@@ -152,7 +154,8 @@ def test_a_peak_needs_28_earlier_days_and_more_than_twice_their_mean(spark, sour
 
 
 def test_backlog_boundaries(spark, source):
-    timelines = {"late": (0, 3, 1), "same_day": (1, 1, 0), "lost": (2, None, 0), "last": (4, 9, None)}
+    timelines = {"late": (0, 3, 1), "same_day": (1, 1, 0), "lost": (2, None, 0)}
+    timelines["last"] = (4, 9, None)
     folder = source(
         shop_orders=[
             (name, None, None, noon(bought), None, None, noon(arrived), noon(promised))
@@ -165,9 +168,10 @@ def test_backlog_boundaries(spark, source):
 
 
 def test_trailing_window_is_90_days_long(spark, source):
+    scores = {0: 1, 89: 3, 90: 5}
     folder = source(
         order_items=[("o", 1, "p", "s")] * 2,
-        order_reviews=[("r", "o", score, None, None, None, noon(n)) for n, score in {0: 1, 89: 3, 90: 5}.items()],
+        order_reviews=[("r", "o", scores[n], None, None, None, noon(n)) for n in scores],
     )
     expected = [("s", day(0), 1, 1, 1.0), ("s", day(89), 1, 2, 2.0), ("s", day(90), 1, 2, 4.0)]
     assert_rows(sellers.seller_trailing_score(spark, folder), expected)
@@ -188,3 +192,59 @@ def test_a_price_of_exactly_three_times_the_median_is_no_outlier(spark, source):
     prices = [0.09, 0.1, 0.3, 0.3, 0.3, 0.9, 0.91]
     folder = source(order_items=[("o", 1, "p", "s", None, price) for price in prices])
     assert_rows(price_outliers(spark, folder).select("price"), [(0.09,), (0.91,)])
+
+
+def test_payments_are_shared_out_to_the_cent(spark, source):
+    folder = source(
+        shop_orders=[(name, None, "delivered") for name in ("thirds", "unbilled")],
+        order_payments=[("thirds", 1, None, 1, 100), ("unbilled", 1, None, 1, 7)],
+        order_items=[("thirds", 1, name, None, None, 4, 1) for name in "abc"],
+        products=[(name, name) for name in "abc"],
+        product_category_name_translation=[(name, name) for name in "abc"],
+    )
+    expected = [("a", 1, 5, 33.33), ("b", 1, 5, 33.33), ("c", 1, 5, 33.34), (None, 1, 0, 7)]
+    assert_rows(revenue.paid_revenue_by_category(spark, folder), expected)
+
+
+def test_an_open_order_counts_as_waiting_only_for_as_long_as_it_has_waited(spark, source):
+    journeys = {"quick": (0, 2), "slow": (0, 10), "stuck": (0, None), "recent": (7, None)}
+    folder = source(
+        shop_orders=[
+            (name, None, None, noon(bought), None, None, noon(arrived))
+            for name, (bought, arrived) in journeys.items()
+        ]
+    )
+    expected = [(None, 2, 1, 4, 1 - 3 / 4), (None, 10, 1, 2, 1 - 3 / 4 * 1 / 2)]
+    assert_rows(delivery.delivery_time_curve(spark, folder), expected)
+
+
+def test_sellers_lapse_in_a_month_without_sales_and_can_return(spark, source):
+    sales = [("a", 0), ("b", 0), ("a", 35), ("a", 95), ("c", 95)]
+    folder = source(
+        shop_orders=[(str(n), None, None, noon(n)) for _, n in sales],
+        order_items=[(str(n), 1, None, seller) for seller, n in sales],
+    )
+    counts = [(2, 2, 0, 0, 0), (1, 0, 1, 0, 1), (0, 0, 0, 0, 1), (2, 1, 0, 1, 0)]
+    expected = [(date(2023, month, 1), *row) for month, row in enumerate(counts, start=1)]
+    assert_rows(sellers.seller_activity_by_month(spark, folder), expected)
+
+
+def test_a_buyer_comes_back_only_within_the_days_after_the_first_delivery(spark, source):
+    purchases = {"in_time": [0, 95], "too_soon": [0, 5], "too_late": [0, 96], "too_new": [2]}
+    folder = source(
+        shop_orders=[
+            (f"{buyer}{n}", buyer, "delivered", noon(n), None, None, noon(n + 5), noon(n + 5))
+            for buyer, days in purchases.items()
+            for n in days
+        ],
+        customers=[(buyer, buyer) for buyer in purchases],
+    )
+    assert_rows(buyers.repurchase_by_first_delivery(spark, folder), [("on_time", 3, 1, 1 / 3)])
+
+
+def test_drift_compares_a_month_only_with_the_one_just_before(spark):
+    sent = {1: ["a", "a", "b", "b"], 2: ["a", None], 4: ["z"], 5: ["z", "z"]}
+    rows = [("kind", date(2023, month, 1), value) for month in sent for value in sent[month]]
+    cells = spark.createDataFrame(rows, "column_name string, purchase_month date, value string")
+    expected = [(date(2023, 2, 1), 2, 0.5, None, 0.5), (date(2023, 5, 1), 2, 0.0, "z", 0.0)]
+    assert_rows(measure_drift(cells).drop("column_name"), expected)

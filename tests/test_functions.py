@@ -1,6 +1,8 @@
 import math
+import re
 from datetime import datetime
 from decimal import Decimal
+from itertools import combinations_with_replacement, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,11 +37,33 @@ def evaluate(spark, function, schema, rows):
     return [row[0] for row in arguments.select(function(*map(F.col, arguments.columns))).collect()]
 
 
+def parse_all(spark, texts):
+    rows = [(text,) for text in texts]
+    return evaluate(spark, lambda _: parse_timestamp("text"), "text string", rows)
+
+
+def parse_plainly(text):
+    fields = re.match(r"(\d{4})-(\d\d?)-(\d\d?) (\d\d?):(\d\d?):(\d\d?)", text, re.ASCII)
+    try:
+        return fields and datetime(*map(int, fields.groups()))
+    except ValueError:
+        return None
+
+
+def test_text_that_only_looks_like_a_usual_date_is_not_taken_for_one(spark):
+    # Deliberately corrupted dates: every way to overwrite up to two characters.
+    texts = {"2017-10-12 1:2:3:45", "2017-1-2 1 10:56:33", "2017-10-12 1:2+1:00"}
+    for positions in combinations_with_replacement(range(19), 2):
+        for characters in product("6 -+:.TZ\té", repeat=2):
+            changed = dict(enumerate("2017-10-12 10:56:33")) | dict(zip(positions, characters))
+            texts.add("".join(changed.values()))
+    assert dict(zip(texts, parse_all(spark, texts))) == {t: parse_plainly(t) for t in texts}
+
+
 @pytest.mark.parametrize("ansi", [True, False])
 def test_dates_are_parsed_or_null_and_never_fail(spark, ansi):
-    texts = [(text,) for text in [*READABLE, *UNREADABLE]]
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
-        parsed = evaluate(spark, parse_timestamp, "text string", texts)
+        parsed = parse_all(spark, [*READABLE, *UNREADABLE])
     assert parsed == [*READABLE.values(), *[None] * len(UNREADABLE)]
 
 

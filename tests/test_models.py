@@ -102,8 +102,9 @@ def test_low_reviews_are_recognised(spark, large_dir):
 def test_the_end_of_a_long_comment_counts(spark, source):
     # The comments are made up for the test.
     padding = "... " * 10_000
-    past = [(None, None, 1, None, "broken", None, BEFORE), (None, None, 5, None, "great", None, BEFORE)]
-    new = [(word, None, None, None, padding + word, None, AFTER) for word in ("broken", "great")]
+    scores = {"broken": 1, "great": 5}
+    past = [(None, None, score, None, word, None, BEFORE) for word, score in scores.items()]
+    new = [(word, None, None, None, padding + word, None, AFTER) for word in scores]
     found = table(predict_low_review_from_text(spark, source(order_reviews=past * 5 + new)))
     chances = found.set_index("review_id").low_probability
     assert chances["great"] < 0.2 and chances["broken"] > 0.8
@@ -114,7 +115,11 @@ def test_complaint_topics_separate_the_categories(spark, source):
     said = {"vase": (1, "the parcel cracked chipped"), "cake": (2, "the parcel stale mouldy")}
     said["book"] = (5, "the parcel lovely")
     folder = source(
-        order_reviews=[(str(n), name, *said[name][:1], None, said[name][1]) for name in said for n in range(20)],
+        order_reviews=[
+            (str(n), name, score, None, message)
+            for name, (score, message) in said.items()
+            for n in range(20)
+        ],
         order_items=[(name, 1, name) for name in said],
         products=[(name, name) for name in said],
         product_category_name_translation=[(name, name) for name in said],
@@ -174,7 +179,9 @@ def test_forecast_extends_the_history_and_ignores_the_future(spark, source):
     monday = date(2023, 1, 2)
     units = {1: 2, 2: 4, 3: 50}
     folder = source(
-        shop_orders=[(str(n), None, None, f"{monday + timedelta(weeks=n)} 00:00:00") for n in units],
+        shop_orders=[
+            (str(week), None, None, f"{monday + timedelta(weeks=week)} 00:00:00") for week in units
+        ],
         order_items=[(str(week), 1, "p") for week, n in units.items() for _ in range(n)],
         products=[("p", "casa")],
         product_category_name_translation=[("casa", "home")],

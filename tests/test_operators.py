@@ -1,6 +1,7 @@
 """The operators, made to shuffle into many partitions as they would on a cluster."""
 
 import random
+import re
 import statistics
 from collections import defaultdict
 from decimal import Decimal
@@ -10,22 +11,21 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cartlake.operators.cooccurrence import partner_counts, repeated_pairs, shared_baskets
+from cartlake.operators.cooccurrence import (
+    partner_counts,
+    repeated_pairs,
+    shared_baskets,
+    spanning_links,
+)
 from cartlake.operators.dedup import best_row
 from cartlake.operators.graph import basket_pagerank, connected_components
-from cartlake.operators.joins import join_null_safe, lookup, salted_join
+from cartlake.operators.iteration import iterate
+from cartlake.operators.joins import fan_out, join_null_safe, lookup, salted_join
 from cartlake.operators.proximity import within_radius
 from cartlake.operators.quantiles import exact_median, exact_percentiles, values_at
 from cartlake.operators.ranking import rank_rows, top_rows, top_rows_per_group
 from tests import brute_force
-from tests.support import assert_rows, executed_plan, settings
-
-LIKE_A_CLUSTER = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
-}
+from tests.support import LIKE_A_CLUSTER, assert_rows, executed_plan, settings
 
 
 @pytest.fixture(autouse=True)
@@ -71,8 +71,26 @@ def test_lookup_splits_a_key_with_a_third_of_the_rows(spark, hot_key):
         assert "skew=true" in executed_plan(regrouped)
 
 
+@pytest.mark.parametrize("min_hot_rows", [1, 3, 1000])
+def test_fan_out_is_an_ordinary_left_join_whichever_keys_are_hot(spark, min_hot_rows):
+    rows = spark.createDataFrame(enumerate(["hot", "hot", "cold", "lone", None]), ["x", "key"])
+    table = spark.createDataFrame(enumerate([*["hot"] * 5, "cold", "unused", None]), ["y", "key"])
+    expected = rows.join(table, "key", "left").select("x", "key", "y").collect()
+    assert_rows(fan_out(rows, table, "key", min_hot_rows), expected)
+
+
+def test_fan_out_splits_a_key_that_is_hot_on_the_optional_side(spark):
+    rows = spark.range(100).selectExpr("string(id) AS key")
+    columns = ("string(if(id % 3 = 0, 0, id)) AS key", "md5(string(id)) AS v")
+    table = spark.range(0, 90_000, numPartitions=12).selectExpr(*columns)
+    with settings(spark, {"spark.sql.shuffle.partitions": 64}):
+        tasks = fan_out(rows, table, "key").groupBy(F.spark_partition_id()).agg(F.count("v"))
+        sizes = [n for _, n in tasks.collect()]
+    assert sum(sizes) == 30_066 and max(sizes) < 5_000
+
+
 def test_salted_join_spreads_a_hot_key_and_loses_nothing(spark):
-    left_rows = [("hot", n) for n in range(200)] + [("cold", 1), ("cold", 1), ("lone", 2), (None, 3)]
+    left_rows = [("hot", n) for n in range(200)] + [("cold", 1)] * 2 + [("lone", 2), (None, 3)]
     right_rows = [("hot", n) for n in range(30)] + [("cold", 7), (None, 8)]
     left = spark.createDataFrame(left_rows, "key string, x int")
     right = spark.createDataFrame(right_rows, "key string, y int")
@@ -94,9 +112,31 @@ def test_best_row_does_not_depend_on_the_partitioning(spark, n_partitions):
     assert_rows(best_row(frame, ["key"], ["n"]), [("k", 2, "z"), (None, None, None)])
 
 
+def test_best_row_shuffles_one_row_of_a_hot_key_per_task(spark):
+    copies = spark.range(0, 50_000, numPartitions=4).selectExpr("id < 0 AS key", "id % 2 AS n")
+    best = best_row(copies, ["key"], ["n"])
+    assert_rows(best, [(False, 0)])
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*, 1, Partial", executed_plan(best))
+
+
+def test_iterations_share_a_shuffle_and_start_anew_from_a_checkpoint(spark):
+    gains = spark.range(3).selectExpr("id AS key", "id * 10 AS gain")
+    results = []
+
+    def step(state):
+        gained = lookup(gains, state, "key", "inner").groupBy("key")
+        results.append(gained.agg(F.sum(F.col("n") + F.col("gain")).alias("n")))
+        return results[-1]
+
+    assert_rows(iterate(step, gains.selectExpr("key", "key AS n"), 7), [(0, 0), (1, 71), (2, 142)])
+    assert "ReusedExchange" in executed_plan(results[4])
+    assert executed_plan(results[5]).count("Join") == 1
+
+
 def test_ranks_and_running_totals_continue_across_slices(spark):
     rng = random.Random(0)
-    rows = [(rng.choice(["a", "a", None]), n, Decimal(rng.choice([5, 5, 1, 9]))) for n in range(500)]
+    teams, amounts = ["a", "a", None], [5, 5, 1, 9]
+    rows = [(rng.choice(teams), n, Decimal(rng.choice(amounts))) for n in range(500)]
     frame = spark.createDataFrame(rows, "team string, id int, amount decimal(10,2)")
     ranked = rank_rows(frame, [F.desc("amount"), F.asc("id")], within=["team"], accumulate="amount")
 
@@ -170,8 +210,11 @@ def test_basket_operators_agree_with_listing_every_pair(spark, seed):
     shared = shared_baskets(spark.createDataFrame(members, "basket int, item int"))
     pairs = brute_force.pair_counts(members)
     links = brute_force.neighbours(pairs)
+    repeated = {pair: n for pair, n in pairs.items() if n >= 2}
+    spanning = brute_force.components(spanning_links(shared).collect())
 
-    assert_rows(repeated_pairs(shared), [(*pair, n) for pair, n in pairs.items() if n >= 2])
+    assert_rows(repeated_pairs(shared), [(*pair, n) for pair, n in repeated.items()])
+    assert spanning == brute_force.components(repeated)
     assert_rows(partner_counts(shared), [(item, len(others)) for item, others in links.items()])
     assert_rows(basket_pagerank(shared, 3), brute_force.pagerank(links, 3).items())
 
@@ -186,6 +229,12 @@ def test_a_basket_with_billions_of_pairs_is_never_expanded(spark):
     assert_rows(spread, [(size - 1, size - 1), (size, 1), (1, 1)])
 
 
+def test_a_bulk_order_placed_twice_is_linked_as_a_star(spark):
+    size = 50_000
+    members = spark.range(2 * size).selectExpr("id % 2 AS basket", "id DIV 2 AS item")
+    assert_rows(spanning_links(shared_baskets(members)).groupBy("a").count(), [(0, size - 1)])
+
+
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = [(n, n + 1) for n in range(300)]
     star = [(1000, n) for n in range(1001, 1100)]

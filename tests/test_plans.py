@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -66,7 +67,8 @@ def test_csv_files_reach_bronze_through_a_database(spark, tmp_path, lake):
     with embedded_database(spark) as database:
         load_csv_folder(CsvFolder(spark, str(tmp_path)), database)
         assert copy_to_bronze(database, lake) == dict.fromkeys(SOURCE, 1)
-    assert_rows(bronze_control_totals(lake).where("table_name = 'sellers'"), [("sellers", 1, 0, 1, 4)])
+    totals = bronze_control_totals(lake).where("table_name = 'sellers'")
+    assert_rows(totals, [("sellers", 1, 0, 1, 4)])
 
 
 def test_source_check_names_every_missing_or_empty_table(spark, tmp_path):
@@ -83,18 +85,33 @@ def test_a_table_of_another_schema_stops_extract_and_profile(spark, source, lake
     pq.write_table(pa.table({"order_id": [1], "extra": ["x"]}), f"{folder}/order_payments.parquet")
     with pytest.raises(ExtractError, match="order_payments"):
         copy_to_bronze(ParquetFolder(spark, folder), lake)
-    assert [table for table in SOURCE if lake.bronze.exists(table)] == ["shop_orders", "order_items"]
+    assert not stored_files(lake.root)
     with pytest.raises(SchemaMismatchError, match="order_id: declared string, found bigint.*extra"):
         quality_column_profile(spark, folder)
 
 
+def test_a_table_that_cannot_be_read_stops_the_later_ones(spark, messy_dir, lake):
+    class Unreliable(ParquetFolder):
+        def read(self, table):
+            if table == "order_payments":
+                raise OSError("connection lost")
+            return super().read(table)
+
+    with pytest.raises(ExtractError, match="order_payments"):
+        copy_to_bronze(Unreliable(spark, messy_dir), lake, tables_at_once=1)
+    assert list(filter(lake.bronze.exists, SOURCE)) == ["shop_orders", "order_items"]
+
+
 def test_an_empty_or_misshapen_result_never_replaces_a_good_table(spark, lake):
     good = small_frame(spark, [("AA", 1.0, 1, 1.0)], GOLD[REGION_REVENUE])
-    assert lake.gold.publish(REGION_REVENUE, good) == 1
+    no_categories = small_frame(spark, [], GOLD[CATEGORY_REVENUE])
+    assert lake.gold.publish({REGION_REVENUE: good}) == {REGION_REVENUE: 1}
     with pytest.raises(EmptyTableError, match=REGION_REVENUE):
-        lake.gold.publish(REGION_REVENUE, good.where("total_ca > 1"))
+        lake.gold.publish({REGION_REVENUE: good.where("total_ca > 1")})
     with pytest.raises(SchemaMismatchError, match="total_ca"):
-        lake.gold.publish(REGION_REVENUE, good.withColumn("total_ca", F.lit("much")))
+        lake.gold.publish({REGION_REVENUE: good.withColumn("total_ca", F.lit("much"))})
+    with pytest.raises(EmptyTableError, match=CATEGORY_REVENUE):
+        lake.gold.publish({REGION_REVENUE: good.union(good), CATEGORY_REVENUE: no_categories})
     assert_rows(lake.gold.read(REGION_REVENUE), good.collect())
 
 
@@ -119,15 +136,27 @@ def test_a_bare_lake_fails_the_gold_gates_but_only_warns_the_dashboard(lake, cap
     assert f"missing or empty: {REGION_REVENUE}" in caplog.text
 
 
-def test_a_failed_source_check_stops_the_refresh(spark, empty_dir, lake):
+def test_a_failed_source_check_stops_the_refresh_without_a_retry(spark, empty_dir, lake, caplog):
     with pytest.raises(EmptyTableError):
-        refresh(ParquetFolder(spark, empty_dir), lake)
-    assert not stored_files(lake.root)
+        refresh(ParquetFolder(spark, empty_dir), lake, retry_after=0)
+    assert not stored_files(lake.root) and "retried" not in caplog.text
+
+
+def test_a_stage_that_breaks_down_is_retried_once(spark, messy_dir, lake, monkeypatch):
+    recovers, stays_broken = Mock(side_effect=[OSError, {}]), Mock(side_effect=OSError("lost"))
+    monkeypatch.setattr("cartlake.plans.refresh.copy_to_bronze", recovers)
+    monkeypatch.setattr("cartlake.plans.refresh.publish_silver", stays_broken)
+    with pytest.raises(OSError, match="lost"):
+        refresh(ParquetFolder(spark, messy_dir), lake, retry_after=0)
+    assert (recovers.call_count, stays_broken.call_count) == (2, 2)
 
 
-def test_a_refresh_resumes_after_each_crash_and_can_be_repeated(spark, messy_dir, lake, monkeypatch):
+def test_a_refresh_resumes_after_each_crash_and_can_be_repeated(
+    spark, messy_dir, lake, monkeypatch
+):
     source, write = ParquetFolder(spark, messy_dir), Layer.write
-    crash_at, written = ["customers", "products_translated", CATEGORY_REVENUE], []
+    crashing = ("customers", "products_translated", CATEGORY_REVENUE)
+    crash_at, written = list(crashing), []
 
     def write_or_crash(layer, table, rows):
         written.append(table)
@@ -142,7 +171,8 @@ def test_a_refresh_resumes_after_each_crash_and_can_be_repeated(spark, messy_dir
         with pytest.raises((OSError, ExtractError)):
             refresh(source, lake, resume=True)
     assert refresh(source, lake, resume=True) == ["gold", "check_gold"]
-    assert written.count("geolocation") == 1
+    # Each stage ran once up to its crash and once to its end, and never after that.
+    assert list(map(written.count, crashing)) == [2, 2, 2]
     expected = defined_rows(messy_dir, "aggregate_gold")
     assert_rows(list_gold_rows(read_gold(lake.gold)), expected)
 
@@ -179,7 +209,8 @@ def test_rebuilding_a_month_touches_no_other(spark, messy_dir, lake):
     november = F.col("purchase_month").eqNullSafe(date(2023, 11, 1))
 
     def other_months():
-        return {path: at for path, at in stored_files(lake.root).items() if "2023-11" not in str(path)}
+        written = stored_files(lake.root)
+        return {path: at for path, at in written.items() if "2023-11" not in str(path)}
 
     backfill.write_all_months(lake, orders, customers, payments, reviews)
     complete = backfill.monthly_totals(lake).where(november).collect()

@@ -7,11 +7,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cartlake.plans.lake import Lake
-from cartlake.session import SETTINGS
 from cartlake.sources.keyed_table import KeyedTable
 from cartlake.streaming import alerts, ingest, totals
+from cartlake.streaming.combiners import combine_in_tasks
 from cartlake.streaming.runtime import read_feed
-from tests.support import SQL, assert_rows, defined_rows, read_rows, run_sql, settings, write_table
+from tests.support import SQL, assert_rows, defined_rows, read_rows, run_sql, write_table
 
 
 @pytest.fixture
@@ -50,10 +50,14 @@ def test_order_items_reach_bronze_once_and_the_input_folder_stays_as_it_is(lake,
     assert set(Path(messy_dir).iterdir()) == inputs_before
 
 
-def test_each_review_is_passed_on_once(spark, lake, inbox, messy_dir):
-    state_store = {key: value for key, value in SETTINGS.items() if "stateStore" in key}
-    with settings(spark, state_store):
-        run_with_restart(ingest.append_new_reviews, lake, inbox, messy_dir, "order_reviews")
+def test_copies_are_combined_in_the_task_that_reads_them(spark):
+    rows = spark.range(0, 600, numPartitions=2).selectExpr("nullif(id % 2, 0) AS key", "1L AS n")
+    assert_rows(combine_in_tasks(rows), [(None, 1), (1, 1)] * 2)
+    assert_rows(combine_in_tasks(rows, summed="n"), [(None, 150), (1, 150)] * 2)
+
+
+def test_each_review_is_passed_on_once(lake, inbox, messy_dir):
+    run_with_restart(ingest.append_new_reviews, lake, inbox, messy_dir, "order_reviews")
     expected = {
         (row["review_id"], row["order_id"], row["review_score"], row["answered_at"])
         for row in defined_rows(messy_dir, "dated_reviews")
@@ -78,8 +82,18 @@ def test_daily_orders_count_each_order_once(lake, inbox, messy_dir):
 @pytest.mark.parametrize(
     ("job", "feed", "stored", "definition"),
     [
-        (totals.track_region_revenue, "order_payments", totals.region_revenue_table, "gold_revenue_by_region"),
-        (totals.track_seller_scores, "order_reviews", totals.seller_scores_table, "gold_seller_satisfaction"),
+        (
+            totals.track_region_revenue,
+            "order_payments",
+            totals.region_revenue_table,
+            "gold_revenue_by_region",
+        ),
+        (
+            totals.track_seller_scores,
+            "order_reviews",
+            totals.seller_scores_table,
+            "gold_seller_satisfaction",
+        ),
     ],
 )
 def test_a_batch_replayed_after_a_crash_counts_once(
@@ -101,8 +115,8 @@ def test_a_batch_replayed_after_a_crash_counts_once(
 
 def test_complaints_match_whichever_side_comes_first(lake, inbox):
     def order(order_id, delivered):
-        times = ("2023-03-01 12:00:00", None, None, f"2023-03-{delivered} 09:00:00", "2023-03-10 00:00:00")
-        return (order_id, None, None, *times)
+        arrived, promised = f"2023-03-{delivered} 09:00:00", "2023-03-10 00:00:00"
+        return (order_id, None, None, "2023-03-01 12:00:00", None, None, arrived, promised)
 
     def review(review_id, order_id, score, answered="2023-03-20 00:00:00"):
         return (review_id, order_id, score, None, None, None, answered)
@@ -135,7 +149,8 @@ def test_watch_list_follows_the_clock_and_never_reopens_an_order(lake, inbox):
         return alerts.overdue_orders_table(lake).read()
 
     fifth, sixth = date(2023, 1, 5), date(2023, 1, 6)
-    assert_rows(run(order("a", 1, 5), order("b", 5, 6), order("c", 1, None), order(None, 30, 1)), [])
+    unpromised, anonymous = order("c", 1, None), order(None, 30, 1)
+    assert_rows(run(order("a", 1, 5), order("b", 5, 6), unpromised, anonymous), [])
     assert_rows(run(order("d", 8, 20)), [("a", fifth, 3), ("b", sixth, 2)])
     assert_rows(run(order("a", 1, 5, "canceled")), [("b", sixth, 2)])
     assert_rows(run(), [("b", sixth, 2)])

@@ -1,10 +1,10 @@
 """The rules of silver, gold and the dashboard, each on a few rows with a known answer."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
-from cartlake.tables import dashboard, entities, gold, silver
+from cartlake.tables import addresses, dashboard, entities, gold, silver
 from tests.support import assert_rows, executed_plan
 
 
@@ -70,8 +70,8 @@ def test_latest_score_skips_blank_scores_and_prefers_the_lowest(spark, source):
 
 def test_current_version_is_the_one_with_the_most_dates(spark, source):
     arrived = "2023-01-04 12:00:00"
-    folder = source(shop_orders=[order("o1", "c2", delivered=arrived), order("o1", "c1", "created")])
-    current = entities.orders_current(spark, folder)
+    versions = [order("o1", "c2", delivered=arrived), order("o1", "c1", "created")]
+    current = entities.orders_current(spark, source(shop_orders=versions))
     assert_rows(
         current.select("customer_id", "order_status", "order_delivered_customer_date"),
         [("c2", "delivered", datetime(2023, 1, 4, 12))],
@@ -86,14 +86,43 @@ def test_region_revenue_weighs_a_repeated_order_twice_but_counts_it_once(spark,
         ],
         customers=[customer("c1", "AA")],
         order_payments=[
-            *(payment("twice", 4), payment("twice", 6), payment("once", 5), payment("unpaid", None)),
-            *(payment("stranger", 7), payment("misspelt", 99)),
+            *(payment("twice", 4), payment("twice", 6), payment("once", 5)),
+            *(payment("unpaid", None), payment("stranger", 7), payment("misspelt", 99)),
         ],
     )
     expected = [("AA", 25.0, 2, 8.33), (None, 7.0, 1, 7.0)]
     assert_rows(gold.gold_revenue_by_region(spark, folder), expected)
 
 
+def test_copies_of_an_order_its_customer_and_its_item_are_weighed_and_never_paired(spark, source):
+    n = 50_000
+    folder = source(
+        shop_orders=[order("o1")] * n,
+        customers=[customer("c1", "AA")] * n,
+        order_items=[item("o1")] * n,
+        order_payments=[payment("o1", 2)],
+        order_reviews=[review("o1", 4)],
+    )
+    assert_rows(gold.gold_revenue_by_region(spark, folder), [("AA", 2.0 * n**2, 1, 2.0)])
+    assert_rows(gold.gold_seller_satisfaction(spark, folder), [("s1", None, 4.0, n**3, 1)])
+
+
+def test_address_history_starts_a_version_with_each_new_zip_prefix(spark, source):
+    sent = {"1 9": ("1", "Porto"), "2 9": ("9", "Faro"), "2 10": ("1", "PORTO")}
+    sent |= {"5 9": ("2", "Lima"), "7 9": (None, "Lima"), "8 9": ("1", "porto")}
+    folder = source(
+        shop_orders=[(moment, moment, None, f"2023-1-{moment}:0:0") for moment in sent],
+        customers=[(moment, "buyer", *address) for moment, address in sent.items()],
+    )
+    first, fifth, eighth = (date(2023, 1, day) for day in (1, 5, 8))
+    expected = [
+        ("buyer", 1, "1", "Porto", None, first, fifth),
+        ("buyer", 2, "2", "Lima", None, fifth, eighth),
+        ("buyer", 3, "1", "porto", None, eighth, None),
+    ]
+    assert_rows(addresses.buyer_address_history(spark, folder), expected)
+
+
 def test_category_revenue_leaves_out_what_has_no_english_name(spark, source):
     folder = source(
         shop_orders=[order("o1"), order("o2", status="canceled")],
@@ -131,7 +160,9 @@ def test_equal_revenues_rank_by_name_with_null_last(spark, source):
     assert_rows(ranking.select("rank_no", "customer_state"), [(1, "AA"), (2, "BB"), (3, None)])
 
 
-@pytest.mark.parametrize("top", [dashboard.dashboard_top_categories, dashboard.dashboard_top_sellers])
+@pytest.mark.parametrize(
+    "top", [dashboard.dashboard_top_categories, dashboard.dashboard_top_sellers]
+)
 def test_top_n_is_from_5_to_20(spark, sample_dir, top):
     assert_rows(top(spark, sample_dir, n=20).select("rank_no"), [(n,) for n in range(1, 21)])
     for n in (4, 21):
