@@ -1,9 +1,11 @@
+import csv
 from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from cartlake.sources.database import Database, embedded_database
 from cartlake.sources.keyed_table import KeyedTable
 from cartlake.sources.parquet import read_table
 from cartlake.sources.scratch import scratch_folder, shared_folder
-from tests.support import assert_rows, read_rows
+from tests.support import LIKE_A_CLUSTER, assert_rows, read_rows, settings
 
 TRANSLATION = "product_category_name_translation"
 HEADER = ",".join(SOURCE[TRANSLATION].names)
@@ -24,8 +26,10 @@ HEADER = ",".join(SOURCE[TRANSLATION].names)
 COMMENTS = [
     *('say "hi", twice', '"', '""', '"quoted"', 'ends in \\', '\\"', "a\\,b", '",'),
     *("one\ntwo", "one\r\ntwo", "one\rtwo", "\n", "\r\n", "tail\r", "  padded\t ", " "),
+    *('\x00"', "\x00\x00,"),
     *("N/A", "null", "#note", "\x00", "﻿mark", "é 😀", "x" * 100_000, None),
 ]
+LETTER = 'a "long"\r\n\r\nletter\n' * 600
 
 
 @pytest.fixture
@@ -63,6 +67,27 @@ def test_csv_with_a_wrong_header_or_record_fails(spark, tmp_path, text):
         CsvFolder(spark, str(tmp_path)).read(TRANSLATION).collect()
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+@pytest.mark.parametrize("comments", [[*COMMENTS, LETTER], ["one line"] * 400])
+def test_a_large_csv_file_is_read_by_many_tasks(spark, tmp_path, end, comments):
+    rows = [(str(n), text) for n, text in enumerate(comments)] * 2
+    with (tmp_path / f"{TRANSLATION}.csv").open("w", encoding="utf-8", newline="") as file:
+        writer = csv.writer(file, lineterminator=end, quoting=csv.QUOTE_NOTNULL)
+        writer.writerows([SOURCE[TRANSLATION].names, *rows])
+    small_blocks = {"spark.sql.files.maxPartitionBytes": "3k", **LIKE_A_CLUSTER}
+    with settings(spark, small_blocks):
+        loaded = CsvFolder(spark, str(tmp_path), whole_file_bytes=0).read(TRANSLATION)
+        assert_rows(loaded, rows)
+        assert loaded.select(F.spark_partition_id()).distinct().count() > 2
+
+
+@pytest.mark.parametrize("text", ['english,local\na,"b\nc"\n', f'{HEADER}\na,"b\nc",d\n'])
+def test_a_large_csv_file_is_checked_as_strictly(spark, tmp_path, text):
+    (tmp_path / f"{TRANSLATION}.csv").write_text(text)
+    with pytest.raises((Py4JJavaError, PySparkException), match="header|MALFORMED"):
+        CsvFolder(spark, str(tmp_path), whole_file_bytes=0).read(TRANSLATION).collect()
+
+
 @pytest.mark.parametrize("connections", [1, 4, 7])
 def test_parallel_database_read_returns_each_row_once(spark, database, connections):
     keys = [None, "", " ", "0", "4000", "4000 ", "3fff", "8", "c000x", "ffff", "ZZ", "é", "😀" * 9]
@@ -79,7 +104,7 @@ def test_key_ranges_share_the_rows_of_a_real_table(spark, database, sample_dir,
     n_rows = database.write(table, read_table(spark, sample_dir, table))
     stored = database.read(table)
     assert_rows(stored, read_rows(sample_dir, table))
-    assert stored.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < n_rows / 2
+    assert max(n for _, n in stored.groupBy(F.spark_partition_id()).count().collect()) < n_rows / 2
 
 
 def test_overwriting_keeps_the_declared_column_types(spark, database):
@@ -122,7 +147,9 @@ def test_a_missing_table_is_told_from_an_unreachable_database(spark, database):
 
 
 @pytest.mark.parametrize("lost_tasks", [1, 2])
-def test_rows_inserted_twice_by_a_retried_task_are_noticed(spark, database, monkeypatch, lost_tasks):
+def test_rows_inserted_twice_by_a_retried_task_are_noticed(
+    spark, database, monkeypatch, lost_tasks
+):
     write, retries = DataFrameWriter.jdbc, iter(range(lost_tasks))
 
     def write_and_retry(writer, url, table, mode, properties):
@@ -137,6 +164,7 @@ def test_rows_inserted_twice_by_a_retried_task_are_noticed(spark, database, monk
     else:
         with pytest.raises(DatabaseWriteError, match="holds 2 rows, not 1"):
             database.write(TRANSLATION, rows)
+        assert database.read(TRANSLATION).isEmpty()
 
 
 def test_connection_details_stay_out_of_logs(spark):
