@@ -13,9 +13,9 @@ from cartlake.sources.scratch import scratch_table
 def connected_components(edges: DataFrame) -> DataFrame:
     """Per `node` of the undirected edges (`a`, `b`), a `component`: some node connected to it.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into whichever of
-    itself and its neighbours has the least hash. The graph shrinks by a constant factor each
-    time, so even a chain takes only logarithmically many iterations.
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the one with
+    the least hash within two steps of it. The graph shrinks by a constant factor each time, so
+    even a chain takes only logarithmically many iterations, and a star takes one.
     """
     edges = scratch_table(edges.select("a", "b"))
     merges = []
@@ -37,8 +37,10 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
         for end in ("a", "b")
     ]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("end"))
-    return offers.groupBy("node").agg(F.min("end")["node"].alias("component"))
+    links = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)")
+    nearby = links.groupBy("b").agg(F.min(F.least(*ends)).alias("least"))
+    reached = lookup(links, nearby, "b").groupBy(F.col("a").alias("node"))
+    return reached.agg(F.min("least")["node"].alias("component"))
 
 
 def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:

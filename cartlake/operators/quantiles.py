@@ -26,22 +26,25 @@ def values_at(
     value: str,
     positions: Mapping[str, Column],
     values_per_band: int = VALUES_PER_BAND,
+    repeats: bool = True,
 ) -> DataFrame:
     """Per group, the count `n` and sum `total` of its non-null values, and some of them by rank.
 
     `positions` maps an output column to a position in the ascending values, counted from 0 and
-    written in terms of the column `n`.
+    written in terms of the column `n`. Equal values are counted before anything is shuffled, unless
+    `repeats` says that there are too few of them to be worth it.
     """
     width = values_per_band * _resolution(rows, value)
     band = F.floor(F.col(value).cast("double") / width).alias("_band")
-    banded = with_values(rows, value).select(*keys, value, band)
+    cells = with_values(rows, value).select(*keys, value, band)
+    counts = cells.groupBy(cells.columns).count() if repeats else cells.selectExpr("*", "1 count")
 
     group, size = Window.partitionBy(*keys), F.col("_size")
     rows_before = F.sum(size).over(group.orderBy("_band")) - size
     holds_position = (_covers("_start", "_size", at) for at in positions.values())
     wanted = (
-        banded.groupBy(*keys, "_band")
-        .agg(F.count("*").alias("_size"), F.sum(value).alias("total"))
+        counts.groupBy(*keys, "_band")
+        .agg(F.sum("count").alias("_size"), F.sum(F.col(value) * F.col("count")).alias("total"))
         .withColumns({"n": F.sum(size).over(group), "total": F.sum("total").over(group)})
         .withColumn("_start", rows_before)
         .where(reduce(operator.or_, holds_position))
@@ -54,19 +57,22 @@ def values_at(
     ]
     carried = [F.max(name).alias(name) for name in ("n", "total")]
     return (
-        join_null_safe(banded, wanted, [*keys, "_band"])
+        join_null_safe(counts, wanted, [*keys, "_band"])
         .groupBy(*keys, value, "_skipped")
-        .agg(F.count("*").alias("_size"), *carried)
+        .agg(F.sum("count").alias("_size"), *carried)
         .withColumn("_start", F.col("_skipped") + F.sum(size).over(group.orderBy(value)) - size)
         .groupBy(*keys)
         .agg(*carried, *found)
     )
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def exact_median(
+    rows: DataFrame, keys: Sequence[str], value: str, repeats: bool = True
+) -> DataFrame:
     """Per group, `n` and the `median`; that of decimals is a decimal without any rounding."""
-    last = F.col("n") - 1
-    middle = values_at(rows, keys, value, {"low": F.floor(last / 2), "high": F.ceil(last / 2)})
+    halfway = (F.col("n") - 1) / 2
+    positions = {"low": F.floor(halfway), "high": F.ceil(halfway)}
+    middle = values_at(rows, keys, value, positions, repeats=repeats)
     return middle.select(*keys, "n", ((F.col("low") + F.col("high")) / 2).alias("median"))
 
 

@@ -29,7 +29,7 @@ def zip_locations(spark: SparkSession, source_dir: str) -> DataFrame:
     coordinates = distinct.unpivot("zip_prefix", axes, "axis", "degrees")
     median = F.col("median").cast("double")
     return (
-        exact_median(coordinates, ["zip_prefix", "axis"], "degrees")
+        exact_median(coordinates, ["zip_prefix", "axis"], "degrees", repeats=False)
         .groupBy("zip_prefix", F.col("n").alias("n_points"))
         .agg(*(F.max(F.when(F.col("axis") == axis, median)).alias(axis) for axis in axes))
     )

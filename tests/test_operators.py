@@ -186,10 +186,11 @@ def test_percentiles_are_exact(spark, grouped_values):
     assert_rows(found, expected)
 
 
+@pytest.mark.parametrize("repeats", [True, False])
 @pytest.mark.parametrize("values_per_band", [1, 10**12])
-def test_the_band_width_does_not_change_the_answer(spark, grouped_values, values_per_band):
-    frame = values_frame(spark, grouped_values)
-    found = values_at(frame, ["key"], "value", {"third": F.floor(F.col("n") / 3)}, values_per_band)
+def test_tuning_does_not_change_the_answer(spark, grouped_values, values_per_band, repeats):
+    frame, third = values_frame(spark, grouped_values), {"third": F.floor(F.col("n") / 3)}
+    found = values_at(frame, ["key"], "value", third, values_per_band, repeats)
     expected = [(key, sorted(values)[len(values) // 3]) for key, values in grouped_values.items()]
     assert_rows(found.select("key", "third"), expected)
 
