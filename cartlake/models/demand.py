@@ -17,6 +17,8 @@ DEFAULT_FIRST_MONDAY = date(2022, 1, 3)
 _WEEKS_PER_YEAR = 52
 # Added to both sides of a seasonal factor, so that a thin week says little.
 _PRIOR_UNITS = 100
+# A category with this many units follows its own trend and the marketplace's in equal parts.
+_CREDIBLE_UNITS = 2_000
 
 
 def forecast_category_demand(
@@ -28,9 +30,9 @@ def forecast_category_demand(
 ) -> DataFrame:
     """Each category's forecast for the weeks after its history, next to the units actually sold.
 
-    The forecast is the category's own linear trend times a seasonal factor. A single category is
-    too noisy to show its season, so the factor is the whole marketplace's: how far it stood above
-    its trend in the same week a year earlier. That carries yearly sales events forward.
+    The forecast is a linear trend times a seasonal factor. The fewer units a category has, the
+    more its trend leans on the marketplace's. The factor is always the marketplace's: how far it
+    stood above its trend in the same week a year earlier. That carries yearly sales events forward.
     """
     items = read_table(spark, source_dir, "order_items")
     dated = lookup(items, orders_current(spark, source_dir), "order_id", "inner")
@@ -45,14 +47,19 @@ def forecast_category_demand(
     history = weekly.where(week < history_weeks)
     ahead = range(history_weeks, history_weeks + horizon_weeks)
 
-    trends = [_trend_at(target, history_weeks) for target in ahead]
-    seasons = history.agg(F.array([_season_at(target, history_weeks) for target in ahead])).scalar()
+    per_unit = F.array([_trend_at(target, history_weeks) / F.sum("units") for target in ahead])
+    seasons = F.array([_season_at(target, history_weeks) for target in ahead])
+    market = history.agg(F.struct(per_unit.alias("per_unit"), seasons.alias("seasons"))).scalar()
+
+    units = F.col("past_units")
+    trust = units / (units + _CREDIBLE_UNITS)
+    trend = units * (trust * F.col("own") + (1 - trust) * F.get(market["per_unit"], "step"))
     forecasts = (
         history.groupBy("category")
-        .agg(F.array(trends).alias("trends"))
-        .select("category", F.posexplode("trends").alias("step", "trend"))
+        .agg(F.sum("units").alias("past_units"), per_unit.alias("per_unit"))
+        .select("category", units, F.posexplode("per_unit").alias("step", "own"))
         .withColumn("week", F.col("step") + history_weeks)
-        .withColumn("forecast_units", F.col("trend") * F.get(seasons, "step"))
+        .withColumn("forecast_units", trend * F.get(market["seasons"], "step"))
     )
     return forecasts.join(weekly, ["category", "week"], "left").select(
         "category",

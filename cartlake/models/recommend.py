@@ -82,15 +82,15 @@ def _association_rules(history: DataFrame, min_confidence: float) -> DataFrame:
 def _best_sellers(owned: DataFrame, chart: DataFrame, n: int) -> DataFrame:
     """Chart entries per buyer that are sure to include the `n` highest they do not own.
 
-    The top `2n` are enough unless a buyer owns more than `n` of them. For those few, each wanted
-    entry lies at most `n` places below one that they own, so these places are added.
+    A buyer needs the top `n` and one more for each of the top `2n` that they own, unless they own
+    more than `n` of these. For those few, each wanted entry lies at most `n` places below one that
+    they own, so these places are added.
     """
-    top = chart.where(F.col("place") <= 2 * n)
-    everyone = owned.select(BUYER).distinct()
-    upper = everyone.select(BUYER, F.explode(F.sequence(F.lit(1), F.lit(2 * n))).alias("place"))
+    top = F.broadcast(chart.where(F.col("place") <= 2 * n))
+    buyers = lookup(owned, top, "product_id").groupBy(BUYER).agg(F.count("place").alias("n_top"))
+    upper = buyers.select(BUYER, F.explode(F.sequence(F.lit(1), n + F.col("n_top"))).alias("place"))
 
-    owned_top = lookup(owned, top, "product_id", "inner").groupBy(BUYER).count()
-    collectors = lookup(owned, owned_top.where(F.col("count") > n), BUYER, "left_semi")
+    collectors = lookup(owned, buyers.where(F.col("n_top") > n), BUYER, "left_semi")
     below = F.explode(F.sequence(F.col("place") + 1, F.col("place") + n)).alias("place")
     lower = lookup(collectors, chart, "product_id", "inner").select(BUYER, below)
-    return upper.join(F.broadcast(top), "place").unionByName(lookup(lower, chart, "place", "inner"))
+    return upper.join(top, "place").unionByName(lookup(lower, chart, "place", "inner"))

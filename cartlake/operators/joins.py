@@ -39,8 +39,8 @@ def lookup(
     if how in ("inner", "left_semi"):
         rows = with_values(rows, *keys)
     other = with_values(table, *keys).withColumnsRenamed(aliases)
-    equal = [F.expr(f"greatest({a}, {a}) = greatest({b}, {b})") for a, b in aliases.items()]
-    return rows.join(other, equal, how).drop(*aliases.values())
+    equal = (f"greatest(`{a}`, `{a}`) = greatest(`{b}`, `{b}`)" for a, b in aliases.items())
+    return rows.join(other, F.expr(" AND ".join(equal)), how).drop(*aliases.values())
 
 
 def fan_out(rows: DataFrame, table: DataFrame, key: str, min_hot_rows: int = 10_000) -> DataFrame:

@@ -37,7 +37,10 @@ def values_at(
     width = values_per_band * _resolution(rows, value)
     band = F.floor(F.col(value).cast("double") / width).alias("_band")
     cells = with_values(rows, value).select(*keys, value, band)
-    counts = cells.groupBy(cells.columns).count() if repeats else cells.selectExpr("*", "1 count")
+    if repeats:
+        counts = cells.groupBy(cells.columns).count()
+    else:
+        counts = cells.withColumn("count", F.lit(1))
 
     group, size = Window.partitionBy(*keys), F.col("_size")
     rows_before = F.sum(size).over(group.orderBy("_band")) - size

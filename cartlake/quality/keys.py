@@ -1,9 +1,8 @@
 """Audits of the primary and foreign keys, which the source declares but does not enforce."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.functions.numbers import or_zero
 from cartlake.operators.frames import per_table, stack
 from cartlake.schemas import key_column
 from cartlake.sources.parquet import ParquetFolder
@@ -32,15 +31,14 @@ FOREIGN_KEYS = (
 
 def audit_primary_key(rows: DataFrame, key: str) -> DataFrame:
     """One row that counts null keys, repeated keys, their surplus rows and conflicting keys."""
-    variants = rows.groupBy(rows.columns).agg(F.count("*").alias("n"))
-    per_key = variants.groupBy(key).agg(F.sum("n").alias("n"), F.count("*").alias("n_variants"))
-    known = F.col(key).isNotNull()
-    return per_key.agg(
-        _rows_where(F.lit(True)).alias("n_rows"),
-        _rows_where(~known).alias("n_null_keys"),
-        F.count_if(known & (F.col("n") > 1)).alias("n_repeated_keys"),
-        (_rows_where(known) - F.count(key)).alias("n_surplus_rows"),
-        F.count_if(known & (F.col("n_variants") > 1)).alias("n_conflicting_keys"),
+    variants = rows.groupBy(rows.columns).count().withColumnRenamed(key, "value")
+    per_key = variants.groupBy("value").agg(F.expr("sum(count) n"), F.expr("count(*) n_variants"))
+    return per_key.selectExpr(
+        f"{_rows_where('true')} AS n_rows",
+        f"{_rows_where('value IS NULL')} AS n_null_keys",
+        "count(value) FILTER (WHERE n > 1) AS n_repeated_keys",
+        f"{_rows_where('value IS NOT NULL')} - count(value) AS n_surplus_rows",
+        "count(value) FILTER (WHERE n_variants > 1) AS n_conflicting_keys",
     )
 
 
@@ -50,23 +48,22 @@ def audit_foreign_key(child: DataFrame, column: str, parent: DataFrame, key: str
     Child values and parent keys are grouped together, so a single pre-aggregated shuffle does the
     work of a join, and a hot or repeated key costs nothing extra.
     """
-    uses = child.select(F.col(column).alias("value"), F.lit(False).alias("is_parent"))
     per_value = (
-        uses.union(parent.select(key, F.lit(True)))
+        child.selectExpr(f"{column} AS value", "false AS is_parent")
+        .union(parent.selectExpr(key, "true"))
         .groupBy("value")
-        .agg(F.count_if(~F.col("is_parent")).alias("n"), F.bool_or("is_parent").alias("found"))
+        .agg(F.expr("count_if(NOT is_parent) AS n"), F.expr("bool_or(is_parent) AS found"))
     )
-    orphan = F.col("value").isNotNull() & ~F.col("found")
-    return per_value.agg(
-        _rows_where(F.lit(True)).alias("n_rows"),
-        _rows_where(F.col("value").isNull()).alias("n_null"),
-        _rows_where(orphan).alias("n_orphans"),
-        F.count_if(orphan).alias("n_orphan_values"),
+    return per_value.selectExpr(
+        f"{_rows_where('true')} AS n_rows",
+        f"{_rows_where('value IS NULL')} AS n_null",
+        f"{_rows_where('value IS NOT NULL AND NOT found')} AS n_orphans",
+        "count(value) FILTER (WHERE NOT found) AS n_orphan_values",
     )
 
 
-def _rows_where(condition: Column) -> Column:
-    return or_zero(F.sum(F.when(condition, F.col("n"))))
+def _rows_where(condition: str) -> str:
+    return f"coalesce(sum(n) FILTER (WHERE {condition}), 0)"
 
 
 def quality_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,15 +1,13 @@
 """What the source columns hold: types, nulls, distinct values, ranges and the order timeline."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from cartlake import schemas
 from cartlake.errors import SchemaMismatchError
 from cartlake.functions.dates import parse_timestamp
-from cartlake.functions.numbers import or_zero
 from cartlake.operators.frames import stack
 from cartlake.schemas import APPROVED, DELIVERED, HANDED_OVER, ORDER_DATES, PROMISED, PURCHASED
 from cartlake.session import small_frame
@@ -29,16 +27,14 @@ _PREDECESSOR = {
 }
 
 
-def measure_columns(
-    rows: DataFrame, fields: list[StructField], measures: Callable[[StructField], dict[str, Column]]
-) -> DataFrame:
-    """One row per field with its `column_name` and aggregate `measures`, all from one scan."""
+def measure_columns(rows: DataFrame, measures: Mapping[str, Mapping[str, str]]) -> DataFrame:
+    """One row per `column_name` in `measures`, with its named SQL aggregates, from one scan."""
 
-    def summary(field: StructField) -> Column:
-        named = (value.alias(name) for name, value in measures(field).items())
-        return F.struct(F.lit(field.name).alias("column_name"), *named)
+    def summary(column: str) -> str:
+        named = ", ".join(f"{aggregate} AS {name}" for name, aggregate in measures[column].items())
+        return f"struct('{column}' AS column_name, {named})"
 
-    summaries = rows.agg(F.array(*map(summary, fields)).alias("summaries"))
+    summaries = rows.selectExpr(f"array({', '.join(map(summary, measures))}) AS summaries")
     return summaries.select(F.inline("summaries"))
 
 
@@ -75,17 +71,16 @@ def profile_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
 def total_columns(rows: DataFrame) -> DataFrame:
     """Control totals per column, to compare a loaded table with what its sender exported."""
 
-    def measures(field: StructField) -> dict[str, Column]:
-        value, nothing = F.col(field.name), F.lit(None)
-        is_text = field.dataType == schemas.TEXT
+    def measures(name: str, data_type: str) -> dict[str, str]:
+        is_text = data_type == "string"
         return {
-            "n_rows": F.count("*"),
-            "n_null": F.count("*") - F.count(value),
-            "n_chars": (or_zero(F.sum(F.length(value))) if is_text else nothing).cast("bigint"),
-            "total": (nothing if is_text else F.sum(value)).cast("decimal(38,8)"),
+            "n_rows": "count(*)",
+            "n_null": f"count(*) - count({name})",
+            "n_chars": f"coalesce(sum(length({name})), 0)" if is_text else "bigint(NULL)",
+            "total": f"CAST({'NULL' if is_text else f'sum({name})'} AS decimal(38, 8))",
         }
 
-    return measure_columns(rows, rows.schema.fields, measures)
+    return measure_columns(rows, {name: measures(name, kind) for name, kind in rows.dtypes})
 
 
 def quality_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -101,15 +96,15 @@ def quality_order_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     orders = read_table(spark, source_dir, "shop_orders").select(*ORDER_DATES)
     timeline = orders.withColumns({f"{date}_read": parse_timestamp(date) for date in ORDER_DATES})
 
-    def measures(field: StructField) -> dict[str, Column]:
-        text, moment = F.col(field.name), F.col(f"{field.name}_read")
+    def measures(text: str) -> dict[str, str]:
+        moment, predecessor = f"{text}_read", f"{_PREDECESSOR[text]}_read"
         return {
-            "n_null": F.count("*") - F.count(text),
-            "n_unreadable": F.count(text) - F.count(moment),
-            "n_readable": F.count(moment),
-            "earliest": F.min(moment),
-            "latest": F.max(moment),
-            "n_out_of_sequence": F.count_if(moment < F.col(f"{_PREDECESSOR[field.name]}_read")),
+            "n_null": f"count(*) - count({text})",
+            "n_unreadable": f"count({text}) - count({moment})",
+            "n_readable": f"count({moment})",
+            "earliest": f"min({moment})",
+            "latest": f"max({moment})",
+            "n_out_of_sequence": f"count_if({moment} < {predecessor})",
         }
 
-    return measure_columns(timeline, orders.schema.fields, measures)
+    return measure_columns(timeline, {date: measures(date) for date in ORDER_DATES})

@@ -51,7 +51,7 @@ def parse_plainly(text):
 
 
 def test_text_that_only_looks_like_a_usual_date_is_not_taken_for_one(spark):
-    # Deliberately corrupted dates: every way to overwrite up to two characters.
+    # Corrupted dates, made up for the test: every way to overwrite up to two characters.
     texts = {"2017-10-12 1:2:3:45", "2017-1-2 1 10:56:33", "2017-10-12 1:2+1:00"}
     for positions in combinations_with_replacement(range(19), 2):
         for characters in product("6 -+:.TZ\té", repeat=2):

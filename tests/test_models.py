@@ -190,6 +190,19 @@ def test_forecast_extends_the_history_and_ignores_the_future(spark, source):
     assert_rows(forecast_category_demand(spark, folder, monday, 3, 2), expected)
 
 
+def test_a_thin_category_follows_the_trend_of_the_marketplace(spark, source):
+    monday = date(2023, 1, 2)
+    sold = {"steady": [0] * 20 + [1] * 19, "thin": [1]}
+    folder = source(
+        shop_orders=[(str(week), None, None, f"2023-01-{2 + 7 * week} 0:0:0") for week in (0, 1)],
+        order_items=[(str(week), 1, name) for name in sold for week in sold[name]],
+        products=[(name, name) for name in sold],
+        product_category_name_translation=[(name, name) for name in sold],
+    )
+    found = table(forecast_category_demand(spark, folder, monday, 2, 1)).set_index("category")
+    assert found.forecast_units.to_dict() == pytest.approx({"steady": 19.5, "thin": 0.5}, rel=0.01)
+
+
 def test_recommendations_are_new_and_beat_the_best_sellers(spark, large_dir):
     owned, later = defaultdict(set), defaultdict(set)
     for line in defined_rows(large_dir, "order_line_facts"):
