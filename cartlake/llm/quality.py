@@ -28,7 +28,7 @@ _CHARACTERS = {
     "stops": b",.:;?",
     "line_breaks": b"\n",
 }
-_MEMBERSHIP = np.array([[code in own for own in _CHARACTERS.values()] for code in range(256)], float)
+_MEMBERSHIP = np.float64([[code in own for own in _CHARACTERS.values()] for code in range(256)])
 STATISTICS = ("words", "word_length", "stutter", "repetition", *_CHARACTERS)
 
 # Shares are taken as if this much plain text came first, so a few words prove nothing either way.
@@ -101,7 +101,7 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def fit_quality(
-    measured: DataFrame, labels: DataFrame, pooling: float = 0.2, shrinkage: float = 0.1
+    measured: DataFrame, labels: DataFrame, pooling: float = 0.5, shrinkage: float = 0.1
 ) -> QualityModel:
     """Learn from all `measured` rows whose `doc_id` has a `quality` of 0 or 1 in `labels`.
 
