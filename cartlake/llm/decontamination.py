@@ -93,9 +93,9 @@ def find_passages(
     """Per row: `n_words`, the `passages` that are benchmark windows, and those windows' `item_ids`.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. A
-    passage has a `start` and an exclusive `end` in words from 0; passages may overlap. Texts without
-    words match nothing. Repeated rows each come back, a repeated `item_id` is listed once, and an
-    item without an id still marks passages.
+    passage has a `start` and an exclusive `end` in words from 0; passages may overlap. Texts
+    without words match nothing. Repeated rows each come back, a repeated `item_id` is listed once,
+    and an item without an id still marks passages.
     """
     windows, probed, matches = _join(docs, benchmark, window_words)
     matches = scratch_table(matches)
@@ -133,13 +133,18 @@ def _join(docs: DataFrame, benchmark: DataFrame, window_words: int) -> tuple[Dat
     found = docs.select(document_key(), per_text(probe, _PROBES, "text").alias("found"))
     probed = scratch_table(found.select("key", "found.*"))
 
-    candidates = lookup(probed.select("key", "n_words", F.inline("probes")), prefixes, "shingle")
-    placed = candidates.withColumn("start", F.col("position") - F.col("offset"))
-    fitting = placed.where("length <= n_words AND start BETWEEN 0 AND n_words - length")
-    first = F.least("position", F.lit(reach)) - F.col("offset")
-    words = F.slice(F.split(F.col("context").cast("string"), " "), F.abs(first) + 1, "length")
-    verified = fitting.where(F.array_join(words, " ") == F.col("wording").cast("string"))
-    return windows, probed, verified.select("key", "start", "length", "wording")
+    probes = probed.select("key", "n_words", F.inline("probes"))
+    return windows, probed, _verified(lookup(probes, prefixes, "shingle", "inner"), reach)
+
+
+def _verified(candidates: DataFrame, reach: int) -> DataFrame:
+    """The candidates whose window fits the document at that place and has the same words there."""
+    fits = F.expr("length <= n_words AND position - offset BETWEEN 0 AND n_words - length")
+    first = F.least("position", F.lit(reach)) - F.col("offset") + 1
+    words = F.slice(F.split(F.col("context").cast("string"), " "), first, "length")
+    is_equal = F.array_join(words, " ") == F.col("wording").cast("string")
+    matches = candidates.where(F.when(fits, is_equal))
+    return matches.selectExpr("key", "position - offset AS start", "length", "wording")
 
 
 def _windows(text: bytes, window_words: int) -> list[tuple]:

@@ -183,7 +183,7 @@ def _continues(best: Element, sibling: Element) -> bool:
 
 
 def page_text_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per row of `pages`, repeated or without an id as it may be, its main text and that's length."""
+    """Each page's main text and its length. Repeated rows and null ids are passed through."""
     pages = read_corpus(spark, folder, "pages")
     texts = pages.select("page_id", "url", main_text("html").alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))

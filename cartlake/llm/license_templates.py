@@ -59,8 +59,8 @@ def _gnu(variant: str, version: str) -> str:
 
 def _commons(terms: str) -> list[tuple[str, str]]:
     spelt_out = " ".join(_COMMONS_TERMS[term] for term in terms.split("-"))
-    notices = f"CC BY {terms} [4.0]", f"Creative Commons Attribution {spelt_out}"
-    return [(f"cc-by-{terms}", notice) for notice in notices]
+    names = f"CC BY {terms}", f"Creative Commons Attribution {spelt_out}"
+    return [(f"cc-by-{terms}", f"{name} 1|2|3|4|License|Licence [0|5]") for name in names]
 
 
 _NOTICES = (
@@ -78,9 +78,11 @@ _NOTICES = (
     ("agpl-3.0", _gnu("Affero", "3")),
     ("unlicense", _UNLICENSE),
     ("cc0-1.0", "CC0 1.0 [Universal] [Public Domain Dedication]"),
-    *(notice for terms in ("nc", "nc-nd", "nc-sa", "nd", "sa") for notice in _commons(terms)),
 )
 
-_TAGS = [(label, f"SPDX-License-Identifier: {label}") for label in dict(_NOTICES)]
-
-TEMPLATES = (*PHRASES, *_NOTICES, *_TAGS)
+TEMPLATES = (
+    *PHRASES,
+    *_NOTICES,
+    *((label, f"SPDX-License-Identifier: {label}") for label in dict(_NOTICES)),
+    *(notice for terms in ("nc", "nc-nd", "nc-sa", "nd", "sa") for notice in _commons(terms)),
+)

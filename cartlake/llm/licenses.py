@@ -11,9 +11,7 @@ from cartlake.llm.license_templates import PHRASES, TEMPLATES
 from cartlake.llm.words import per_text, plain_words
 
 _MARKUP = re.compile(r"[\[\]]|<\w+:(?P<most>[0-9]+)>|[0-9A-Za-z|\x80-\U0010ffff]+")
-_FOUND = """
-    struct<n_words: long, matches: array<struct<label: string, start: long, end: long, n_exact: int>>>
-"""
+_MATCH = "struct<label: string, start: long, end: long, n_exact: int>"
 # A match with this many exact words scores one half.
 _HALF_SURE_WORDS = 3
 
@@ -92,9 +90,9 @@ def _compile(template: str) -> tuple[list[frozenset[bytes]], list[tuple[int, int
 def license_matches(text: Column | str, templates: Sequence[tuple[str, str]] = TEMPLATES) -> Column:
     """A text's `n_words` and its `matches` of the (label, template) pairs.
 
-    A match has a `label`, a `start` and exclusive `end` in words from 0, and in `n_exact` the number
-    of its words that the template spells out. One wrong mandatory word and there is no match. An
-    automaton only runs on texts that hold all its mandatory words. Null has no words.
+    A match has a `label`, a `start` and exclusive `end` in words from 0, and in `n_exact` the
+    number of its words that the template spells out. One wrong mandatory word and there is no
+    match. An automaton only runs on texts that hold all its mandatory words. Null has no words.
     """
     automata = [Automaton(label, template) for label, template in templates]
     vocabulary = frozenset().union(*(words for each in automata for words in each.mandatory))
@@ -105,7 +103,7 @@ def license_matches(text: Column | str, templates: Sequence[tuple[str, str]] = T
         possible = (each for each in automata if not any(map(lacks, each.mandatory)))
         return len(words), [match for each in possible for match in each.matches(words)]
 
-    return per_text(scan, _FOUND, text)
+    return per_text(scan, f"struct<n_words: long, matches: array<{_MATCH}>>", text)
 
 
 def license_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,7 +53,7 @@ class Recipe:
     The sources share `volume` times the corpus's words by the `weight` that `source_weights` adds
     to their table. None gives more than `max_epochs` times its own words; what it cannot give goes
     to the others by weight. `quality` turns a document's words into its sampling weight, and may
-    instead name one of its columns. A null, zero or negative quality is drawn last.
+    also read its other columns. A null, zero or negative quality is drawn last.
     """
 
     source_weights: SourceWeights = cycling_weights((3, 1, 2))
@@ -133,7 +133,8 @@ def _target(sources: DataFrame, recipe: Recipe) -> Column:
     while True:
         is_full = most <= level * F.col("weight")
         left = recipe.volume * F.sum("source_size") - F.sum(F.when(is_full, most).otherwise(0))
-        raised = sources.agg(F.try_divide(left, F.sum(F.when(~is_full, F.col("weight"))))).first()[0]
+        open_weight = F.sum(F.when(~is_full, F.col("weight")))
+        raised = sources.agg(F.try_divide(left, open_weight)).first()[0]
         if raised is None or raised <= level:
             return F.least(most, level * F.col("weight"))
         level = raised

@@ -126,9 +126,13 @@ def scan_versions(
     addressed = scratch_table(versions.select(F.struct(*place).alias("place"), blob))
     current = F.lit([rule.version for rule in rules])
 
-    seen = addressed.select("blob").distinct().join(ledger.gathered("rule_versions"), "blob", "left")
+    blobs = addressed.select("blob").distinct()
     lacking = F.array_except(current, F.coalesce("rule_versions", F.array()))
-    unseen = scratch_table(seen.withColumn("rule_versions", lacking).where("size(rule_versions) > 0"))
+    unseen = scratch_table(
+        blobs.join(ledger.gathered("rule_versions"), "blob", "left")
+        .withColumn("rule_versions", lacking)
+        .where(F.size("rule_versions") > 0)
+    )
     if not unseen.isEmpty():
         ledger.add(_scan(versions.select(blob, text.alias("text")), unseen, rules))
 

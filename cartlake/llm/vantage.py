@@ -37,15 +37,15 @@ Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 def close_pairs(points: DataFrame, radius: int, shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """Every pair `a` < `b` of the distinct values in `fingerprint` with `radius` bits or fewer apart.
+    """Every pair `a` < `b` of the distinct values in `fingerprint` at most `radius` bits apart.
 
     `points` is read more than once, so it should be stored.
     """
-    return _search(points, radius, shard_rows, _every_pair).distinct()
+    return _search(points, radius, shard_rows, _every_pair)
 
 
 def spanning_links(points: DataFrame, radius: int, shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """Edges (`a`, `b`) that connect just what `close_pairs` connects, but fewer per shard than rows.
+    """Edges (`a`, `b`) that connect just what `close_pairs` does, but fewer per shard than rows.
 
     This keeps a dense cluster of fingerprints from turning into all of its pairs.
     """
@@ -60,7 +60,7 @@ def _search(points: DataFrame, radius: int, shard_rows: int, summarise: Callable
         return pa.table({"a": values[a], "b": values[b]})
 
     shards = overlapping_shards(points, radius, shard_rows)
-    return shards.groupBy(*_SHARD).applyInArrow(search_shard, "a long, b long")
+    return shards.groupBy(*_SHARD).applyInArrow(search_shard, "a long, b long").distinct()
 
 
 def overlapping_shards(points: DataFrame, radius: int, shard_rows: int) -> DataFrame:

@@ -4,7 +4,9 @@ import io
 import re
 import zlib
 from collections.abc import Iterable, Iterator
+from string import punctuation
 from typing import BinaryIO
+from urllib.parse import quote
 
 import numpy as np
 from pyarrow.fs import FileSystem
@@ -21,9 +23,14 @@ class DamagedArchiveError(ValueError):
     """No whole record stands where one must begin."""
 
 
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    """Spark leaves non-ASCII characters in a URI as they are, whereas Arrow wants them encoded."""
+    return FileSystem.from_uri(quote(uri, safe=punctuation))
+
+
 def write_archive(uri: str, attempt: int, records: Iterable[bytes]) -> None:
     """Write a file under a hidden name and then move it in place, so that retries are safe."""
-    store, path = FileSystem.from_uri(uri)
+    store, path = _locate(uri)
     folder, _, name = path.rpartition("/")
     if name.endswith(".gz"):
         records = (zlib.compress(record, zlib.Z_BEST_SPEED, _GZIP_WINDOW) for record in records)
@@ -39,7 +46,7 @@ class Archive:
     """An open file, in which records can be tried at any offset."""
 
     def __init__(self, uri: str):
-        store, path = FileSystem.from_uri(uri)
+        store, path = _locate(uri)
         stored = store.open_input_file(path)
         self.uri, self.size = uri, stored.size()
         self._is_compressed = stored.read_at(len(_GZIP_MAGIC), 0) == _GZIP_MAGIC
@@ -50,7 +57,7 @@ class Archive:
         self._file.close()
 
     def candidates(self, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
-        """The offsets in a range at which a record could begin, and where the next one then would."""
+        """The offsets in a range at which a record could begin, and those of their successors."""
         magic = _GZIP_MAGIC if self._is_compressed else _MAGIC
         self._file.seek(start)
         content = self._file.read(end - start + len(magic) - 1)
@@ -74,7 +81,7 @@ class Archive:
         return self._file.tell()
 
     def records(self, offset: int, end: int) -> Iterator[tuple[int, bytes, bytes]]:
-        """Offset, header and payload of the records from a true boundary on that begin before `end`.
+        """Offset, header and payload of each record that begins from a true boundary up to `end`.
 
         Raises `DamagedArchiveError` if the chain breaks there or at the record that follows.
         """
