@@ -29,9 +29,10 @@ def approx_distinct_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
     customers = with_values(read_table(spark, source_dir, "customers"), "customer_unique_id")
     buyers = customers.select("customer_id", "customer_unique_id", "customer_state").distinct()
     orders = with_values(orders_clean(spark, source_dir), PURCHASED)
+    months = orders.select("customer_id", month_of(PURCHASED).alias("purchase_month")).distinct()
     monthly = (
-        lookup(orders, buyers, "customer_id", "inner")
-        .groupBy("customer_state", month_of(PURCHASED).alias("purchase_month"))
+        lookup(buyers, months, "customer_id", "inner")
+        .groupBy("customer_state", "purchase_month")
         .agg(F.hll_sketch_agg(F.xxhash64("customer_unique_id"), _HLL_LOG_REGISTERS).alias("sketch"))
     )
     grain = (

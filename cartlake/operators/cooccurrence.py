@@ -14,6 +14,8 @@ from cartlake.operators.joins import lookup, salted_join
 from cartlake.operators.ranking import rank_rows
 from cartlake.sources.scratch import materialize, scratch_table
 
+_WORD_BITS = 64
+
 
 def shared_baskets(members: DataFrame) -> DataFrame:
     """The memberships of baskets with two or more items, each with its basket's `size`.
@@ -81,28 +83,40 @@ def spanning_links(shared: DataFrame) -> DataFrame:
 def partner_counts(shared: DataFrame) -> DataFrame:
     """Per `item` of the `shared_baskets`, `n_partners`: the other items it shares a basket with.
 
-    That is the size of the union of its baskets: the size of the largest, plus the items that the
-    others add. Baskets are held as bitmaps in 64-bit words. Items are numbered basket by basket,
-    so that the words of a large basket are full.
+    That is the size of the union of its baskets: the size of the largest, plus the items that its
+    other bulk baskets add, plus those that its small ones add. Items with the same bulk baskets
+    form a `family`, for which that middle part is worked out once. Baskets are held as bitmaps in
+    64-bit words. Items are numbered basket by basket, so that the words of a large basket are full.
     """
-    items = rank_rows(_largest_baskets(shared), [F.desc("largest"), F.asc("item")])
-    numbered = materialize(lookup(shared, items, "item", "inner"))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("rank_no", 64).cast("int"))
-    bitmaps = numbered.groupBy("basket", F.shiftright("rank_no", 6).alias("word")).agg(
-        F.bit_or(bit).alias("bits")
+    is_bulk = F.col("size") > _WORD_BITS
+    digests = [F.bit_xor(F.when(is_bulk, F.xxhash64(F.lit(seed), "basket"))) for seed in (1, 2)]
+    traits = F.max(F.struct("size", "basket")).alias("largest"), F.array(digests).alias("family")
+    items = rank_rows(shared.groupBy("item").agg(*traits), [F.desc("largest"), F.asc("item")])
+    numbered = lookup(shared, items, "item", "inner").withColumn("largest", F.col("largest.basket"))
+    numbered = scratch_table(numbered)
+    place = F.pmod("rank_no", _WORD_BITS).cast("int")
+    bitmaps = numbered.groupBy("basket", F.expr(f"rank_no div {_WORD_BITS}").alias("word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), place)).alias("bits")
     )
 
-    in_largest = F.col("basket") == F.col("largest.basket")
-    minor = numbered.where(~in_largest).select("basket", "item", "largest")
-    reached = (
-        salted_join(minor, bitmaps, "basket")
-        .groupBy("item", F.col("largest.basket").alias("basket"), "word")
-        .agg(F.bit_or("bits").alias("reached"))
-    )
-    new_bits = F.col("reached").bitwiseAND(F.bitwise_not(or_zero("bits")))
-    added = lookup(reached, bitmaps, ["basket", "word"]).select("item", F.bit_count(new_bits))
-    from_largest = numbered.where(in_largest).select("item", (F.col("size") - 1).alias("n"))
-    return from_largest.union(added).groupBy("item").agg(F.sum("n").alias("n_partners"))
+    def without(reached: DataFrame, known: DataFrame, owner: str) -> DataFrame:
+        probed = lookup(reached, known.toDF(owner, "word", "known"), [owner, "word"])
+        return probed.withColumn("bits", F.expr("bits & ~coalesce(known, 0)")).drop("known")
+
+    def beyond_largest(memberships: DataFrame, *owner: str) -> DataFrame:
+        words = salted_join(memberships, bitmaps, "basket").groupBy(*owner, "largest", "word")
+        return without(words.agg(F.bit_or("bits").alias("bits")), bitmaps, "largest")
+
+    minor = numbered.where("basket != largest").drop("rank_no")
+    in_bulk = beyond_largest(minor.where(is_bulk).drop("item").distinct(), "family")
+    in_bulk = in_bulk.select("family", "word", "bits")
+    in_small = without(beyond_largest(minor.where(~is_bulk), "item", "family"), in_bulk, "family")
+
+    families = in_bulk.groupBy("family").agg(F.sum(F.bit_count("bits")).alias("n"))
+    major = lookup(numbered.where("basket = largest"), families, "family")
+    counts = major.select("item", (F.col("size") - 1 + or_zero("n")).alias("n"))
+    counts = counts.union(in_small.select("item", F.bit_count("bits")))
+    return counts.groupBy("item").agg(F.sum("n").alias("n_partners"))
 
 
 def _largest_baskets(shared: DataFrame) -> DataFrame:

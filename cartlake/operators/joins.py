@@ -1,21 +1,27 @@
 """Joins that survive hot keys.
 
 Use a plain `DataFrame.join` when both sides have one row per key, `lookup` when one side has
-many, `fan_out` when the optional side of a left join may have many, and `salted_join` when both
-sides do. None of them forces a broadcast: Spark chooses one from the measured size, and shuffles
-beyond it.
+many, and `salted_join` (inner) or `fan_out` (left) when both may. None of them forces a broadcast:
+Spark chooses one from the measured size, and shuffles beyond it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.frames import with_values
-from cartlake.operators.sketches import heavy_hitters
+from cartlake.sources.scratch import scratch_table
 
-# A key is hot from this share of the rows on, so a table has at most a thousand hot keys.
-_HOT_SHARE = 0.001
+KeyFilter = Callable[[DataFrame], DataFrame]
+
+# With so few matches a row, a join's output follows its input, by which adaptive execution splits.
+_FEW_MATCHES = 4
+_TILES_PER_HOT_KEY = 10
+_TILES_PER_TASK = 8
+_MIN_TASKS = 32
+_MAX_LISTED_KEYS = 200
+_MAX_BROADCAST_BYTES = 32 << 20
 
 
 def _as_list(keys: str | Sequence[str]) -> list[str]:
@@ -44,36 +50,74 @@ def lookup(
 
 
 def fan_out(rows: DataFrame, table: DataFrame, key: str, min_hot_rows: int = 10_000) -> DataFrame:
-    """Left join in which a key may be hot on either side.
-
-    Spark cannot split the right side of a left join, because no part could tell that a row has no
-    match. The keys that are hot in `table` are sure to match, so they take an inner join, which
-    can be split. Finding them runs a job that scans the key column.
-    """
-    heavy = heavy_hitters(table, key, _HOT_SHARE).collect()
-    if not (hot_keys := [value for value, n in heavy if n >= min_hot_rows]):
-        return lookup(rows, table, key)
-    is_hot = F.col(key).isin(hot_keys).eqNullSafe(True)
-    hot = lookup(rows.where(is_hot), table.where(is_hot), key, "inner")
-    return lookup(rows.where(~is_hot), table.where(~is_hot), key).union(hot)
+    """`salted_join` as a left join. Hot keys are sure to match, so they can be split as well."""
+    return _split_join(rows, table, [key], "left", min_hot_rows)
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, on: str | Sequence[str], rows_per_salt: int = 256
+    left: DataFrame, right: DataFrame, on: str | Sequence[str], min_hot_rows: int = 10_000
 ) -> DataFrame:
     """Inner join for keys with many rows on both sides, where the output outweighs the input.
 
-    Each key gets as many salts as its left rows call for, and its right rows are copied to every
-    salt. Small keys pay nothing. `left` is read twice, so materialize it if it is costly.
+    Adaptive execution only sees the input. So both sides are counted, and each key that yields
+    `min_hot_rows` or more is cut into a grid of tiles, sized by the product of its counts. The
+    tiles go to a fixed number of tasks, which adaptive execution does not merge. Other keys take
+    an ordinary join. Counting runs jobs at once, so materialize inputs that are costly.
     """
-    keys = _as_list(on)
-    n_salts = F.ceil(F.count("*") / rows_per_salt).alias("_n_salts")
-    hot = left.groupBy(*keys).agg(n_salts).where(F.col("_n_salts") > 1)
-    salts = F.coalesce("_n_salts", F.lit(1))
-    spread = lookup(left, hot, keys).withColumn("_salt", F.pmod(F.xxhash64(*left.columns), salts))
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    copied = lookup(right, hot, keys).withColumn("_salt", every_salt)
-    return spread.drop("_n_salts").join(copied.drop("_n_salts"), [*keys, "_salt"]).drop("_salt")
+    return _split_join(left, right, _as_list(on), "inner", min_hot_rows)
+
+
+def _split_join(
+    left: DataFrame, right: DataFrame, keys: list[str], how: str, min_hot_rows: int
+) -> DataFrame:
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return with_values(rows, *keys).groupBy(*keys).agg(F.count("*").cast("double").alias(name))
+
+    repeated = counted(right, "_right").where(F.col("_right") > _FEW_MATCHES)
+    if repeated.isEmpty():
+        return lookup(left, right, keys, how)
+    sizes = repeated.join(counted(left, "_left"), keys)
+    hot = scratch_table(sizes.where(F.expr("_left * _right") >= min_hot_rows))
+    if hot.isEmpty():
+        return lookup(left, right, keys, how)
+
+    n_tasks = max(int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_TASKS)
+    wanted = F.expr("_left * _right") * _TILES_PER_HOT_KEY / min_hot_rows
+    n_tiles = F.least(wanted, F.lit(_TILES_PER_TASK * n_tasks))
+    square = F.sqrt(n_tiles * F.expr("_left / _right"))
+    grids = hot.withColumn("_down", F.ceil(F.least(square, n_tiles, "_left")))
+    grids = grids.select(*keys, "_down", F.ceil(n_tiles / F.col("_down")).alias("_across"))
+
+    tile = [*keys, "_tile_down", "_tile_across"]
+    tiled_left, tiled_right = (
+        _deal(rows, grids, keys, own, other)
+        .repartition(n_tasks, *tile)
+        .select(*rows.columns, *tile[-2:], F.expr("explode(sequence(1, _copies)) AS _copy"))
+        .drop("_copy")
+        for rows, own, other in ((left, "down", "across"), (right, "across", "down"))
+    )
+    cold_left, cold_right = (lookup(rows, hot, keys, "left_anti") for rows in (left, right))
+    joined = lookup(cold_left, cold_right, keys, how)
+    return joined.union(tiled_left.join(tiled_right, tile).select(joined.columns))
+
+
+def _deal(rows: DataFrame, grids: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:
+    """The rows of hot keys, dealt out along their `own` axis and copied along the `other`.
+
+    Equal rows would all hash alike, so they are counted and their `_copies` dealt out in turn.
+    Unlike a random salt, that comes out the same when a task is run again.
+    """
+    copies = lookup(rows, grids, keys, "inner").groupBy(*rows.columns, "_down", "_across")
+    turns = copies.agg(F.count("*").alias("_n")).withColumn(
+        "_turn", F.expr(f"explode(sequence(0, least(_n, _{own}) - 1))")
+    )
+    first = F.pmod(F.xxhash64(*rows.columns), f"_{own}")
+    return turns.select(
+        *rows.columns,
+        F.pmod(first + F.col("_turn"), f"_{own}").alias(f"_tile_{own}"),
+        F.expr(f"explode(sequence(0, _{other} - 1)) AS _tile_{other}"),
+        F.expr(f"_n div _{own} + int(_turn < _n % _{own}) AS _copies"),
+    )
 
 
 def join_null_safe(
@@ -83,3 +127,22 @@ def join_null_safe(
     aliases = {key: f"_other_{key}" for key in _as_list(on)}
     equal = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
+
+
+def key_filter(batch: DataFrame, key: str) -> KeyFilter:
+    """A function that cuts a large table down to the rows whose `key`, or null, is in `batch`.
+
+    The keys are measured first. A few become a filter that reaches the Parquet scan, which skips
+    most of a table that is sorted by them. More are broadcast. Only a batch too large for that
+    makes the table shuffle.
+    """
+    keys = batch.select(key).distinct()
+    width = F.coalesce(F.octet_length(F.col(key).cast("string")), F.lit(0)) + 16
+    n_keys, n_bytes = keys.agg(F.count("*"), F.sum(width)).fillna(0).first()
+    if n_bytes > _MAX_BROADCAST_BYTES:
+        return lambda table: join_null_safe(table, keys, key, "left_semi")
+    if n_keys > _MAX_LISTED_KEYS:
+        return lambda table: join_null_safe(table, F.broadcast(keys), key, "left_semi")
+    values = [value for (value,) in with_values(keys, key).collect()]
+    is_wanted = F.col(key).isin(values) | (F.isnull(key) & F.lit(len(values) < n_keys))
+    return lambda table: table.where(is_wanted)

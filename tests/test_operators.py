@@ -20,7 +20,7 @@ from cartlake.operators.cooccurrence import (
 from cartlake.operators.dedup import best_row
 from cartlake.operators.graph import basket_pagerank, connected_components
 from cartlake.operators.iteration import iterate
-from cartlake.operators.joins import fan_out, join_null_safe, lookup, salted_join
+from cartlake.operators.joins import fan_out, join_null_safe, key_filter, lookup, salted_join
 from cartlake.operators.proximity import within_radius
 from cartlake.operators.quantiles import exact_median, exact_percentiles, values_at
 from cartlake.operators.ranking import rank_rows, top_rows, top_rows_per_group
@@ -94,11 +94,42 @@ def test_salted_join_spreads_a_hot_key_and_loses_nothing(spark):
     right_rows = [("hot", n) for n in range(30)] + [("cold", 7), (None, 8)]
     left = spark.createDataFrame(left_rows, "key string, x int")
     right = spark.createDataFrame(right_rows, "key string, y int")
-    joined = salted_join(left, right, "key", rows_per_salt=5)
+    joined = salted_join(left, right, "key", min_hot_rows=25)
     assert_rows(joined, left.join(right, "key").collect())
     assert max(rows_per_task(joined)) < joined.count() / 2
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+@pytest.mark.parametrize(
+    ("join", "n_left", "n_right", "value"),
+    [(fan_out, 1_000, 12_000, "0"), (salted_join, 2_000, 2_000, "id")],
+)
+def test_a_key_that_is_hot_on_both_sides_stays_split_when_partitions_are_merged(
+    spark, join, n_left, n_right, value, broadcast_bytes
+):
+    left = spark.range(n_left).selectExpr("string(id < 0) AS key", f"{value} AS x")
+    right = spark.range(n_right).selectExpr("string(id < 0) AS key", f"{value} AS y")
+    merging = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.autoBroadcastJoinThreshold": broadcast_bytes,
+    }
+    with settings(spark, merging):
+        sizes = rows_per_task(join(left, right, "key"))
+    assert sum(sizes) == n_left * n_right and max(sizes) < sum(sizes) / 8
+
+
+@pytest.mark.parametrize(
+    ("n_keys", "most_bytes", "step"),
+    [(3, 1 << 20, "Filter"), (500, 1 << 20, "BroadcastHashJoin"), (500, 100, "hashpartitioning")],
+)
+def test_key_filter_keeps_the_same_rows_at_every_size(spark, monkeypatch, n_keys, most_bytes, step):
+    monkeypatch.setattr("cartlake.operators.joins._MAX_BROADCAST_BYTES", most_bytes)
+    batch, table = (spark.range(n).selectExpr("nullif(id, 0) AS key") for n in (n_keys, 1_000))
+    kept = table.transform(key_filter(batch.union(batch), "key"))
+    assert_rows(kept, batch.collect())
+    assert step in executed_plan(kept)
+
+
 def test_null_safe_join_matches_the_null_group(spark):
     left = spark.createDataFrame([(None, 1), ("", 2)], "key string, x int")
     right = spark.createDataFrame([(None, 3)], "key string, y int")
@@ -236,6 +267,16 @@ def test_a_bulk_order_placed_twice_is_linked_as_a_star(spark):
     assert_rows(spanning_links(shared_baskets(members)).groupBy("a").count(), [(0, size - 1)])
 
 
+def test_partners_in_overlapping_bulk_orders_are_counted_per_family(spark):
+    def basket(number, start, end):
+        return spark.range(start, end).selectExpr(f"{number} AS basket", "id AS item")
+
+    bulk = basket(-1, 0, 50_000).union(basket(-2, 0, 50_000)).union(basket(-3, 25_000, 75_000))
+    couples = basket("id % 50000", 0, 100_000)
+    spread = partner_counts(shared_baskets(bulk.union(couples))).groupBy("n_partners").count()
+    assert_rows(spread, [(50_000, 50_000), (75_000, 25_000), (1, 25_000)])
+
+
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = [(n, n + 1) for n in range(300)]
     star = [(1000, n) for n in range(1001, 1100)]
