@@ -8,9 +8,11 @@ _NORMALIZER = "com.ibm.icu.text.Normalizer"
 
 
 def _normalized(text: Column | str, method: str) -> Column:
+    """ASCII is in every normal form already, so only other text pays for the reflective call."""
+    text = F.col(text) if isinstance(text, str) else text
     compatibility_forms = F.lit(False)
     call = F.java_method(F.lit(_NORMALIZER), F.lit(method), text, compatibility_forms)
-    return F.when(F.isnotnull(text), call)
+    return F.when(F.octet_length(text) > F.length(text), call).otherwise(text)
 
 
 def fold_name(name: Column | str) -> Column:

@@ -1,34 +1,33 @@
 """Models over review comments: who is unhappy, and about what."""
 
+import math
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, NGram
+from pyspark.ml.feature import CountVectorizerModel, NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.analytics.reviews import scored_comments
 from cartlake.functions.dates import parse_timestamp
-from cartlake.functions.numbers import fraction
+from cartlake.functions.numbers import fraction, or_zero
 from cartlake.functions.orders import has_valid_score, is_low_score
 from cartlake.functions.text import words
-from cartlake.models.training import DEFAULT_CUTOFF, SEED, base_rate_if_one_sided, is_before
+from cartlake.models.training import DEFAULT_CUTOFF, SEED, is_before
 from cartlake.operators.frames import with_values
 from cartlake.operators.joins import lookup
-from cartlake.schemas import COUNT, DOUBLE, INT, TEXT, columns
-from cartlake.session import small_frame
+from cartlake.operators.ranking import rank_rows
 from cartlake.sources.parquet import read_table
-from cartlake.sources.scratch import materialize
+from cartlake.sources.scratch import scratch_table
 from cartlake.tables.entities import product_categories
 
+OTHER_TOPIC = "other"
+
 _MESSAGE = "review_comment_message"
-_CLASSIFIER_TERMS = 250_000
-_TOPIC_TERMS = 20_000
 _MIN_TERM_REVIEWS = 2
-_TOPICS = columns(category=TEXT, topic_no=INT, top_terms=TEXT, n_reviews=COUNT, weight=DOUBLE)
+# The width of the topic model. Terms take its columns in turn, so rare ones may share a column.
+_TOPIC_COLUMNS = 1 << 16
 
 
 def predict_low_review_from_text(
@@ -36,8 +35,9 @@ def predict_low_review_from_text(
 ) -> DataFrame:
     """For each comment from the cutoff on, the probability that its score is 1 or 2.
 
-    The model reads the whole message and nothing else, so it also rates reviews without a score.
-    Pairs of adjacent words let it tell "not good" from "good".
+    The model, naive Bayes, reads the whole message and nothing else, so it also rates reviews
+    without a score. Pairs of adjacent words let it tell "not good" from "good". The counts of its
+    terms stay in a table, so the vocabulary may be of any size.
     """
     reviews = read_table(spark, source_dir, "order_reviews").where(F.col(_MESSAGE) != "")
     comments = reviews.select(
@@ -47,26 +47,33 @@ def predict_low_review_from_text(
         is_before(parse_timestamp("review_answer_timestamp"), cutoff).alias("is_past"),
         _MESSAGE,
     )
-    labelled = with_values(comments, "is_low").withColumn("label", F.col("is_low").cast("double"))
-    past, new = labelled.where("is_past"), comments.where(~F.col("is_past"))
-    if (base_rate := base_rate_if_one_sided(past)) is not None:
-        scored = new.withColumn("low_probability", F.lit(base_rate))
-    else:
-        counter = CountVectorizer(
-            inputCol="terms", outputCol="features", vocabSize=_CLASSIFIER_TERMS, binary=True
-        )
-        model = Pipeline(stages=[counter, NaiveBayes()]).fit(materialize(_add_terms(past)))
-        low = vector_to_array(F.col("probability"))[1]
-        scored = model.transform(_add_terms(new)).withColumn("low_probability", low)
-    return scored.select("review_id", "order_id", "is_low", "low_probability")
+    past, new = with_values(comments, "is_low").where("is_past"), comments.where("NOT is_past")
+    n_low, n_other = past.agg(F.count_if("is_low"), F.count_if(~F.col("is_low"))).first()
+    prior = math.log((n_low + 1) / (n_other + 1))
 
+    keyed = new.withColumn("digest", F.unhex(F.sha2(_MESSAGE, 256)))
+    messages = keyed.select("digest", _MESSAGE).distinct()
+    weighed = lookup(_terms(messages), _term_evidence(past), "term", "inner")
+    evidence = weighed.groupBy("digest").agg(F.sum("evidence").cast("double").alias("evidence"))
+    low = (1 / (1 + F.exp(-prior - or_zero("evidence")))).alias("low_probability")
+    return lookup(keyed, evidence, "digest").select("review_id", "order_id", "is_low", low)
 
-def _add_terms(comments: DataFrame) -> DataFrame:
-    """Replace the message by its `terms`. All share the empty term, so none is without any."""
+
+def _terms(comments: DataFrame) -> DataFrame:
+    """One row per comment and distinct `term` of its message, in place of the message."""
     split = comments.withColumn("words", words(_MESSAGE, min_length=2))
     paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(split)
-    terms = F.concat(F.lit([""]), "words", "pairs")
-    return paired.withColumn("terms", terms).drop(_MESSAGE, "words", "pairs")
+    term = F.explode(F.array_union("words", "pairs"))
+    return paired.withColumn("term", term).drop(_MESSAGE, "words", "pairs")
+
+
+def _term_evidence(labelled: DataFrame) -> DataFrame:
+    """Per term, its log odds for a low score: a decimal, so that any order of adding agrees."""
+    tallies = F.count_if("is_low").alias("n_low"), F.count_if(~F.col("is_low")).alias("n_other")
+    counts = scratch_table(_terms(labelled).groupBy("term").agg(*tallies))
+    low, other = F.col("n_low") + 1, F.col("n_other") + 1
+    usual = counts.agg(F.sum(low) / F.sum(other)).scalar()
+    return counts.withColumn("evidence", F.log(low / other / usual).cast("decimal(18,12)"))
 
 
 def review_complaint_topics(
@@ -79,45 +86,27 @@ def review_complaint_topics(
     A complaint counts once for each category in its order, or under null if there is none.
 
     Topics are made of the words that mostly unhappy buyers use, which removes filler in any
-    language without a list of stop words.
+    language without a list of stop words. A complaint with no such word is of topic 0, "other".
     """
-    comments = materialize(
+    comments = scratch_table(
         scored_comments(spark, source_dir).select(
+            F.monotonically_increasing_id().alias("comment_no"),
             "order_id",
             is_low_score().alias("is_low"),
             F.array_distinct(words(_MESSAGE)).alias("terms"),
         )
     )
-    vocabulary = _complaint_vocabulary(comments)
-    if not vocabulary:
-        return small_frame(spark, [], _TOPICS)
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    complaints = counter.transform(comments.where("is_low"))
-    model = LDA(k=n_topics, seed=SEED, maxIter=15, subsamplingRate=1.0, learningOffset=1.0).fit(
-        complaints
-    )
-    labels = [
-        " ".join(vocabulary[index] for index in topic.termIndices)
-        for topic in sorted(model.describeTopics(n_terms).collect())
-    ]
-
-    mixture = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "weight")
+    complaints, labels = _topic_mixtures(comments, n_topics, n_terms)
     per_order = (
-        model.transform(complaints)
-        .select("order_id", mixture)
-        .groupBy("order_id", "topic")
+        complaints.select("order_id", F.posexplode("mixture").alias("topic_no", "weight"))
+        .groupBy("order_id", "topic_no")
         .agg(F.count("*").alias("n_reviews"), F.sum("weight").alias("weight"))
-        .where(F.col("weight") > 0)
     )
     items = read_table(spark, source_dir, "order_items")
     bought = lookup(items, product_categories(spark, source_dir), "product_id", "inner")
     return (
         lookup(per_order, bought.select("order_id", "category").distinct(), "order_id")
-        .groupBy(
-            "category",
-            (F.col("topic") + 1).alias("topic_no"),
-            F.get(F.lit(labels), "topic").alias("top_terms"),
-        )
+        .groupBy("category", "topic_no", F.get(F.lit(labels), "topic_no").alias("top_terms"))
         .agg(
             F.sum("n_reviews").alias("n_reviews"),
             (F.sum("weight") / F.sum("n_reviews")).alias("weight"),
@@ -125,8 +114,38 @@ def review_complaint_topics(
     )
 
 
-def _complaint_vocabulary(comments: DataFrame) -> list[str]:
-    """The commonest words whose share of low reviews is at least halfway from the usual to all."""
+def _topic_mixtures(
+    comments: DataFrame, n_topics: int, n_terms: int
+) -> tuple[DataFrame, list[str]]:
+    """Every complaint with its `mixture` of the topics, and their labels, both from topic 0 on."""
+    complaints, vocabulary = comments.where("is_low"), _complaint_vocabulary(comments)
+    if not (width := min(vocabulary.count(), _TOPIC_COLUMNS)):
+        return complaints.withColumn("mixture", F.lit([1.0])), [OTHER_TOPIC]
+
+    used = complaints.select("comment_no", "order_id", F.explode_outer("terms").alias("term"))
+    slots = F.collect_list((F.col("term_no") % width).cast("string")).alias("slots")
+    slotted = lookup(used, vocabulary, "term").groupBy("comment_no", "order_id").agg(slots)
+    counter = CountVectorizerModel.from_vocabulary([*map(str, range(width))], "slots", "features")
+    counted = counter.transform(scratch_table(slotted))
+    lda = LDA(k=n_topics, seed=SEED, maxIter=15, subsamplingRate=1.0, learningOffset=1.0)
+    model = lda.fit(counted)
+
+    # A column is named after the commonest term in it, which is the one with its own number.
+    leading = [topic.termIndices for topic in sorted(model.describeTopics(n_terms).collect())]
+    shown = vocabulary.where(F.col("term_no").isin([slot for top in leading for slot in top]))
+    names = dict(shown.select("term_no", "term").collect())
+    labels = [" ".join(names[slot] for slot in top) for top in leading]
+
+    other = F.array((F.size("slots") == 0).cast("double"))
+    mixture = F.concat(other, vector_to_array(F.col("topicDistribution")))
+    return model.transform(counted).withColumn("mixture", mixture), [OTHER_TOPIC, *labels]
+
+
+def _complaint_vocabulary(comments: DataFrame) -> DataFrame:
+    """The recurring words whose share of low reviews is at least halfway from the usual to all.
+
+    `term_no` numbers them from 0, the commonest first.
+    """
     is_low = F.col("is_low")
     overall = comments.agg(fraction(is_low)).scalar()
     usage = (
@@ -135,4 +154,5 @@ def _complaint_vocabulary(comments: DataFrame) -> list[str]:
         .agg(F.count_if(is_low).alias("n_low"), fraction(is_low).alias("low_share"))
         .where((F.col("n_low") >= _MIN_TERM_REVIEWS) & (F.col("low_share") >= (overall + 1) / 2))
     )
-    return [row.term for row in usage.orderBy(F.desc("n_low"), "term").take(_TOPIC_TERMS)]
+    ranked = rank_rows(usage, [F.desc("n_low"), F.asc("term")])
+    return ranked.selectExpr("term", "rank_no - 1 AS term_no")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.models.training import DEFAULT_CUTOFF, is_before
-from cartlake.operators.cooccurrence import repeated_pairs, shared_baskets
 from cartlake.operators.frames import with_values
 from cartlake.operators.joins import lookup
 from cartlake.operators.ranking import rank_rows, top_rows_per_group
@@ -15,8 +14,12 @@ from cartlake.sources.parquet import read_table
 from cartlake.sources.scratch import materialize, scratch_table
 from cartlake.tables.entities import customer_profiles, orders_current
 
+# Every product of an order is linked to this many of that order's best sellers, its anchors.
+_ANCHORS = 5
 # A rule's confidence is damped as if its product had this many more orders without the partner.
 _PRIOR_ORDERS = 20
+# Taken off every count of shared orders, because two products that met once mostly met by chance.
+_CHANCE_MEETINGS = 0.9
 
 
 def recommend_products(
@@ -24,12 +27,14 @@ def recommend_products(
     source_dir: str,
     cutoff: date = DEFAULT_CUTOFF,
     n: int = 10,
-    min_confidence: float = 0.01,
+    n_neighbours: int = 10,
 ) -> DataFrame:
     """For each buyer known before the cutoff, the `n` best products they have not bought yet.
 
-    A product scores its share of all purchases, plus the confidence of every association rule
-    "orders with A also hold B" that leads to it from something the buyer owns.
+    This is a nearest-neighbour model. The neighbours of a product are the `n_neighbours` anchors
+    that it is most often bought with. A product scores its share of all purchases, plus its
+    confidence as a neighbour of anything that the buyer owns. Every purchase in an order of any
+    size counts, and the work is linear in the purchases.
     """
     history = _purchase_history(spark, source_dir, cutoff)
     owned = materialize(history.select(BUYER, "product_id").distinct())
@@ -38,7 +43,7 @@ def recommend_products(
     popularity = (F.col("n_buyers") / F.col("grand_total")).alias("popularity")
     chart = scratch_table(chart.select("product_id", F.col("rank_no").alias("place"), popularity))
 
-    rules = lookup(_association_rules(history, min_confidence), chart, "product_id")
+    rules = _neighbours(history, chart, n_neighbours)
     implied = lookup(owned.toDF(BUYER, "antecedent"), rules, "antecedent", "inner")
     popular = _best_sellers(owned, chart, n).withColumn("confidence", F.lit(0.0))
     offer = [BUYER, "product_id", "popularity", "confidence"]
@@ -63,20 +68,22 @@ def _purchase_history(spark: SparkSession, source_dir: str, cutoff: date) -> Dat
     return materialize(bought.select("order_id", "product_id", BUYER))
 
 
-def _association_rules(history: DataFrame, min_confidence: float) -> DataFrame:
-    """The `confidence` that an order with the `antecedent` also holds `product_id`."""
-    members = history.select("order_id", "product_id").toDF("basket", "item")
-    both_ways = F.array(
-        F.struct(F.col("a").alias("antecedent"), F.col("b").alias("product_id")),
-        F.struct(F.col("b").alias("antecedent"), F.col("a").alias("product_id")),
-    )
-    pairs = repeated_pairs(shared_baskets(members)).select(F.inline(both_ways), "n_both")
-    n_orders = members.groupBy(F.col("item").alias("antecedent")).count()
-    return (
-        lookup(pairs, n_orders, "antecedent")
-        .withColumn("confidence", F.col("n_both") / (F.col("count") + _PRIOR_ORDERS))
-        .where(F.col("confidence") >= min_confidence)
+def _neighbours(history: DataFrame, chart: DataFrame, n_neighbours: int) -> DataFrame:
+    """The `confidence` that an order with the `antecedent` has `product_id` among its anchors."""
+    charted = lookup(history.select("order_id", "product_id"), chart, "product_id", "inner")
+    anchors = top_rows_per_group(charted, ["order_id"], [F.asc("place")], _ANCHORS)
+    bought = history.selectExpr("order_id", "product_id AS antecedent")
+    pairs = (
+        lookup(bought, anchors, "order_id", "inner")
+        .where("antecedent != product_id")
+        .groupBy("antecedent", *chart.columns)
+        .agg(F.count("*").alias("n_both"))
     )
+    order = [F.desc("n_both"), F.asc("place")]
+    nearest = top_rows_per_group(pairs, ["antecedent"], order, n_neighbours)
+    confidence = (F.col("n_both") - _CHANCE_MEETINGS) / (F.col("count") + _PRIOR_ORDERS)
+    n_orders = bought.groupBy("antecedent").count()
+    return nearest.join(n_orders, "antecedent").withColumn("confidence", confidence)
 
 
 def _best_sellers(owned: DataFrame, chart: DataFrame, n: int) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from cartlake.analytics.baskets import product_basket_rank
 from cartlake.models.arrival import predict_delivery_days, predict_late_delivery
 from cartlake.models.categories import predict_product_category
 from cartlake.models.comments import predict_low_review_from_text, review_complaint_topics
@@ -130,6 +131,19 @@ def test_complaint_topics_separate_the_categories(spark, source):
     assert leading.to_dict() == {"vase": {"cracked", "chipped"}, "cake": {"stale", "mouldy"}}
 
 
+def test_complaints_count_even_if_all_their_words_are_rare(spark, sample_dir, source, monkeypatch):
+    found = table(review_complaint_topics(spark, sample_dir))
+    assert set(found.groupby("topic_no").n_reviews.sum()) == {528}
+
+    # The comments are made up for the test.
+    said = [(1, "cracked chipped bent"), (1, "bent chipped cracked"), (2, "unheard"), (2, "?")]
+    reviews = [(text, "o", score, None, text) for score, text in [*said, (5, "fine")]]
+    monkeypatch.setattr("cartlake.models.comments._TOPIC_COLUMNS", 2)
+    found = table(review_complaint_topics(spark, source(order_reviews=reviews), n_topics=2))
+    assert set(found.n_reviews) == {4} and found.weight.sum() == pytest.approx(1)
+    assert found[found.top_terms == "other"].weight.tolist() == [0.5]
+
+
 def test_categories_are_predicted_far_better_than_by_the_commonest(spark, large_dir):
     found = table(predict_product_category(spark, large_dir))
     known = found.dropna(subset="known_category")
@@ -232,10 +246,25 @@ def test_a_buyer_who_owns_the_best_sellers_gets_the_next_ones(spark, source):
         customers=[(name, name) for name in bought],
         order_items=[(name, 1, product) for name in bought for product in bought[name]],
     )
-    found = recommend_products(spark, folder, n=2, min_confidence=1.0)
+    found = recommend_products(spark, folder, n=2)
     assert_rows(found, [("most", 1, "f"), ("most", 2, "h"), ("nearly_all", 1, "i")])
 
 
+def test_a_bulk_order_placed_twice_costs_no_pairs(spark, source):
+    bulk = [f"p{n:05}" for n in range(50_000)]
+    bought = {"one": bulk, "two": bulk, "small": ["p00000", "p49999", "rare"]}
+    folder = source(
+        shop_orders=[(name, name, None, BEFORE) for name in bought],
+        customers=[(name, name) for name in bought],
+        order_items=[(name, 1, product) for name in bought for product in bought[name]],
+    )
+    expected = [("one", 1, "rare"), ("two", 1, "rare")]
+    expected += [("small", n, bulk[n]) for n in range(1, 11)]
+    assert_rows(recommend_products(spark, folder), expected)
+    links = product_basket_rank(spark, folder).groupBy("n_links").count()
+    assert_rows(links, [(49_999, 49_998), (50_000, 2), (2, 1)])
+
+
 def test_segments_explain_most_of_the_variance(spark, sample_dir):
     found = table(buyer_segments(spark, sample_dir))
     logs = np.log1p(found[["recency_days", "n_orders", "spend"]].astype(float).clip(lower=0))
