@@ -1,6 +1,7 @@
 """Folder listings and marker files, on whichever file system a path names (HDFS, S3, local)."""
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -36,10 +37,29 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, True).close()
 
 
-def largest_file_size(spark: SparkSession, path: str) -> int:
-    """The bytes of a file, or of the largest file in a folder."""
-    file_system, location = _resolve(spark, path)
-    return max((status.getLen() for status in file_system.listStatus(location)), default=0)
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below a folder."""
+    file_system, location = _resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+class OwnFolders:
+    """Remembers the folders that it has made, and removes none but those."""
+
+    def __init__(self):
+        self._made = set()
+
+    def make(self, spark: SparkSession, folder: str) -> None:
+        """Make a folder. One that is there already stays somebody else's."""
+        file_system, location = _resolve(spark, folder)
+        if not file_system.exists(location) and file_system.mkdirs(location):
+            self._made.add(folder)
+
+    def remove(self, spark: SparkSession, folders: Iterable[str]) -> None:
+        for folder in self._made.intersection(folders):
+            file_system, location = _resolve(spark, folder)
+            file_system.delete(location, True)
+            self._made.remove(folder)
 
 
 def temporary_folder(spark: SparkSession, parent: str) -> str:

@@ -2,12 +2,14 @@
 
 A batch writes only the rows it changed, into a folder of its own that counts once its marker file
 exists. A crash therefore never damages the table, and a replayed batch merely rewrites its own
-folder. Every so often a batch writes a full snapshot instead, which keeps reads short.
+folder. To keep reads short, a batch now and then takes in the latest folders of about its own size.
+The whole table is only written anew, as a snapshot, once the changes have grown as large as it.
+Every file is sorted by key, so that looking up a few keys skips most of it.
 """
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,18 +19,19 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from cartlake.errors import StaleBatchError
 from cartlake.operators.dedup import best_row
 from cartlake.operators.frames import stack
-from cartlake.operators.joins import join_null_safe
+from cartlake.operators.joins import KeyFilter, join_null_safe, key_filter
 from cartlake.session import small_frame
 from cartlake.sources import files
 from cartlake.sources.scratch import materialize
 
-_FOLDER = re.compile(r"(\d+)-(snapshot|changes)")
+_FOLDER = re.compile(r"(\d+)-(snapshot|changes)(?:-since-(\d+))?")
 _MARKER = "_COMMITTED"
 _REMOVED = "_removed"
 
 
 class _Version(NamedTuple):
     batch: int
+    first_batch: int
     is_snapshot: bool
     path: str
 
@@ -41,19 +44,25 @@ class KeyedTable:
     path: str
     schema: StructType
     keys: Sequence[str]
-    snapshot_every: int = 16
+    max_folders: int = 16
+    _written: files.OwnFolders = field(default_factory=files.OwnFolders, init=False, compare=False)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those stored just before batch `before`."""
-        return self._merged(self._versions(before))
+    def read(self, before: int | None = None, only: KeyFilter = lambda rows: rows) -> DataFrame:
+        """The current rows, or those stored just before batch `before`.
 
-    def read_matching(self, rows: DataFrame, before: int) -> DataFrame:
-        """What was stored for the keys of `rows` just before batch `before`.
-
-        Spark can broadcast the keys of a small batch here, which it cannot do for the left side of
-        an outer join, so the table is scanned but not shuffled.
+        `only` is a `key_filter` on a key column. It cuts each folder down before they are merged.
         """
-        return join_null_safe(self.read(before), rows.select(*self.keys), self.keys, "left_semi")
+        if not (versions := self._versions(before)):
+            return small_frame(self.spark, [], self.schema)
+        snapshot, *changes = (only(self._stored(version)) for version in versions)
+        return self._apply(snapshot, self._latest(changes)) if changes else snapshot
+
+    def read_matching(self, rows: DataFrame, before: int) -> DataFrame:
+        """What was stored for the keys of `rows` just before batch `before`."""
+        stored = self.read(before, only=key_filter(rows, self.keys[0]))
+        if len(self.keys) == 1:
+            return stored
+        return join_null_safe(stored, rows.select(*self.keys), self.keys, "left_semi")
 
     def last_batch(self) -> int | None:
         """The number of the last committed batch."""
@@ -63,40 +72,54 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch: int, remove: Column | None = None) -> None:
         """Insert or replace `rows`, one per key; those that satisfy `remove` are deleted instead.
 
-        The last batch may be given again, and then replaces its earlier attempt.
+        A stream may replay the last batch, which then replaces its earlier attempt.
         """
+        if (last := self.last_batch()) is not None and batch < last:
+            raise StaleBatchError(f"{self.path} is at batch {last} and cannot take batch {batch}")
         removed = F.lit(False) if remove is None else F.coalesce(remove, F.lit(False))
-        changes = rows.select(*self.schema.names, removed.alias(_REMOVED))
-        earlier = self._versions(before=batch)
-        if 0 < len(earlier) < self.snapshot_every:
-            self._commit(batch, "changes", changes.to(self._change_schema()))
-        elif earlier:
-            self.replace(self._apply(self._merged(earlier), materialize(changes)), batch)
+        changes = rows.select(*self.schema.names, removed.alias(_REMOVED)).to(self._change_schema())
+
+        if not (earlier := self._versions(before=batch)):
+            self._commit(batch, "snapshot", changes.where(~F.col(_REMOVED)).drop(_REMOVED))
+        elif not (absorbed := self._to_absorb(earlier)):
+            self._commit(batch, "changes", changes)
+        elif absorbed[0].is_snapshot:
+            self._commit(batch, "snapshot", self._apply(self.read(batch), materialize(changes)))
         else:
-            self.replace(changes.where(~F.col(_REMOVED)), batch)
-
-    def replace(self, rows: DataFrame, batch: int) -> None:
-        """Make `rows` the whole content of the table."""
-        self._commit(batch, "snapshot", rows.to(self.schema))
+            merged = self._latest([*map(self._stored, absorbed), changes])
+            self._commit(batch, f"changes-since-{absorbed[0].first_batch}", merged)
 
     def superseded(self) -> list[str]:
-        """Folders that no read or replay needs any more, for a retention job to expire."""
+        """Folders that neither a read nor a replay of the last batch needs any more."""
         needed = self._versions(before=self.last_batch())
-        return [old.path for old in self._folders() if needed and old.batch < needed[0].batch]
+        older = (old for old in self._folders() if needed and old.batch < needed[-1].batch)
+        return [old.path for old in older if old not in needed]
+
+    def expire(self) -> None:
+        """Remove the `superseded` folders that this object wrote. Those of earlier runs stay."""
+        self._written.remove(self.spark, self.superseded())
+
+    def _to_absorb(self, versions: Sequence[_Version]) -> Sequence[_Version]:
+        """Once there are too many: the last two, and each before them that is not far larger."""
+        if len(versions) < self.max_folders:
+            return []
+        sizes = [files.size(self.spark, version.path) for version in versions]
+        first = max(len(versions) - 2, 0)
+        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        return versions[first:]
 
     def _commit(self, batch: int, kind: str, rows: DataFrame) -> None:
-        last = self.last_batch()
-        if last is not None and batch < last:
-            raise StaleBatchError(f"{self.path} is at batch {last} and cannot take batch {batch}")
         folder = f"{self.path}/{batch:010d}-{kind}"
-        rows.write.parquet(folder, mode="overwrite")
+        self._written.make(self.spark, folder)
+        rows.sortWithinPartitions(*self.keys).write.parquet(folder, mode="overwrite")
         files.touch(self.spark, f"{folder}/{_MARKER}")
 
     def _folders(self) -> list[_Version]:
         names = filter(None, map(_FOLDER.fullmatch, files.children(self.spark, self.path)))
         return sorted(
-            _Version(int(name[1]), name[2] == "snapshot", f"{self.path}/{name[0]}")
-            for name in names
+            _Version(int(batch), int(since or batch), kind == "snapshot", f"{self.path}/{name}")
+            for name, batch, kind, since in (found.group(0, 1, 2, 3) for found in names)
         )
 
     def _versions(self, before: int | None = None) -> list[_Version]:
@@ -106,6 +129,7 @@ class KeyedTable:
             in_time = before is None or version.batch < before
             if in_time and files.exists(self.spark, f"{version.path}/{_MARKER}"):
                 versions.insert(0, version)
+                before = version.first_batch
                 if version.is_snapshot:
                     break
         return versions
@@ -113,18 +137,15 @@ class KeyedTable:
     def _change_schema(self) -> StructType:
         return StructType([*self.schema, StructField(_REMOVED, BooleanType())])
 
-    def _merged(self, versions: Sequence[_Version]) -> DataFrame:
-        if not versions:
-            return small_frame(self.spark, [], self.schema)
-        snapshot = self.spark.read.schema(self.schema).parquet(versions[0].path)
-        reader = self.spark.read.schema(self._change_schema())
-        changes = [
-            reader.parquet(version.path).withColumn("_age", F.lit(age))
-            for age, version in enumerate(reversed(versions[1:]))
-        ]
-        if not changes:
-            return snapshot
-        return self._apply(snapshot, best_row(stack(changes), self.keys, ["_age"]))
+    def _stored(self, version: _Version) -> DataFrame:
+        schema = self.schema if version.is_snapshot else self._change_schema()
+        return self.spark.read.schema(schema).parquet(version.path)
+
+    def _latest(self, changes: Sequence[DataFrame]) -> DataFrame:
+        if len(changes) == 1:
+            return changes[0]
+        aged = (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(reversed(changes)))
+        return best_row(stack(aged), self.keys, ["_age"]).drop("_age")
 
     def _apply(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = join_null_safe(stored, changes.select(*self.keys), self.keys, "left_anti")

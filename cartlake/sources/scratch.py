@@ -2,7 +2,7 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,9 +49,23 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     estimates multiply until planning stalls on numbers with millions of digits, and a small result
     of a large input is never known to be small enough to broadcast.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_folder(rows.sparkSession))
+
+
+def scratch_chain(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply the steps in turn, each to a `scratch_table` that is removed once the next is there."""
+    spark, own = rows.sparkSession, files.OwnFolders()
+    parent = scratch_folder(spark)
+    for number, step in enumerate(steps):
+        own.make(spark, f"{parent}/{number}")
+        rows = _stored(step(rows), f"{parent}/{number}")
+        own.remove(spark, [f"{parent}/{number - 1}"])
+    return rows
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 @contextmanager

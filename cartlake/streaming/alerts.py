@@ -1,5 +1,7 @@
 """Streams that tell customer service which orders need attention."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,11 +14,10 @@ from cartlake.functions.orders import (
     is_late,
     is_low_score,
 )
-from cartlake.operators.frames import with_values
+from cartlake.operators.frames import stack, with_values
 from cartlake.plans.lake import Lake
-from cartlake.schemas import DAY, DELIVERED, INT, LIVE, PROMISED, PURCHASED, TEXT, columns
+from cartlake.schemas import DAY, DELIVERED, LIVE, PROMISED, PURCHASED, TEXT, columns
 from cartlake.sources.keyed_table import KeyedTable
-from cartlake.sources.scratch import cached
 from cartlake.streaming.combiners import drop_repeats
 from cartlake.streaming.ingest import parse_reviews
 from cartlake.streaming.runtime import append_to, on_each_batch
@@ -25,6 +26,7 @@ from cartlake.tables.silver import clean_orders
 COMPLAINT_WINDOW_DAYS = 60
 # The salts are part of the stored join state: changing their number needs a new checkpoint.
 _N_SALTS = 16
+_PROMISES = columns(order_id=TEXT, promised_day=DAY)
 
 
 def alert_on_late_complaints(
@@ -53,24 +55,34 @@ def alert_on_late_complaints(
     return append_to(lake, lake.gold, "live_late_complaints", alerts, interval)
 
 
-def overdue_orders_table(lake: Lake) -> KeyedTable:
-    """The watch list: the open orders that are past their promised day."""
-    schema = columns(order_id=TEXT, promised_day=DAY, days_overdue=INT)
-    return lake.gold.keyed("live_overdue_orders", schema, ["order_id"])
+def overdue_orders(lake: Lake) -> DataFrame:
+    """The watch list: the open orders that are past their `promised_day`, and by how many days."""
+    stored = _watch_list(lake).read()
+    days = F.datediff(F.lit(_clock(stored)).cast(DAY), "promised_day")
+    return with_values(stored, "order_id").withColumn("days_overdue", days)
+
+
+def _watch_list(lake: Lake) -> KeyedTable:
+    """The row without an order id holds the clock, so that a new day rewrites no other."""
+    return lake.gold.keyed("live_overdue_orders", _PROMISES, ["order_id"])
+
+
+def _clock(watch_list: DataFrame) -> date | None:
+    row = watch_list.where(F.isnull("order_id")).first()
+    return row and row.promised_day
 
 
 def watch_overdue_orders(
     lake: Lake, orders: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep `overdue_orders_table` current. The clock is the latest purchase day seen.
+    """Keep `overdue_orders` current. The clock is the latest purchase day seen.
 
     An order is closed for good by any row that shows it delivered or abandoned, so a stale version
     cannot reopen it. Orders also fall overdue without any row of theirs arriving, which is why the
-    open ones are kept in a table and the list is drawn from it after every batch.
+    open ones are kept in a table. When the clock moves, those whose day it has passed are added.
     """
-    open_orders = lake.silver.keyed(
-        "live_open_orders", columns(order_id=TEXT, promised_day=DAY), ["order_id"]
-    )
+    open_orders = lake.silver.keyed("live_open_orders", _PROMISES, ["order_id"])
+    watch_list = _watch_list(lake)
     closes = F.isnotnull(DELIVERED) | is_abandoned() | is_delivered().eqNullSafe(True)
     # The grand total of the rollup, the row without an order id, carries the clock.
     progress = (
@@ -84,12 +96,18 @@ def watch_overdue_orders(
     )
 
     def store(changes: DataFrame, batch: int) -> None:
-        with cached(changes):
-            open_orders.upsert(with_values(changes, "order_id"), batch, remove=F.col("is_closed"))
-            total = changes.where(F.isnull("order_id")).first()
-        if total:
-            days = F.datediff(F.lit(total.clock).cast(DAY), "promised_day")
-            overdue = open_orders.read().withColumn("days_overdue", days).where(days > 0)
-            overdue_orders_table(lake).replace(overdue, batch)
-
-    return on_each_batch(lake, "overdue_orders", progress, store, interval)
+        changed = with_values(changes, "order_id")
+        open_orders.upsert(changed, batch, remove=F.col("is_closed"))
+        total = changes.where(F.isnull("order_id")).select(F.col("clock").alias("promised_day"))
+        if not (now := total.agg(F.max("promised_day")).first()[0]):
+            return
+        entries, promised = [changed, total], F.col("promised_day")
+        if now != (then := _clock(watch_list.read(before=batch))):
+            passed = open_orders.read().where(promised < now)
+            passed = passed.where(promised >= then) if then else passed
+            entries.append(passed.join(changed, "order_id", "left_anti"))
+        is_settled = F.col("is_closed") | ~(promised < now).eqNullSafe(True)
+        watch_list.upsert(stack(entries), batch, remove=F.isnotnull("order_id") & is_settled)
+
+    tables = [open_orders, watch_list]
+    return on_each_batch(lake, "overdue_orders", progress, store, tables, interval)

@@ -1,12 +1,14 @@
 """How the streaming jobs read their feeds and are started."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartlake.plans.lake import Lake, Layer
 from cartlake.schemas import SOURCE
+from cartlake.sources.keyed_table import KeyedTable
+from cartlake.sources.scratch import cached, scratch_table
 
 
 def read_feed(
@@ -34,10 +36,27 @@ def on_each_batch(
     name: str,
     rows: DataFrame,
     store: Callable[[DataFrame, int], None],
+    tables: Sequence[KeyedTable],
     interval: str | None,
 ) -> StreamingQuery:
-    """Hand the new or changed `rows` of every batch to `store`, which must tolerate a replay."""
-    return _start(lake, name, rows.writeStream.outputMode("update").foreachBatch(store), interval)
+    """Hand the new or changed `rows` of every batch to `store`, which must tolerate a replay.
+
+    It may read them more than once. Afterwards the `tables` that it writes shed their old versions.
+    """
+
+    def store_and_expire(changed: DataFrame, batch: int) -> None:
+        with cached(changed):
+            store(changed, batch)
+        for table in tables:
+            table.expire()
+
+    writer = rows.writeStream.outputMode("update").foreachBatch(store_and_expire)
+    return _start(lake, name, writer, interval)
+
+
+def fixed_table(rows: DataFrame, key: str) -> DataFrame:
+    """Store what every batch looks up, sorted by `key` so that a small batch reads little of it."""
+    return scratch_table(rows.sortWithinPartitions(key))
 
 
 def _start(lake: Lake, name: str, writer: DataStreamWriter, interval: str | None) -> StreamingQuery:

@@ -1,9 +1,12 @@
 """Streams that keep gold figures current. Each batch stores only the groups that it changed.
 
 The tables that do not stream are read from the lake's `inputs`. They are reduced and
-stored once per start, not once per batch, and must not change between starts.
+stored once per start, not once per batch, and must not change between starts. A batch cuts them
+and the stored totals down to its own keys before any shuffle, so its cost follows its size.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +16,7 @@ from cartlake.functions.dates import day_of
 from cartlake.functions.numbers import or_zero
 from cartlake.functions.orders import is_delivered, weighted
 from cartlake.operators.frames import stack, with_values
-from cartlake.operators.joins import lookup
+from cartlake.operators.joins import key_filter, lookup
 from cartlake.plans.lake import Lake
 from cartlake.schemas import (
     COUNT,
@@ -27,9 +30,9 @@ from cartlake.schemas import (
     columns,
 )
 from cartlake.sources.keyed_table import KeyedTable
-from cartlake.sources.scratch import cached, scratch_table
+from cartlake.sources.scratch import cached
 from cartlake.streaming.combiners import combine_in_tasks
-from cartlake.streaming.runtime import on_each_batch
+from cartlake.streaming.runtime import fixed_table, on_each_batch
 from cartlake.tables.entities import customer_profiles
 from cartlake.tables.gold import count_seller_units, finish_region_revenue, finish_seller_scores
 from cartlake.tables.silver import clean_orders, merge_copies, weighted_orders
@@ -37,6 +40,7 @@ from cartlake.tables.silver import clean_orders, merge_copies, weighted_orders
 # Order scores are summed as decimals, so that taking one back leaves no floating-point residue.
 _SCORE = DecimalType(24, 14)
 _SCORE_TOTAL = DecimalType(38, 14)
+_MONEY_TOTAL = DecimalType(28, 2)
 
 
 def daily_orders_table(lake: Lake) -> KeyedTable:
@@ -65,25 +69,24 @@ def track_daily_orders(
     adaptive execution on, which splits the join for a customer with a large share of the orders.
     """
     customers = customer_profiles(lake.spark, lake.inputs.path)
-    states = scratch_table(customers.select("customer_id", "customer_state"))
+    states = fixed_table(customers.select("customer_id", "customer_state"), "customer_id")
     schema = columns(order_id=TEXT, purchase_day=DAY, customer_state=TEXT)
     counted = lake.silver.keyed("live_counted_orders", schema, schema.names)
     daily = daily_orders_table(lake)
 
     def store(arrived: DataFrame, batch: int) -> None:
-        needed = states.join(arrived.select("customer_id").distinct(), "customer_id", "left_semi")
+        needed = states.transform(key_filter(arrived, "customer_id"))
         with (
             cached(lookup(arrived, needed, "customer_id").to(schema).distinct()) as placed,
             cached(placed.subtract(counted.read_matching(placed, before=batch))) as new,
         ):
             counted.upsert(new, batch)
             added = new.groupBy(*daily.keys).agg(F.count("*").alias("n_orders"))
-            both = added.union(daily.read_matching(added, before=batch))
-            daily.upsert(both.groupBy(*daily.keys).agg(F.sum("n_orders").alias("n_orders")), batch)
+            daily.upsert(_added_to(daily, added, batch), batch)
 
     dated = with_values(clean_orders(orders), PURCHASED)
     purchases = dated.select("order_id", "customer_id", day_of(PURCHASED).alias("purchase_day"))
-    return on_each_batch(lake, "daily_orders", purchases, store, interval)
+    return on_each_batch(lake, "daily_orders", purchases, store, [counted, daily], interval)
 
 
 def track_region_revenue(
@@ -94,22 +97,32 @@ def track_region_revenue(
     Every payment adds its amount, but only an order's first payment adds the order to the counts.
     """
     orders = weighted_orders(lake.spark, lake.inputs.path, "customer_state")
-    delivered = scratch_table(merge_copies(orders.where(is_delivered()), "customer_state"))
+    delivered = merge_copies(orders.where(is_delivered()), "customer_state")
+    delivered = fixed_table(delivered, "order_id")
+    schema = columns(customer_state=TEXT, total=_MONEY_TOTAL, n_rows=COUNT, n_orders=COUNT)
+    state_totals = lake.silver.keyed("live_region_totals", schema, ["customer_state"])
+    revenue = region_revenue_table(lake)
+
+    def store(events: DataFrame, batch: int) -> None:
+        concerned = delivered.transform(key_filter(events, "order_id"))
+        added = (
+            lookup(events, concerned, "order_id", "inner")
+            .groupBy("customer_state")
+            .agg(
+                F.sum(weighted("payment_value")).cast(_MONEY_TOTAL).alias("total"),
+                F.sum(weighted("is_new")).alias("n_rows"),
+                F.sum("is_new").alias("n_orders"),
+            )
+        )
+        with cached(added), cached(_added_to(state_totals, added, batch)) as totals:
+            state_totals.upsert(totals, batch)
+            revenue.upsert(finish_region_revenue(totals), batch)
+
     paid = payments.select("order_id", F.col("payment_value").cast(TOTAL))
     amounts = combine_in_tasks(with_values(paid, *paid.columns), summed="payment_value")
     first_seen = amounts.select("order_id").dropDuplicates().withColumn("is_new", F.lit(1))
     events = stack([amounts.withColumn("is_new", F.lit(0)), first_seen])
-    totals = (
-        lookup(events, delivered, "order_id", "inner")
-        .groupBy("customer_state")
-        .agg(
-            F.sum(weighted("payment_value")).alias("total"),
-            F.sum(weighted("is_new")).alias("n_rows"),
-            F.sum("is_new").alias("n_orders"),
-        )
-    )
-    upsert = region_revenue_table(lake).upsert
-    return on_each_batch(lake, "region_revenue", finish_region_revenue(totals), upsert, interval)
+    return on_each_batch(lake, "region_revenue", events, store, [state_totals, revenue], interval)
 
 
 def track_seller_scores(
@@ -129,21 +142,37 @@ def track_seller_scores(
         columns(seller_id=TEXT, total=_SCORE_TOTAL, n_rows=COUNT, n_orders=COUNT),
         ["seller_id"],
     )
-    weights = scratch_table(_seller_weights(lake))
+    satisfaction = seller_scores_table(lake)
+    weights = fixed_table(_seller_weights(lake), "order_id")
+    states = lake.inputs.read("sellers").select("seller_id", "seller_state")
+    states = fixed_table(states, "seller_id")
 
     def store(scores: DataFrame, batch: int) -> None:
-        earlier = order_totals.read_matching(scores.select("order_id").distinct(), before=batch)
+        reviewed = key_filter(scores, "order_id")
         with (
-            cached(_revise_orders(scores, earlier)) as orders,
-            cached(_revise_sellers(orders, weights, seller_totals.read(before=batch))) as sellers,
+            cached(_revise_orders(scores, order_totals.read(batch, only=reviewed))) as orders,
+            cached(_seller_shifts(orders, reviewed(weights))) as shifts,
         ):
-            order_totals.upsert(orders, batch)
-            seller_totals.upsert(sellers, batch)
-            gold_rows = finish_seller_scores(sellers, lake.inputs.read("sellers"))
-            seller_scores_table(lake).upsert(gold_rows, batch)
+            shifted = key_filter(shifts, "seller_id")
+            both = shifts.unionByName(seller_totals.read(batch, only=shifted))
+            with cached(_summed(both, seller_totals.keys)) as sellers:
+                order_totals.upsert(orders, batch)
+                seller_totals.upsert(sellers, batch)
+                satisfaction.upsert(finish_seller_scores(sellers, shifted(states)), batch)
 
     scores = with_values(reviews, "order_id", "review_score").select("order_id", "review_score")
-    return on_each_batch(lake, "seller_scores", scores, store, interval)
+    tables = [order_totals, seller_totals, satisfaction]
+    return on_each_batch(lake, "seller_scores", scores, store, tables, interval)
+
+
+def _summed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*sums)
+
+
+def _added_to(table: KeyedTable, added: DataFrame, batch: int) -> DataFrame:
+    """The new totals of the keys to which a batch adds something."""
+    return _summed(added.unionByName(table.read_matching(added, before=batch)), table.keys)
 
 
 def _seller_weights(lake: Lake) -> DataFrame:
@@ -170,19 +199,12 @@ def _revise_orders(scores: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _revise_sellers(orders: DataFrame, weights: DataFrame, stored: DataFrame) -> DataFrame:
-    """The new totals of the sellers that have a part in the revised orders."""
+def _seller_shifts(orders: DataFrame, weights: DataFrame) -> DataFrame:
+    """What the revised orders add to the totals of the sellers that have a part in them."""
     changes = lookup(weights, orders, "order_id", "inner").select(
         "seller_id",
         (F.col("shift") * F.col("weight").cast("decimal(12,0)")).alias("total"),
         weighted("is_new").alias("n_rows"),
         F.col("is_new").alias("n_orders"),
-        F.lit(True).alias("is_changed"),
-    )
-    sums = [F.sum(name).alias(name) for name in ("total", "n_rows", "n_orders")]
-    return (
-        changes.unionByName(stored, allowMissingColumns=True)
-        .groupBy("seller_id")
-        .agg(*sums, F.bool_or("is_changed").alias("is_changed"))
-        .where("is_changed")
     )
+    return _summed(changes, ["seller_id"])

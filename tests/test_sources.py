@@ -16,7 +16,7 @@ from cartlake.sources.csv_files import CsvFolder
 from cartlake.sources.database import Database, embedded_database
 from cartlake.sources.keyed_table import KeyedTable
 from cartlake.sources.parquet import read_table
-from cartlake.sources.scratch import scratch_folder, shared_folder
+from cartlake.sources.scratch import scratch_chain, scratch_folder, shared_folder
 from tests.support import LIKE_A_CLUSTER, assert_rows, read_rows, settings
 
 TRANSLATION = "product_category_name_translation"
@@ -60,6 +60,13 @@ def test_csv_from_another_tool_keeps_quoted_line_breaks(spark, tmp_path, end):
     assert_rows(folder.read(TRANSLATION), [("007", "a\r\nb\nc"), ("x", None)])
 
 
+def test_a_quote_inside_an_unquoted_field_is_plain_text(spark, tmp_path):
+    (tmp_path / f"{TRANSLATION}.csv").write_text(f'{HEADER}\na,12" pizza\nb,x\nc,7" tablet\n')
+    expected = [("a", '12" pizza'), ("b", "x"), ("c", '7" tablet')]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16"}):
+        assert_rows(CsvFolder(spark, str(tmp_path)).read(TRANSLATION), expected)
+
+
 @pytest.mark.parametrize("text", ["english,local\na,b\n", f"{HEADER}\na,b,c\n"])
 def test_csv_with_a_wrong_header_or_record_fails(spark, tmp_path, text):
     (tmp_path / f"{TRANSLATION}.csv").write_text(text)
@@ -76,7 +83,7 @@ def test_a_large_csv_file_is_read_by_many_tasks(spark, tmp_path, end, comments):
         writer.writerows([SOURCE[TRANSLATION].names, *rows])
     small_blocks = {"spark.sql.files.maxPartitionBytes": "3k", **LIKE_A_CLUSTER}
     with settings(spark, small_blocks):
-        loaded = CsvFolder(spark, str(tmp_path), whole_file_bytes=0).read(TRANSLATION)
+        loaded = CsvFolder(spark, str(tmp_path), split_files=True).read(TRANSLATION)
         assert_rows(loaded, rows)
         assert loaded.select(F.spark_partition_id()).distinct().count() > 2
 
@@ -85,7 +92,7 @@ def test_a_large_csv_file_is_read_by_many_tasks(spark, tmp_path, end, comments):
 def test_a_large_csv_file_is_checked_as_strictly(spark, tmp_path, text):
     (tmp_path / f"{TRANSLATION}.csv").write_text(text)
     with pytest.raises((Py4JJavaError, PySparkException), match="header|MALFORMED"):
-        CsvFolder(spark, str(tmp_path), whole_file_bytes=0).read(TRANSLATION).collect()
+        CsvFolder(spark, str(tmp_path), split_files=True).read(TRANSLATION).collect()
 
 
 @pytest.mark.parametrize("connections", [1, 4, 7])
@@ -175,7 +182,7 @@ def test_connection_details_stay_out_of_logs(spark):
 
 @pytest.fixture
 def keyed(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), columns(key=TEXT, n=INT), ["key"], snapshot_every=3)
+    return KeyedTable(spark, str(tmp_path), columns(key=TEXT, n=INT), ["key"], max_folders=3)
 
 
 def upsert(table, batch, **values):
@@ -198,6 +205,21 @@ def test_keyed_table_follows_upserts_and_removals_through_a_snapshot(keyed):
     assert [int(Path(path).name[:10]) for path in keyed.superseded()] == [0, 1, 2]
 
 
+def test_small_batches_never_rewrite_a_large_table_and_their_old_versions_expire(spark, keyed):
+    large = spark.range(20_000).selectExpr("md5(string(id)) AS key", "0 AS n")
+    keyed.upsert(large.union(small_frame(spark, [("gone", 1)], keyed.schema)), 0)
+    upsert(keyed, 1, gone=-1, a=1)
+    restarted = replace(keyed)
+    for batch in range(2, 8):
+        upsert(restarted, batch, b=batch)
+        restarted.expire()
+    assert_rows(restarted.read().where("n > 0"), [("a", 1), ("b", 7)])
+    assert_rows(restarted.read(before=7).where("n > 0"), [("a", 1), ("b", 6)])
+    kept = " ".join(sorted(path.name[9:] for path in Path(keyed.path).iterdir()))
+    assert kept == "0-snapshot 1-changes 5-changes-since-1 6-changes 7-changes-since-1"
+    assert [Path(path).name[9:] for path in restarted.superseded()] == ["1-changes"]
+
+
 def test_keyed_table_survives_a_crash_and_a_replay(keyed):
     upsert(keyed, 0, a=1)
     broken = keyed.spark.range(1).select(F.lit("a").alias("key"), F.raise_error("lost").cast("int"))
@@ -211,6 +233,13 @@ def test_keyed_table_survives_a_crash_and_a_replay(keyed):
         upsert(keyed, 0, a=9)
 
 
+def test_a_chain_keeps_only_its_last_table(spark):
+    doubled = scratch_chain(spark.range(2), [lambda rows: rows.selectExpr("id * 2 AS id")] * 3)
+    assert_rows(doubled, [(0,), (8,)])
+    last = Path(doubled.inputFiles()[0].removeprefix("file:")).parents[1]
+    assert list(last.parent.iterdir()) == [last]
+
+
 def fake_session(master, configured_folder=None):
     session = Mock()
     session.conf.get.return_value = configured_folder

@@ -1,5 +1,6 @@
 """Each stream ends with the batch answer, across a restart and a replayed batch."""
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -11,7 +12,17 @@ from cartlake.sources.keyed_table import KeyedTable
 from cartlake.streaming import alerts, ingest, totals
 from cartlake.streaming.combiners import combine_in_tasks
 from cartlake.streaming.runtime import read_feed
-from tests.support import SQL, assert_rows, defined_rows, read_rows, run_sql, write_table
+from tests.support import (
+    LIKE_A_CLUSTER,
+    SQL,
+    assert_rows,
+    defined_rows,
+    executed_plan,
+    read_rows,
+    run_sql,
+    settings,
+    write_table,
+)
 
 
 @pytest.fixture
@@ -113,6 +124,37 @@ def test_a_batch_replayed_after_a_crash_counts_once(
     assert_rows(stored(lake).read(), defined_rows(messy_dir, definition))
 
 
+@pytest.mark.parametrize(
+    ("job", "feed"),
+    [
+        (totals.track_daily_orders, "shop_orders"),
+        (totals.track_region_revenue, "order_payments"),
+        (totals.track_seller_scores, "order_reviews"),
+        (alerts.watch_overdue_orders, "shop_orders"),
+    ],
+)
+def test_a_batch_of_one_row_reads_and_writes_only_its_own_keys(
+    spark, tmp_path, inbox, sample_dir, monkeypatch, job, feed
+):
+    lake = Lake.at(spark, str(tmp_path / "lake"), bronze_dir=sample_dir)
+    late_row, *history = read_rows(sample_dir, feed)
+    upsert, written, scans = KeyedTable.upsert, [], []
+
+    def watch_upsert(table, rows, batch, **options):
+        if batch == 1:
+            written.append(rows.count())
+            scans.extend(re.findall("PushedFilters: .*", executed_plan(rows)))
+        upsert(table, rows, batch, **options)
+
+    monkeypatch.setattr(KeyedTable, "upsert", watch_upsert)
+    with settings(spark, LIKE_A_CLUSTER | {"spark.sql.maxMetadataStringLength": 1_000}):
+        job(lake, inbox.drop(feed, history)).awaitTermination()
+        job(lake, inbox.drop(feed, [late_row])).awaitTermination()
+    assert 0 < max(written) <= 3
+    by_key = re.compile(r"(EqualTo|In)\((\w+_id|purchase_day|customer_state),")
+    assert [scan for scan in scans if not by_key.search(scan)] == []
+
+
 def test_complaints_match_whichever_side_comes_first(lake, inbox):
     def order(order_id, delivered):
         arrived, promised = f"2023-03-{delivered} 09:00:00", "2023-03-10 00:00:00"
@@ -146,7 +188,7 @@ def test_watch_list_follows_the_clock_and_never_reopens_an_order(lake, inbox):
 
     def run(*orders):
         alerts.watch_overdue_orders(lake, inbox.drop("shop_orders", orders)).awaitTermination()
-        return alerts.overdue_orders_table(lake).read()
+        return alerts.overdue_orders(lake)
 
     fifth, sixth = date(2023, 1, 5), date(2023, 1, 6)
     unpromised, anonymous = order("c", 1, None), order(None, 30, 1)
