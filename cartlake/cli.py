@@ -15,13 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.errors import CartlakeError
 from cartlake.plans import backfill, quarantine
+from cartlake.plans.audit import audit_lake
 from cartlake.plans.bronze import copy_to_bronze
+from cartlake.plans.changes import snapshot_changes
 from cartlake.plans.csv_load import load_csv_folder
 from cartlake.plans.gold import publish_gold, read_gold
+from cartlake.plans.incremental import catch_up
 from cartlake.plans.lake import Lake
 from cartlake.plans.merge import merge_orders
 from cartlake.plans.mirror import audit_mirror
-from cartlake.plans.refresh import check_gold, refresh
+from cartlake.plans.refresh import check_gold, refresh, run_stages
 from cartlake.plans.silver import order_line_facts, publish_silver
 from cartlake.quality.gates import require_rows
 from cartlake.reports import REPORTS
@@ -75,7 +78,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _load_csv(spark: SparkSession, args: Namespace) -> None:
     """Load the CSV exports into the source tables that are still empty."""
-    load_csv_folder(CsvFolder(spark, args.csv, dict(args.file_name)), _source(spark, args))
+    inputs = CsvFolder(spark, args.csv, dict(args.file_name), args.split_files)
+    load_csv_folder(inputs, _source(spark, args))
 
 
 def _check_source(spark: SparkSession, args: Namespace) -> None:
@@ -85,7 +89,9 @@ def _check_source(spark: SparkSession, args: Namespace) -> None:
 
 def _bronze(spark: SparkSession, args: Namespace) -> None:
     """Copy the source tables to the bronze layer."""
-    copy_to_bronze(_source(spark, args), _lake(spark, args))
+    source, lake = _source(spark, args), _lake(spark, args)
+    # As a run that never finishes, this tells `catch-up` that silver may lag behind bronze.
+    run_stages(lake, {"bronze_alone": lambda: copy_to_bronze(source, lake)})
 
 
 def _silver(spark: SparkSession, args: Namespace) -> None:
@@ -108,8 +114,24 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     refresh(_source(spark, args), _lake(spark, args), args.resume, args.retry_after)
 
 
+def _catch_up(spark: SparkSession, args: Namespace) -> None:
+    """Bring a refreshed lake up to a later extract, reworking only what changed."""
+    catch_up(_source(spark, args), _lake(spark, args))
+
+
+def _changes(spark: SparkSession, args: Namespace) -> None:
+    """List the keys in which the source differs from the bronze layer."""
+    changes = snapshot_changes(_lake(spark, args).bronze, _source(spark, args), args.order_batch)
+    _deliver("changes", changes, args)
+
+
+def _audit(spark: SparkSession, args: Namespace) -> None:
+    """Report which stored tables are missing, empty or off their schema."""
+    _deliver("lake_audit", audit_lake(spark, args.root, args.strict), args)
+
+
 def _audit_mirror(spark: SparkSession, args: Namespace) -> None:
-    """Compare the database copies of silver and gold with the files."""
+    """Compare the database copies of the tables with the files."""
     if not args.mirror:
         raise CartlakeError("there is nothing to compare without --mirror")
     _deliver("mirror_audit", audit_mirror(_lake(spark, args)), args)
@@ -179,8 +201,10 @@ def _source(spark: SparkSession, args: Namespace) -> TableStore:
 
 
 def _lake(spark: SparkSession, args: Namespace) -> Lake:
-    url = getattr(args, "mirror", None)
-    return Lake.at(spark, args.root, database=_database(spark, url, args) if url else None)
+    if not getattr(args, "mirror", None):
+        return Lake.at(spark, args.root)
+    database = _database(spark, args.mirror, args)
+    return Lake.at(spark, args.root, database=database, mirror_bronze=args.mirror_bronze)
 
 
 def _deliver(name: str, rows: DataFrame, args: Namespace) -> None:
@@ -219,10 +243,14 @@ _OPTIONS = {
     "--source-schema": {"help": "database schema of the source tables"},
     "--table-name": _repeatable("TABLE=NAME", "a source table's name in the database"),
     "--mirror": {"help": "JDBC URL of the database that mirrors silver and gold"},
+    "--mirror-bronze": {"action": "store_true", "help": "mirror the bronze layer too"},
     "--connections": {"type": int, "default": 8, "help": "parallel connections per table"},
     "--jdbc-option": _repeatable("KEY=VALUE", "an option for Spark's JDBC source"),
     "--csv": {"required": True, "help": "folder of the CSV exports"},
     "--file-name": _repeatable("TABLE=FILE", "a table's file, if it is not <table>.csv"),
+    "--split-files": {"action": "store_true", "help": "read strict RFC 4180 files in parallel"},
+    "--strict": {"action": "store_true", "help": "fail unless every table is ok"},
+    "--order-batch": {"help": "new folder for the new and changed orders, to feed merge-orders"},
     "--resume": {"action": "store_true", "help": "go on where an unfinished last run stopped"},
     "--retry-after": {"type": float, "metavar": "SECONDS", "help": "retry a broken stage once"},
     "--orders": {"required": True, "help": "Parquet file or folder of raw order rows"},
@@ -239,17 +267,21 @@ _OPTIONS = {
 
 _JDBC = ("--connections", "--jdbc-option")
 _SOURCE = ("--source", "--source-schema", "--table-name", *_JDBC)
-_MIRRORED_LAKE = ("--root", "--mirror", *_JDBC)
+_LAKE = ("--root", "--mirror", "--mirror-bronze")
+_MIRRORED_LAKE = (*_LAKE, *_JDBC)
 _OUTPUT = ("--out", "--show")
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[str]]] = {
-    "load-csv": (_load_csv, ["--csv", "--file-name", *_SOURCE]),
+    "load-csv": (_load_csv, ["--csv", "--file-name", "--split-files", *_SOURCE]),
     "check-source": (_check_source, _SOURCE),
-    "bronze": (_bronze, [*_SOURCE, "--root"]),
+    "bronze": (_bronze, [*_SOURCE, *_LAKE]),
     "silver": (_silver, _MIRRORED_LAKE),
     "gold": (_gold, _MIRRORED_LAKE),
     "check-gold": (_check_gold, _MIRRORED_LAKE),
-    "refresh": (_refresh, [*_SOURCE, "--root", "--mirror", "--resume", "--retry-after"]),
+    "refresh": (_refresh, [*_SOURCE, *_LAKE, "--resume", "--retry-after"]),
+    "catch-up": (_catch_up, [*_SOURCE, *_LAKE]),
+    "changes": (_changes, [*_SOURCE, "--root", "--order-batch", *_OUTPUT]),
+    "audit": (_audit, ["--root", "--strict", *_OUTPUT]),
     "audit-mirror": (_audit_mirror, [*_MIRRORED_LAKE, *_OUTPUT]),
     "quarantine": (_quarantine, ["--root"]),
     "order-lines": (_order_lines, ["--root"]),

@@ -23,6 +23,14 @@ class SchemaMismatchError(CartlakeError):
         self.problems = list(problems)
 
 
+class FaultyLakeError(CartlakeError):
+    """Stored tables are missing, empty or off their schema. `findings` says which is what."""
+
+    def __init__(self, findings: Mapping[str, str]):
+        super().__init__(", ".join(f"{table}: {finding}" for table, finding in findings.items()))
+        self.findings = dict(findings)
+
+
 class ExtractError(CartlakeError):
     """A source table could not be copied to the bronze layer."""
 
@@ -45,4 +53,4 @@ class DatabaseWriteError(CartlakeError):
 
 
 class StaleBatchError(CartlakeError):
-    """A batch is older than the last one that a table has taken."""
+    """A table has already moved past the number of a batch."""

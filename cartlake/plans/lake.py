@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from cartlake.errors import EmptyTableError
 from cartlake.quality.gates import require_schema
+from cartlake.schemas import GOLD, SILVER, SOURCE
 from cartlake.session import concurrently
 from cartlake.sources.database import Database
 from cartlake.sources.keyed_table import KeyedTable
@@ -26,6 +27,17 @@ class Layer(ParquetFolder):
 
     mirror: Database | None = None
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    def location(self, table: str) -> str:
+        """The valid and the quarantined rows of a table are the two partitions of one folder."""
+        screened, _, outcome = table.rpartition("_")
+        if outcome in ("valid", "quarantine"):
+            return f"{super().location(f'{screened}_screened')}/outcome={outcome}"
+        return super().location(table)
+
     def publish(self, tables: Tables, origins: Tables | None = None) -> dict[str, int]:
         """Replace the tables by the given rows and return the number written to each.
 
@@ -80,18 +92,25 @@ class Lake:
         root: str | None = None,
         *,
         database: Database | None = None,
+        mirror_bronze: bool = False,
         bronze_dir: str | None = None,
     ) -> "Lake":
         """The lake at `root`, or in a new scratch folder.
 
-        With a `database`, silver and gold are mirrored to its schemas of those names. With a
-        `bronze_dir`, the source tables are read from that folder, which is never written to.
+        With a `database`, silver and gold are mirrored to its schemas of those names, and with
+        `mirror_bronze` bronze too. With a `bronze_dir`, the source tables are read from that
+        folder, which is never written to.
         """
         root = root or scratch_folder(spark)
-        silver, gold = (
-            Layer(spark, f"{root}/{name}", database and database.in_schema(name))
-            for name in ("silver", "gold")
+        mirrors = database if mirror_bronze else None, database, database
+        bronze, silver, gold = (
+            Layer(spark, f"{root}/{name}", mirror and mirror.in_schema(name))
+            for name, mirror in zip(("bronze", "silver", "gold"), mirrors, strict=True)
         )
-        bronze = Layer(spark, f"{root}/bronze")
         inputs = ParquetFolder(spark, bronze_dir or bronze.path)
         return cls(spark, root, inputs, bronze, silver, gold)
+
+    def tables(self) -> dict[str, Layer]:
+        """The fifteen tables that a refresh stores, each with its layer."""
+        layers = (SOURCE, self.bronze), (SILVER, self.silver), (GOLD, self.gold)
+        return {table: layer for tables, layer in layers for table in tables}

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.errors import StaleBatchError
 from cartlake.plans.lake import Lake
 from cartlake.schemas import INT, ORDER_DATES, TEXT, TIME, columns
 from cartlake.sources.keyed_table import KeyedTable
@@ -25,14 +26,15 @@ def current_orders_table(lake: Lake) -> KeyedTable:
 
 
 def merge_orders(lake: Lake, orders: DataFrame, batch: int) -> None:
-    """Upsert raw order rows as batch number `batch`; numbers must not decrease.
+    """Upsert raw order rows as batch number `batch`; a committed number is refused.
 
     A stored order is replaced only by a strictly more advanced version, so an old version that
     comes late or again never wins. Only the inserted and replaced orders are written.
     """
     table = current_orders_table(lake)
-    identified = orders.select("order_id").distinct()
-    stored = table.read_matching(identified, before=batch).select(
+    if (last := table.last_batch()) is not None and batch <= last:
+        raise StaleBatchError(f"{table.path} has taken batch {last}; use a higher number")
+    stored = table.read_matching(orders, before=batch).select(
         "order_id", "inserted_in", version_rank().alias("stored_rank")
     )
     winners = (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartlake.plans.lake import Lake
 from cartlake.quality.rules import screen_order_items, screen_orders
-from cartlake.sources.scratch import cached
+from cartlake.sources import files
 
 log = logging.getLogger(__name__)
 
@@ -29,10 +29,11 @@ def quarantine_order_items(
 
 
 def _split(lake: Lake, table: str, screened: DataFrame, reason: str) -> DataFrame:
-    """Write both halves from one evaluation. Either may be empty, so neither is gated."""
-    valid, quarantine = f"{table}_valid", f"{table}_quarantine"
-    with cached(screened):
-        n_valid = lake.silver.write(valid, screened.where(F.isnull(reason)).drop(reason))
-        n_rejected = lake.silver.write(quarantine, screened.where(F.isnotnull(reason)))
-    log.info("%s: %d valid rows, %d in quarantine", table, n_valid, n_rejected)
-    return lake.silver.read(quarantine)
+    """Write both halves in one pass. Either may be empty, so neither is gated."""
+    outcome = F.when(F.isnull(reason), "valid").otherwise("quarantine")
+    folder = lake.silver.location(f"{table}_screened")
+    screened.withColumn("outcome", outcome).write.parquet(folder, "overwrite", "outcome")
+    for half in (f"{table}_valid", f"{table}_quarantine"):
+        files.touch(lake.spark, f"{lake.silver.location(half)}/_SUCCESS")
+        log.info("%s: %d rows", half, lake.silver.read(half).count())
+    return lake.silver.read(f"{table}_quarantine")

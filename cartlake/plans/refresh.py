@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from cartlake.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
-_LAST_STAGE = "check_gold"
+LAST_STAGE = "check_gold"
 
 
 def refresh(
@@ -41,11 +41,23 @@ def refresh(
         "bronze": lambda: copy_to_bronze(source, lake),
         "silver": lambda: publish_silver(lake),
         "gold": lambda: publish_gold(lake),
-        _LAST_STAGE: lambda: check_gold(lake),
+        LAST_STAGE: lambda: check_gold(lake),
     }
-    run = _run_folder(lake, resume)
+    return run_stages(lake, stages, resume, retry_after)
+
+
+def run_stages(
+    lake: Lake,
+    stages: Mapping[str, Callable[[], object]],
+    resume: bool = False,
+    retry_after: float | None = None,
+) -> list[str]:
+    """Run stages as one run of the lake, which is finished once `LAST_STAGE` is; see `refresh`."""
+    last = _last_run(lake)
+    run = f"{lake.root}/_runs/{last if resume and last and not is_settled(lake) else last + 1}"
     finished = files.children(lake.spark, run)
     pending = [name for name in stages if name not in finished]
+    files.touch(lake.spark, f"{run}/started")
     for name in pending:
         log.info("stage %s of run %s", name, run)
         _run_stage(stages[name], retry_after)
@@ -53,6 +65,11 @@ def refresh(
     return pending
 
 
+def is_settled(lake: Lake) -> bool:
+    """Whether the last run has finished, so that all three layers stem from one extract."""
+    return files.exists(lake.spark, f"{lake.root}/_runs/{_last_run(lake)}/{LAST_STAGE}")
+
+
 def check_gold(lake: Lake) -> None:
     """Fail unless all four gold tables hold rows, in the database too if there is one."""
     require_rows(lake.gold, GOLD)
@@ -72,12 +89,9 @@ def _run_stage(stage: Callable[[], object], retry_after: float | None) -> None:
         stage()
 
 
-def _run_folder(lake: Lake, resume: bool) -> str:
-    """The marker folder of the unfinished run to resume, or else of a new run."""
-    runs = f"{lake.root}/_runs"
-    last = max(map(int, filter(str.isdigit, files.children(lake.spark, runs))), default=0)
-    unfinished = last > 0 and not files.exists(lake.spark, f"{runs}/{last}/{_LAST_STAGE}")
-    return f"{runs}/{last if resume and unfinished else last + 1}"
+def _last_run(lake: Lake) -> int:
+    runs = files.children(lake.spark, f"{lake.root}/_runs")
+    return max(map(int, filter(str.isdigit, runs)), default=0)
 
 
 def lake_inventory(lake: Lake) -> DataFrame:

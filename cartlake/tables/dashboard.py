@@ -4,7 +4,7 @@ Stored tables have no row order, so every ranking carries its order in `rank_no`
 smallest name, and nulls come last.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlake.functions.numbers import money_total, or_zero, rounded_ratio
@@ -56,13 +56,18 @@ def summarize_kpis(tables: gold.GoldTables) -> DataFrame:
 
 def rank_regions_by_revenue(regions: DataFrame) -> DataFrame:
     """All states, highest revenue first."""
-    return rank_rows(regions, [F.desc_nulls_last("total_ca"), F.asc_nulls_last("customer_state")])
+    return _rank_states(regions, F.desc_nulls_last("total_ca"))
 
 
 def rank_regions_by_delay(delays: DataFrame) -> DataFrame:
     """All states, earliest mean delivery first."""
-    order = [F.asc_nulls_last("delai_moyen_jours"), F.asc_nulls_last("customer_state")]
-    return rank_rows(delays, order)
+    return _rank_states(delays, F.asc_nulls_last("delai_moyen_jours"))
+
+
+def _rank_states(states: DataFrame, order: Column) -> DataFrame:
+    """There is one row per state however large the lake grows, so one task can number them."""
+    ranking = Window.orderBy(order, F.asc_nulls_last("customer_state"))
+    return states.select(F.row_number().over(ranking).cast("bigint").alias("rank_no"), "*")
 
 
 def pick_top_categories(categories: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:

@@ -16,7 +16,7 @@ from cartlake.operators.frames import stack, with_values
 from cartlake.operators.joins import lookup
 from cartlake.schemas import CATEGORY_REVENUE, DELIVERY_DELAY, REGION_REVENUE, SELLER_SATISFACTION
 from cartlake.sources.parquet import read_table
-from cartlake.sources.scratch import materialize
+from cartlake.sources.scratch import scratch_table
 from cartlake.tables import silver
 
 GoldTables = dict[str, DataFrame]
@@ -125,7 +125,7 @@ def count_seller_units(items: DataFrame) -> DataFrame:
 def finish_seller_scores(totals: DataFrame, sellers: DataFrame) -> DataFrame:
     """Gold rows from each seller's `total`, `n_rows` and `n_orders`: one per state it lists."""
     records = sellers.groupBy("seller_id", "seller_state").agg(F.count("*").alias("n_records"))
-    return lookup(totals, records, "seller_id").select(
+    return totals.join(records, "seller_id", "left").select(
         "seller_id",
         "seller_state",
         rounded_score(F.col("total").cast("double") / F.col("n_rows")).alias("note_moyenne"),
@@ -164,7 +164,7 @@ def gold_tables(spark: SparkSession, source_dir: str) -> GoldTables:
     keys = ("order_id", "customer_state", "order_status")
     measures = ("weight", "delivery_delay_days", "payment_value", "review_score")
     return derive_gold(
-        materialize(orders.select(*keys, *measures)),
+        scratch_table(orders.select(*keys, *measures)),
         silver.silver_products_translated(spark, source_dir),
         read_table(spark, source_dir, "order_items"),
         read_table(spark, source_dir, "sellers"),

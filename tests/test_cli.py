@@ -31,6 +31,7 @@ def test_from_csv_files_through_a_database_to_the_dashboard(spark, run, data_dir
         assert run(f"load-csv --csv {exports} {source}") == 1
         assert run(f"load-csv --csv {exports} {source} --file-name shop_orders=orders.csv") == 0
         assert run(f"refresh {source} {lake}") == 0
+        assert run(f"catch-up {source} {lake}") == 0
         assert run(f"audit-mirror {lake} --out {tmp_path}") == 0
         assert run(f"dashboard {lake} --top 5 --out {tmp_path}") == 0
 
@@ -45,13 +46,14 @@ def test_from_csv_files_through_a_database_to_the_dashboard(spark, run, data_dir
 def test_stage_by_stage_and_the_incremental_jobs(run, messy_dir, lake, tmp_path):
     payments = read_rows(messy_dir, "order_payments")
     write_table(tmp_path / "inbox/order_payments/1.parquet", "order_payments", payments)
-    assert run(f"check-gold --root {lake.root}") == 1
+    assert run(f"check-gold --root {lake.root}") == run(f"audit --strict --root {lake.root}") == 1
     for command in (
         f"bronze --source {messy_dir}",
         *("silver", "gold", "check-gold", "quarantine", "order-lines"),
         *("backfill", "backfill --month 2023-11"),
         f"merge-orders --orders {messy_dir}/shop_orders.parquet --batch 1",
         f"stream region-revenue --inbox {tmp_path}/inbox",
+        *("audit --strict", f"changes --source {messy_dir}"),
     ):
         assert run(f"{command} --root {lake.root}") == 0
 

@@ -10,7 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from cartlake.errors import EmptyTableError, ExtractError, LoadError, SchemaMismatchError
+from cartlake.errors import (
+    EmptyTableError,
+    ExtractError,
+    LoadError,
+    SchemaMismatchError,
+    StaleBatchError,
+)
 from cartlake.plans import backfill
 from cartlake.plans.bronze import bronze_control_totals, copy_to_bronze
 from cartlake.plans.csv_load import load_csv_folder, load_report
@@ -98,7 +104,7 @@ def test_a_table_that_cannot_be_read_stops_the_later_ones(spark, messy_dir, lake
             return super().read(table)
 
     with pytest.raises(ExtractError, match="order_payments"):
-        copy_to_bronze(Unreliable(spark, messy_dir), lake, tables_at_once=1)
+        copy_to_bronze(Unreliable(spark, messy_dir), lake)
     assert list(filter(lake.bronze.exists, SOURCE)) == ["shop_orders", "order_items"]
 
 
@@ -204,6 +210,16 @@ def test_merged_batches_end_as_the_current_orders_in_any_order(spark, messy_dir,
     assert_rows(stored.select("inserted_in", "changed_in").distinct(), [(1, 1), (1, 2), (2, 2)])
 
 
+def test_a_batch_number_that_is_used_again_erases_no_order(spark, lake):
+    def orders(order_id):
+        return small_frame(spark, [(order_id, *[None] * 7)], SOURCE["shop_orders"])
+
+    merge_orders(lake, orders("first"), 1)
+    with pytest.raises(StaleBatchError):
+        merge_orders(lake, orders("other"), 1)
+    assert_rows(current_orders_table(lake).read().select("order_id"), [("first",)])
+
+
 def test_rebuilding_a_month_touches_no_other(spark, messy_dir, lake):
     orders, customers, payments, reviews = map(ParquetFolder(spark, messy_dir).read, ORDER_INPUTS)
     november = F.col("purchase_month").eqNullSafe(date(2023, 11, 1))
