@@ -6,6 +6,7 @@ with those of its siblings that read like part of the same article.
 """
 
 import re
+from collections.abc import Callable, Iterable
 from itertools import groupby
 from operator import attrgetter
 
@@ -22,12 +23,16 @@ _FURNITURE_TAGS = frozenset(
 )
 # Words in an element's class, id or role that mark it as furniture, or as the article.
 _FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies reply share sidebar social
-    sponsor sponsored subscribe widget""".split()
+    """ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs
+    comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer
+    foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup
+    promo rail related replies reply responses share sharing sidebar signup social sponsor sponsored
+    subscribe toolbar topbar widget""".split()
 )
 _ARTICLE_NAMES = frozenset("article content entry main post story".split())
+# Classes that say what an element comes with or is about, and not what it is.
+_INCIDENTAL = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+_PROSE_TAGS = PARAGRAPHS | {"blockquote", "dl", "ol", "ul"}
 _ARTICLE_TAGS = frozenset(("article", "main"))
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -69,7 +74,7 @@ def _names(element: Element) -> set[str]:
     if not element.attributes:
         return set()
     labels = " ".join(element.attributes.get(name) or "" for name in ("class", "id", "role"))
-    return {word.lower() for word in _NAME.findall(labels)}
+    return {word.lower() for word in _NAME.findall(_INCIDENTAL.sub("", labels))}
 
 
 def _tally(elements: list[Element], runs: list[Run]) -> None:
@@ -85,44 +90,57 @@ def _tally(elements: list[Element], runs: list[Run]) -> None:
         element.parent.link_chars += element.link_chars
 
 
-def _holders(elements: list[Element], tag: str) -> set[Element]:
-    """The elements that are a `tag` or have one below them."""
+def _with_ancestors(elements: Iterable[Element]) -> set[Element]:
     found = set()
-    for element in reversed(elements):
-        if element.tag == tag or element in found:
-            found.update((element, element.parent))
+    for element in elements:
+        while element and element not in found:
+            found.add(element)
+            element = element.parent
+    return found
+
+
+def _with_descendants(page: PageTree, is_root: Callable[[Element], bool]) -> set[Element]:
+    found = set()
+    for element in page.elements:
+        if element.parent in found or is_root(element):
+            found.add(element)
     return found
 
 
+def _is_never_article(element: Element) -> bool:
+    attributes = element.attributes
+    is_hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or "")
+    return element.tag in _FURNITURE_TAGS or bool(is_hidden)
+
+
 def _furniture(page: PageTree) -> set[Element]:
     """Menus, page headers and footers, adverts, forms, comments and code, with all they hold.
 
-    A form or a telling name does not count on an element that wraps the whole article.
+    A form or a telling name does not count on an element that wraps the article: one that holds
+    `main`, or the headline together with its `article` or with most of the text.
     """
-    _tally(page.elements, page.runs)
-    half = page.elements[0].chars / 2
-    titled = {each for each in _holders(page.elements, "h1") if each and each.chars > half}
-    wrappers = titled | _holders(page.elements, "main")
-
-    furniture, in_article = set(), set()
-    for element in page.elements:
-        tag, names, attributes = element.tag, _names(element), element.attributes
-        if tag == "article" or element.parent in in_article:
-            in_article.add(element)
-        is_page_header = (tag == "header" or "header" in names) and element not in in_article
-        is_suspect = is_page_header or tag == "form" or not names.isdisjoint(_FURNITURE_NAMES)
-        if (
-            element.parent in furniture
-            or tag in _FURNITURE_TAGS
-            or "hidden" in attributes
-            or _INVISIBLE.search(attributes.get("style") or "")
-            or (is_suspect and tag not in ("html", "body") and element not in wrappers)
-        ):
-            furniture.add(element)
-    return furniture
+    certain = _with_descendants(page, _is_never_article)
+    _tally(page.elements, [run for run in page.runs if run.element not in certain])
+    titled = _with_ancestors(each for each in page.elements if each.tag == "h1")
+    wrappers = _with_ancestors(
+        each
+        for each in page.elements
+        if each.tag in ("html", "body", "main")
+        or (each in titled and (each.tag == "article" or each.chars > page.elements[0].chars / 2))
+    )
+    in_article = _with_descendants(page, lambda element: element.tag == "article")
+
+    def is_suspect(element: Element) -> bool:
+        names = _names(element) | {element.tag}
+        is_page_header = "header" in names and element not in in_article
+        is_named = is_page_header or element.tag == "form" or not names.isdisjoint(_FURNITURE_NAMES)
+        return is_named and (element.tag == "header" or element not in wrappers)
+
+    return certain | _with_descendants(page, is_suspect)
 
 
 def _award(holder: Element, text: str) -> None:
+    holder.ends_a_sentence = text.endswith((".", "!", "?"))
     points = min(len(text) / _SHORT_CHARS, 1) + text.count(",") + min(len(text) / 100, 3)
     ancestor = holder.parent if holder.tag in PARAGRAPHS else holder
     for share in _ANCESTOR_SHARES:
@@ -176,8 +194,9 @@ def _continues(best: Element, sibling: Element) -> bool:
         return _link_density(sibling) < _PROSE_LINK_DENSITY
     if best.tag in _ARTICLE_TAGS and sibling.tag != best.tag:
         return False
-    if sibling.tag in PARAGRAPHS:
-        return sibling.chars >= _PARAGRAPH_CHARS and _link_density(sibling) < _PROSE_LINK_DENSITY
+    if sibling.tag in _PROSE_TAGS:
+        is_prose = sibling.chars >= _PARAGRAPH_CHARS or sibling.ends_a_sentence
+        return is_prose and _link_density(sibling) < _PROSE_LINK_DENSITY
     is_alike = sibling.tag == best.tag and _names(sibling) == _names(best) != set()
     return is_alike or _earned(sibling) >= _SIBLING_SHARE * _score(best)
 

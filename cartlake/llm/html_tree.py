@@ -36,6 +36,7 @@ class Element:
     chars: int = 0
     link_chars: int = 0
     points: float = 0.0
+    ends_a_sentence: bool = False
 
 
 @dataclass(slots=True)

@@ -52,9 +52,22 @@ def test_scores_alone_find_the_container_and_its_siblings():
     assert extract(page) == f"Title {ONE} {ONE} {ONE} Short. {TWO}"
 
 
-def test_a_wrapper_is_spared_whatever_it_is_called():
-    page = f'<form><div class="has-sidebar"><main><p>{ONE}</p></main><aside>{NOISE}</aside></form>'
-    assert extract(page) == ONE
+def test_a_short_sibling_must_be_a_sentence():
+    page = f"<div><p>By nobody<div>{f'<p>{ONE}' * 3}</div><p>The end.</div>"
+    assert extract(page) == f"{ONE} {ONE} {ONE} The end."
+
+
+@pytest.mark.parametrize(
+    "opening",
+    [
+        '<form><div class="sidebar-layout"><main>',
+        '<div class="share-enabled"><article class="social">',
+        '<body class="fixed-header"><div class="has-sidebar tag-cookies">',
+    ],
+)
+def test_a_wrapper_is_spared_whatever_it_is_called(opening):
+    page = f'<div id="comments">{NOISE}</div>{opening}<h1>Title</h1><p>{ONE}<aside>{NOISE}</aside>'
+    assert extract(page) == f"Title {ONE}"
 
 
 @pytest.mark.parametrize(
@@ -65,7 +78,7 @@ def test_a_wrapper_is_spared_whatever_it_is_called():
         ("<head><title>T</title><body></div><div>a<p>b</p>c</div>", "a b c"),
         ("<p>see <a href='/?a>b'>this</a> page</p>", "see this page"),
         ("no markup, 1 < 2", "no markup, 1 < 2"),
-        ("<nav>menu</nav><article> </article><footer>end</footer>", ""),
+        ("<header><h1>Site</h1></header><article> </article><footer>end</footer>", ""),
         (f"<![odd[ x ]]>a&#{'9' * 5_000};", "a�"),
     ],
 )
