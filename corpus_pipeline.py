@@ -5,6 +5,8 @@ on all that the stage before it kept. All but the last return the columns that t
 operators that they call say what becomes of nulls, empty texts, ties and repeated rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.llm.corpus import read_corpus
@@ -13,7 +15,7 @@ from cartlake.llm.exact_dedup import drop_exact_copies
 from cartlake.llm.mixing import mix_sources
 from cartlake.llm.quality import drop_low_quality, training_labels
 from cartlake.llm.simhash import drop_near_copies
-from cartlake.sources.scratch import scratch_table
+from cartlake.sources.scratch import scratch_chain
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +53,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix of `documents`. Each stage is stored as Parquet on shared storage."""
-    docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir))
-    return docs
+    """The training mix of `documents`.
+
+    Stages hand over through Parquet on shared storage, which never holds more than two of them.
+    """
+    steps = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return scratch_chain(read_corpus(spark, sf_dir), steps)
