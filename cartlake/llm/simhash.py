@@ -57,10 +57,12 @@ def drop_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Exactly one row of each group of `near_copy_groups`: that with the least `doc_id`."""
-    leaders = _leaders(_fingerprints(docs, shingle_words), max_distance)
-    staying = leaders.where("leader = first").select("leader.key")
-    rows = one_row_per(packed(docs, document_key()), "key")
-    return rows.join(staying, "key", "left_semi").select("row.*")
+    prints = _fingerprints(docs, shingle_words)
+    grouped = lookup(prints, _leaders(prints, max_distance), "fingerprint")
+    followers = scratch_table(grouped.where("key != leader.key").select("key").distinct())
+    kept = lookup(packed(docs, document_key()), followers, "key", "left_anti")
+    has_repeated_rows = not prints.groupBy("key").count().where("count > 1").isEmpty()
+    return (one_row_per(kept, "key") if has_repeated_rows else kept).select("row.*")
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -69,7 +71,7 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
-    """Per fingerprint, the `first` document that has it and the `leader` of its whole group."""
+    """Per fingerprint, the `leader` of its group: the document with the least id."""
     rank = F.struct(F.isnull("key.doc_id").alias("lacks_id"), "key")
     firsts = scratch_table(prints.groupBy("fingerprint").agg(F.min(rank).alias("first")))
     components = connected_components(spanning_links(firsts, max_distance))
@@ -78,7 +80,8 @@ def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
     linked = scratch_table(members)
     leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
     led = lookup(linked, leaders, "component").select("fingerprint", "leader")
-    return firsts.join(led, "fingerprint", "left").withColumn("leader", F.nvl("leader", "first"))
+    leader = F.coalesce("leader", "first").alias("leader")
+    return firsts.join(led, "fingerprint", "left").select("fingerprint", leader)
 
 
 def near_copy_report(spark: SparkSession, folder: str) -> DataFrame:
