@@ -63,7 +63,7 @@ class PageTree(HTMLParser):
         self._open, self._open_blocks, self._open_tags = [root], [root], Counter()
         self._block_no = 0
         # Browsers take `<![` for the start of a comment, whereas the parser may reject it.
-        self.feed(_HUGE_REFERENCE.sub("�", html).replace("<![", "<! ["))
+        self.feed(_HUGE_REFERENCE.sub("\ufffd", html).replace("<![", "<! ["))
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:

@@ -25,7 +25,7 @@ ODD_DOCUMENTS = [
     (901, None),
     (902, ""),
     (903, " \t\r\n\x0b\x0c"),
-    (904, "É İ ß K 😀\x00x y z\x1f"),
+    (904, "É İ ß \u212a 😀\x00x\u00a0y z\x1f"),
     (905, "one"),
     (906, "Two words"),
     (907, "a row that comes twice", "web"),

@@ -79,7 +79,7 @@ def test_a_wrapper_is_spared_whatever_it_is_called(opening):
         ("<p>see <a href='/?a>b'>this</a> page</p>", "see this page"),
         ("no markup, 1 < 2", "no markup, 1 < 2"),
         ("<header><h1>Site</h1></header><article> </article><footer>end</footer>", ""),
-        (f"<![odd[ x ]]>a&#{'9' * 5_000};", "a�"),
+        (f"<![odd[ x ]]>a&#{'9' * 5_000};", "a\ufffd"),
     ],
 )
 def test_blocks_references_and_broken_markup(page, text):

@@ -25,7 +25,7 @@ def exact_targets(sizes):
 
 def test_sources_reach_their_targets_by_epochs_and_then_a_sample(spark, corpus, sample_dir):
     hot = [(2_000 + i, prose(i, 300), "hot") for i in range(600)]
-    odd = [(3_000, "a b", "Z"), (3_001, "c", "😀"), (3_002, "d", "￿"), (3_003, None, "")]
+    odd = [(3_000, "a b", "Z"), (3_001, "c", "😀"), (3_002, "d", "\uffff"), (3_003, None, "")]
     folder = corpus(documents=[*stored(sample_dir), *ODD_DOCUMENTS, *hot, *odd])
     sizes, longest = Counter(), Counter()
     for _, text, source, _ in stored(folder):
