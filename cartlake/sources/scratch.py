@@ -1,6 +1,8 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
+import atexit
 import re
+import shutil
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -26,6 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_single_machine(spark):
             raise CartlakeError(f"set {_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="cartlake-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
