@@ -6,8 +6,9 @@ with those of its siblings that read like part of the same article.
 """
 
 import re
-from collections.abc import Callable, Iterable
-from itertools import groupby
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
 from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,13 +30,24 @@ _FURNITURE_NAMES = frozenset(
     promo rail related replies reply responses share sharing sidebar signup social sponsor sponsored
     subscribe toolbar topbar widget""".split()
 )
-_ARTICLE_NAMES = frozenset("article content entry main post story".split())
+_STORY_NAMES = frozenset("article entry post story".split())
+_ARTICLE_NAMES = _STORY_NAMES | {"content", "main"}
+# Headings that mark the element which they open as furniture.
+_FURNITURE_HEADING = re.compile(
+    r"""[\W0-9]*+
+    (?: (?:reader\s|user\s)?comments? | replies | leave\sa\s(?:comment|reply)
+      | related\s(?:articles|posts|stories) | advertisement | sponsored(?:\scontent|\slinks)? )
+    [\W0-9]*+""",
+    re.IGNORECASE | re.VERBOSE,
+)
 # Classes that say what an element comes with or is about, and not what it is.
 _INCIDENTAL = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _PROSE_TAGS = PARAGRAPHS | {"blockquote", "dl", "ol", "ul"}
 _ARTICLE_TAGS = frozenset(("article", "main"))
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# In Latin, Arabic and East Asian scripts.
+_COMMAS, _FULL_STOPS = ",،，、", tuple(".!?؟。！？")
 
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _ARTICLE_BONUS = 25
@@ -59,21 +71,27 @@ def extract(html: str) -> str:
     runs = [run for run in page.runs if run.element not in furniture]
     _tally(page.elements, runs)
 
-    blocks = []
-    for (_, holder), own in groupby(runs, attrgetter("block_no", "block")):
-        if text := " ".join("".join(run.text for run in own).split()):
-            blocks.append((holder, text))
-            _award(holder, text)
-    if not blocks:
+    if not (blocks := list(_blocks(runs))):
         return ""
+    for holder, text in blocks:
+        _award(holder, text)
     kept = _article(page.elements)
     return " ".join(text for holder, text in blocks if holder in kept)
 
 
+def _blocks(runs: Iterable[Run]) -> Iterator[tuple[Element, str]]:
+    """Each block that has any text, with the element that holds it."""
+    for (_, holder), own in groupby(runs, attrgetter("block_no", "block")):
+        if text := " ".join("".join(run.text for run in own).split()):
+            yield holder, text
+
+
 def _names(element: Element) -> set[str]:
+    """The words that an element is called by. The id of a heading only repeats its text."""
     if not element.attributes:
         return set()
-    labels = " ".join(element.attributes.get(name) or "" for name in ("class", "id", "role"))
+    telling = ("class", "role") if element.tag in HEADINGS else ("class", "id", "role")
+    labels = " ".join(element.attributes.get(name) or "" for name in telling)
     return {word.lower() for word in _NAME.findall(_INCIDENTAL.sub("", labels))}
 
 
@@ -116,8 +134,9 @@ def _is_never_article(element: Element) -> bool:
 def _furniture(page: PageTree) -> set[Element]:
     """Menus, page headers and footers, adverts, forms, comments and code, with all they hold.
 
-    A form or a telling name does not count on an element that wraps the article: one that holds
-    `main`, or the headline together with its `article` or with most of the text.
+    A form or a telling name or heading does not count on an element that wraps the article: one
+    that holds `main`, or the headline together with its `article` or with most of the text. Nor
+    does it count in a code listing, where names only colour the syntax.
     """
     certain = _with_descendants(page, _is_never_article)
     _tally(page.elements, [run for run in page.runs if run.element not in certain])
@@ -129,19 +148,35 @@ def _furniture(page: PageTree) -> set[Element]:
         or (each in titled and (each.tag == "article" or each.chars > page.elements[0].chars / 2))
     )
     in_article = _with_descendants(page, lambda element: element.tag == "article")
+    in_listing = _with_descendants(page, lambda element: element.tag in ("code", "pre"))
+    headed = _opened_by_furniture_heading(page)
 
     def is_suspect(element: Element) -> bool:
+        if element.parent in in_listing or (element in wrappers and element.tag != "header"):
+            return False
         names = _names(element) | {element.tag}
-        is_page_header = "header" in names and element not in in_article
-        is_named = is_page_header or element.tag == "form" or not names.isdisjoint(_FURNITURE_NAMES)
-        return is_named and (element.tag == "header" or element not in wrappers)
+        if "header" in names and element not in in_article and names.isdisjoint(_STORY_NAMES):
+            return True
+        return element.tag == "form" or element in headed or not names.isdisjoint(_FURNITURE_NAMES)
 
     return certain | _with_descendants(page, is_suspect)
 
 
+def _opened_by_furniture_heading(page: PageTree) -> set[Element]:
+    subheadings = HEADINGS - {"h1"}
+    titles = _blocks(run for run in page.runs if run.block.tag in subheadings)
+    telling = {heading for heading, text in titles if _FURNITURE_HEADING.fullmatch(text)}
+    return {
+        element
+        for element, following in pairwise(page.elements[1:])
+        if following in telling and following.parent is element
+    }
+
+
 def _award(holder: Element, text: str) -> None:
-    holder.ends_a_sentence = text.endswith((".", "!", "?"))
-    points = min(len(text) / _SHORT_CHARS, 1) + text.count(",") + min(len(text) / 100, 3)
+    holder.ends_a_sentence = text.endswith(_FULL_STOPS)
+    n_commas = sum(map(text.count, _COMMAS))
+    points = min(len(text) / _SHORT_CHARS, 1) + n_commas + min(len(text) / 100, 3)
     ancestor = holder.parent if holder.tag in PARAGRAPHS else holder
     for share in _ANCESTOR_SHARES:
         ancestor.points += share * points
@@ -164,7 +199,7 @@ def _score(element: Element) -> float:
 
 def _article(elements: list[Element]) -> set[Element]:
     """The best container and its fitting siblings, with all they hold but lists of links."""
-    best = _whole_of(max((element for element in elements if element.points), key=_score))
+    best = _whole_of(max((each for each in elements if each.points), key=_score), elements)
     kept = set()
     for element in elements:
         is_sibling = element.parent is best.parent
@@ -176,13 +211,21 @@ def _article(elements: list[Element]) -> set[Element]:
     return kept
 
 
-def _whole_of(part: Element) -> Element:
-    """The `article` around a container if there is one, else the outermost with the same text."""
+def _whole_of(part: Element, elements: list[Element]) -> Element:
+    """The `article` around a container if there is one, else the outermost with the same text.
+
+    A `section` has the same text if it adds nothing but its headings.
+    """
+    heading_chars = Counter()
+    for element in elements:
+        if element.tag in HEADINGS and element.parent.tag == "section":
+            heading_chars[element.parent] += element.chars
+
     whole = ancestor = part
     while ancestor:
         if ancestor.tag == "article":
             return ancestor
-        if ancestor.chars == part.chars:
+        if ancestor.chars - heading_chars[ancestor] == whole.chars:
             whole = ancestor
             whole.points = max(whole.points, part.points)
         ancestor = ancestor.parent
@@ -197,8 +240,9 @@ def _continues(best: Element, sibling: Element) -> bool:
     if sibling.tag in _PROSE_TAGS:
         is_prose = sibling.chars >= _PARAGRAPH_CHARS or sibling.ends_a_sentence
         return is_prose and _link_density(sibling) < _PROSE_LINK_DENSITY
-    is_alike = sibling.tag == best.tag and _names(sibling) == _names(best) != set()
-    return is_alike or _earned(sibling) >= _SIBLING_SHARE * _score(best)
+    is_alike = sibling.tag == best.tag and _names(sibling) == _names(best)
+    is_part = best.tag == "section" or bool(_names(best))
+    return (is_alike and is_part) or _earned(sibling) >= _SIBLING_SHARE * _score(best)
 
 
 def page_text_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,6 +36,8 @@ def test_sample_pages_give_exactly_their_article(spark, corpus, sample_dir):
         f'<div style="display: none">{NOISE}</div>',
         f"<script>var p = '<p>{NOISE}</p>';</script><style>p {{}}</style><!-- <p>{NOISE} -->",
         f"<div><ul>{LINKS}</ul></div>",
+        f"<div><h3>12 Comments</h3><p>{NOISE}</p></div>",
+        f"<section><h2><span>Related posts:</span></h2><p>{NOISE}</p></section>",
     ],
 )
 def test_furniture_goes_beside_and_inside_the_text(furniture):
@@ -52,6 +54,33 @@ def test_scores_alone_find_the_container_and_its_siblings():
     assert extract(page) == f"Title {ONE} {ONE} {ONE} Short. {TWO}"
 
 
+def test_all_sections_of_a_long_text_are_kept():
+    page = f"""
+        <div><h1>Title</h1><section><h2>First</h2><div>{f"<p>{ONE}" * 30}</div></section>
+        <section><h2>Second</h2><div><p>{TWO}</div></section></div><div>Buy now</div>
+    """
+    assert extract(page) == " ".join(["Title First", *[ONE] * 30, "Second", TWO])
+
+
+@pytest.mark.parametrize(
+    ("markup", "text"),
+    [
+        ('<pre><code>x = 1 <span class="token comment"># one</span></code></pre>', "x = 1 # one"),
+        ('<h2 id="related-work">Related work</h2>', "Related work"),
+        ('<header class="entry-header"><h1>Title</h1></header>', "Title"),
+        ("<div><h2>Comments in code</h2><p>Use few.</p></div>", "Comments in code Use few."),
+    ],
+)
+def test_parts_of_the_article_that_sound_like_furniture_stay(markup, text):
+    assert extract(f"<div>{markup}<p>{ONE}</p></div>") == f"{text} {ONE}"
+
+
+def test_commas_and_full_stops_of_other_scripts_count():
+    clauses = "一，二，三，四，五，六。"
+    page = f"<div><div><p>{clauses}</div><p>七。</div><div><div><p>{'八' * 20}</div></div>"
+    assert extract(page) == f"{clauses} 七。"
+
+
 def test_a_short_sibling_must_be_a_sentence():
     page = f"<div><p>By nobody<div>{f'<p>{ONE}' * 3}</div><p>The end.</div>"
     assert extract(page) == f"{ONE} {ONE} {ONE} The end."
