@@ -15,6 +15,7 @@ _MAGIC, _GZIP_MAGIC, _BLANK_LINE = b"WARC/", b"\x1f\x8b\x08", b"\r\n\r\n"
 _GZIP_WINDOW = 31
 _CHUNK_BYTES, _BUFFER_BYTES, _MAX_HEADER_BYTES = 1 << 12, 1 << 20, 1 << 22
 _VERSION = re.compile(rb"WARC/[0-9]\.[0-9]+\r\n")
+_LINE_WITHOUT_FIELD = re.compile(rb"\r\n[^:\s][^:\r\n]*+\r\n")
 _LENGTH = re.compile(rb"\r\nContent-Length:[ \t]*([0-9]{1,18})[ \t]*\r\n", re.IGNORECASE)
 _HOLDS_HTTP = re.compile(rb"\r\nContent-Type:[ \t]*application/http", re.IGNORECASE)
 
@@ -23,9 +24,13 @@ class DamagedArchiveError(ValueError):
     """No whole record stands where one must begin."""
 
 
+def arrow_uri(uri: str) -> str:
+    """A URI of Spark's as Arrow spells it: non-ASCII characters encoded, and one scheme for S3."""
+    return quote(re.sub("^s3[an]:", "s3:", uri), safe=punctuation)
+
+
 def _locate(uri: str) -> tuple[FileSystem, str]:
-    """Spark leaves non-ASCII characters in a URI as they are, whereas Arrow wants them encoded."""
-    return FileSystem.from_uri(quote(uri, safe=punctuation))
+    return FileSystem.from_uri(arrow_uri(uri))
 
 
 def write_archive(uri: str, attempt: int, records: Iterable[bytes]) -> None:
@@ -120,7 +125,9 @@ def _header(file: BinaryIO) -> tuple[bytes, int]:
     if not _VERSION.match(read):
         raise DamagedArchiveError("no record")
     while (stop := read.find(_BLANK_LINE)) < 0:
-        if len(read) > _MAX_HEADER_BYTES or not (more := file.read(len(read))):
+        # Giving up early keeps a payload full of false starts from being read once for each.
+        is_runaway = len(read) > _MAX_HEADER_BYTES or _LINE_WITHOUT_FIELD.search(read)
+        if is_runaway or not (more := file.read(len(read))):
             raise DamagedArchiveError("the header does not end")
         read += more
     header = read[: stop + len(_BLANK_LINE)]
