@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.llm.corpus import or_empty, read_corpus
-from cartlake.llm.spans import located_matches, only_if, span_summary
+from cartlake.llm.spans import bind, located_matches, only_if, span_summary
 from cartlake.operators.joins import lookup
 from cartlake.sources import files
 from cartlake.sources.scratch import scratch_folder, scratch_table
@@ -39,15 +39,18 @@ class Rule:
     def findings(self, text: Column) -> Column:
         """The spans of this rule in a text, each with its `rule_version`."""
 
-        def is_long_enough(span: Column) -> Column:
-            value = F.regexp_extract(span["match"], self.pattern, self.group)
-            return F.length(value) >= self.min_length
+        def long_enough(spans: Column) -> Column:
+            values = F.regexp_extract_all(text, F.lit(self.pattern), self.group)
+            passing = F.zip_with(
+                spans, values, lambda span, value: F.when(F.length(value) >= self.min_length, span)
+            )
+            return only_if(F.size(spans) > 0, F.filter(passing, lambda span: span.isNotNull()))
 
         def finding(span: Column) -> Column:
             version = F.lit(self.version).alias("rule_version")
             return F.struct(version, span["start"].alias("start"), span["end"].alias("end"))
 
-        spans = F.filter(located_matches(text, self.pattern), is_long_enough)
+        spans = bind(located_matches(text, self.pattern), long_enough)
         return only_if(text.contains(self.clue), F.transform(spans, finding))
 
 
@@ -63,7 +66,7 @@ RULES = (
     Rule("hex", "[0-9a-f]{24,}+"),
     Rule(
         "private_key",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]++-----END [A-Z ]{11,31}-----",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[^-]++|-(?!----))++-----END [A-Z ]{11,31}-----",
         clue="-----BEGIN ",
     ),
     Rule("web_token", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{16,}+", clue=".eyJ"),

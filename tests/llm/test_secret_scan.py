@@ -83,6 +83,19 @@ def test_only_unseen_pairs_are_scanned_and_findings_reach_every_place(table, led
     assert n_pairs(ledger) == 9
 
 
+def test_a_rule_may_look_beyond_its_match(table, ledger):
+    rule = Rule("header", r"(?<=X-Key: )v[0-9]\.([a-z]+)(?=;)", group=1, min_length=4)
+    found = scan_versions(table([(1, "X-Key: v1.abc; X-Key: v2.abcd;")]), ledger, rules=[rule])
+    assert_rows(found, [(1, [("header", 22, 29)])])
+
+
+def test_private_keys_are_found_with_headers_and_inside_json(table, ledger):
+    bodies = ["\nProc-Type: 4,ENCRYPTED\n\nbm90IGEga2V5\n", r"\nbm90IGEga2V5\n"]
+    texts = [f"-----BEGIN PRIVATE KEY-----{body}-----END PRIVATE KEY-----" for body in bodies]
+    expected = [(i, [("private_key", 0, len(text))]) for i, text in enumerate(texts)]
+    assert_rows(scan_versions(table(list(enumerate(texts))), ledger), expected)
+
+
 def test_an_unfinished_scan_is_ignored(table, ledger):
     (unfinished := Path(ledger.path, "scan-0")).mkdir(parents=True)
     (unfinished / "part-0.parquet").write_text("cut short on purpose")
