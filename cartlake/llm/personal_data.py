@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.llm.corpus import or_empty, read_corpus
-from cartlake.llm.spans import bind, located_matches, only_if, span_summary
+from cartlake.llm.spans import bind, located_matches, masked, only_if, span_summary
 
 CORE_KINDS = ("email", "ip", "card", "phone")
 
@@ -183,6 +183,13 @@ def _scored_spans(text: Column, detector: Detector) -> Column:
     return F.transform(F.filter(proposed, lambda span: detector.confirms(span["match"])), scored)
 
 
+def mask_personal_data(
+    text: Column | str, detectors: Sequence[Detector] = DETECTORS, min_score: float = 0.5
+) -> Column:
+    """The text with a mark such as `[EMAIL]` for each of its spans. Null stays null."""
+    return masked(text, personal_data_spans(text, detectors, min_score))
+
+
 def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the counts and a digest of its e-mail, IP, card and phone spans, and all spans.
 

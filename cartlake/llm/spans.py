@@ -1,5 +1,7 @@
-"""Where a regular expression matches, found with SQL functions alone."""
+"""Where a regular expression matches, found and masked with SQL functions alone."""
 
+import operator
+from codecs import BOM_UTF32_BE
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
@@ -31,7 +33,7 @@ def located_matches(text: Column, pattern: str, context_chars: int = 0) -> Colum
             )
 
         strides = F.transform(matches, lambda match, i: F.length(gaps[i]) + F.length(match))
-        return F.transform(bind(strides, _running_totals), describe)
+        return F.transform(_running(strides, operator.add), describe)
 
     def locate_any(matches: Column) -> Column:
         located = bind(F.split(text, pattern), lambda gaps: locate(matches, gaps))
@@ -40,15 +42,55 @@ def located_matches(text: Column, pattern: str, context_chars: int = 0) -> Colum
     return bind(F.regexp_extract_all(text, F.lit(pattern), 0), locate_any)
 
 
-def _running_totals(numbers: Column) -> Column:
-    """Prefix sums of a non-empty array by doubling; appending to an array would be quadratic."""
+def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Running sums or maxima of a non-empty array by doubling; appending would be quadratic."""
 
-    def add_earlier(sums: Column, step: Column) -> Column:
+    def with_earlier(so_far: Column, step: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), step)
-        return F.transform(sums, lambda own, i: own + F.coalesce(F.get(sums, i - reach), F.lit(0)))
+        return F.transform(so_far, lambda own, i: combine(own, _at(so_far, i - reach)))
 
-    steps = F.sequence(F.lit(0), F.ceil(F.log2(F.size(numbers))).cast("int"))
-    return F.aggregate(steps, numbers, add_earlier)
+    def scan(values: Column) -> Column:
+        steps = F.sequence(F.lit(0), F.ceil(F.log2(F.size(values))).cast("int"))
+        return F.aggregate(steps, values, with_earlier)
+
+    return bind(numbers, scan)
+
+
+def _at(numbers: Column, i: Column) -> Column:
+    return F.coalesce(F.get(numbers, i), F.lit(0))
+
+
+def masked(text: Column | str, spans: Column | str) -> Column:
+    """The text with `[KIND]` in place of each span (`kind`, `start`, `end`), in any order.
+
+    Spans that overlap become one mark, named after the first, or the longest of those that start
+    together. A text without spans, null included, stays as it is.
+    """
+
+    def rewrite(units: Column, ordered: Column, ends: Column) -> Column:
+        # Code points are of one width in UTF-32, so a gap is cut out without counting up to it.
+        def gap_and_mark(span: Column, i: Column) -> Column:
+            length = span["start"] - _at(ends, i - 1)
+            gap = F.substring(units, 4 * _at(ends, i - 1) + 1, 4 * length)
+            kept = F.decode(F.concat(F.lit(BOM_UTF32_BE), gap), "UTF-32")
+            mark = F.format_string("[%s]", F.upper(span["kind"]))
+            return F.when(length >= 0, F.concat(kept, mark))
+
+        rest = F.substr(text, F.element_at(ends, -1) + 1)
+        return F.concat(F.array_join(F.transform(ordered, gap_and_mark), ""), rest)
+
+    def mask(ordered: Column) -> Column:
+        def with_ends(units: Column) -> Column:
+            furthest = _running(ordered["end"], F.greatest)
+            return bind(furthest, lambda ends: rewrite(units, ordered, ends))
+
+        return F.when(F.size(ordered) > 0, bind(F.encode(text, "UTF-32"), with_ends))
+
+    def sortable(span: Column) -> Column:
+        start, end, kind = (span[name].alias(name) for name in ("start", "end", "kind"))
+        return F.struct(start, (-span["end"]).alias("longest_first"), end, kind)
+
+    return F.coalesce(bind(F.sort_array(F.transform(spans, sortable)), mask), text)
 
 
 def only_if(condition: Column, spans: Column) -> Column:

@@ -2,7 +2,7 @@
 
 import re
 
-from cartlake.llm.personal_data import personal_data_report, personal_data_spans
+from cartlake.llm.personal_data import mask_personal_data, personal_data_report, personal_data_spans
 from tests.llm.support import ODD_DOCUMENTS, jumbles, listing, sha256, stored
 from tests.support import assert_rows, executed_plan
 
@@ -89,5 +89,21 @@ def test_very_long_runs_and_many_matches_stay_cheap(spark, corpus):
     assert_rows(report.select("doc_id", "spans"), expected)
 
 
+def test_masking_replaces_the_spans_and_nothing_else(table):
+    cases = {
+        None: None,
+        "": "",
+        "nothing here": "nothing here",
+        "\ufeff😀 10.0.0.1\ufeff é a@b.example!": "\ufeff😀 [IP]\ufeff é [EMAIL]!",
+        "10.0.0.1x10.0.0.2x@b.example.": "[EMAIL].",
+        "+1 202 555 0143@b.example end": "[PHONE] end",
+        "10.0.0.1+1 202 555 0143": "[IP][PHONE]",
+        "é a@b.c " * 50_000: "é [EMAIL] " * 50_000,
+    }
+    rewritten = table(list(enumerate(cases))).select("doc_id", mask_personal_data("text"))
+    assert_rows(rewritten, enumerate(cases.values()))
+    assert not re.search("Python|Arrow|Exchange", executed_plan(rewritten))
+
+
 def test_empty_table(spark, corpus):
     assert_rows(personal_data_report(spark, corpus()), [])
