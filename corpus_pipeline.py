@@ -5,10 +5,12 @@ on all that the stage before it kept. All but the last return the columns that t
 operators that they call say what becomes of nulls, empty texts, ties and repeated rows.
 """
 
+import sys
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlake.llm.cli import job_parser, run_job
 from cartlake.llm.corpus import read_corpus
 from cartlake.llm.decontamination import drop_contaminated
 from cartlake.llm.exact_dedup import drop_exact_copies
@@ -59,3 +61,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     steps = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
     return scratch_chain(read_corpus(spark, sf_dir), steps)
+
+
+if __name__ == "__main__":
+    args = job_parser("Write the training mix of a corpus.").parse_args()
+    sys.exit(run_job(run, args.tables, args.out))
