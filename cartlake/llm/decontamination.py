@@ -14,13 +14,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from cartlake.llm.corpus import document_key, packed, read_corpus
 from cartlake.llm.words import per_text, plain_words
-from cartlake.operators.joins import lookup
+from cartlake.operators.joins import lookup, salted_join
 from cartlake.sources.scratch import scratch_table
 
 WINDOW_WORDS = 10
@@ -29,6 +29,8 @@ _SHINGLE_WORDS = 3
 _MULTIPLIER = 0x2545F4914F6CDD1D
 # The filter has a few 64-bit cells per shingle, but never more than 32 MiB of them.
 _CELLS_PER_SHINGLE, _MAX_CELLS = 4, 1 << 22
+# A shingle that pairs so many places with windows is spread over several tasks.
+_HOT_PAIRS = 1_000_000
 
 _WINDOWS = "array<struct<wording: binary, length: int, shingles: array<long>>>"
 _PROBES = """
@@ -98,14 +100,22 @@ def find_passages(
     and an item without an id still marks passages.
     """
     windows, probed, matches = _join(docs, benchmark, window_words)
-    matches = scratch_table(matches)
+
+    # Many items and many documents may share a passage. So that these never meet in pairs, a window
+    # stands for its items by a digest, and each distinct set of digests is spelt out only once.
+    owned = windows.groupBy("wording").agg(_sorted_set("item_id").alias("item_ids"))
+    owned = owned.withColumn("owners", _digest("item_ids"))
     passage = F.struct("start", F.expr("start + length").alias("end"))
-    passages = matches.groupBy("key").agg(F.sort_array(F.collect_set(passage)).alias("passages"))
+    hits = scratch_table(
+        lookup(matches, owned.select("wording", "owners"), "wording", "inner")
+        .groupBy("key")
+        .agg(_sorted_set(passage).alias("passages"), _sorted_set("owners").alias("all_owners"))
+        .withColumn("overlap", _digest("all_owners"))
+    )
 
-    owners = windows.select("wording", "item_id").distinct()
-    items = lookup(matches.select("key", "wording").distinct(), owners, "wording", "inner")
-    item_ids = items.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    return lookup(probed, passages.join(item_ids, "key"), "key").select(
+    hit = lookup(lookup(probed, hits, "key", "inner"), _items_of_overlaps(hits, owned), "overlap")
+    clean = lookup(probed, hits, "key", "left_anti")
+    return hit.unionByName(clean, allowMissingColumns=True).select(
         "key.doc_id",
         "n_words",
         F.coalesce("passages", F.array()).alias("passages"),
@@ -113,6 +123,22 @@ def find_passages(
     )
 
 
+def _sorted_set(values: Column | str) -> Column:
+    return F.sort_array(F.collect_set(values))
+
+
+def _digest(values: str) -> Column:
+    return F.sha2(F.to_json(values), 256)
+
+
+def _items_of_overlaps(hits: DataFrame, owned: DataFrame) -> DataFrame:
+    """The `item_ids` behind each distinct `overlap` that documents have with the benchmark."""
+    parts = hits.select("overlap", F.explode("all_owners").alias("owners")).distinct()
+    listed = lookup(parts, owned.select("owners", "item_ids").distinct(), "owners", "inner")
+    items = listed.select("overlap", F.explode("item_ids").alias("item_id"))
+    return items.groupBy("overlap").agg(_sorted_set("item_id").alias("item_ids"))
+
+
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS
 ) -> DataFrame:
@@ -134,7 +160,7 @@ def _join(docs: DataFrame, benchmark: DataFrame, window_words: int) -> tuple[Dat
     probed = scratch_table(found.select("key", "found.*"))
 
     probes = probed.select("key", "n_words", F.inline("probes"))
-    return windows, probed, _verified(lookup(probes, prefixes, "shingle", "inner"), reach)
+    return windows, probed, _verified(salted_join(probes, prefixes, "shingle", _HOT_PAIRS), reach)
 
 
 def _verified(candidates: DataFrame, reach: int) -> DataFrame:

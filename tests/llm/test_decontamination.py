@@ -51,6 +51,25 @@ def test_report_equals_brute_force_on_a_tiny_vocabulary(spark, corpus):
         assert_rows(report, brute_force(documents, items))
 
 
+def test_a_preamble_of_many_items_in_many_documents_is_expanded_once(spark, corpus):
+    preamble, n = prose(5, 72), 3_000
+    items = [(i, f"{preamble} question{i}") for i in range(n)]
+    documents = [(i, f"page{i} {preamble}") for i in range(n)]
+    listed = sha256(",".join(sorted(map(str, range(n)))))
+    with settings(spark, LIKE_A_CLUSTER):
+        report = contamination_report(spark, corpus(documents=documents, benchmark=items))
+        assert_rows(report, [(i, 73, 72, n, listed, True) for i in range(n)])
+
+
+def test_splitting_the_shingles_that_are_hot_on_both_sides_changes_nothing(
+    spark, corpus, monkeypatch
+):
+    monkeypatch.setattr(decontamination, "_HOT_PAIRS", 500)
+    items, documents = jumbles(6, ["a ", "b "], 20), jumbles(7, ["a ", "b "], 100) * 2
+    report = contamination_report(spark, corpus(documents=documents, benchmark=items))
+    assert_rows(report, brute_force(documents, items))
+
+
 def test_a_full_filter_changes_nothing(table, monkeypatch):
     monkeypatch.setattr(decontamination, "_MAX_CELLS", 1)
     docs = table([(1, f"so: {ITEM.upper()}!"), (2, ITEM.replace("five", "5")), (3, ITEM[:-11])])
