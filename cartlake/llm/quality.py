@@ -34,6 +34,7 @@ STATISTICS = ("words", "word_length", "stutter", "repetition", *_CHARACTERS)
 # Shares are taken as if this much plain text came first, so a few words prove nothing either way.
 _PRIOR_WORDS, _PRIOR_BYTES = 8, 48
 _LEAST_VARIANCE = 1e-6
+_MAX_BROADCAST_IDS = 2_000_000
 
 
 def text_statistics(text: Column | str) -> Column:
@@ -154,10 +155,17 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame, threshold: float = THRE
 
     Each row is judged by its text alone, where it is read; repeated rows stay or go together.
     """
-    model = fit_quality(measure(docs), labels)
+    model = fit_quality(measure(_worth_measuring(docs, labels)), labels)
     return docs.where(model.score(text_statistics("text")) >= threshold)
 
 
+def _worth_measuring(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The labelled rows if their ids fit a broadcast; else all, as that beats shuffling texts."""
+    ids = labels.select("doc_id")
+    is_small = ids.count() <= _MAX_BROADCAST_IDS
+    return docs.join(F.broadcast(ids), "doc_id", "left_semi") if is_small else docs
+
+
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per row, its quality `score`, the `predicted` label, and whether it was `held_out`.
 

@@ -5,6 +5,7 @@ import zlib
 import numpy as np
 import pytest
 
+from cartlake.llm import quality
 from cartlake.llm.quality import drop_low_quality, fit_quality, measure, quality_report
 from tests.llm.support import ODD_DOCUMENTS, prose, stored, with_clashing_columns
 from tests.support import assert_rows
@@ -63,7 +64,9 @@ def test_held_out_labels_play_no_part_and_odd_rows_get_a_score(spark, corpus):
     assert_rows(quality_report(spark, corpus(documents=rows, labels=flipped)), report)
 
 
-def test_junk_goes_and_prose_stays_with_all_its_columns(table):
+@pytest.mark.parametrize("broadcast_ids", [0, 1_000])
+def test_junk_goes_and_prose_stays_with_all_its_columns(table, monkeypatch, broadcast_ids):
+    monkeypatch.setattr(quality, "_MAX_BROADCAST_IDS", broadcast_ids)
     docs = with_clashing_columns(table(DOCS))
     kept = drop_low_quality(docs, table(LABELS, "labels"))
     assert kept.dtypes == docs.dtypes
