@@ -1,55 +1,43 @@
 """The main text of web pages, by scoring the tree of each page.
 
 Page furniture is set aside first. Every block of text then passes points for its length and commas
-to its ancestors, which lose the share of their text that is links. The best container is kept,
-with those of its siblings that read like part of the same article.
+to its ancestors, which lose the share of their text that is links. Blocks count for less before the
+headline and outside the element that it heads. The best container is kept, with those of its
+siblings that read like part of the same article.
 """
 
-import re
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, pairwise
-from operator import attrgetter
+from itertools import islice, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.llm.corpus import read_corpus
-from cartlake.llm.html_tree import HEADINGS, PARAGRAPHS, Element, PageTree, Run
+from cartlake.llm.html_furniture import STORY_NAMES, is_declared_story, without_furniture
+from cartlake.llm.html_tree import (
+    HEADINGS,
+    PARAGRAPHS,
+    WHOLE_PAGE,
+    Block,
+    Element,
+    PageTree,
+    blocks_of,
+    with_ancestors,
+)
 from cartlake.llm.words import per_text
 
-_FURNITURE_TAGS = frozenset(
-    """aside audio button canvas dialog footer head iframe label menu nav noscript object script
-    select style svg template textarea title video""".split()
-)
-# Words in an element's class, id or role that mark it as furniture, or as the article.
-_FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer
-    foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup
-    promo rail related replies reply responses share sharing sidebar signup social sponsor sponsored
-    subscribe toolbar topbar widget""".split()
-)
-_STORY_NAMES = frozenset("article entry post story".split())
-_ARTICLE_NAMES = _STORY_NAMES | {"content", "main"}
-# Headings that mark the element which they open as furniture.
-_FURNITURE_HEADING = re.compile(
-    r"""[\W0-9]*+
-    (?: (?:reader\s|user\s)?comments? | replies | leave\sa\s(?:comment|reply)
-      | related\s(?:articles|posts|stories) | advertisement | sponsored(?:\scontent|\slinks)? )
-    [\W0-9]*+""",
-    re.IGNORECASE | re.VERBOSE,
-)
-# Classes that say what an element comes with or is about, and not what it is.
-_INCIDENTAL = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
-_PROSE_TAGS = PARAGRAPHS | {"blockquote", "dl", "ol", "ul"}
 _ARTICLE_TAGS = frozenset(("article", "main"))
-_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_PROSE_TAGS = PARAGRAPHS | {"blockquote", "dl", "ol", "ul"}
+_LIST_TAGS = frozenset(("div", "ol", "section", "table", "ul"))
+_STRUCTURE_TAGS = HEADINGS | {"li", "pre", "table"}
+# Words in an element's class, id or role that mark it as the article, or as only its opening.
+_ARTICLE_NAMES = STORY_NAMES | {"content", "main"}
+_OPENING_NAMES = frozenset("head header headline hero intro lead title".split())
 # In Latin, Arabic and East Asian scripts.
 _COMMAS, _FULL_STOPS = ",،，、", tuple(".!?؟。！？")
 
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
+_BEFORE_HEADLINE, _OUTSIDE_STORY = 0.1, 0.25
 _ARTICLE_BONUS = 25
 _SHORT_CHARS, _PARAGRAPH_CHARS = 25, 80
 _SIBLING_SHARE = 0.2
@@ -67,182 +55,183 @@ def main_text(html: Column | str) -> Column:
 def extract(html: str) -> str:
     """What `main_text` returns for one page."""
     page = PageTree(html)
-    furniture = _furniture(page)
-    runs = [run for run in page.runs if run.element not in furniture]
-    _tally(page.elements, runs)
-
-    if not (blocks := list(_blocks(runs))):
+    runs = list(without_furniture(page))
+    if not (blocks := list(blocks_of(runs))):
         return ""
-    for holder, text in blocks:
-        _award(holder, text)
-    kept = _article(page.elements)
-    return " ".join(text for holder, text in blocks if holder in kept)
+    page.tally(runs, filter(_is_prose, blocks))
 
-
-def _blocks(runs: Iterable[Run]) -> Iterator[tuple[Element, str]]:
-    """Each block that has any text, with the element that holds it."""
-    for (_, holder), own in groupby(runs, attrgetter("block_no", "block")):
-        if text := " ".join("".join(run.text for run in own).split()):
-            yield holder, text
-
-
-def _names(element: Element) -> set[str]:
-    """The words that an element is called by. The id of a heading only repeats its text."""
-    if not element.attributes:
-        return set()
-    telling = ("class", "role") if element.tag in HEADINGS else ("class", "id", "role")
-    labels = " ".join(element.attributes.get(name) or "" for name in telling)
-    return {word.lower() for word in _NAME.findall(_INCIDENTAL.sub("", labels))}
+    headline = _headline(page.title, blocks)
+    _pass_points(page, blocks, headline)
+    kept = _article(page.elements, titled=with_ancestors([headline]))
+    return " ".join(text for holder, text in blocks if holder in kept)
 
 
-def _tally(elements: list[Element], runs: list[Run]) -> None:
-    """Count the characters of `runs`, and those in links, below every element."""
-    for element in elements:
-        element.chars = element.link_chars = 0
-    for run in runs:
-        length = len(run.text.strip())
-        run.element.chars += length
-        run.element.link_chars += length * run.is_link
-    for element in reversed(elements[1:]):
-        element.parent.chars += element.chars
-        element.parent.link_chars += element.link_chars
-
-
-def _with_ancestors(elements: Iterable[Element]) -> set[Element]:
-    found = set()
-    for element in elements:
-        while element and element not in found:
-            found.add(element)
-            element = element.parent
-    return found
+def _is_prose(block: Block) -> bool:
+    is_sentence = len(block.text) >= _PARAGRAPH_CHARS or block.text.endswith(_FULL_STOPS)
+    return is_sentence and block.holder.tag not in HEADINGS
 
 
-def _with_descendants(page: PageTree, is_root: Callable[[Element], bool]) -> set[Element]:
-    found = set()
-    for element in page.elements:
-        if element.parent in found or is_root(element):
-            found.add(element)
-    return found
+def _headline(title: str, blocks: list[Block]) -> Element | None:
+    """The longest main heading that the page's title repeats, or else the only `h1`."""
+    tops = [block for block in blocks if block.holder.tag == "h1"]
+    long = [each for each in blocks if each.holder.tag == "h2" and len(each.text) > len(title) / 2]
+    if repeated := [block for block in tops + long if block.text in title]:
+        return max(repeated, key=lambda block: len(block.text)).holder
+    return tops[0].holder if len({block.holder for block in tops}) == 1 else None
 
 
-def _is_never_article(element: Element) -> bool:
-    attributes = element.attributes
-    is_hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or "")
-    return element.tag in _FURNITURE_TAGS or bool(is_hidden)
+def _story(headline: Element) -> Element | None:
+    """The innermost element in which the headline has a body of text, short of the whole page."""
+    for element in headline.lineage():
+        if element.tag in WHOLE_PAGE:
+            break
+        is_opening = not _OPENING_NAMES.isdisjoint(element.names | {element.tag})
+        if element.prose_blocks >= (1 if is_declared_story(element) else 2) and not is_opening:
+            return element
+    return None
 
 
-def _furniture(page: PageTree) -> set[Element]:
-    """Menus, page headers and footers, adverts, forms, comments and code, with all they hold.
+def _pass_points(page: PageTree, blocks: list[Block], headline: Element | None) -> None:
+    """Add each block's points to its container, and shares of them to the elements above that.
 
-    A form or a telling name or heading does not count on an element that wraps the article: one
-    that holds `main`, or the headline together with its `article` or with most of the text. Nor
-    does it count in a code listing, where names only colour the syntax.
+    Shares stop short of the story's ancestors, which would else win by adding up their columns.
     """
-    certain = _with_descendants(page, _is_never_article)
-    _tally(page.elements, [run for run in page.runs if run.element not in certain])
-    titled = _with_ancestors(each for each in page.elements if each.tag == "h1")
-    wrappers = _with_ancestors(
-        each
-        for each in page.elements
-        if each.tag in ("html", "body", "main")
-        or (each in titled and (each.tag == "article" or each.chars > page.elements[0].chars / 2))
-    )
-    in_article = _with_descendants(page, lambda element: element.tag == "article")
-    in_listing = _with_descendants(page, lambda element: element.tag in ("code", "pre"))
-    headed = _opened_by_furniture_heading(page)
-
-    def is_suspect(element: Element) -> bool:
-        if element.parent in in_listing or (element in wrappers and element.tag != "header"):
-            return False
-        names = _names(element) | {element.tag}
-        if "header" in names and element not in in_article and names.isdisjoint(_STORY_NAMES):
-            return True
-        return element.tag == "form" or element in headed or not names.isdisjoint(_FURNITURE_NAMES)
-
-    return certain | _with_descendants(page, is_suspect)
-
-
-def _opened_by_furniture_heading(page: PageTree) -> set[Element]:
-    subheadings = HEADINGS - {"h1"}
-    titles = _blocks(run for run in page.runs if run.block.tag in subheadings)
-    telling = {heading for heading, text in titles if _FURNITURE_HEADING.fullmatch(text)}
-    return {
-        element
-        for element, following in pairwise(page.elements[1:])
-        if following in telling and following.parent is element
-    }
-
-
-def _award(holder: Element, text: str) -> None:
-    holder.ends_a_sentence = text.endswith(_FULL_STOPS)
-    n_commas = sum(map(text.count, _COMMAS))
-    points = min(len(text) / _SHORT_CHARS, 1) + n_commas + min(len(text) / 100, 3)
-    ancestor = holder.parent if holder.tag in PARAGRAPHS else holder
-    for share in _ANCESTOR_SHARES:
-        ancestor.points += share * points
-        if not (ancestor := ancestor.parent):
-            break
-
-
-def _link_density(element: Element) -> float:
-    return element.link_chars / max(element.chars, 1)
+    story = headline and _story(headline)
+    start = next((i for i, block in enumerate(blocks) if block.holder is headline), 0)
+    weights = _weights_around(story, page, blocks) if story else {}
+    above = with_ancestors([story and story.parent])
+
+    for i, (holder, text) in enumerate(blocks):
+        container = holder.parent if holder.tag in PARAGRAPHS else holder
+        n_commas = sum(map(text.count, _COMMAS))
+        points = min(len(text) / _SHORT_CHARS, 1) + n_commas + min(len(text) / 100, 3)
+        weight = min(weights.get(container, 1), _BEFORE_HEADLINE if i < start else 1)
+        for share, element in zip(_ANCESTOR_SHARES, container.lineage(), strict=False):
+            if element is container or element not in above:
+                element.points += share * weight * points
+
+
+def _weights_around(story: Element, page: PageTree, blocks: list[Block]) -> dict[Element, float]:
+    """What the text of each container outside the story counts for.
+
+    That is nothing beside a declared story or in a signed post. A sibling that is marked up like
+    the story counts in full, as it may go on after an advert, but the next table cell is a column.
+    """
+    inside = page.within(lambda element: element is story)
+    outside = [element for element in page.elements if element not in inside]
+    if is_declared_story(story):
+        return dict.fromkeys(outside, 0)
+    posts = _signed_posts(blocks) - with_ancestors([story]) - inside
+    sequel = story.series if story.tag != "td" else None
+    weights = {element: _OUTSIDE_STORY for element in outside if element.series != sequel}
+    return weights | dict.fromkeys(page.within(posts.__contains__), 0)
+
+
+def _signed_posts(blocks: list[Block]) -> set[Element]:
+    """Like siblings that each have prose and a short line, such as a name, but no section title."""
+    signed, sections = set(), set()
+    for block in blocks:
+        nearby = islice(block.holder.lineage(), len(_ANCESTOR_SHARES))
+        if not _is_prose(block) and (post := next((e for e in nearby if e.prose_blocks), None)):
+            (sections if block.holder.tag in ("h1", "h2", "h3") else signed).add(post)
+    lengths = Counter(post.series for post in signed - sections)
+    return {post for post in signed - sections if lengths[post.series] > 1 and post.tag != "p"}
 
 
 def _earned(element: Element) -> float:
-    return element.points * (1 - _link_density(element))
+    return element.points * (1 - element.link_density)
 
 
 def _score(element: Element) -> float:
-    is_marked = element.tag in _ARTICLE_TAGS or not _names(element).isdisjoint(_ARTICLE_NAMES)
-    return (element.points + _ARTICLE_BONUS * is_marked) * (1 - _link_density(element))
+    is_marked = element.tag in _ARTICLE_TAGS or not element.names.isdisjoint(_ARTICLE_NAMES)
+    return (element.points + _ARTICLE_BONUS * is_marked) * (1 - element.link_density)
+
 
+def _article(elements: list[Element], titled: set[Element]) -> set[Element]:
+    """The best container and its fitting siblings, with all they hold but lists of links.
+
+    `titled` are the elements that hold the headline.
+    """
+    core = max((each for each in elements if each.points), key=_score)
+    best = _whole_of(core, elements, titled)
+    chosen = _with_siblings(best, elements, titled) | _opening(best, elements, titled)
 
-def _article(elements: list[Element]) -> set[Element]:
-    """The best container and its fitting siblings, with all they hold but lists of links."""
-    best = _whole_of(max((each for each in elements if each.points), key=_score), elements)
-    kept = set()
+    kept, captions = set(), _page_captions(core, elements)
     for element in elements:
-        is_sibling = element.parent is best.parent
-        is_chosen = element is best or (is_sibling and _continues(best, element))
-        is_list = element.tag in ("div", "ol", "section", "table", "ul")
-        is_menu = is_list and _link_density(element) > _MENU_LINK_DENSITY
-        if (is_chosen or element.parent in kept) and not is_menu:
+        is_menu = element.tag in _LIST_TAGS and element.link_density > _MENU_LINK_DENSITY
+        is_wanted = element in titled or not (is_menu or element in captions)
+        if is_wanted and (element in chosen or element.parent in kept):
             kept.add(element)
     return kept
 
 
-def _whole_of(part: Element, elements: list[Element]) -> Element:
+def _with_siblings(best: Element, elements: list[Element], titled: set[Element]) -> set[Element]:
+    """The container and those that continue it. Nothing does so before its own headline."""
+    siblings = [each for each in elements if each.parent is best.parent]
+    if best in titled:
+        siblings = [] if is_declared_story(best) else siblings[siblings.index(best) :]
+    fitting = {best, *(each for each in siblings if _continues(best, each))}
+    sections = {each.series for each in fitting if each.tag == "section"}
+    return fitting | {each for each in siblings if each.series in sections and each.points}
+
+
+def _opening(best: Element, elements: list[Element], titled: set[Element]) -> set[Element]:
+    """The branch with the headline if that is elsewhere: in a common wrapper, or right before."""
+    if best in titled or not titled:
+        return set()
+    line = with_ancestors([best])
+    fork = next(each for each in best.lineage() if each in titled)
+    branches = [each for each in elements if each.parent is fork]
+    if fork.tag in WHOLE_PAGE:
+        branches = [branch for branch, following in pairwise(branches) if following in line]
+    return titled.intersection(branches)
+
+
+def _page_captions(core: Element, elements: list[Element]) -> set[Element]:
+    """Where paragraphs stand directly in the page's body, the boxes beside them without prose."""
+    children = [each for each in elements if each.parent is core and core.tag in WHOLE_PAGE]
+    if not any(each.tag == "p" and each.prose_blocks for each in children):
+        return set()
+    structured = with_ancestors(each for each in elements if each.tag in _STRUCTURE_TAGS)
+    return {each for each in children if each.tag == "div" and not each.prose_blocks} - structured
+
+
+def _whole_of(part: Element, elements: list[Element], titled: set[Element]) -> Element:
     """The `article` around a container if there is one, else the outermost with the same text.
 
-    A `section` has the same text if it adds nothing but its headings.
+    A `section` has the same text if it adds nothing but its headings. A lone block of prose beside
+    the headline is only a paragraph, whatever its tag.
     """
+    if articles := [each for each in part.lineage() if each.tag == "article"]:
+        return next((each for each in articles if each in titled), articles[0])
+
     heading_chars = Counter()
     for element in elements:
         if element.tag in HEADINGS and element.parent.tag == "section":
             heading_chars[element.parent] += element.chars
 
-    whole = ancestor = part
-    while ancestor:
-        if ancestor.tag == "article":
-            return ancestor
+    whole = part
+    has_paragraphs = any(each.parent is part and each.tag in PARAGRAPHS for each in elements)
+    is_lone = part.prose_blocks == 1 and not has_paragraphs and part not in titled
+    if is_lone and part.parent in titled and part.parent.tag not in WHOLE_PAGE:
+        whole = part.parent
+    for ancestor in part.lineage():
         if ancestor.chars - heading_chars[ancestor] == whole.chars:
             whole = ancestor
-            whole.points = max(whole.points, part.points)
-        ancestor = ancestor.parent
+    whole.points = max(whole.points, part.points)
     return whole
 
 
 def _continues(best: Element, sibling: Element) -> bool:
     if sibling.tag in HEADINGS:
-        return _link_density(sibling) < _PROSE_LINK_DENSITY
+        return sibling.link_density < _PROSE_LINK_DENSITY
     if best.tag in _ARTICLE_TAGS and sibling.tag != best.tag:
         return False
     if sibling.tag in _PROSE_TAGS:
-        is_prose = sibling.chars >= _PARAGRAPH_CHARS or sibling.ends_a_sentence
-        return is_prose and _link_density(sibling) < _PROSE_LINK_DENSITY
-    is_alike = sibling.tag == best.tag and _names(sibling) == _names(best)
-    is_part = best.tag == "section" or bool(_names(best))
-    return (is_alike and is_part) or _earned(sibling) >= _SIBLING_SHARE * _score(best)
+        is_prose = sibling.chars >= _PARAGRAPH_CHARS or sibling.prose_blocks > 0
+        return is_prose and sibling.link_density < _PROSE_LINK_DENSITY
+    is_next_part = sibling.series == best.series and bool(best.names)
+    return is_next_part or _earned(sibling) >= _SIBLING_SHARE * _score(best)
 
 
 def page_text_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,11 +2,17 @@
 
 import re
 from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import groupby
+from operator import attrgetter
+from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = HEADINGS | frozenset("address caption dd dt figcaption li p pre summary".split())
+# The elements that stand for the page as a whole. The root has no tag.
+WHOLE_PAGE = frozenset(("", "html", "body"))
 
 _BLOCKS = PARAGRAPHS | frozenset(
     """article aside blockquote body center details dialog div dl fieldset figure footer form header
@@ -24,6 +30,9 @@ _ENDS = {
 }
 # Python refuses to read numbers with thousands of digits; none of them names a character.
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+# Classes that say what an element comes with or is about, and not what it is.
+_INCIDENTAL = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
 @dataclass(eq=False, slots=True)
@@ -35,8 +44,37 @@ class Element:
     parent: "Element | None" = None
     chars: int = 0
     link_chars: int = 0
+    prose_blocks: int = 0
     points: float = 0.0
-    ends_a_sentence: bool = False
+
+    @property
+    def classes(self) -> frozenset[str]:
+        return frozenset((self.attributes.get("class") or "").split())
+
+    @property
+    def names(self) -> set[str]:
+        """The words that the element is called by. The id of a heading only repeats its text."""
+        if not self.attributes:
+            return set()
+        telling = ("class", "role") if self.tag in HEADINGS else ("class", "id", "role")
+        labels = " ".join(self.attributes.get(name) or "" for name in telling)
+        return {word.lower() for word in _NAME.findall(_INCIDENTAL.sub("", labels))}
+
+    @property
+    def series(self) -> tuple:
+        """Equal for siblings that are marked up alike."""
+        return self.parent, self.tag, self.classes or frozenset(self.names)
+
+    @property
+    def link_density(self) -> float:
+        return self.link_chars / max(self.chars, 1)
+
+    def lineage(self) -> Iterator["Element"]:
+        """The element and its ancestors, innermost first."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
 
 
 @dataclass(slots=True)
@@ -50,6 +88,30 @@ class Run:
     is_link: bool
 
 
+class Block(NamedTuple):
+    """The text between two block tags or line breaks, with its white space as single blanks."""
+
+    holder: Element
+    text: str
+
+
+def blocks_of(runs: Iterable[Run]) -> Iterator[Block]:
+    """Each block of the runs that has any text."""
+    for (_, holder), own in groupby(runs, attrgetter("block_no", "block")):
+        if text := " ".join("".join(run.text for run in own).split()):
+            yield Block(holder, text)
+
+
+def with_ancestors(elements: Iterable[Element | None]) -> set[Element]:
+    """The elements and all that hold one of them."""
+    found = set()
+    for element in elements:
+        while element and element not in found:
+            found.add(element)
+            element = element.parent
+    return found
+
+
 class PageTree(HTMLParser):
     """The `elements` of a page, parents first, and its `runs` of decoded text, both in page order.
 
@@ -66,6 +128,34 @@ class PageTree(HTMLParser):
         self.feed(_HUGE_REFERENCE.sub("\ufffd", html).replace("<![", "<! ["))
         self.close()
 
+    @property
+    def title(self) -> str:
+        titles = blocks_of(run for run in self.runs if run.element.tag == "title")
+        return next((block.text for block in titles), "")
+
+    def within(self, is_root: Callable[[Element], bool]) -> set[Element]:
+        """The elements that `is_root` accepts and all that they hold."""
+        found = set()
+        for element in self.elements:
+            if element.parent in found or is_root(element):
+                found.add(element)
+        return found
+
+    def tally(self, runs: Iterable[Run], prose: Iterable[Block] = ()) -> None:
+        """Count below every element the characters of `runs`, those in links, and the `prose`."""
+        for element in self.elements:
+            element.chars = element.link_chars = element.prose_blocks = 0
+        for run in runs:
+            length = len(run.text.strip())
+            run.element.chars += length
+            run.element.link_chars += length * run.is_link
+        for block in prose:
+            block.holder.prose_blocks += 1
+        for element in reversed(self.elements[1:]):
+            element.parent.chars += element.chars
+            element.parent.link_chars += element.link_chars
+            element.parent.prose_blocks += element.prose_blocks
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             self._end("head")

@@ -12,6 +12,11 @@ from tests.support import assert_rows
 
 ONE, TWO, NOISE = prose(1), prose(2), prose(3, 300)
 LINKS = "".join(f'<li><a href="/{i}">{prose(i, 12)}</a></li>' for i in range(30))
+MENU = '<div><a href="/">Home</a> <a href="/news">News</a></div>'
+TITLE = "Budo kafi lemi"
+HEAD, HEADLINE = f"<title>{TITLE} | Site</title><body>", f"<h1>{TITLE}</h1>"
+TEXT, LONG_TEXT = f"<p>{ONE}</p><p>{TWO}</p>", f"<p>{NOISE}</p>" * 4
+POSTS = f"<div><b>nobody</b><p>{NOISE}</p></div>" * 8
 
 
 def test_sample_pages_give_exactly_their_article(spark, corpus, sample_dir):
@@ -54,6 +59,65 @@ def test_scores_alone_find_the_container_and_its_siblings():
     assert extract(page) == f"Title {ONE} {ONE} {ONE} Short. {TWO}"
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "{menu}<div>{headline}{text}</div><div>{posts}</div>",
+        "<main><div>{headline}{text}</div><div>{posts}</div></main>",
+        "<main><article>{headline}{text}</article><section>{long}</section></main>",
+        "<div id=content><div class=post>{headline}{text}</div><div>{long}</div></div>",
+        "<article>{headline}{text}<section><article>{long}</article></section></article>",
+        "<article>{headline}{text}</article><h3>More</h3><article>{long}</article>",
+        "<div>{headline}{text}<h3>8 Comments</h3>{long}<h3>Leave a reply</h3>Be kind.</div>",
+        "<div>{headline}{text}<ol class=commentlist><li>{long}</ol></div><p id=pagefooter>End.",
+        "<div class=c1>{headline}{text}</div><div class=c2><p>{one}</div><div class=c3>Site</div>",
+        "<table><tr><td>{menu}<td>{headline}{text}<td>{one}<tr><td>Site</table>",
+        "<div><h1>Site</h1><p>All the news.</div>{menu}<div><h2>{title}</h2>{text}</div>",
+        "<div>{long}</div>{menu}<div><div>{headline}{text}</div></div>",
+        "{menu}{headline}{text}<div>Made by nobody</div>",
+        "<main><header>{headline}</header>{text}</main>",
+        "<div><header>{headline}</header>{text}</div><div>Site</div>",
+        "<div class=post><header>{headline}</header><div>{text}</div></div>",
+        "<div><div class=top><h1><a href=/a>{title}</a></h1></div><div>{text}</div></div>",
+    ],
+)
+def test_the_headline_tells_the_article_from_what_surrounds_it(layout):
+    parts = {"menu": MENU, "headline": HEADLINE, "title": TITLE, "text": TEXT, "one": ONE}
+    page = HEAD + layout.format(**parts, long=LONG_TEXT, posts=POSTS)
+    assert extract(page) == f"{TITLE} {ONE} {TWO}"
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div><div class=a>{headline}<p>In short.<p>A photo.</div><div class=b>{long}</div></div>",
+        "<div class=a>{headline}<p>In short.</div><div class=b>{long}</div>",
+        "<div><div class=post-top>{headline}<p>In short.</div><div class=post-body>{text}</div>",
+        "<div><div>{headline}</div><div><div>{long}</div><div>{menu}</div></div></div>",
+        "<div><div>{headline}{text}</div><div>{section}{section}{section}</div></div>",
+        "<div><div>{headline}{text}</div>{section}<section><h2>Last</h2><p>End.</section></div>",
+        "<div><div>{headline}{text}</div><div><p>{one}</div></div>",
+        "<div class=row><div>{headline}{long}</div></div><div class=row><div>End.</div></div>",
+        "<div>{headline}<div>{noise} {noise} {noise}</div><div>End.</div></div>",
+        "<div>{headline}{text}<h2>Comments</h2>{text}<h2>Loops</h2>{text}</div>",
+        "<article>{headline}<article>{text}</article><article>{long}</article></article>",
+        "<div>{headline}{text}<div class=commentary>{text}</div>{posts}</div>",
+        "<div><div>{long}</div>{headline}<p>End.</p></div>",
+        "{headline}{text}<div><h2>Code</h2></div><div><pre>x = 1</pre></div>",
+    ],
+)
+def test_an_article_in_several_parts_stays_whole(layout):
+    parts = {"headline": HEADLINE, "text": TEXT, "long": LONG_TEXT, "one": ONE, "noise": NOISE}
+    section = f"<section><h2>Part</h2>{TEXT}</section>"
+    body = layout.format(**parts, section=section, posts=POSTS, menu=MENU)
+    assert extract(HEAD + body) == " ".join(re.sub("<[^>]*>", " ", body.replace(MENU, "")).split())
+
+
+def test_a_short_article_beats_a_long_notice_before_its_headline():
+    page = f"{HEAD}<div><p>{ONE}</div>{MENU}<div>{HEADLINE}<p>Short.</div>"
+    assert extract(page) == f"{TITLE} Short."
+
+
 def test_all_sections_of_a_long_text_are_kept():
     page = f"""
         <div><h1>Title</h1><section><h2>First</h2><div>{f"<p>{ONE}" * 30}</div></section>
@@ -127,5 +191,16 @@ def test_no_markup_breaks_it(pieces):
     assert text == " ".join(text.split())
 
 
+TAGS = "a article body div h1 h2 header li main p section td title".split()
+PIECES = [*(f"<{end}{tag}>" for tag in TAGS for end in ("", "/")), "<li class=post>", "Comments"]
+
+
+@settings(database=None, deadline=None, max_examples=500)
+@given(strategies.lists(strategies.sampled_from([*PIECES, *["a", "b."] * 5]), min_size=10))
+def test_no_nesting_of_telling_tags_breaks_it(pieces):
+    text = extract("".join(pieces))
+    assert text == " ".join(text.split())
+
+
 def test_empty_table(spark, corpus):
     assert_rows(page_text_report(spark, corpus()), [])
