@@ -112,7 +112,8 @@ def read_warc(
 ) -> DataFrame:
     """One row per record of the archives at `path`: its `path`, `offset`, `header` and `payload`.
 
-    Files are plain, or compressed record by record. The payload of an HTTP message is its body.
+    Files are plain, or compressed record by record. One that was compressed as a whole cannot be
+    split, so one task streams it. The payload of an HTTP message is its body, with chunks joined.
     If the chain of a file breaks, reading fails and names the place; without `strict`, the records
     before that place are returned. Empty files and folders have no records.
     """

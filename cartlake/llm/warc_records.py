@@ -1,4 +1,4 @@
-"""The bytes of WARC files, plain or with one gzip member per record, as one task sees them."""
+"""The bytes of WARC files, plain or in gzip members, as one task sees them."""
 
 import io
 import re
@@ -13,11 +13,15 @@ from pyarrow.fs import FileSystem
 
 _MAGIC, _GZIP_MAGIC, _BLANK_LINE = b"WARC/", b"\x1f\x8b\x08", b"\r\n\r\n"
 _GZIP_WINDOW = 31
-_CHUNK_BYTES, _BUFFER_BYTES, _MAX_HEADER_BYTES = 1 << 12, 1 << 20, 1 << 22
+_CHUNK_BYTES, _BUFFER_BYTES = 1 << 14, 1 << 20
+_VERSION_BYTES, _MAX_LINE_BYTES, _MAX_HEADER_LINES = 16, 1 << 22, 1_000
 _VERSION = re.compile(rb"WARC/[0-9]\.[0-9]+\r\n")
-_LINE_WITHOUT_FIELD = re.compile(rb"\r\n[^:\s][^:\r\n]*+\r\n")
+# A field, the continuation of one, or the blank line.
+_HEADER_LINE = re.compile(rb"(?:[^:]*+:|\s).*+\n")
 _LENGTH = re.compile(rb"\r\nContent-Length:[ \t]*([0-9]{1,18})[ \t]*\r\n", re.IGNORECASE)
 _HOLDS_HTTP = re.compile(rb"\r\nContent-Type:[ \t]*application/http", re.IGNORECASE)
+_IS_CHUNKED = re.compile(rb"\r\nTransfer-Encoding:[ \t]*chunked", re.IGNORECASE)
+_CHUNK_SIZE = re.compile(rb"(?:\A|\r\n)([0-9A-Fa-f]{1,15})(?:[ \t;][^\r\n]*)?\r\n")
 
 
 class DamagedArchiveError(ValueError):
@@ -75,7 +79,8 @@ class Archive:
         self._file.seek(offset)
         try:
             if self._is_compressed:
-                for _ in self._inflate():
+                member = _Member(self._file)
+                while member.read(_CHUNK_BYTES):
                     pass
             else:
                 _, length = _header(self._file)
@@ -94,46 +99,63 @@ class Archive:
             while offset < min(end, self.size):
                 self._file.seek(offset)
                 if self._is_compressed:
-                    member = b"".join(self._inflate())
-                    content = io.BytesIO(member)
-                    while content.tell() < len(member):
-                        yield offset, *_record(content, len(member))
+                    yield from ((offset, *record) for record in self._member_records())
                 else:
-                    yield offset, *_record(self._file, self.size)
+                    yield offset, *_record(self._file)
                 offset = self._file.tell()
             if offset < self.size and self.successor(offset) is None:
                 raise DamagedArchiveError("no record")
         except DamagedArchiveError as error:
             raise DamagedArchiveError(f"{self.uri} at byte {offset}: {error}") from None
 
-    def _inflate(self) -> Iterator[bytes]:
-        """The content of one gzip member in pieces; afterwards the file stands at its end."""
-        member = zlib.decompressobj(_GZIP_WINDOW)
-        while not member.eof:
-            if not (chunk := self._file.read(_CHUNK_BYTES)):
-                raise DamagedArchiveError("the gzip member is cut short")
+    def _member_records(self) -> Iterator[tuple[bytes, bytes]]:
+        """One record at a time. Looking ahead tests the member's checksum before the last one."""
+        content = io.BufferedReader(_Member(self._file), _CHUNK_BYTES)
+        has_more = content.peek(1)
+        while has_more:
+            record = _record(content)
+            has_more = content.peek(1)
+            yield record
+
+
+class _Member(io.RawIOBase):
+    """The content of the gzip member at which a file stands. Reading it all moves past it."""
+
+    def __init__(self, file: BinaryIO):
+        self._file, self._inflater = file, zlib.decompressobj(_GZIP_WINDOW)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        inflater, content = self._inflater, b""
+        while not (content or inflater.eof):
+            packed = inflater.unconsumed_tail or self._file.read(_CHUNK_BYTES)
             try:
-                yield member.decompress(chunk)
+                content = inflater.decompress(packed, len(buffer))
             except zlib.error as error:
                 raise DamagedArchiveError(str(error)) from None
-        self._file.seek(self._file.tell() - len(member.unused_data))
+            if inflater.eof:
+                self._file.seek(self._file.tell() - len(inflater.unused_data))
+            elif not (packed or content):
+                raise DamagedArchiveError("the gzip member is cut short")
+        buffer[: len(content)] = content
+        return len(content)
 
 
 def _header(file: BinaryIO) -> tuple[bytes, int]:
     """A record's header with its blank line, and the length of the block that follows."""
-    start, read = file.tell(), file.read(_CHUNK_BYTES)
-    if not _VERSION.match(read):
+    lines = [file.readline(_VERSION_BYTES)]
+    if not _VERSION.fullmatch(lines[0]):
         raise DamagedArchiveError("no record")
-    while (stop := read.find(_BLANK_LINE)) < 0:
+    while lines[-1] != b"\r\n":
+        lines.append(file.readline(_MAX_LINE_BYTES))
         # Giving up early keeps a payload full of false starts from being read once for each.
-        is_runaway = len(read) > _MAX_HEADER_BYTES or _LINE_WITHOUT_FIELD.search(read)
-        if is_runaway or not (more := file.read(len(read))):
+        if len(lines) > _MAX_HEADER_LINES or not _HEADER_LINE.fullmatch(lines[-1]):
             raise DamagedArchiveError("the header does not end")
-        read += more
-    header = read[: stop + len(_BLANK_LINE)]
+    header = b"".join(lines)
     if not (length := _LENGTH.search(header)):
         raise DamagedArchiveError("the header gives no length")
-    file.seek(start + len(header))
     return header, int(length[1])
 
 
@@ -142,8 +164,25 @@ def _closing(file: BinaryIO) -> None:
         raise DamagedArchiveError("the record does not end where its header says")
 
 
-def _record(file: BinaryIO, size: int) -> tuple[bytes, bytes]:
+def _record(file: BinaryIO) -> tuple[bytes, bytes]:
     header, length = _header(file)
-    block = file.read(min(length, size - file.tell()))
+    # A damaged length may be of any size, so memory is only taken for bytes that are there.
+    block = io.BytesIO()
+    while piece := file.read(min(length - block.tell(), _BUFFER_BYTES)):
+        block.write(piece)
     _closing(file)
-    return header, block.partition(_BLANK_LINE)[2] if _HOLDS_HTTP.search(header) else block
+    return header, _body(block.getvalue()) if _HOLDS_HTTP.search(header) else block.getvalue()
+
+
+def _body(message: bytes) -> bytes:
+    """The body of an HTTP message. One sent in chunks is joined, unless they do not add up."""
+    head, _, body = message.partition(_BLANK_LINE)
+    if not _IS_CHUNKED.search(head):
+        return body
+    chunks, end = [], 0
+    while mark := _CHUNK_SIZE.match(body, end):
+        if not (size := int(mark[1], 16)):
+            return b"".join(chunks)
+        end = mark.end() + size
+        chunks.append(body[mark.end() : end])
+    return body
