@@ -56,13 +56,19 @@ def near_copy_groups(
 def drop_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row of each group of `near_copy_groups`: that with the least `doc_id`."""
+    """Exactly one row of each group of `near_copy_groups`: that with the least `doc_id`.
+
+    The texts are shuffled at most once. Repeated rows are reduced first, which leaves no hot key
+    and deals the rows out just as the join with the dropped ones needs them.
+    """
     prints = _fingerprints(docs, shingle_words)
     grouped = lookup(prints, _leaders(prints, max_distance), "fingerprint")
     followers = scratch_table(grouped.where("key != leader.key").select("key").distinct())
-    kept = lookup(packed(docs, document_key()), followers, "key", "left_anti")
-    has_repeated_rows = not prints.groupBy("key").count().where("count > 1").isEmpty()
-    return (one_row_per(kept, "key") if has_repeated_rows else kept).select("row.*")
+    # Stored fields are nullable. Left to the join, this cast would cost a shuffle of its own.
+    rows = packed(docs, document_key().cast(followers.schema["key"].dataType).alias("key"))
+    if not prints.groupBy("key").count().where("count > 1").isEmpty():
+        rows = one_row_per(rows, "key")
+    return rows.join(followers, "key", "left_anti").select("row.*")
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:

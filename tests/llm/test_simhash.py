@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pytest
@@ -106,5 +107,16 @@ def test_one_whole_row_of_each_group_stays(table):
     assert_rows(kept.select("doc_id", "text"), expected)
 
 
+@pytest.mark.parametrize("copies", [1, 50])
+def test_the_texts_are_shuffled_once_even_with_repeated_rows(spark, table, capsys, copies):
+    docs = table([(1, prose(1)), (2, prose(1)), (3, prose(3))] * copies)
+    with settings(spark, LIKE_A_CLUSTER):
+        kept = drop_near_copies(docs)
+        kept.explain("formatted")
+        assert_rows(kept.select("doc_id"), zip([1, 3]))
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert sum("row#" in columns for columns in shuffled) == 1
+
+
 def test_empty_table(spark, corpus):
     assert_rows(near_copy_report(spark, corpus()), [])
