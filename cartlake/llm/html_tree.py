@@ -30,6 +30,8 @@ _ENDS = {
 }
 # Python refuses to read numbers with thousands of digits; none of them names a character.
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+# What browsers read as the start or end of a comment, each with a spelling that the parser knows.
+_ODD_COMMENTS = {"<![": "<! [", "<!-->": "<!---->", "<!--->": "<!---->", "--!>": "-->"}
 # Classes that say what an element comes with or is about, and not what it is.
 _INCIDENTAL = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -37,33 +39,30 @@ _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A tag, with the tallies that scoring keeps for it."""
+    """A tag, with the words that it is called by (`names`) and the tallies that scoring keeps."""
 
     tag: str
     attributes: dict[str, str | None]
     parent: "Element | None" = None
+    classes: frozenset[str] = frozenset()
+    names: frozenset[str] = frozenset()
     chars: int = 0
     link_chars: int = 0
     prose_blocks: int = 0
     points: float = 0.0
 
-    @property
-    def classes(self) -> frozenset[str]:
-        return frozenset((self.attributes.get("class") or "").split())
-
-    @property
-    def names(self) -> set[str]:
-        """The words that the element is called by. The id of a heading only repeats its text."""
-        if not self.attributes:
-            return set()
-        telling = ("class", "role") if self.tag in HEADINGS else ("class", "id", "role")
-        labels = " ".join(self.attributes.get(name) or "" for name in telling)
-        return {word.lower() for word in _NAME.findall(_INCIDENTAL.sub("", labels))}
+    def __post_init__(self):
+        if self.attributes:
+            # The id of a heading only repeats its text.
+            telling = ("class", "role") if self.tag in HEADINGS else ("class", "id", "role")
+            labels = " ".join(self.attributes.get(name) or "" for name in telling)
+            self.names = frozenset(map(str.lower, _NAME.findall(_INCIDENTAL.sub("", labels))))
+            self.classes = frozenset((self.attributes.get("class") or "").split())
 
     @property
     def series(self) -> tuple:
         """Equal for siblings that are marked up alike."""
-        return self.parent, self.tag, self.classes or frozenset(self.names)
+        return self.parent, self.tag, self.classes or self.names
 
     @property
     def link_density(self) -> float:
@@ -115,7 +114,8 @@ def with_ancestors(elements: Iterable[Element | None]) -> set[Element]:
 class PageTree(HTMLParser):
     """The `elements` of a page, parents first, and its `runs` of decoded text, both in page order.
 
-    Missing and stray end tags are forgiven. Nothing recurses, so any depth of nesting is fine.
+    Missing and stray end tags are forgiven. Nothing recurses, so any depth of nesting is fine. As
+    in a browser, a tag or comment that never ends takes the rest of the page with it.
     """
 
     def __init__(self, html: str):
@@ -124,9 +124,11 @@ class PageTree(HTMLParser):
         self.elements, self.runs = [root], []
         self._open, self._open_blocks, self._open_tags = [root], [root], Counter()
         self._block_no = 0
-        # Browsers take `<![` for the start of a comment, whereas the parser may reject it.
-        self.feed(_HUGE_REFERENCE.sub("\ufffd", html).replace("<![", "<! ["))
-        self.close()
+        for odd, plain in _ODD_COMMENTS.items():
+            html = html.replace(odd, plain)
+        # The blank flushes the last text. `close` would do so too, but it passes unfinished markup
+        # off as text, and searches the rest of the page again for each `<` in it.
+        self.feed(_HUGE_REFERENCE.sub("\ufffd", html) + " ")
 
     @property
     def title(self) -> str:

@@ -171,6 +171,8 @@ def test_a_wrapper_is_spared_whatever_it_is_called(opening):
         ("<head><title>T</title><body></div><div>a<p>b</p>c</div>", "a b c"),
         ("<p>see <a href='/?a>b'>this</a> page</p>", "see this page"),
         ("no markup, 1 < 2", "no markup, 1 < 2"),
+        ('<p>cut <a href="/sho', "cut"),
+        ("<p>a<!-->b<!--->c<!-- x --!>d, Q&A &amp", "abcd, Q&A &"),
         ("<header><h1>Site</h1></header><article> </article><footer>end</footer>", ""),
         (f"<![odd[ x ]]>a&#{'9' * 5_000};", "a\ufffd"),
     ],
@@ -179,6 +181,16 @@ def test_blocks_references_and_broken_markup(page, text):
     assert extract(page) == text
 
 
+@pytest.mark.parametrize("opening", ["<a ", '<a b="', "</", "<!--", "<?"])
+def test_markup_that_never_ends_is_dropped_in_one_pass(opening):
+    assert extract(f"<p>{ONE}{opening * 100_000}") == ONE
+
+
+def test_a_huge_class_is_read_once():
+    page = f'<div><div class="{"ab " * 50_000}"><p>{ONE}</div>{"<i></i>" * 50_000}<div>x</div>'
+    assert extract(page) == ONE
+
+
 def test_deep_and_long_pages_come_out_whole():
     assert extract("<div><b>" * 30_000 + ONE) == ONE
     assert extract("<article>" + f"<p>{ONE}" * 10_000) == " ".join([ONE] * 10_000)
