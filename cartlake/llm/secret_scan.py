@@ -106,8 +106,8 @@ class BlobLedger:
         files.touch(self.spark, f"{scan}/_COMPLETE")
 
     def gathered(self, column: str) -> DataFrame:
-        """Per blob, the distinct elements of `rule_versions` or `findings` over all scans."""
-        elements = F.array_distinct(F.flatten(F.collect_list(column))).alias(column)
+        """Per blob, the elements of `rule_versions` or `findings` of all scans, with repeats."""
+        elements = F.flatten(F.collect_list(column)).alias(column)
         return self.entries().where(F.size(column) > 0).groupBy("blob").agg(elements)
 
 
@@ -166,8 +166,12 @@ def _current_spans(findings: Column, rules: Sequence[Rule]) -> Column:
         kind = F.element_at(kinds, span["rule_no"]).alias("kind")
         return F.struct(kind, span["start"].alias("start"), span["end"].alias("end"))
 
+    # On structs, `array_distinct` would compare every finding of a text with every other.
+    def without_repeats(ordered: Column) -> Column:
+        return F.filter(ordered, lambda span, i: ~span.eqNullSafe(F.get(ordered, i - 1)))
+
     spans = F.filter(F.transform(findings, sortable), lambda span: span["rule_no"] > 0)
-    return F.transform(F.sort_array(spans), named)
+    return F.transform(bind(F.sort_array(spans), without_repeats), named)
 
 
 def secret_report(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:

@@ -96,6 +96,14 @@ def test_private_keys_are_found_with_headers_and_inside_json(table, ledger):
     assert_rows(scan_versions(table(list(enumerate(texts))), ledger), expected)
 
 
+def test_findings_that_two_scans_recorded_count_once_however_many(table, ledger):
+    versions = table([(1, "é 1234 " * 100_000)])
+    scan_versions(versions, ledger, rules=[PIN])
+    ledger.add(ledger.entries())
+    found = scan_versions(versions, ledger, rules=[PIN])
+    assert found.select("secrets.start").first()[0] == list(range(2, 700_000, 7))
+
+
 def test_an_unfinished_scan_is_ignored(table, ledger):
     (unfinished := Path(ledger.path, "scan-0")).mkdir(parents=True)
     (unfinished / "part-0.parquet").write_text("cut short on purpose")
