@@ -20,10 +20,20 @@ copyright notice and this permission notice [including the next paragraph] shall
 copies or substantial portions of the <work:1>
 """
 
-_ISC = """
+_ANY_PURPOSE = """
 Permission to use, copy, modify, and [or] distribute this software for any purpose with or without
-fee is hereby granted, provided that the above copyright notice and this permission notice appear in
-all copies.
+fee is hereby granted
+"""
+
+_ISC = f"""
+{_ANY_PURPOSE}, provided that the above copyright notice and this permission notice appear in all
+copies.
+"""
+
+_ZLIB = """
+Permission is granted to anyone to use this software for any purpose, including commercial
+applications, and to alter it and redistribute it freely, subject to the following restrictions:
+[<bullet:1>] The origin of this software must not be misrepresented
 """
 
 _BSD = """
@@ -35,9 +45,13 @@ conditions and the following disclaimer in the documentation and/or other materi
 the distribution.
 """
 
+_NO_NAMES = (
+    "Neither the name|names of <holder:12> nor the names of its|their contributors may",
+    "The name|names of <holder:12> may not",
+)
+
 _NO_ENDORSEMENT = """
-[<bullet:1>] Neither the name|names of <holder:12> nor the names of its|their contributors may be
-used to endorse or promote products derived from this software without specific prior written
+be used to endorse or promote products derived from this software without specific prior written
 permission.
 """
 
@@ -67,15 +81,25 @@ _NOTICES = (
     ("mit", _MIT),
     ("mit", "under [the [terms of the]] MIT License|Licence"),
     ("isc", _ISC),
+    ("zlib", _ZLIB),
+    ("0bsd", f"{_ANY_PURPOSE}. The software is provided"),
     ("bsd-2-clause", f"{_BSD} This software is provided"),
-    ("bsd-3-clause", f"{_BSD} {_NO_ENDORSEMENT}"),
+    *(("bsd-3-clause", f"{_BSD} [<bullet:1>] {names} {_NO_ENDORSEMENT}") for names in _NO_NAMES),
     ("apache-2.0", "[Licensed under the] Apache License|Licence [Version|v] 2.0"),
+    ("bsl-1.0", "Boost Software License [Version|v] 1.0"),
+    ("psf-2.0", "Python Software Foundation License [Version|v] 2"),
+    ("epl-1.0", "Eclipse Public License [Version|v] 1.0"),
+    ("epl-2.0", "Eclipse Public License [Version|v] 2.0"),
+    ("mpl-1.1", "Mozilla Public License [Version|v] 1.1"),
     ("mpl-2.0", "[subject to the terms of the] Mozilla Public License [Version|v] 2.0"),
     ("gpl-2.0", _gnu("", "2")),
     ("gpl-3.0", _gnu("", "3")),
+    ("lgpl-2.0", _gnu("Library", "2")),
     ("lgpl-2.1", _gnu("Lesser", "2.1")),
     ("lgpl-3.0", _gnu("Lesser", "3")),
     ("agpl-3.0", _gnu("Affero", "3")),
+    ("gfdl-1.2", "GNU Free Documentation License [Version|v] 1.2"),
+    ("gfdl-1.3", "GNU Free Documentation License [Version|v] 1.3"),
     ("unlicense", _UNLICENSE),
     ("cc0-1.0", "CC0 1.0 [Universal] [Public Domain Dedication]"),
 )

@@ -17,6 +17,16 @@ distribute, sublicense, and/or sell copies of the Software, and to permit person
 Software is furnished to do so, subject to the following conditions:
 // The above copyright notice and this permission notice shall be included in all copies or
 // substantial portions of the Software."""
+GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with or
+without fee is hereby granted"""
+BSD = """Redistribution and use in source and binary forms, with or without modification, are
+permitted provided that the following conditions are met: 1. Redistributions of source code must
+retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions
+and the following disclaimer in the documentation and/or other materials provided with the
+distribution. {} THIS SOFTWARE IS PROVIDED AS IS."""
+THIRD_CLAUSE = """3. The name of the author may not be used to endorse or promote products derived
+from this software without specific prior written permission."""
 
 
 def brute_force(doc_id, text, *_):
@@ -63,6 +73,12 @@ def test_templates_add_labels_and_longer_matches_score_higher(spark, corpus):
         (MIT.replace("sublicense, ", ""), set()),
         (MIT.replace("is hereby", "is not hereby"), set()),
         (MIT.replace("this\nsoftware", "word " * 13), set()),
+        (f"{GRANT}. THE SOFTWARE IS PROVIDED AS IS.", {"0bsd"}),
+        (f"{GRANT}, except to you. THE SOFTWARE IS PROVIDED AS IS.", set()),
+        (BSD.format(""), {"bsd-2-clause"}),
+        (BSD.format(THIRD_CLAUSE), {"bsd-3-clause"}),
+        (BSD.format(THIRD_CLAUSE.replace("may not", "may")), set()),
+        ("Eclipse Public License - v 2.0", {"epl-2.0"}),
         ("Licensed under the Apache License, Version 2.0.", {"apache-2.0"}),
         ("Apache License, Version 1.1", set()),
         ("GNU Lesser General Public License (LGPL), version 2.1", {"gpl", "lgpl-2.1"}),
