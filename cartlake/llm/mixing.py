@@ -68,11 +68,12 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
 
     Documents are taken whole, so a source misses its target by at most half a document. Null is a
     source of its own, and a text without words is never taken. Rows that agree in id and text draw
-    the same key, and so are taken or left together. The result does not depend on row order.
+    the same key; if the target is reached among them, only as many are taken as it needs. The
+    result does not depend on row order.
     """
     drawn = _stored_draws(docs, recipe)
-    return lookup(drawn, _quotas(drawn, recipe), "origin").select(
-        "doc_id", "origin.source", "size", "source_size", "target", _copies().alias("copies")
+    return _with_copies(drawn, _quotas(drawn, recipe)).select(
+        "row.doc_id", "origin.source", "size", "source_size", "target", "copies"
     )
 
 
@@ -83,8 +84,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """
     quotas = _quotas(_stored_draws(docs, recipe), recipe)
     rows = packed(docs.drop("epoch"), *_draw(recipe)).select("row", "origin", "draw.*")
-    epochs = F.posexplode(F.array_repeat(F.lit(True), _copies())).alias("epoch", "taken")
-    return lookup(rows, quotas, "origin").select("row", epochs).select("row.*", "epoch")
+    epochs = F.posexplode(F.array_repeat(F.lit(True), "copies")).alias("epoch", "taken")
+    return _with_copies(rows, quotas).select("row", epochs).select("row.*", "epoch")
 
 
 def _draw(recipe: Recipe) -> list[Column]:
@@ -102,12 +103,30 @@ def _draw(recipe: Recipe) -> list[Column]:
 
 
 def _stored_draws(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    return scratch_table(docs.select("doc_id", *_draw(recipe)).select("doc_id", "origin", "draw.*"))
+    draws = docs.select(F.struct("doc_id").alias("row"), *_draw(recipe))
+    return scratch_table(draws.select("row", "origin", "draw.*"))
 
 
-def _copies() -> Column:
+def _with_copies(rows: DataFrame, quotas: DataFrame) -> DataFrame:
+    """The drawn rows with the `copies` that their source's quota takes of each.
+
+    Rows that share a source's last key are stored with keys of their own and cut off once more.
+    """
+    quoted = lookup(rows, quotas, "origin")
+    if (shared := quotas.where("is_shared").select("origin", "rest")).isEmpty():
+        return _counted(quoted)
+    is_tied = F.expr("draw_key <=> last_key AND is_shared")
+    own_key = F.struct(F.xxhash64(F.col("row").cast("string")), F.monotonically_increasing_id())
+    undecided = quoted.where(is_tied).drop("last_key", "takes_last")
+    tied = scratch_table(undecided.withColumn("draw_key", own_key))
+    decided = lookup(tied, _cut_offs(tied, shared), "origin")
+    return _counted(quoted.where(~is_tied)).unionByName(_counted(decided))
+
+
+def _counted(quoted: DataFrame) -> DataFrame:
     is_drawn = F.expr("draw_key < last_key OR draw_key = last_key AND takes_last")
-    return F.when(F.col("size") > 0, F.col("epochs") + is_drawn.cast("int")).otherwise(0)
+    copies = F.when(F.col("size") > 0, F.col("epochs") + is_drawn.cast("int")).otherwise(0)
+    return quoted.select("row", "origin", "size", "source_size", "target", copies.alias("copies"))
 
 
 def _quotas(drawn: DataFrame, recipe: Recipe) -> DataFrame:
@@ -123,7 +142,7 @@ def _quotas(drawn: DataFrame, recipe: Recipe) -> DataFrame:
         rest.alias("rest"),
     )
     cut_offs = _cut_offs(drawn, targets.select("origin", "rest"))
-    return scratch_table(targets.join(cut_offs, "origin", "left"))
+    return scratch_table(targets.drop("rest").join(cut_offs, "origin", "left"))
 
 
 def _target(sources: DataFrame, recipe: Recipe) -> Column:
@@ -146,14 +165,17 @@ def _cut_offs(drawn: DataFrame, rests: DataFrame) -> DataFrame:
     The keys are sorted into slices across the cluster, so a large source spans many. Prefix sums
     over the slices' totals find the one that holds the cut, and only that one is summed by row.
     """
-    keys = drawn.groupBy("origin", "draw_key").agg(F.sum("size").alias("size"))
+    tallies = F.sum("size").alias("size"), (F.count("*") > 1).alias("is_shared")
+    keys = drawn.groupBy("origin", "draw_key").agg(*tallies)
     ranged = keys.repartitionByRange("origin", "draw_key")
     sliced = scratch_table(ranged.withColumn("slice", F.spark_partition_id()))
     totals = sliced.groupBy("origin", "slice").agg(F.sum("size").alias("size"))
 
     last_slices = _crossing(totals.join(rests, "origin"), "slice").drop("size")
     last_keys = _crossing(lookup(sliced, last_slices, ["origin", "slice"], "inner"), "draw_key")
-    return last_keys.selectExpr("origin", "draw_key AS last_key", "rest >= size / 2 AS takes_last")
+    return last_keys.selectExpr(
+        "origin", "draw_key AS last_key", "rest >= size / 2 AS takes_last", "is_shared", "rest"
+    )
 
 
 def _crossing(parts: DataFrame, order: str) -> DataFrame:

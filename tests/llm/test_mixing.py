@@ -56,6 +56,17 @@ def test_the_mix_follows_the_plan_under_any_partitioning(spark, table):
         assert_rows(mixed.select("doc_id", "epoch"), planned)
 
 
+def test_a_row_with_many_repeats_is_taken_only_as_often_as_the_target_needs(spark, table):
+    repeats = [(1, "two words", "a")] * 1_000 + [(None, "three more words", None)] * 2_000
+    docs = with_clashing_columns(table([*repeats, *((i, "one", "b") for i in range(2_000))]))
+    recipe = Recipe(named_weights({"a": 1}, others=1), volume=0.9)
+    with settings(spark, LIKE_A_CLUSTER):
+        planned = plan_mix(docs, recipe).groupBy("source").agg(F.count("*"), F.sum("copies"))
+        assert_rows(planned, [("a", 1_000, 1_500), (None, 2_000, 1_000), ("b", 2_000, 3_000)])
+        mixed = mix_sources(docs.repartition(5), recipe).groupBy("source").count()
+        assert_rows(mixed, [("a", 1_500), (None, 1_000), ("b", 3_000)])
+
+
 def test_better_documents_are_drawn_more_often(table):
     docs = table([*((i, "one word", "a") for i in range(6_000)), (-1, "left out", "b")])
     weight = F.lit([9.0, 1.0, None])[F.pmod("doc_id", 3)]
