@@ -1,62 +1,74 @@
-"""Product recommendations from what is bought together, topped up with best sellers."""
+"""Product recommendations from what is bought together, topped up with best sellers.
+
+Products with the same bulk orders form a family, so bulk orders pair up families and only small
+orders pair up products. Products are numbered from 1 up and families from -1 down, which lets both
+be the `source` or `target` of a link.
+"""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartlake.functions.numbers import or_zero
 from cartlake.models.training import DEFAULT_CUTOFF, is_before
-from cartlake.operators.frames import with_values
-from cartlake.operators.joins import lookup
+from cartlake.operators.cooccurrence import shared_baskets
+from cartlake.operators.frames import stack, with_values
+from cartlake.operators.joins import lookup, salted_join
 from cartlake.operators.ranking import rank_rows, top_rows_per_group
 from cartlake.schemas import BUYER, PURCHASED
 from cartlake.sources.parquet import read_table
-from cartlake.sources.scratch import materialize, scratch_table
+from cartlake.sources.scratch import scratch_table
 from cartlake.tables.entities import customer_profiles, orders_current
 
-# Every product of an order is linked to this many of that order's best sellers, its anchors.
-_ANCHORS = 5
 # A rule's confidence is damped as if its product had this many more orders without the partner.
 _PRIOR_ORDERS = 20
 # Taken off every count of shared orders, because two products that met once mostly met by chance.
 _CHANCE_MEETINGS = 0.9
+# These three decide how the work is done, and change no result.
+_LARGEST_SMALL_ORDER = 64
+_FIRST_DEPTH = 32
+_DEEPENING = 6
+# Rounding keeps the order of summation from deciding between equal scores.
+_DIGITS = 12
+_ROUNDING_MARGIN = 1e-9
 
 
 def recommend_products(
-    spark: SparkSession,
-    source_dir: str,
-    cutoff: date = DEFAULT_CUTOFF,
-    n: int = 10,
-    n_neighbours: int = 10,
+    spark: SparkSession, source_dir: str, cutoff: date = DEFAULT_CUTOFF, n: int = 10
 ) -> DataFrame:
     """For each buyer known before the cutoff, the `n` best products they have not bought yet.
 
-    This is a nearest-neighbour model. The neighbours of a product are the `n_neighbours` anchors
-    that it is most often bought with. A product scores its share of all purchases, plus its
-    confidence as a neighbour of anything that the buyer owns. Every purchase in an order of any
-    size counts, and the work is linear in the purchases.
+    A product scores its share of all purchases, plus the confidence of every rule "orders with A
+    also hold B" that leads to it from something the buyer owns. Ties go to the smallest id.
+
+    The result is that of scoring every product for every buyer. It is found by the threshold
+    algorithm (Fagin, Lotem and Naor, 2001): links are read strongest first, and ever deeper for the
+    buyers whose best `n` could still include a product that has not come up.
     """
     history = _purchase_history(spark, source_dir, cutoff)
-    owned = materialize(history.select(BUYER, "product_id").distinct())
-    sales = owned.groupBy("product_id").agg(F.count("*").alias("n_buyers"))
-    chart = rank_rows(sales, [F.desc("n_buyers"), F.asc("product_id")], accumulate="n_buyers")
-    popularity = (F.col("n_buyers") / F.col("grand_total")).alias("popularity")
-    chart = scratch_table(chart.select("product_id", F.col("rank_no").alias("place"), popularity))
-
-    rules = _neighbours(history, chart, n_neighbours)
-    implied = lookup(owned.toDF(BUYER, "antecedent"), rules, "antecedent", "inner")
-    popular = _best_sellers(owned, chart, n).withColumn("confidence", F.lit(0.0))
-    offer = [BUYER, "product_id", "popularity", "confidence"]
-    candidates = (
-        implied.select(offer)
-        .union(popular.select(offer))
-        .groupBy(BUYER, "product_id")
-        .agg((F.max("popularity") + F.sum("confidence")).alias("score"))
-        .join(owned, [BUYER, "product_id"], "left_anti")
-    )
-    # Rounding keeps the order of summation from deciding between equal scores.
-    order = [F.round("score", 12).desc(), F.asc("product_id")]
-    return top_rows_per_group(candidates, [BUYER], order, n).select(BUYER, "rank_no", "product_id")
+    chart = _chart(history)
+    buyers = history.select(BUYER).distinct().withColumn("buyer", F.monotonically_increasing_id())
+    buyers = scratch_table(buyers)
+    bought = lookup(history, chart, "product_id", "inner")
+    shared = shared_baskets(bought.selectExpr("order_id AS basket", "item"))
+    products = scratch_table(chart.drop("product_id").join(_families(shared), "item", "left"))
+    links = _links(shared, products)
+    owned = lookup(bought, buyers, BUYER, "inner").select("buyer", "item").distinct()
+
+    holdings, depth, scores = _holdings(owned, products), _FIRST_DEPTH, []
+    while not scores or not holdings.isEmpty():
+        held = _with_slack(holdings, links, depth)
+        shortlist = scratch_table(_shortlist(_bounds(held, links, products, depth), n))
+        scores.append(_exact_scores(shortlist.where("is_settled"), held, links, depth))
+        unsettled = shortlist.where("NOT is_settled").select("buyer")
+        holdings = scratch_table(lookup(holdings, unsettled, "buyer", "left_semi"))
+        depth *= _DEEPENING
+
+    order = [F.round("score", _DIGITS).desc(), F.asc("item")]
+    best = top_rows_per_group(stack(scores), ["buyer"], order, n)
+    named = lookup(best.join(buyers, "buyer"), chart, "item", "inner")
+    return named.select(BUYER, "rank_no", "product_id")
 
 
 def _purchase_history(spark: SparkSession, source_dir: str, cutoff: date) -> DataFrame:
@@ -65,39 +77,131 @@ def _purchase_history(spark: SparkSession, source_dir: str, cutoff: date) -> Dat
     items = with_values(read_table(spark, source_dir, "order_items"), "product_id")
     contents = items.select("order_id", "product_id").distinct()
     bought = lookup(contents, lookup(orders, buyers, "customer_id", "inner"), "order_id", "inner")
-    return materialize(bought.select("order_id", "product_id", BUYER))
-
-
-def _neighbours(history: DataFrame, chart: DataFrame, n_neighbours: int) -> DataFrame:
-    """The `confidence` that an order with the `antecedent` has `product_id` among its anchors."""
-    charted = lookup(history.select("order_id", "product_id"), chart, "product_id", "inner")
-    anchors = top_rows_per_group(charted, ["order_id"], [F.asc("place")], _ANCHORS)
-    bought = history.selectExpr("order_id", "product_id AS antecedent")
-    pairs = (
-        lookup(bought, anchors, "order_id", "inner")
-        .where("antecedent != product_id")
-        .groupBy("antecedent", *chart.columns)
-        .agg(F.count("*").alias("n_both"))
+    return scratch_table(bought.select("order_id", "product_id", BUYER))
+
+
+def _chart(history: DataFrame) -> DataFrame:
+    """Per product, its `item` number in id order, chart `place`, `popularity` and rule `weight`."""
+    weight = (1 / (F.count("*") + _PRIOR_ORDERS)).alias("weight")
+    sales = history.groupBy("product_id").agg(F.count_distinct(BUYER).alias("n_buyers"), weight)
+    sales = rank_rows(sales, [F.asc("product_id")]).withColumnRenamed("rank_no", "item")
+    chart = rank_rows(sales, [F.desc("n_buyers"), F.asc("item")], accumulate="n_buyers")
+    standing = "rank_no AS place", "n_buyers / grand_total AS popularity"
+    return scratch_table(chart.selectExpr("product_id", "item", *standing, "weight"))
+
+
+def _families(shared: DataFrame) -> DataFrame:
+    """The `family` of each item that is in a bulk order."""
+    bulk = shared.where(F.col("size") > _LARGEST_SMALL_ORDER)
+    items = bulk.groupBy("item").agg(F.sort_array(F.collect_list("basket")).alias("baskets"))
+    families = items.groupBy("baskets").agg((-F.min("item")).alias("family"))
+    return lookup(items, families, "baskets", "inner").select("item", "family")
+
+
+def _links(shared: DataFrame, products: DataFrame) -> DataFrame:
+    """The `strength` of all links, numbered per `source` in `depth` from the strongest.
+
+    The link between two products and that between their families add up to their shared orders,
+    less the chance meetings.
+    """
+    members = lookup(shared, products.select("item", "family"), "item", "inner")
+    is_bulk = F.col("size") > _LARGEST_SMALL_ORDER
+    bulk = scratch_table(members.where(is_bulk).where("item = -family").select("basket", "family"))
+    kin = ["source_family", "target_family"]
+    met = salted_join(*(bulk.toDF("basket", side) for side in kin), "basket")
+    in_bulk = scratch_table(met.groupBy(kin).agg(F.count("*").alias("n_bulk")))
+
+    small = members.where(~is_bulk).select("basket", "item", "family")
+    a, b = (small.toDF("basket", side, f"{side}_family") for side in ("source", "target"))
+    in_small = a.join(b, "basket").where("source != target").groupBy("source", "target", *kin)
+    discount = F.when(F.isnull("n_bulk"), _CHANCE_MEETINGS).otherwise(0)
+    strength = (F.col("count") - discount).alias("strength")
+    links = lookup(in_small.count(), in_bulk, kin).select("source", "target", strength)
+    links = links.union(in_bulk.select(*kin, F.col("n_bulk") - _CHANCE_MEETINGS))
+    strongest = Window.partitionBy("source").orderBy(F.desc("strength"), "target")
+    return scratch_table(links.withColumn("depth", F.row_number().over(strongest)))
+
+
+def _holdings(owned: DataFrame, products: DataFrame) -> DataFrame:
+    """Per buyer, the `weight` of each product that they own, and its sum in each family."""
+    weighed = lookup(owned, products, "item", "inner")
+    families = with_values(weighed, "family").groupBy("buyer", "family").agg(F.sum("weight"))
+    return scratch_table(weighed.selectExpr("buyer", "item AS source", "weight").union(families))
+
+
+def _with_slack(holdings: DataFrame, links: DataFrame, depth: int) -> DataFrame:
+    """The holdings with their `slack`: the most that a link beyond `depth` adds to a score."""
+    following = links.where(F.col("depth") == depth + 1).select("source", "strength")
+    slack = (F.col("weight") * or_zero("strength")).alias("slack")
+    return scratch_table(lookup(holdings, following, "source").select(*holdings.columns, slack))
+
+
+def _bounds(held: DataFrame, links: DataFrame, products: DataFrame, depth: int) -> DataFrame:
+    """The `low` and `high` score of the new products within `depth` of links, families and chart.
+
+    The next product of the chart and of each family `stands_in` for all that were not reached, with
+    the highest score that any of them could have.
+    """
+    seat = F.row_number().over(Window.partitionBy("family").orderBy("place"))
+    seated = with_values(products, "family").withColumn("seat", seat)
+    leaders, top = (
+        rows.where(F.col(rank) <= depth + 1).withColumn("stands_in", F.col(rank) > depth)
+        for rows, rank in ((seated, "seat"), (products, "place"))
+    )
+    read = links.where(F.col("depth") <= depth).withColumnRenamed("target", "item")
+
+    def gains(sources: str) -> DataFrame:
+        reached = lookup(held.where(sources), read.where(sources), "source", "inner")
+        return reached.selectExpr("buyer", "item", "weight * strength AS gain", "slack AS seen")
+
+    sums = [F.sum(or_zero(name)).alias(name) for name in ("gain", "seen")]
+    in_bulk = gains("source < 0").groupBy("buyer", "item").agg(*sums)
+    in_bulk = scratch_table(in_bulk.toDF("buyer", "family", "bulk_gain", "bulk_seen"))
+    buyers = held.groupBy("buyer").agg(F.sum("slack").alias("slack"))
+    offer = ["buyer", "item", "stands_in"]
+    parts = (
+        gains("source > 0"),
+        lookup(in_bulk, leaders, "family", "inner").select(offer),
+        buyers.crossJoin(top).select(offer),
+        held.where("source > 0").selectExpr("buyer", "source AS item", "true AS is_owned"),
+    )
+    offers = (
+        stack(parts)
+        .fillna(False)
+        .groupBy(offer)
+        .agg(*sums, F.bool_or("is_owned").alias("is_owned"))
+        .where("NOT is_owned")
     )
-    order = [F.desc("n_both"), F.asc("place")]
-    nearest = top_rows_per_group(pairs, ["antecedent"], order, n_neighbours)
-    confidence = (F.col("n_both") - _CHANCE_MEETINGS) / (F.col("count") + _PRIOR_ORDERS)
-    n_orders = bought.groupBy("antecedent").count()
-    return nearest.join(n_orders, "antecedent").withColumn("confidence", confidence)
+    offers = lookup(offers, products.select("item", "family", "popularity"), "item", "inner")
+    offers = lookup(lookup(offers, in_bulk, ["buyer", "family"]), buyers, "buyer", "inner")
+    known = F.col("popularity") + F.col("gain") + or_zero("bulk_gain")
+    high = known + (F.col("slack") - F.col("seen") - or_zero("bulk_seen"))
+    low = F.when(F.col("stands_in"), high).otherwise(known)
+    return offers.select(*offer, "family", low.alias("low"), high.alias("high"))
 
 
-def _best_sellers(owned: DataFrame, chart: DataFrame, n: int) -> DataFrame:
-    """Chart entries per buyer that are sure to include the `n` highest they do not own.
+def _shortlist(bounds: DataFrame, n: int) -> DataFrame:
+    """The products that may be among a buyer's best `n`; one row for a buyer who is not settled.
 
-    A buyer needs the top `n` and one more for each of the top `2n` that they own, unless they own
-    more than `n` of these. For those few, each wanted entry lies at most `n` places below one that
-    they own, so these places are added.
+    A buyer `is_settled` when no stand-in ranks among their first `n`.
     """
-    top = F.broadcast(chart.where(F.col("place") <= 2 * n))
-    buyers = lookup(owned, top, "product_id").groupBy(BUYER).agg(F.count("place").alias("n_top"))
-    upper = buyers.select(BUYER, F.explode(F.sequence(F.lit(1), n + F.col("n_top"))).alias("place"))
-
-    collectors = lookup(owned, buyers.where(F.col("n_top") > n), BUYER, "left_semi")
-    below = F.explode(F.sequence(F.col("place") + 1, F.col("place") + n)).alias("place")
-    lower = lookup(collectors, chart, "product_id", "inner").select(BUYER, below)
-    return upper.join(top, "place").unionByName(lookup(lower, chart, "place", "inner"))
+    buyer = Window.partitionBy("buyer")
+    best_first = buyer.orderBy(F.round("low", _DIGITS).desc(), "item", "stands_in")
+    leads = F.col("rank_no") <= n
+    verdicts = {
+        "is_settled": ~F.bool_or(leads & F.col("stands_in")).over(buyer),
+        "bar": F.min(F.when(leads, F.col("low"))).over(buyer) - _ROUNDING_MARGIN,
+    }
+    ranked = bounds.withColumn("rank_no", F.row_number().over(best_first)).withColumns(verdicts)
+    kept = ranked.where("if(is_settled, high >= bar AND NOT stands_in, rank_no = 1)")
+    return kept.select("buyer", "item", "family", "low", "is_settled")
+
+
+def _exact_scores(shortlist: DataFrame, held: DataFrame, links: DataFrame, depth: int) -> DataFrame:
+    """The `score` of the shortlisted products: their `low` plus their links beyond `depth`."""
+    target = F.when(F.col("source") > 0, F.col("item")).otherwise(F.col("family"))
+    probes = salted_join(shortlist, held.where("slack > 0"), "buyer").withColumn("target", target)
+    found = lookup(probes, links.where(F.col("depth") > depth), ["source", "target"], "inner")
+    parts = shortlist.select("buyer", "item", "low")
+    parts = parts.union(found.selectExpr("buyer", "item", "weight * strength"))
+    return parts.groupBy("buyer", "item").agg(F.sum("low").alias("score"))

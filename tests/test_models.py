@@ -2,7 +2,8 @@
 
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
-from itertools import islice
+from itertools import islice, permutations
+from random import Random
 
 import numpy as np
 import pandas as pd
@@ -250,6 +251,51 @@ def test_a_buyer_who_owns_the_best_sellers_gets_the_next_ones(spark, source):
     assert_rows(found, [("most", 1, "f"), ("most", 2, "h"), ("nearly_all", 1, "i")])
 
 
+def orders_folder(source, orders):
+    """A source with one order for each (buyer, products)."""
+    return source(
+        shop_orders=[(f"o{i}", buyer, None, BEFORE) for i, (buyer, _) in enumerate(orders)],
+        customers=[(buyer, buyer) for buyer in dict(orders)],
+        order_items=[(f"o{i}", 1, item) for i, (_, items) in enumerate(orders) for item in items],
+    )
+
+
+def test_products_bought_beside_better_sellers_are_linked(spark, source):
+    hits = [f"hit{n}" for n in range(12)]
+    orders = [(f"both{n}", [*hits, "x", "y"]) for n in range(5)]
+    orders += [(f"other{n}", ["decoy"]) for n in range(8)]
+    orders += [(f"fan{n}", hits) for n in range(4)] + [("asker", ["x"])]
+    found = recommend_products(spark, orders_folder(source, orders), n=13)
+    assert_rows(found.where("customer_unique_id = 'asker' AND rank_no = 13"), [("asker", 13, "y")])
+
+
+def test_recommendations_equal_scoring_every_product(spark, source):
+    random = Random(1)
+    catalogue = [f"p{n}" for n in range(400)]
+    appeal = [1 / (n + 1) for n in range(400)]
+    baskets = [random.choices(catalogue, appeal, k=random.randint(1, 9)) for _ in range(500)]
+    baskets += [random.sample(catalogue, size) for size in (64, 65, 70, 80, 90, 100, 120)]
+    baskets += [[*catalogue[::40], *(f"q{n}" for n in range(250))]] * 2
+    orders = [(f"b{random.randrange(300)}", set(basket)) for basket in baskets]
+
+    owned, n_orders, n_both = defaultdict(set), Counter(), defaultdict(Counter)
+    for buyer, products in orders:
+        owned[buyer] |= products
+        n_orders.update(products)
+        for a, b in permutations(products, 2):
+            n_both[a][b] += 1
+    sales = Counter(product for products in owned.values() for product in products)
+    total, expected = sales.total(), []
+    for buyer, products in owned.items():
+        scores = {product: n_buyers / total for product, n_buyers in sales.items()}
+        for a in sorted(products):
+            for b, count in n_both[a].items():
+                scores[b] += (count - 0.9) / (n_orders[a] + 20)
+        best = sorted((-round(scores[new], 12), new) for new in scores.keys() - products)
+        expected += [(buyer, rank, new) for rank, (_, new) in enumerate(best[:10], 1)]
+    assert_rows(recommend_products(spark, orders_folder(source, orders)), expected)
+
+
 def test_a_bulk_order_placed_twice_costs_no_pairs(spark, source):
     bulk = [f"p{n:05}" for n in range(50_000)]
     bought = {"one": bulk, "two": bulk, "small": ["p00000", "p49999", "rare"]}
