@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.llm.corpus import or_empty, read_corpus
-from cartlake.llm.spans import bind, located_matches, masked, only_if, span_summary
+from cartlake.llm.spans import bind, located_matches, masked, only_if, span_summary, with_context
 
 CORE_KINDS = ("email", "ip", "card", "phone")
 
@@ -179,8 +179,9 @@ def _scored_spans(text: Column, detector: Detector) -> Column:
             F.round(F.least(score, F.lit(1.0)), 2).alias("score"),
         )
 
-    proposed = located_matches(text, detector.pattern, _CONTEXT_CHARS)
-    return F.transform(F.filter(proposed, lambda span: detector.confirms(span["match"])), scored)
+    proposed = located_matches(text, detector.pattern)
+    confirmed = F.filter(proposed, lambda span: detector.confirms(span["match"]))
+    return F.transform(with_context(text, confirmed, _CONTEXT_CHARS), scored)
 
 
 def mask_personal_data(

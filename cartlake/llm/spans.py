@@ -13,23 +13,19 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def located_matches(text: Column, pattern: str, context_chars: int = 0) -> Column:
+def located_matches(text: Column, pattern: str) -> Column:
     """The leftmost non-overlapping matches of a Java `pattern` that never matches the empty text.
 
-    Each has its `start` and exclusive `end` in code points, the `match`, and as `context` up to
-    `context_chars` characters from each side, short of the neighbouring matches. The offsets are
-    sums of the lengths of matches and gaps, so the text is never searched again for a match.
+    Each has its `start` and exclusive `end` in code points, and the `match`. The offsets are sums
+    of the lengths of matches and gaps, so the text is never searched again for a match.
     """
 
     def locate(matches: Column, gaps: Column) -> Column:
         def describe(end: Column, i: Column) -> Column:
-            width = F.lit(context_chars)
-            context = F.concat_ws(" ", F.right(gaps[i], width), F.left(gaps[i + 1], width))
             return F.struct(
                 (end - F.length(matches[i])).alias("start"),
                 end.alias("end"),
                 matches[i].alias("match"),
-                context.alias("context"),
             )
 
         strides = F.transform(matches, lambda match, i: F.length(gaps[i]) + F.length(match))
@@ -42,6 +38,32 @@ def located_matches(text: Column, pattern: str, context_chars: int = 0) -> Colum
     return bind(F.regexp_extract_all(text, F.lit(pattern), 0), locate_any)
 
 
+def with_context(text: Column, spans: Column, width: int) -> Column:
+    """The spans, each with the `width` characters on either side of it as its `context`.
+
+    The two sides are joined by a blank, and reach across any other spans.
+    """
+
+    def surround(units: Column, span: Column) -> Column:
+        before = _between(units, F.greatest(span["start"] - width, F.lit(0)), span["start"])
+        after = _between(units, span["end"], span["end"] + width)
+        return span.withField("context", F.concat_ws(" ", before, after))
+
+    def surround_all(found: Column) -> Column:
+        def cut_from(units: Column) -> Column:
+            return F.transform(found, lambda span: surround(units, span))
+
+        return only_if(F.size(found) > 0, bind(F.encode(text, "UTF-32"), cut_from))
+
+    return bind(spans, surround_all)
+
+
+def _between(units: Column, start: Column, end: Column) -> Column:
+    """Part of a UTF-32 text, whose code points are of one width and so need no counting up to."""
+    part = F.substring(units, 4 * start + 1, 4 * (end - start))
+    return F.decode(F.concat(F.lit(BOM_UTF32_BE), part), "UTF-32")
+
+
 def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Running sums or maxima of a non-empty array by doubling; appending would be quadratic."""
 

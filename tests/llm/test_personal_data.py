@@ -75,6 +75,18 @@ def test_context_moves_the_score_and_decides_only_the_weak_kinds(table):
     ]
 
 
+def test_a_cue_reaches_every_number_of_a_list_within_forty_characters(table):
+    cases = {
+        "SSN: 219-09-9999, 219-09-9998": "SSN: [SSN], [SSN]",
+        "SSN: 000-09-9999, 219-09-9998": "SSN: 000-09-9999, [SSN]",
+        "202-555-0143, 202-555-0144 (fax)": "[LOCAL_PHONE], [LOCAL_PHONE] (fax)",
+        f"é SSN 219-09-9999{'😀' * 25}219-09-9998": f"é SSN [SSN]{'😀' * 25}[SSN]",
+        f"é SSN 219-09-9999{'😀' * 26}219-09-9998": f"é SSN [SSN]{'😀' * 26}219-09-9998",
+    }
+    rewritten = table(list(enumerate(cases))).select("doc_id", mask_personal_data("text"))
+    assert_rows(rewritten, enumerate(cases.values()))
+
+
 def test_added_kinds_are_listed_after_the_core_ones(spark, corpus):
     folder = corpus(documents=[(1, "DE89370400440532013000 a@b.example")])
     expected = (1, 1, 0, 0, 0, sha256("email:23:34"), "email:23:34,iban:0:22")
