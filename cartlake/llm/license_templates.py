@@ -2,6 +2,7 @@
 
 `[words]` is an optional region, which may hold others. `<name:n>` is a replaceable region of one to
 n words. `a|b` is one word with two spellings. All else is mandatory; case and punctuation are not.
+A template that ends in `$` matches only at the end of a text.
 """
 
 # Phrases that hint at terms without naming one licence.
@@ -33,9 +34,16 @@ copies.
 _ZLIB = """
 Permission is granted to anyone to use this software for any purpose, including commercial
 applications, and to alter it and redistribute it freely, subject to the following restrictions:
-[<bullet:1>] The origin of this software must not be misrepresented
+[<bullet:1>] The origin of this software must not be misrepresented; you must not claim that you
+wrote the original software. If you use this software in a product, an
+acknowledgment|acknowledgement in the product documentation would be appreciated but is not
+required. [<bullet:1>] Altered source versions must be plainly marked as such, and must not be
+misrepresented as being the original software. [<bullet:1>] This notice may not be removed or
+altered from any source distribution.
 """
 
+_DISCLAIMER = "The|This <work:2> is|are provided [by <holder:16>] as is"
+
 _BSD = """
 Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met: [<bullet:1>] Redistributions of source code must
@@ -64,6 +72,11 @@ _COMMONS_TERMS = {
 }
 
 
+def _closed(label: str, conditions: str) -> list[tuple[str, str]]:
+    """Conditions that run into the disclaimer or end the text, leaving no room for another."""
+    return [(label, f"{conditions} {ending}") for ending in (_DISCLAIMER, "$")]
+
+
 def _gnu(variant: str, version: str) -> str:
     return f"""
     GNU {variant} General Public License [<abbreviation:1>]
@@ -78,13 +91,17 @@ def _commons(terms: str) -> list[tuple[str, str]]:
 
 
 _NOTICES = (
-    ("mit", _MIT),
+    *_closed("mit", _MIT),
     ("mit", "under [the [terms of the]] MIT License|Licence"),
-    ("isc", _ISC),
+    *_closed("isc", _ISC),
     ("zlib", _ZLIB),
     ("0bsd", f"{_ANY_PURPOSE}. The software is provided"),
     ("bsd-2-clause", f"{_BSD} This software is provided"),
-    *(("bsd-3-clause", f"{_BSD} [<bullet:1>] {names} {_NO_ENDORSEMENT}") for names in _NO_NAMES),
+    *(
+        notice
+        for names in _NO_NAMES
+        for notice in _closed("bsd-3-clause", f"{_BSD} [<bullet:1>] {names} {_NO_ENDORSEMENT}")
+    ),
     ("apache-2.0", "[Licensed under the] Apache License|Licence [Version|v] 2.0"),
     ("bsl-1.0", "Boost Software License [Version|v] 1.0"),
     ("psf-2.0", "Python Software Foundation License [Version|v] 2"),

@@ -27,6 +27,7 @@ class Automaton:
         self.label = label
         self._spellings, jumps = _compile(template)
         self._final = len(self._spellings)
+        self._ends_text = template.rstrip().endswith("$")
         self._reachable = {}
         for state in reversed(range(self._final + 1)):
             beyond = (self._reachable[end] for start, end in jumps if start == state < end)
@@ -60,7 +61,9 @@ class Automaton:
                     for reached in self._reachable[state + 1]:
                         following[reached] = max(following.get(reached, 0), count + bool(spellings))
             if self._final in following:
-                longest = position + 1, following.pop(self._final)
+                match = position + 1, following.pop(self._final)
+                if not self._ends_text or match[0] == len(words):
+                    longest = match
             if not (n_exact := following):
                 break
         return longest

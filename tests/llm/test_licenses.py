@@ -27,6 +27,18 @@ and the following disclaimer in the documentation and/or other materials provide
 distribution. {} THIS SOFTWARE IS PROVIDED AS IS."""
 THIRD_CLAUSE = """3. The name of the author may not be used to endorse or promote products derived
 from this software without specific prior written permission."""
+ISC = f"""{GRANT}, provided that the above copyright notice and this permission notice appear in all
+copies."""
+ZLIB = """Permission is granted to anyone to use this software for any purpose, including commercial
+applications, and to alter it and redistribute it freely, subject to the following restrictions:
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the
+original software. If you use this software in a product, an acknowledgment in the product
+documentation would be appreciated but is not required. 2. Altered source versions must be plainly
+marked as such, and must not be misrepresented as being the original software. 3. This notice may
+not be removed or altered from any source distribution."""
+DISCLAIMER = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.'
+# The licences that get this clause are made up for the tests.
+OWN_CLAUSE = "The Software shall be used for Good, not Evil."
 
 
 def brute_force(doc_id, text, *_):
@@ -92,6 +104,26 @@ def test_mandatory_wording_must_match_exactly(text, labels):
     assert labels_of(text) == labels
 
 
+@pytest.mark.parametrize(
+    ("conditions", "label"),
+    [(MIT, "mit"), (ISC, "isc"), (BSD.partition("{}")[0] + THIRD_CLAUSE, "bsd-3-clause")],
+)
+def test_a_clause_before_the_disclaimer_takes_the_label_away(conditions, label):
+    by_holders = DISCLAIMER.replace("PROVIDED", "PROVIDED BY THE HOLDERS AND CONTRIBUTORS")
+    assert labels_of(conditions) == {label}
+    assert labels_of(f"{conditions} {DISCLAIMER}") == {label}
+    assert labels_of(f"{conditions} {by_holders}") == {label}
+    assert labels_of(f"{conditions} {OWN_CLAUSE} {DISCLAIMER}") == set()
+    assert labels_of(f"{conditions} {OWN_CLAUSE}") == set()
+
+
+@pytest.mark.parametrize("wording", ["not required", "must be plainly", "not be removed"])
+def test_every_clause_of_zlib_is_compared(wording):
+    assert labels_of(f"{ZLIB} Some code follows.") == {"zlib"}
+    # The altered wording is made up for the test.
+    assert labels_of(ZLIB.replace(wording, wording.partition(" ")[2])) == set()
+
+
 @settings(database=None, deadline=None)
 @given(strategies.text("abcd", max_size=14))
 def test_the_automaton_accepts_what_an_equal_expression_does(letters):
