@@ -10,7 +10,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartlake.functions.ids import pack_ids, unpack_ids
 from cartlake.functions.numbers import or_zero
+from cartlake.models.shortlist import DIGITS, shortlist
 from cartlake.models.training import DEFAULT_CUTOFF, is_before
 from cartlake.operators.cooccurrence import shared_baskets
 from cartlake.operators.frames import stack, with_values
@@ -29,9 +31,6 @@ _CHANCE_MEETINGS = 0.9
 _LARGEST_SMALL_ORDER = 64
 _FIRST_DEPTH = 32
 _DEEPENING = 6
-# Rounding keeps the order of summation from deciding between equal scores.
-_DIGITS = 12
-_ROUNDING_MARGIN = 1e-9
 
 
 def recommend_products(
@@ -46,48 +45,61 @@ def recommend_products(
     algorithm (Fagin, Lotem and Naor, 2001): links are read strongest first, and ever deeper for the
     buyers whose best `n` could still include a product that has not come up.
     """
-    history = _purchase_history(spark, source_dir, cutoff)
-    chart = _chart(history)
-    buyers = history.select(BUYER).distinct().withColumn("buyer", F.monotonically_increasing_id())
-    buyers = scratch_table(buyers)
-    bought = lookup(history, chart, "product_id", "inner")
-    shared = shared_baskets(bought.selectExpr("order_id AS basket", "item"))
-    products = scratch_table(chart.drop("product_id").join(_families(shared), "item", "left"))
+    buyers, names, bought = _purchase_history(spark, source_dir, cutoff)
+    owned = scratch_table(bought.groupBy("buyer", "item").agg(F.count("*").alias("n_orders")))
+    n_purchases = owned.count()
+    shared = shared_baskets(bought.select("basket", "item"))
+    products = scratch_table(_chart(owned).join(_families(shared), "item", "left"))
     links = _links(shared, products)
-    owned = lookup(bought, buyers, BUYER, "inner").select("buyer", "item").distinct()
 
     holdings, depth, scores = _holdings(owned, products), _FIRST_DEPTH, []
     while not scores or not holdings.isEmpty():
         held = _with_slack(holdings, links, depth)
-        shortlist = scratch_table(_shortlist(_bounds(held, links, products, depth), n))
-        scores.append(_exact_scores(shortlist.where("is_settled"), held, links, depth))
-        unsettled = shortlist.where("NOT is_settled").select("buyer")
+        found = scratch_table(shortlist(_offers(held, links, products, depth), n, n_purchases))
+        scores.append(_exact_scores(found.where("is_settled"), held, links, depth))
+        unsettled = found.where("NOT is_settled").select("buyer")
         holdings = scratch_table(lookup(holdings, unsettled, "buyer", "left_semi"))
         depth *= _DEEPENING
 
-    order = [F.round("score", _DIGITS).desc(), F.asc("item")]
-    best = top_rows_per_group(stack(scores), ["buyer"], order, n)
-    named = lookup(best.join(buyers, "buyer"), chart, "item", "inner")
-    return named.select(BUYER, "rank_no", "product_id")
+    named = lookup(stack(scores), names, "item", "inner").repartition("buyer")
+    sums = named.groupBy("buyer", "product_id").agg(F.sum("score").alias("score"))
+    order = [F.round("score", DIGITS).desc(), F.asc("product_id")]
+    best = top_rows_per_group(unpack_ids(sums, "product_id"), ["buyer"], order, n)
+    return unpack_ids(best.join(buyers, "buyer"), BUYER).select(BUYER, "rank_no", "product_id")
 
 
-def _purchase_history(spark: SparkSession, source_dir: str, cutoff: date) -> DataFrame:
+def _purchase_history(
+    spark: SparkSession, source_dir: str, cutoff: date
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """A number for each `buyer`, one for each `item` in id order, and what each `basket` held.
+
+    Even packed, ids are far longer than these numbers, so they only return to name the result.
+    """
     orders = orders_current(spark, source_dir).where(is_before(PURCHASED, cutoff))
-    buyers = with_values(customer_profiles(spark, source_dir), BUYER)
+    customers = with_values(customer_profiles(spark, source_dir), BUYER)
+    orders = pack_ids(orders, "order_id", "customer_id")
+    customers = pack_ids(customers, "customer_id", BUYER)
+    placed = lookup(orders, customers, "customer_id", "inner").select("order_id", BUYER)
+    placed = scratch_table(placed.withColumn("basket", F.monotonically_increasing_id()))
+    buyers = scratch_table(placed.groupBy(BUYER).agg(F.min("basket").alias("buyer")))
+
     items = with_values(read_table(spark, source_dir, "order_items"), "product_id")
-    contents = items.select("order_id", "product_id").distinct()
-    bought = lookup(contents, lookup(orders, buyers, "customer_id", "inner"), "order_id", "inner")
-    return scratch_table(bought.select("order_id", "product_id", BUYER))
+    items = pack_ids(items, "order_id", "product_id")
+    units = lookup(items, lookup(placed, buyers, BUYER, "inner"), "order_id", "inner")
+    units = scratch_table(units.select("basket", "buyer", "product_id"))
+    sold = unpack_ids(units.select("product_id").distinct(), "product_id")
+    names = rank_rows(sold, [F.asc("product_id")]).withColumnRenamed("rank_no", "item")
+    names = scratch_table(pack_ids(names, "product_id"))
+    bought = lookup(units, names, "product_id", "inner").select("basket", "buyer", "item")
+    return buyers, names, scratch_table(bought.distinct())
 
 
-def _chart(history: DataFrame) -> DataFrame:
-    """Per product, its `item` number in id order, chart `place`, `popularity` and rule `weight`."""
-    weight = (1 / (F.count("*") + _PRIOR_ORDERS)).alias("weight")
-    sales = history.groupBy("product_id").agg(F.count_distinct(BUYER).alias("n_buyers"), weight)
-    sales = rank_rows(sales, [F.asc("product_id")]).withColumnRenamed("rank_no", "item")
-    chart = rank_rows(sales, [F.desc("n_buyers"), F.asc("item")], accumulate="n_buyers")
-    standing = "rank_no AS place", "n_buyers / grand_total AS popularity"
-    return scratch_table(chart.selectExpr("product_id", "item", *standing, "weight"))
+def _chart(owned: DataFrame) -> DataFrame:
+    """Per `item`, its `n_buyers`, its `place` in the chart and the `weight` of its rules."""
+    weight = (1 / (F.sum("n_orders") + _PRIOR_ORDERS)).alias("weight")
+    sales = owned.groupBy("item").agg(F.count("*").alias("n_buyers"), weight)
+    chart = rank_rows(sales, [F.desc("n_buyers"), F.asc("item")])
+    return chart.withColumnRenamed("rank_no", "place")
 
 
 def _families(shared: DataFrame) -> DataFrame:
@@ -102,23 +114,30 @@ def _links(shared: DataFrame, products: DataFrame) -> DataFrame:
     """The `strength` of all links, numbered per `source` in `depth` from the strongest.
 
     The link between two products and that between their families add up to their shared orders,
-    less the chance meetings.
+    less the chance meetings. A link to a product also has that product's `family` and `n_buyers`.
     """
-    members = lookup(shared, products.select("item", "family"), "item", "inner")
+    members = lookup(shared, products.select("item", "family", "n_buyers"), "item", "inner")
     is_bulk = F.col("size") > _LARGEST_SMALL_ORDER
     bulk = scratch_table(members.where(is_bulk).where("item = -family").select("basket", "family"))
     kin = ["source_family", "target_family"]
     met = salted_join(*(bulk.toDF("basket", side) for side in kin), "basket")
     in_bulk = scratch_table(met.groupBy(kin).agg(F.count("*").alias("n_bulk")))
 
-    small = members.where(~is_bulk).select("basket", "item", "family")
-    a, b = (small.toDF("basket", side, f"{side}_family") for side in ("source", "target"))
-    in_small = a.join(b, "basket").where("source != target").groupBy("source", "target", *kin)
+    small = members.where(~is_bulk)
+    a = small.selectExpr("basket", "item AS source", "family AS source_family")
+    b = small.selectExpr("basket", "item AS target", "family AS target_family", "n_buyers")
+    pairs = a.join(b, "basket").where("source != target")
+    in_small = scratch_table(pairs.groupBy("source", "target", "n_buyers", *kin).count())
+    in_families = F.isnotnull("source_family") & F.isnotnull("target_family")
+    links = stack([lookup(in_small.where(in_families), in_bulk, kin), in_small.where(~in_families)])
     discount = F.when(F.isnull("n_bulk"), _CHANCE_MEETINGS).otherwise(0)
     strength = (F.col("count") - discount).alias("strength")
-    links = lookup(in_small.count(), in_bulk, kin).select("source", "target", strength)
-    links = links.union(in_bulk.select(*kin, F.col("n_bulk") - _CHANCE_MEETINGS))
-    strongest = Window.partitionBy("source").orderBy(F.desc("strength"), "target")
+    family = F.col("target_family").alias("family")
+    links = links.select("source", "target", strength, family, "n_buyers")
+    kinship = in_bulk.select(*kin, F.col("n_bulk") - _CHANCE_MEETINGS)
+    links = stack([links, kinship.toDF("source", "target", "strength")])
+    order = F.desc("strength"), F.desc("n_buyers"), "target"
+    strongest = Window.partitionBy("source").orderBy(*order)
     return scratch_table(links.withColumn("depth", F.row_number().over(strongest)))
 
 
@@ -136,72 +155,47 @@ def _with_slack(holdings: DataFrame, links: DataFrame, depth: int) -> DataFrame:
     return scratch_table(lookup(holdings, following, "source").select(*holdings.columns, slack))
 
 
-def _bounds(held: DataFrame, links: DataFrame, products: DataFrame, depth: int) -> DataFrame:
-    """The `low` and `high` score of the new products within `depth` of links, families and chart.
+def _offers(held: DataFrame, links: DataFrame, products: DataFrame, depth: int) -> DataFrame:
+    """The holdings, and the chart as every buyer's source 0, each with its offers within `depth`.
 
-    The next product of the chart and of each family `stands_in` for all that were not reached, with
-    the highest score that any of them could have.
+    Offers travel as one list per holding, never as a row per buyer and product. The next product of
+    the chart and of each family `stands_in` for all that were not reached, with the highest score
+    that any of them could have.
     """
     seat = F.row_number().over(Window.partitionBy("family").orderBy("place"))
     seated = with_values(products, "family").withColumn("seat", seat)
     leaders, top = (
-        rows.where(F.col(rank) <= depth + 1).withColumn("stands_in", F.col(rank) > depth)
+        rows.where(F.col(rank) <= depth + 1).select(
+            "item", "family", "n_buyers", (F.col(rank) > depth).alias("stands_in")
+        )
         for rows, rank in ((seated, "seat"), (products, "place"))
     )
     read = links.where(F.col("depth") <= depth).withColumnRenamed("target", "item")
+    read = read.join(held.select("source").distinct(), "source")
+    kin = read.where("source < 0").selectExpr("source", "item AS family")
+    offers = stack([read, lookup(kin, leaders, "family", "inner")])
 
-    def gains(sources: str) -> DataFrame:
-        reached = lookup(held.where(sources), read.where(sources), "source", "inner")
-        return reached.selectExpr("buyer", "item", "weight * strength AS gain", "slack AS seen")
-
-    sums = [F.sum(or_zero(name)).alias(name) for name in ("gain", "seen")]
-    in_bulk = gains("source < 0").groupBy("buyer", "item").agg(*sums)
-    in_bulk = scratch_table(in_bulk.toDF("buyer", "family", "bulk_gain", "bulk_seen"))
-    buyers = held.groupBy("buyer").agg(F.sum("slack").alias("slack"))
-    offer = ["buyer", "item", "stands_in"]
-    parts = (
-        gains("source > 0"),
-        lookup(in_bulk, leaders, "family", "inner").select(offer),
-        buyers.crossJoin(top).select(offer),
-        held.where("source > 0").selectExpr("buyer", "source AS item", "true AS is_owned"),
-    )
-    offers = (
-        stack(parts)
-        .fillna(False)
-        .groupBy(offer)
-        .agg(*sums, F.bool_or("is_owned").alias("is_owned"))
-        .where("NOT is_owned")
-    )
-    offers = lookup(offers, products.select("item", "family", "popularity"), "item", "inner")
-    offers = lookup(lookup(offers, in_bulk, ["buyer", "family"]), buyers, "buyer", "inner")
-    known = F.col("popularity") + F.col("gain") + or_zero("bulk_gain")
-    high = known + (F.col("slack") - F.col("seen") - or_zero("bulk_seen"))
-    low = F.when(F.col("stands_in"), high).otherwise(known)
-    return offers.select(*offer, "family", low.alias("low"), high.alias("high"))
+    chart = _listed(top.withColumn("strength", F.lit(0.0)))
+    everyone = held.selectExpr("buyer", "0L AS source", "0D AS weight", "0D AS slack").distinct()
+    return stack([lookup(held, _listed(offers, "source"), "source"), everyone.crossJoin(chart)])
 
 
-def _shortlist(bounds: DataFrame, n: int) -> DataFrame:
-    """The products that may be among a buyer's best `n`; one row for a buyer who is not settled.
+def _listed(offers: DataFrame, *keys: str) -> DataFrame:
+    """The offers of each key as parallel arrays, which take far less room than structs do."""
+    fields = {name: or_zero(name).cast("int") for name in ("item", "family", "n_buyers")}
+    fields |= {"strength": or_zero("strength"), "stands_in": F.col("stands_in").eqNullSafe(True)}
+    offer = F.struct(*(value.alias(name) for name, value in fields.items()))
+    lists = offers.groupBy(*keys).agg(F.collect_list(offer).alias("offers"))
+    return lists.select(*keys, *(F.col("offers")[name].alias(name) for name in fields))
 
-    A buyer `is_settled` when no stand-in ranks among their first `n`.
-    """
-    buyer = Window.partitionBy("buyer")
-    best_first = buyer.orderBy(F.round("low", _DIGITS).desc(), "item", "stands_in")
-    leads = F.col("rank_no") <= n
-    verdicts = {
-        "is_settled": ~F.bool_or(leads & F.col("stands_in")).over(buyer),
-        "bar": F.min(F.when(leads, F.col("low"))).over(buyer) - _ROUNDING_MARGIN,
-    }
-    ranked = bounds.withColumn("rank_no", F.row_number().over(best_first)).withColumns(verdicts)
-    kept = ranked.where("if(is_settled, high >= bar AND NOT stands_in, rank_no = 1)")
-    return kept.select("buyer", "item", "family", "low", "is_settled")
-
-
-def _exact_scores(shortlist: DataFrame, held: DataFrame, links: DataFrame, depth: int) -> DataFrame:
-    """The `score` of the shortlisted products: their `low` plus their links beyond `depth`."""
+
+def _exact_scores(found: DataFrame, held: DataFrame, links: DataFrame, depth: int) -> DataFrame:
+    """The parts of each shortlisted product's `score`: its `low` and its links beyond `depth`."""
+    inexact = found.where("NOT is_exact")
     target = F.when(F.col("source") > 0, F.col("item")).otherwise(F.col("family"))
-    probes = salted_join(shortlist, held.where("slack > 0"), "buyer").withColumn("target", target)
-    found = lookup(probes, links.where(F.col("depth") > depth), ["source", "target"], "inner")
-    parts = shortlist.select("buyer", "item", "low")
-    parts = parts.union(found.selectExpr("buyer", "item", "weight * strength"))
-    return parts.groupBy("buyer", "item").agg(F.sum("low").alias("score"))
+    unread = held.where("slack > 0").drop("slack")
+    probes = salted_join(inexact.select("buyer", "item", "family"), unread, "buyer")
+    deeper = links.where(F.col("depth") > depth)
+    gains = lookup(probes.withColumn("target", target), deeper, ["source", "target"], "inner")
+    known = found.selectExpr("buyer", "item", "low AS score")
+    return known.union(gains.selectExpr("buyer", "item", "weight * strength"))

@@ -112,3 +112,20 @@ def executed_plan(rows: DataFrame) -> str:
     """Run a query and return the physical plan that adaptive execution ended up with."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """Run a query and return the number of rows that all its shuffles wrote."""
+
+    def total(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return total(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return total(node.plan())
+        is_shuffle, inputs = kind == "ShuffleExchangeExec", node.children()
+        own = node.metrics().apply("shuffleRecordsWritten").value() if is_shuffle else 0
+        return own + sum(total(inputs.apply(i)) for i in range(inputs.size()))
+
+    rows.collect()
+    return total(rows._jdf.queryExecution().executedPlan())

@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from cartlake.analytics.baskets import product_basket_rank
+from cartlake.models import recommend
 from cartlake.models.arrival import predict_delivery_days, predict_late_delivery
 from cartlake.models.categories import predict_product_category
 from cartlake.models.comments import predict_low_review_from_text, review_complaint_topics
@@ -19,7 +20,7 @@ from cartlake.models.recommend import recommend_products
 from cartlake.models.segments import buyer_segments
 from cartlake.schemas import DELIVERED, HANDED_OVER, ORDER_DATES, PURCHASED, SOURCE
 from tests.messy import messy_tables
-from tests.support import assert_rows, defined_rows
+from tests.support import assert_rows, defined_rows, shuffled_rows
 
 CUTOFF = datetime(2023, 7, 1)
 BEFORE, AFTER = "2023-01-01 00:00:00", "2023-08-01 00:00:00"
@@ -296,6 +297,26 @@ def test_recommendations_equal_scoring_every_product(spark, source):
     assert_rows(recommend_products(spark, orders_folder(source, orders)), expected)
 
 
+def test_no_step_shuffles_a_row_per_buyer_and_candidate(spark, source, monkeypatch):
+    catalogue, buyers = [f"p{n:02}" for n in range(30)], [f"b{n}" for n in range(3000)]
+    bought = {buyer: [catalogue[n % 30]] for n, buyer in enumerate(buyers)}
+    store, shuffled = recommend.scratch_table, []
+
+    def measure(rows):
+        shuffled.append(shuffled_rows(rows))
+        return store(rows)
+
+    monkeypatch.setattr(recommend, "scratch_table", measure)
+    found = recommend_products(spark, orders_folder(source, [*bought.items(), ("all", catalogue)]))
+    expected = [
+        (buyer, rank, product)
+        for buyer in buyers
+        for rank, product in enumerate(sorted({*catalogue} - {*bought[buyer]})[:10], 1)
+    ]
+    assert_rows(found, expected)
+    assert max(shuffled) < 10 * len(buyers)
+
+
 def test_a_bulk_order_placed_twice_costs_no_pairs(spark, source):
     bulk = [f"p{n:05}" for n in range(50_000)]
     bought = {"one": bulk, "two": bulk, "small": ["p00000", "p49999", "rare"]}
