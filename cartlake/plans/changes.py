@@ -1,29 +1,35 @@
 """What changed between two extracts of the source, in which no column tells of changes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.frames import per_table
 from cartlake.operators.joins import lookup
 from cartlake.schemas import SOURCE, key_column
+from cartlake.session import concurrently
 from cartlake.sources.scratch import scratch_table
 from cartlake.sources.store import TableStore
 
+# The size of the Bloom filter in 64-bit words. It bounds a broadcast, and changes no result.
+_FILTER_WORDS = 1 << 18
+
 
 def changed_keys(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     """Each `key_value`, null included, whose rows differ: how, and their number before and after.
 
     Row order does not matter, but the number of copies does. A key's rows are compared by the sums
-    of their 128-bit hashes, which tasks add up before the shuffle. So only keys are shuffled, and a
-    hot one arrives once from each task.
+    of their 128-bit hashes, which tasks add up before the shuffle, so a hot key arrives once from
+    each task. Only the keys in `_differing_buckets` are shuffled for that.
     """
     # The hash skips nulls, so without the flags a value could slip into the next column unnoticed.
     cells = [part for name in before.columns for part in (F.isnull(name), F.col(name))]
     hashes = [F.xxhash64(F.lit(seed), *cells).cast("decimal(20,0)") for seed in (1, 2)]
     sign = F.col("_sign")
     both = before.withColumn("_sign", F.lit(-1)).unionByName(after.withColumn("_sign", F.lit(1)))
+    both = both.withColumn("_bucket", F.hash(key))
     first, second = (F.sum(value * sign) != 0 for value in hashes)
-    tallies = both.groupBy(F.col(key).alias("key_value")).agg(
+    suspects = rows_with(both, _differing_buckets(both, cells))
+    tallies = suspects.groupBy(F.col(key).alias("key_value")).agg(
         F.count_if(sign < 0).alias("n_rows_before"),
         F.count_if(sign > 0).alias("n_rows_after"),
         (first | second).alias("differs"),
@@ -38,6 +44,18 @@ def changed_keys(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _differing_buckets(both: DataFrame, cells: list[Column]) -> DataFrame:
+    """The `_bucket` of every row that one extract holds more often than the other.
+
+    A row travels as 128 bits: the 32 of its bucket, and 96 that are hashed from its cells.
+    """
+    bucket = F.shiftleft(F.col("_bucket").cast("bigint"), 32)
+    head = bucket.bitwiseOR(F.shiftrightunsigned(F.xxhash64(F.lit(1), *cells), 32))
+    copies = both.groupBy(head.alias("head"), F.xxhash64(F.lit(2), *cells))
+    uneven = copies.agg(F.sum("_sign").alias("surplus")).where("surplus != 0")
+    return scratch_table(uneven.select(F.shiftright("head", 32).cast("int").alias("_bucket")))
+
+
 def snapshot_changes(
     before: TableStore, after: TableStore, order_batch: str | None = None
 ) -> DataFrame:
@@ -50,7 +68,8 @@ def snapshot_changes(
     def compare(table: str) -> DataFrame:
         return changed_keys(before.read(table), after.read(table), key_column(table))
 
-    changes = scratch_table(per_table(SOURCE, compare))
+    compared = concurrently(before.spark, compare, SOURCE)
+    changes = scratch_table(per_table(SOURCE, compared.get))
     if order_batch:
         orders = rows_with(after.read("shop_orders"), keys_of(changes, "shop_orders"))
         orders.write.parquet(order_batch)
@@ -64,6 +83,29 @@ def keys_of(changes: DataFrame, table: str) -> DataFrame:
 
 
 def rows_with(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The rows that have one of the `keys`, or with "left_anti" none. Null is a key too."""
+    """The rows that have one of the `keys`, or with "left_anti" none. Null is a key too.
+
+    Only the rows that pass a Bloom filter of the keys are shuffled, to be compared exactly.
+    """
     boxed = F.struct(*keys.columns).alias("_key")
-    return lookup(rows.select("*", boxed), keys.select(boxed), "_key", how).drop("_key")
+    sifted = _sift(rows, keys)
+    wanted = keys.distinct().select(boxed, F.lit(True).alias("_found"))
+    # Spark would move a semi or anti join ahead of the filter, and shuffle all rows for it.
+    checked = lookup(sifted.where("_passes").select(*rows.columns, boxed), wanted, "_key")
+    if how == "left_semi":
+        return checked.where("_found").select(rows.columns)
+    unmatched = checked.where(F.isnull("_found")).select(rows.columns)
+    return sifted.where("NOT _passes").select(rows.columns).union(unmatched)
+
+
+def _sift(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows with `_passes`, which holds for all that have one of the `keys`, and a few more."""
+    code = F.xxhash64(*keys.columns)
+    word = F.pmod(code, F.lit(_FILTER_WORDS)).alias("_word")
+    places = (F.shiftright(code, start).bitwiseAND(63).cast("int") for start in (40, 48, 56))
+    a, b, c = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    bits = a.bitwiseOR(b).bitwiseOR(c)
+    words = keys.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits).alias("_passes")
+    probed = rows.select("*", word).join(F.broadcast(words), "_word", "left")
+    return probed.select(*rows.columns, passes)

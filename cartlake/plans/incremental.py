@@ -1,20 +1,23 @@
 """Brings a lake up to a later extract by reworking only the orders and products that changed."""
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cartlake.operators.frames import stack
 from cartlake.plans.bronze import copy_to_bronze
 from cartlake.plans.changes import keys_of, rows_with, snapshot_changes
-from cartlake.plans.gold import publish_gold
-from cartlake.plans.lake import Lake
+from cartlake.plans.gold import publish_gold, stored_totals
+from cartlake.plans.lake import Lake, Tables
 from cartlake.plans.refresh import LAST_STAGE, check_gold, is_settled, refresh, run_stages
 from cartlake.quality.gates import require_rows
 from cartlake.schemas import SOURCE
 from cartlake.session import concurrently
 from cartlake.sources.scratch import scratch_table
 from cartlake.sources.store import TableStore
+from cartlake.tables.gold import GoldTables, gold_totals, revise_totals
 from cartlake.tables.silver import enrich_orders, translate_products
 
 log = logging.getLogger(__name__)
@@ -25,13 +28,14 @@ _TRANSLATION = "product_category_name_translation"
 def catch_up(source: TableStore, lake: Lake) -> list[str]:
     """Leave the lake as a full refresh from `source` would, and return the tables that changed.
 
-    Only changed bronze tables are replaced. The silver rows that no change touches are carried
-    over, without a join or a parsed date. Gold is then summed anew from silver, since any change
-    moves the totals of its state. If nothing changed, nothing is written.
+    A bronze table that has only grown gets its new rows appended; other changed ones are replaced.
+    The silver rows that no change touches are carried over, without a parsed date. Gold's totals
+    lose the old share of the touched orders and gain the new one; without `stored_totals` they are
+    summed anew. If nothing changed, nothing is written.
 
     Changes are found against bronze, which is only safe if silver and gold stem from it. Unless the
-    lake's last run has finished, a full refresh is therefore run instead. The source is read twice,
-    and must not change meanwhile.
+    lake's last run has finished, a full refresh is therefore run instead. The source is read
+    several times, and must not change meanwhile.
     """
     if not is_settled(lake):
         log.warning("%s has no finished last run, so it is refreshed in full", lake.root)
@@ -41,30 +45,68 @@ def catch_up(source: TableStore, lake: Lake) -> list[str]:
     require_rows(source, SOURCE)
     concurrently(lake.spark, source.verify, SOURCE)
     changes = snapshot_changes(lake.bronze, source)
-    differing = {table for (table,) in changes.select("table_name").distinct().collect()}
-    if tables := [table for table in SOURCE if table in differing]:
-        # A review has its own key, so the order that it used to belong to is only known to bronze.
-        once_reviewed = scratch_table(_reviewed_orders(lake, changes))
-        stages = {
-            "bronze": lambda: copy_to_bronze(source, lake, tables),
-            "silver": lambda: _patch_silver(lake, changes, once_reviewed),
-            "gold": lambda: publish_gold(lake),
-            LAST_STAGE: lambda: check_gold(lake),
-        }
-        run_stages(lake, stages)
-    else:
+    has_grown = F.bool_and(F.col("n_rows_after") > F.col("n_rows_before"))
+    differing = dict(changes.groupBy("table_name").agg(has_grown).collect())
+    tables = [table for table in SOURCE if table in differing]
+    if not tables:
         check_gold(lake)
+        return tables
+
+    grown = [table for table in tables if differing[table]]
+    before, after = (
+        _changed_rows(store, changes, {*grown, "order_reviews"}) for store in (lake.bronze, source)
+    )
+    additions = {
+        table: after[table].exceptAll(before[table])
+        for table in grown
+        if before[table].exceptAll(after[table]).isEmpty()
+    }
+    # A review has its own key, so the order that it used to belong to is only known to bronze.
+    touched = _touched_orders(lake, changes, before["order_reviews"].union(after["order_reviews"]))
+    recounted = scratch_table(touched.union(keys_of(changes, "order_items")).distinct())
+    totals = stored_totals(lake)
+    old_share = _share_of(lake, recounted) if totals else None
+
+    def patch_gold() -> None:
+        revised = revise_totals(totals, old_share, _share_of(lake, recounted)) if totals else None
+        publish_gold(lake, revised)
+
+    stages = {
+        "bronze": lambda: copy_to_bronze(source, lake, tables, additions),
+        "silver": lambda: _patch_silver(lake, changes, touched),
+        "gold": patch_gold,
+        LAST_STAGE: lambda: check_gold(lake),
+    }
+    run_stages(lake, stages)
     return tables
 
 
-def _reviewed_orders(lake: Lake, changes: DataFrame) -> DataFrame:
-    reviews = rows_with(lake.bronze.read("order_reviews"), keys_of(changes, "order_reviews"))
-    return reviews.select("order_id").distinct()
+def _changed_rows(store: TableStore, changes: DataFrame, tables: Iterable[str]) -> Tables:
+    """A copy of the rows that a store holds under the changed keys of each table."""
+
+    def copy(table: str) -> DataFrame:
+        return scratch_table(rows_with(store.read(table), keys_of(changes, table)))
 
+    return concurrently(changes.sparkSession, copy, tables)
+
+
+def _touched_orders(lake: Lake, changes: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The ids of the orders whose silver rows a change touches."""
+    moved = rows_with(lake.bronze.read("shop_orders"), keys_of(changes, "customers"))
+    own = [keys_of(changes, table) for table in ("shop_orders", "order_payments")]
+    return scratch_table(stack([*own, moved, reviews]).select("order_id").distinct())
 
-def _patch_silver(lake: Lake, changes: DataFrame, once_reviewed: DataFrame) -> None:
+
+def _share_of(lake: Lake, order_ids: DataFrame) -> GoldTables:
+    """What these orders, as they are stored at this moment, add to the totals behind gold."""
+    stored = lake.silver.read("orders_enriched"), lake.bronze.read("order_items")
+    orders, items = (scratch_table(rows_with(rows, order_ids)) for rows in stored)
+    return gold_totals(orders.withColumn("weight", F.lit(1)), items)
+
+
+def _patch_silver(lake: Lake, changes: DataFrame, order_ids: DataFrame) -> None:
     patches = {
-        "orders_enriched": lambda: _reworked_orders(lake, changes, once_reviewed),
+        "orders_enriched": lambda: (order_ids, _reworked_orders(lake, order_ids)),
         "products_translated": lambda: _reworked_products(lake, changes),
     }
 
@@ -80,20 +122,13 @@ def _patch_silver(lake: Lake, changes: DataFrame, once_reviewed: DataFrame) -> N
     lake.silver.publish(tables, origins=tables)
 
 
-def _reworked_orders(
-    lake: Lake, changes: DataFrame, once_reviewed: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The ids of the orders that a change touches, and their new silver rows."""
+def _reworked_orders(lake: Lake, touched: DataFrame) -> DataFrame:
+    """The new silver rows of the `touched` orders."""
     read = lake.bronze.read
-    moved = rows_with(read("shop_orders"), keys_of(changes, "customers")).select("order_id")
-    own = [keys_of(changes, table) for table in ("shop_orders", "order_payments")]
-    reviewed = [once_reviewed, _reviewed_orders(lake, changes)]
-    touched = scratch_table(stack([*own, moved, *reviewed]).distinct())
-
     orders = scratch_table(rows_with(read("shop_orders"), touched))
     customers = rows_with(read("customers"), orders.select("customer_id").distinct())
     details = (rows_with(read(table), touched) for table in ("order_payments", "order_reviews"))
-    return touched, enrich_orders(orders, customers, *details)
+    return enrich_orders(orders, customers, *details)
 
 
 def _reworked_products(lake: Lake, changes: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -6,16 +6,17 @@ from unittest.mock import Mock
 import pytest
 
 from cartlake.errors import EmptyTableError, FaultyLakeError
-from cartlake.plans import incremental
+from cartlake.plans import gold, incremental
 from cartlake.plans.audit import audit_lake
-from cartlake.plans.changes import snapshot_changes
+from cartlake.plans.changes import rows_with, snapshot_changes
 from cartlake.plans.gold import dashboard_detail_tables, read_gold, validate_gold_tables
 from cartlake.plans.incremental import catch_up
+from cartlake.plans.silver import publish_silver
 from cartlake.schemas import CATEGORY_REVENUE, DELIVERY_DELAY, GOLD, REGION_REVENUE, SOURCE
 from cartlake.session import small_frame
 from cartlake.sources.parquet import ParquetFolder
 from cartlake.tables.gold import list_gold_rows
-from tests.support import assert_rows, defined_rows, read_rows
+from tests.support import assert_rows, defined_rows, read_rows, settings, shuffled_rows
 
 TRANSLATION = "product_category_name_translation"
 DAY = "2023-01-01 00:00:00"
@@ -97,6 +98,50 @@ def test_catching_up_reworks_only_touched_rows_and_recovers_from_a_crash(
     assert_refreshed_from(lake, first)
 
 
+def test_catching_up_appends_to_grown_tables_and_sums_only_touched_orders(
+    spark, source, lake, monkeypatch
+):
+    items = [*FIRST["order_items"], ("d", 2, "c", None, None, None)]
+    first = FIRST | {"order_items": items}
+    # Order c goes, and with it a state, a seller and the only price of a category. Order g gains a
+    # copy of its item. Order a has more payments than before, but not its earlier one.
+    second = first | {
+        "shop_orders": [row for row in FIRST["shop_orders"] if row[0] != "c"],
+        "order_items": [*items, ("g", 1, "g", "g", None, 10), (None, 1, "g")],
+        "order_payments": [*FIRST["order_payments"][1:], *[("a", 1, "card", 1, 4)] * 2],
+    }
+    catch_up(ParquetFolder(spark, source(**first)), lake)
+    kept = {file for file in stored_files(lake).items() if "order_items" in file[0].parent.name}
+
+    totals = Mock(wraps=gold.gold_totals)
+    monkeypatch.setattr(gold, "gold_totals", totals)
+    later = source(**second)
+    catch_up(ParquetFolder(spark, later), lake)
+    assert kept and kept <= stored_files(lake).items()
+    totals.assert_not_called()
+    assert_refreshed_from(lake, later)
+
+
+def test_catching_up_distrusts_the_totals_of_an_earlier_silver(spark, source, lake):
+    first, second = (ParquetFolder(spark, source(**tables)) for tables in (FIRST, SECOND))
+    catch_up(first, lake)
+    lake.bronze.write("order_payments", second.read("order_payments"))
+    publish_silver(lake)
+    catch_up(second, lake)
+    assert_refreshed_from(lake, second.path)
+
+
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_picking_rows_by_key_does_not_shuffle_the_others(spark, how):
+    rows = spark.range(20_000).selectExpr("nullif(id, 0) AS id")
+    keys = spark.range(0, 20_000, 200).selectExpr("nullif(id, 0) AS id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        picked = rows_with(rows, keys, how)
+        assert shuffled_rows(picked) < 1000
+    expected = [n for n in range(20_000) if (n % 200 == 0) == (how == "left_semi")]
+    assert_rows(picked, [(n or None,) for n in expected])
+
+
 def test_a_faulty_lake_is_reported_as_it_stands(spark, lake, caplog):
     regions = small_frame(spark, [("AA", 1.0, 1, 1.0), (None, 2.0, 1, 2.0)], GOLD[REGION_REVENUE])
     lake.gold.write(REGION_REVENUE, regions.select(regions.columns[::-1]))
